@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.times import Moment, time_literal
 from footfall.jobs import job
-from footfall.operators.ranking import best_first, top_k, top_k_per_group
+from footfall.operators.ranking import top_k, top_k_per_group
 from footfall.operators.skew import lookup
 from footfall.operators.views import by_country_and_date, count_visitors, in_country, in_period, with_url
 from footfall.schemas import EVENTS, FLAT_VIEWS, PAGES

@@ -6,11 +6,12 @@ from dataclasses import dataclass
 
 @dataclass(frozen=True)
 class Table:
-    """A table's name, its columns with their Spark types, and the columns that divide its folders."""
+    """A table's name and typed columns, the columns that divide its folders and those that order its files."""
 
     name: str
     columns: Mapping[str, str]
     partition_by: tuple[str, ...] = ()
+    sort_by: tuple[str, ...] = ()
 
     @property
     def ddl(self) -> str:

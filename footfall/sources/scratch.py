@@ -6,7 +6,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.sources.files import locate
@@ -61,8 +61,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
-    """``materialize``, and the number of rows, counted during the write."""
+def materialize_with(rows: DataFrame, *aggregates: Column) -> tuple:
+    """``materialize``, followed by the values of some aggregates, which are taken during the write."""
     seen = Observation()
-    stored = materialize(rows.observe(seen, F.count("*").alias("rows")))
-    return stored, seen.get["rows"]
+    named = (aggregate.alias(f"_{index}") for index, aggregate in enumerate(aggregates))
+    return materialize(rows.observe(seen, *named)), *seen.get.values()

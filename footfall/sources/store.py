@@ -13,6 +13,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.schemas import Table
+from footfall.session import shuffle_partitions
 from footfall.sources import files
 from footfall.sources.scratch import new_folder
 from footfall.sources.tables import conform, literal_rows, table_path
@@ -75,7 +76,7 @@ class Update:
     def append(self, table: Table, rows: DataFrame, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
         """Add rows to a table, and return them as read back."""
         folder = f"{self._path}/{table.name}/write=w{uuid.uuid4().hex}"
-        writer = conform(rows, table).write.option("maxRecordsPerFile", rows_per_file)
+        writer = _arranged(conform(rows, table), table).write.option("maxRecordsPerFile", rows_per_file)
         writer.parquet(folder, partitionBy=list(table.partition_by))
         written = [folder]
         if table.partition_by:
@@ -117,3 +118,11 @@ class Update:
         if table.partition_by:
             reader = reader.option("basePath", f"{self._path}/{table.name}")
         return reader.parquet(*folders).select(*table.columns)
+
+
+def _arranged(rows: DataFrame, table: Table) -> DataFrame:
+    """Bring rows together by partition, to avoid small files, while a large partition spans many tasks."""
+    if table.sort_by:
+        order = [*table.partition_by, *table.sort_by]
+        return rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *order).sortWithinPartitions(*order)
+    return rows.hint("rebalance", *table.partition_by) if table.partition_by else rows
