@@ -1,0 +1,52 @@
+"""Generated page views, for load tests. A row depends only on its number and the seed.
+
+Both generators return one load in the shape that the loaders take. All values are uniform, and ranges
+include both ends.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from footfall.functions.draws import draw_between, draw_choice
+from footfall.functions.times import Moment, format_time, load_time, shift_time, time_literal
+from footfall.operators.ranking import number_rows
+from footfall.operators.skew import lookup
+from footfall.schemas import EVENT_LOADS, FLAT_LOADS
+from footfall.sources.tables import conform
+
+_DAY = 86_400
+
+
+def _numbered_load(spark: SparkSession, count: int, seed: int) -> DataFrame:
+    rows = spark.range(1, count + 1).select(F.col("id").alias("row_id"), F.lit(seed).alias("load_id"))
+    return rows.withColumn("key", F.xxhash64("load_id", "row_id"))
+
+
+def generate_flat_load(spark: SparkSession, count: int, seed: int = 0, start: Moment = "2025-09-15") -> DataFrame:
+    """``count`` flat views of product pages in the three days from ``start``."""
+    key = F.col("key")
+    values = {
+        "user_id": draw_between(key, "user", 1, 50),
+        "url": F.concat(F.lit("/product/"), draw_between(key, "product", 1, 100)),
+        "country": draw_choice(key, "country", ["UA", "PL", "US"]),
+        "device": draw_choice(key, "device", ["desktop", "mobile"]),
+        "created_at": format_time(shift_time(time_literal(start), draw_between(key, "time", 0, 3 * _DAY))),
+        "duration_ms": draw_between(key, "duration", 50, 2000),
+    }
+    return conform(_numbered_load(spark, count, seed).withColumns(values), FLAT_LOADS)
+
+
+def generate_event_load(pages: DataFrame, count: int, seed: int = 0, as_of: Moment | None = None) -> DataFrame:
+    """``count`` views of the given pages, up to ten whole days before ``as_of``; none if there is no page."""
+    choices = number_rows(pages.selectExpr("id AS page_id"), ["page_id"], "page_no")
+    key = F.col("key")
+    values = {
+        "user_id": draw_between(key, "user", 1, 20),
+        "page_no": draw_between(key, "page", 1, max(choices.count(), 1)),
+        "country": draw_choice(key, "country", ["UA", "PL", "DE", "FR"]),
+        "device_id": draw_between(key, "device", 1, 4),
+        "created_at": format_time(shift_time(load_time(as_of), draw_between(key, "age", 0, 10) * -_DAY)),
+        "duration_ms": draw_between(key, "duration", 100, 1000),
+    }
+    views = _numbered_load(pages.sparkSession, count, seed).withColumns(values)
+    return conform(lookup(views, choices, "page_no", "inner"), EVENT_LOADS)
