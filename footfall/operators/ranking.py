@@ -69,6 +69,13 @@ def assign_ids(rows: DataFrame, arrival: str, after: int) -> DataFrame:
     return rows.withColumn("id", F.col(arrival) - (first or 0) + (after + 1))
 
 
+def equal_parts(rows: DataFrame, column: str, parts: int) -> Column:
+    """A part number from 0 that rises with ``column`` and gives each part about as many rows. Null is in part 0."""
+    fractions = [part / parts for part in range(1, parts + 1)]
+    bounds = rows.agg(F.percentile_approx(column, fractions, 100 * parts)).first()[0] or []
+    return sum((F.when(F.col(column) > bound, 1).otherwise(0) for bound in bounds[:-1]), F.lit(0))
+
+
 def with_share(rows: DataFrame, group: str, amount: str, name: str) -> DataFrame:
     """Add each row's share of its group's ``amount``, by a join, since a group may not fit one task."""
     rows = materialize(rows)

@@ -1,11 +1,12 @@
 """Sessions: runs of one user's views with no long pause between them. Anonymous views are in none."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from footfall.functions.times import epoch_seconds, shift_time
 from footfall.operators.ordered import OrderedGroups
 from footfall.operators.skew import hot_keys
-from footfall.operators.views import signed_in
+from footfall.operators.views import signed_in, total_duration
 from footfall.site import SESSION_GAP_SECONDS
 
 SESSION_KEY = ("user_id", "session_no")
@@ -42,3 +43,37 @@ def steps(views: DataFrame) -> DataFrame:
 def moves(views: DataFrame) -> DataFrame:
     """The ``steps`` that stay within a session, also those from a page to itself."""
     return steps(views).where(F.col("dst").isNotNull())
+
+
+def activity_spans(views: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """Reduce views to pieces of sessions: one per user and slot of the clock as long as the gap.
+
+    No pause within such a slot can end a session. However many views a user has, their pieces are
+    bounded by the calendar.
+    """
+    slot = F.floor(epoch_seconds(F.col("created_at")) / gap_seconds).alias("slot")
+    spans = signed_in(views).groupBy("user_id", slot)
+    return spans.agg(
+        F.min("created_at").alias("started_at"),
+        F.max("created_at").alias("ended_at"),
+        F.count("*").alias("views"),
+        total_duration(),
+    ).drop("slot")
+
+
+def merge_spans(spans: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """Join ``activity_spans`` or earlier sessions, which may overlap, into whole sessions."""
+    by_user = Window.partitionBy("user_id").orderBy("started_at")
+    active_until = F.max("ended_at").over(by_user.rowsBetween(Window.unboundedPreceding, -1))
+    marked = spans.withColumn("opens", F.col("started_at") > shift_time(active_until, gap_seconds))
+    numbered = marked.withColumn("session_no", F.count_if("opens").over(by_user))
+    return (
+        numbered.groupBy(*SESSION_KEY)
+        .agg(
+            F.min("started_at").alias("started_at"),
+            F.max("ended_at").alias("ended_at"),
+            F.sum("views").alias("views"),
+            F.sum("total_duration_ms").alias("total_duration_ms"),
+        )
+        .drop("session_no")
+    )

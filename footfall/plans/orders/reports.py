@@ -11,7 +11,7 @@ from footfall.jobs import job
 from footfall.plans.orders.figures import summarize_orders
 from footfall.schemas import ORDERS, Table
 from footfall.sources.files import publish_text
-from footfall.sources.store import Store
+from footfall.sources.store import Store, Update
 from footfall.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -48,10 +48,9 @@ def net_total_lines() -> Column:
     return F.array(F.format_string("Total paid = %s", format_plain(F.col("net_paid_total"))))
 
 
-def record_run(store: Store, orders: DataFrame) -> DataFrame:
-    """Compute the orders' figures, add them to the store's history of runs, and return them."""
-    with store.update() as update:
-        return update.append(ORDER_RUNS, summarize_orders(orders).withColumn("run_at", load_time())).drop("run_at")
+def record_run(update: Update, figures: DataFrame) -> DataFrame:
+    """Add one row of figures to the history of runs, and return it as read back."""
+    return update.append(ORDER_RUNS, figures.withColumn("run_at", load_time())).drop("run_at")
 
 
 def publish_report(figures: DataFrame, lines: Column, path: str) -> None:
@@ -77,7 +76,8 @@ def read_report(spark: SparkSession, path: str) -> DataFrame:
 
 def report_orders(store: Store, orders: DataFrame, path: str) -> DataFrame:
     """Validate ``orders``, record the run, publish the four-line report at ``path`` and read it back."""
-    publish_report(record_run(store, orders), validated_lines(), path)
+    with store.update() as update:
+        publish_report(record_run(update, summarize_orders(orders)), validated_lines(), path)
     return read_report(store.spark, path)
 
 
@@ -107,4 +107,5 @@ def paid_total_report(spark: SparkSession, data_dir: str, *, report_path: str |
 @job
 def order_run_metrics(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Add this run's order figures to the history, with the gap between the validated and the net total."""
-    return record_run(Store(spark, out_dir), read_table(spark, data_dir, ORDERS))
+    with Store(spark, out_dir).update() as update:
+        return record_run(update, summarize_orders(read_table(spark, data_dir, ORDERS)))

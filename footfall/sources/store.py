@@ -73,6 +73,10 @@ class Update:
         """A table's rows, or only those with the given values of its first partition column."""
         return self._scan(table, self._folders_of(table, partitions))
 
+    def partitions(self, table: Table) -> list[str]:
+        """The values, as text, that a partitioned table has in its first partition column."""
+        return sorted({folder.rpartition("=")[2] for folder in self._folders_of(table, None)})
+
     def append(self, table: Table, rows: DataFrame, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
         """Add rows to a table, and return them as read back."""
         folder = f"{self._path}/{table.name}/write=w{uuid.uuid4().hex}"
