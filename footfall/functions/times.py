@@ -42,9 +42,14 @@ def epoch_seconds(time: Column) -> Column:
     return (time - time_literal("1970-01-01")).cast("bigint")
 
 
+def at_hour(day: Column, hour: Column) -> Column:
+    """The time ``hour`` hours after the midnight that starts ``day``."""
+    return shift_time(day.cast("date").cast("timestamp_ntz"), hour * 3600)
+
+
 def hour_start(time: Column) -> Column:
     """``time`` cut to the hour."""
-    return shift_time(time.cast("date").cast("timestamp_ntz"), F.hour(time) * 3600)
+    return at_hour(time, F.hour(time))
 
 
 def week_start(time: Column) -> Column:

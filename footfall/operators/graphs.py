@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.operators.ranking import with_share
+from footfall.operators.ranking import most_frequent, with_share
 from footfall.operators.skew import fits_broadcast, hot_keys, is_among, lookup
 from footfall.session import shuffle_partitions
 from footfall.sources.scratch import materialize, materialize_with
@@ -130,6 +130,24 @@ def hop_counts(edges: DataFrame, roots: DataFrame) -> DataFrame:
         edges = lookup(edges, reached.selectExpr("node AS dst"), "dst", "left_anti")
 
 
+def communities(edges: DataFrame, passes: int) -> DataFrame:
+    """A ``community`` for each ``node``, by label propagation over edges given in both directions with a ``weight``.
+
+    Each node takes the label with the most votes. A vote is damped by the root of the voter's total
+    weight, so that a best-seller does not pull the whole catalogue into its community.
+    """
+    votes = with_share(edges, "src", "weight", "share").selectExpr("src", "dst", "sqrt(weight * share) AS vote")
+    own_votes = votes.groupBy("src").agg(F.col("src").alias("dst"), F.max("vote").alias("vote"))
+    # Decimal votes add up to the same in any order, so ties break alike in every run.
+    votes = materialize(votes.union(own_votes).withColumn("vote", F.col("vote").cast("decimal(18,6)")))
+    labels = votes.where("src = dst").selectExpr("src AS node", "src AS community")
+    with _walking(votes) as follow:
+        for _ in range(passes):
+            tally = follow(labels).groupBy(F.col("dst").alias("node"), "community").agg(F.sum("vote").alias("votes"))
+            labels = tally.groupBy("node").agg(most_frequent("community", "votes").alias("community"))
+        return materialize(labels)
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` that is connected to a lower one, with the lowest node of its ``component``.
 

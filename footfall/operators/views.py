@@ -36,6 +36,12 @@ def in_period(views: DataFrame, start: Moment, end: Moment) -> DataFrame:
     return views
 
 
+def split_at(views: DataFrame, cutoff: Moment) -> tuple[DataFrame, DataFrame]:
+    """The views before ``cutoff``, and those from it on."""
+    is_earlier = F.col("created_at") < time_literal(cutoff)
+    return views.where(is_earlier), views.where(~is_earlier)
+
+
 def country_key(country: Column) -> Column:
     """The upper-cased country as a folder name: ASCII, and never empty, which would read back as null."""
     return F.when(country == "", "none").otherwise(F.url_encode(F.upper(country)))

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from footfall.functions.times import shift_time, week_start
+from footfall.functions.times import at_hour, week_start
 from footfall.functions.urls import url_section
 from footfall.jobs import job
 from footfall.operators.ordered import OrderedGroups
@@ -114,7 +114,7 @@ def score_hours(views: DataFrame, threshold: float = ANOMALY_SCORE) -> DataFrame
     )
     return scored.select(
         "country",
-        shift_time(F.col("view_date").cast("timestamp_ntz"), F.col("hour") * 3600).alias("hour_start"),
+        at_hour(F.col("view_date"), F.col("hour")).alias("hour_start"),
         "views",
         "typical",
         "spread",

@@ -14,3 +14,6 @@ REPORT_COUNTRY = "UA"
 REPORT_START = "2025-09-15 00:00:00"
 REPORT_END = "2025-09-18 23:59:59"
 TOP_PAGES = 5
+
+# Models learn from the views before this date and predict those from it on.
+MODEL_CUTOFF = "2025-09-29"
