@@ -13,40 +13,47 @@ from pyspark.sql import functions as F
 
 from footfall.operators.ranking import most_frequent, with_share
 from footfall.operators.skew import fits_broadcast, hot_keys, is_among, lookup
-from footfall.session import shuffle_partitions
+from footfall.session import SHUFFLE_PARTITIONS, configured, shuffle_partitions
 from footfall.sources.scratch import materialize, materialize_with
 
 STEPS_PER_QUERY = 10
+# All steps of a walk have one plan, so there is nothing to adapt, and they can share their compiled code.
+_WALK_SETTINGS = {"spark.sql.adaptive.enabled": "false", "spark.sql.codegen.useIdInClassName": "false"}
 
 
 @contextmanager
-def _walking(edges: DataFrame) -> Iterator[Callable[..., DataFrame]]:
+def _walking(edges: DataFrame, how: str = "inner") -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Yield a function that joins rows with a unique ``node`` to the stored edges that leave the node.
 
     Edges too large to broadcast are shuffled and sorted once for all steps. Those of a hub are spread
     over lanes, and the hub's row is copied to each lane.
     """
+    spark, leaves_node = edges.sparkSession, F.col("node") == F.col("src")
+    partitions = shuffle_partitions(spark)
     if fits_broadcast(edges):
-        yield lambda nodes, how="inner": nodes.withColumn("src", F.col("node")).join(F.broadcast(edges), "src", how)
+        tasks = min(partitions, spark.sparkContext.defaultParallelism)
+        with configured(spark, {**_WALK_SETTINGS, SHUFFLE_PARTITIONS: str(tasks)}):
+            yield lambda nodes: nodes.join(F.broadcast(edges), leaves_node, how)
         return
-    partitions, hubs = shuffle_partitions(edges.sparkSession), hot_keys(edges, "src")
-    lanes = F.when(is_among("src", hubs), partitions).otherwise(1)
-    key = ["src", "lane"] if hubs else ["src"]
+
+    hubs, key = hot_keys(edges, "src"), ["src"]
     if hubs:
-        edges = edges.withColumn("lane", F.pmod(F.hash("dst"), lanes))
-    edges = edges.repartition(partitions, *key).sortWithinPartitions(*key).persist()
+        lane = F.when(is_among("src", hubs), F.pmod(F.hash("dst"), F.lit(partitions))).otherwise(0)
+        edges, key = edges.withColumn("lane", lane), ["src", "lane"]
+    edges = edges.repartition(partitions, *key).sortWithinPartitions(*key)
 
-    def follow(nodes: DataFrame, how: str = "inner") -> DataFrame:
-        nodes = nodes.withColumn("src", F.col("node"))
-        if hubs:
-            nodes = nodes.withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
-        return nodes.join(edges, key, how)
+    def follow(nodes: DataFrame) -> DataFrame:
+        if not hubs:
+            return nodes.join(edges, leaves_node, how)
+        lanes = F.sequence(F.lit(0), F.when(is_among("node", hubs), partitions - 1).otherwise(0))
+        return nodes.withColumn("copy", F.explode(lanes)).join(edges, leaves_node & F.expr("copy = lane"), how)
 
-    try:
-        edges.count()
-        yield follow
-    finally:
-        edges.unpersist()
+    with configured(spark, _WALK_SETTINGS):
+        edges.persist()
+        try:
+            yield follow
+        finally:
+            edges.unpersist()
 
 
 def _with_stays(edges: DataFrame) -> DataFrame:
@@ -108,26 +115,44 @@ def reach_probability(edges: DataFrame, goal: int | None, steps: int) -> DataFra
 
 
 def hop_counts(edges: DataFrame, roots: DataFrame) -> DataFrame:
-    """The ``depth`` of each ``node`` that can be reached from the nodes in ``roots``, by breadth-first search.
+    """The ``depth`` of each ``node`` that can be reached from the nodes in ``roots``: its fewest edges from one.
 
-    Between queries, edges into reached nodes are dropped. The first few levels cover most of a site,
-    so the long tail is searched in a small graph.
+    After ``n`` steps, all depths up to ``n`` are final, and the edges into those nodes are dropped. The
+    first few levels cover most of a site, so the long tail is searched in a small graph.
     """
-    frontier, depth, hops, found = roots.selectExpr("node", "0 AS depth"), 0, 3, []
+    edges = materialize(edges.withColumn("length", F.lit(1)))
+    reached, settled, horizon, steps = roots.selectExpr("node", "0 AS depth"), [], 0, 3
+    step = [F.min("depth").alias("depth"), F.min("before").alias("before")]
     while True:
-        edges = materialize(edges)
-        reached = frontier
-        with _walking(edges) as follow:
-            for _ in range(hops):
-                ends = follow(reached, "left").selectExpr("stack(2, node, depth, dst, depth + 1) AS (node, depth)")
-                reached = ends.dropna().groupBy("node").agg(F.min("depth").alias("depth"))
-            reached, deepest = materialize_with(reached, F.max("depth"))
-        depth += hops
-        found.append(reached.where(F.col("depth") < depth))
-        if deepest != depth:
-            return reduce(DataFrame.union, found)
-        frontier, hops = reached.where(F.col("depth") == depth), STEPS_PER_QUERY
-        edges = lookup(edges, reached.selectExpr("node AS dst"), "dst", "left_anti")
+        with _walking(edges, "left") as follow:
+            for _ in range(steps):
+                ends = follow(reached).selectExpr(
+                    "stack(2, node, depth, depth, dst, depth + length, NULL) AS (node, depth, before)"
+                )
+                reached = ends.where("node IS NOT NULL").groupBy("node").agg(*step)
+            reached, is_moving = materialize_with(reached, F.expr("bool_or(depth IS DISTINCT FROM before)"))
+        if not is_moving:
+            return reduce(DataFrame.union, settled, reached).drop("before")
+        horizon, steps = horizon + steps, STEPS_PER_QUERY
+        targets = reached.withColumnRenamed("node", "dst")
+        edges = materialize(lookup(edges, targets.where(F.col("depth") <= horizon), "dst", "left_anti"))
+        edges = materialize(_bypass_corridors(edges, targets))
+        settled.append(reached.where(F.col("depth") < horizon))
+        reached = reached.where(F.col("depth") >= horizon)
+
+
+def _bypass_corridors(edges: DataFrame, reached: DataFrame) -> DataFrame:
+    """Where an unreached node has one way in, let its edges start at that way's start, with both lengths.
+
+    No depth changes and no edge is added, but a chain, such as a crawler leaves, gets half as many links.
+    """
+    ways_in = edges.groupBy("dst").agg(
+        F.count("*").alias("ways"), F.min("src").alias("entry"), F.min("length").alias("lead_in")
+    )
+    corridors = ways_in.where("ways = 1").join(reached, "dst", "left_anti").withColumnRenamed("dst", "src")
+    rerouted = lookup(edges, corridors, "src").groupBy(F.coalesce("entry", "src").alias("src"), "dst")
+    # Lengths overflow only on a ring that nothing leads into.
+    return rerouted.agg(F.min(F.try_add("length", F.zeroifnull("lead_in"))).alias("length")).dropna()
 
 
 def communities(edges: DataFrame, passes: int) -> DataFrame:

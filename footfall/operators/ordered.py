@@ -5,7 +5,7 @@ all rows. Here the rows of hot groups are cut into slices by range partitioning,
 and one summary row per slice carries the answer across the cuts. Other groups use a plain window.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -53,71 +53,76 @@ class OrderedGroups:
         sliced = None if self.sliced is None else self.sliced.withColumns(columns)
         return replace(self, whole=self.whole.withColumns(columns), sliced=sliced)
 
-    def with_previous(self, name: str, value: Column) -> "OrderedGroups":
-        """Add the previous row's non-null ``value``; null for a group's first row."""
-        return self._with_neighbour(name, value, F.lag, F.max_by)
+    def with_previous(self, **values: Column) -> "OrderedGroups":
+        """Add non-null values of the previous row; they are null on a group's first row."""
+        return self._with_neighbour(values, F.lag, F.max_by)
 
-    def with_next(self, name: str, value: Column) -> "OrderedGroups":
-        """Add the next row's non-null ``value``; null for a group's last row."""
-        return self._with_neighbour(name, value, F.lead, F.min_by)
+    def with_next(self, **values: Column) -> "OrderedGroups":
+        """Add non-null values of the next row; they are null on a group's last row."""
+        return self._with_neighbour(values, F.lead, F.min_by)
 
-    def with_running_sum(self, name: str, value: Column) -> "OrderedGroups":
-        """Add the sum of the non-null ``value`` from the group's first row up to this one."""
-        return self._with_running(name, value, F.sum, lambda own, earlier: own + F.coalesce(earlier, F.lit(0)))
+    def with_running_sum(self, **values: Column) -> "OrderedGroups":
+        """Add sums of non-null values from the group's first row up to this one."""
+        return self._with_running(values, F.sum, lambda own, earlier: own + F.zeroifnull(earlier))
 
-    def with_running_max(self, name: str, value: Column) -> "OrderedGroups":
-        """Add the largest ``value`` from the group's first row up to this one."""
-        return self._with_running(name, value, F.max, F.greatest)
+    def with_running_max(self, **values: Column) -> "OrderedGroups":
+        """Add the largest values from the group's first row up to this one."""
+        return self._with_running(values, F.max, F.greatest)
 
-    def with_group_sum(self, name: str, value: Column) -> "OrderedGroups":
-        """Add the sum of ``value`` over the whole group."""
+    def with_group_sum(self, **values: Column) -> "OrderedGroups":
+        """Add sums over the whole group."""
 
-        def over_all(column: Column, window: WindowSpec) -> Column:
-            return F.sum(column).over(window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+        def over_all(value: Column, window: WindowSpec) -> Column:
+            return F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
 
-        return self._with_window(
-            name,
-            within=lambda window: over_all(value, window),
-            across=lambda window: over_all(F.sum(value), window),
+        return self._with_windows(
+            values,
+            within=over_all,
+            across=lambda value, window: over_all(F.sum(value), window),
             merge=lambda _, carried: carried,
         )
 
-    def _with_neighbour(self, name: str, value: Column, shift: Callable, at_edge: Callable) -> "OrderedGroups":
-        return self._with_window(
-            name,
-            within=shift(value).over,
-            across=shift(at_edge(value, F.struct(*self.order))).over,
+    def _with_neighbour(self, values: Mapping[str, Column], shift: Callable, at_edge: Callable) -> "OrderedGroups":
+        return self._with_windows(
+            values,
+            within=lambda value, window: shift(value).over(window),
+            across=lambda value, window: shift(at_edge(value, F.struct(*self.order))).over(window),
             merge=F.coalesce,
         )
 
-    def _with_running(self, name: str, value: Column, fold: Callable, merge: Callable) -> "OrderedGroups":
-        return self._with_window(
-            name,
-            within=lambda window: fold(value).over(window.rowsBetween(Window.unboundedPreceding, 0)),
-            across=lambda window: fold(fold(value)).over(window.rowsBetween(Window.unboundedPreceding, -1)),
+    def _with_running(self, values: Mapping[str, Column], fold: Callable, merge: Callable) -> "OrderedGroups":
+        return self._with_windows(
+            values,
+            within=lambda value, window: fold(value).over(window.rowsBetween(Window.unboundedPreceding, 0)),
+            across=lambda value, window: fold(fold(value)).over(window.rowsBetween(Window.unboundedPreceding, -1)),
             merge=merge,
         )
 
-    def _with_window(
+    def _with_windows(
         self,
-        name: str,
-        within: Callable[[WindowSpec], Column],
-        across: Callable[[WindowSpec], Column],
+        values: Mapping[str, Column],
+        within: Callable[[Column, WindowSpec], Column],
+        across: Callable[[Column, WindowSpec], Column],
         merge: Callable[[Column, Column], Column],
     ) -> "OrderedGroups":
         """``within`` runs over rows, ``across`` over aggregates of slices, and ``merge`` joins the two."""
-        whole = self.whole.withColumn(name, within(Window.partitionBy(self.key).orderBy(*self.order)))
+
+        def over_rows(*key: str) -> dict[str, Column]:
+            window = Window.partitionBy(*key).orderBy(*self.order)
+            return {name: within(value, window) for name, value in values.items()}
+
+        whole = self.whole.withColumns(over_rows(self.key))
         if self.sliced is None:
             return replace(self, whole=whole)
-        slice_key = [self.key, _SLICE]
+        slices = Window.partitionBy(self.key).orderBy(_SLICE)
         # One row per slice of a hot group: at most the shuffle partitions plus the hot keys.
-        carried = self.sliced.groupBy(*slice_key).agg(
-            across(Window.partitionBy(self.key).orderBy(_SLICE)).alias(_CARRIED)
+        carried = self.sliced.groupBy(self.key, _SLICE).agg(
+            F.struct(*(across(value, slices).alias(name) for name, value in values.items())).alias(_CARRIED)
         )
         sliced = (
-            self.sliced.withColumn(name, within(Window.partitionBy(*slice_key).orderBy(*self.order)))
-            .join(F.broadcast(carried), slice_key, "left")
-            .withColumn(name, merge(F.col(name), F.col(_CARRIED)))
+            self.sliced.withColumns(over_rows(self.key, _SLICE))
+            .join(F.broadcast(carried), [self.key, _SLICE], "left")
+            .withColumns({name: merge(F.col(name), F.col(_CARRIED)[name]) for name in values})
             .drop(_CARRIED)
         )
         return replace(self, whole=whole, sliced=sliced)

@@ -10,28 +10,29 @@ from footfall.operators.views import signed_in, total_duration
 from footfall.site import SESSION_GAP_SECONDS
 
 SESSION_KEY = ("user_id", "session_no")
+VIEW_ORDER = ("second", "id")
 
 
 def sessionize(views: DataFrame, *keep: str, gap_seconds: int = SESSION_GAP_SECONDS) -> OrderedGroups:
     """Each user's views in order of time and then id, with their place in a session.
 
-    Rows have ``user_id``, ``created_at``, ``id``, ``page_id`` and the ``keep`` columns, and gain
-    ``session_no`` (from 1 per user), ``opens`` and ``closes`` (first and last view of the session) and
-    ``next_page_id`` (null on the last view).
+    Rows have ``user_id``, ``created_at``, its ``second``, ``id``, ``page_id`` and the ``keep`` columns, and
+    gain ``session_no`` (from 1 per user), ``opens`` and ``closes`` (first and last view of the session)
+    and ``next_page_id`` (null on the last view).
     """
     views = signed_in(views).select("user_id", "created_at", "id", "page_id", *keep)
-    time, gap = F.col("created_at"), F.make_dt_interval(secs=F.lit(gap_seconds))
-    next_page_id = F.when(F.col("next.created_at") - time <= gap, F.col("next.page_id"))
+    timed, second = views.withColumn("second", epoch_seconds(F.col("created_at"))), F.col("second")
+    next_page_id = F.when(F.col("next_second") - second <= gap_seconds, F.col("next_page_id"))
     return (
-        OrderedGroups.of(views, "user_id", ["created_at", "id"], hot_keys(views, "user_id"))
-        .with_previous("previous_at", time)
-        .with_next("next", F.struct("created_at", "page_id"))
+        OrderedGroups.of(timed, "user_id", VIEW_ORDER, hot_keys(views, "user_id"))
+        .with_previous(previous_second=second)
+        .with_next(next_second=second, next_page_id=F.col("page_id"))
         .with_columns(
-            opens=F.coalesce(time - F.col("previous_at") > gap, F.lit(True)),
+            opens=F.coalesce(second - F.col("previous_second") > gap_seconds, F.lit(True)),
             closes=next_page_id.isNull(),
             next_page_id=next_page_id,
         )
-        .with_running_sum("session_no", F.col("opens").cast("bigint"))
+        .with_running_sum(session_no=F.col("opens").cast("bigint"))
     )
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.jobs import job
-from footfall.operators.sessions import SESSION_KEY, sessionize
+from footfall.operators.sessions import SESSION_KEY, VIEW_ORDER, sessionize
 from footfall.operators.views import total_duration, with_page, with_url
 from footfall.schemas import EVENTS, PAGES
 from footfall.site import BASKET_URL, ITEM_PREFIX, PAYMENT_URL, SESSION_GAP_SECONDS
@@ -51,9 +51,9 @@ def count_funnel(views: DataFrame, pages: DataFrame) -> DataFrame:
     url = F.col("url_text")
     stages = {"is_item": url.startswith(ITEM_PREFIX), "is_basket": url == BASKET_URL, "is_pay": url == PAYMENT_URL}
     trail = sessionize(with_page(views, pages, **stages), "country", *stages).with_running_max(
-        "last_session_with_item", F.when(F.col("is_item"), F.col("session_no"))
+        last_session_with_item=F.when(F.col("is_item"), F.col("session_no"))
     )
-    position = F.struct("created_at", "id")
+    position = F.struct(*VIEW_ORDER)
     follows_item = F.col("last_session_with_item") == F.col("session_no")
     sessions = trail.apply(
         lambda rows: rows.groupBy(*SESSION_KEY).agg(

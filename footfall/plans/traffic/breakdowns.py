@@ -65,8 +65,8 @@ def duration_statistics(views: DataFrame) -> DataFrame:
     )
     by_page = (
         OrderedGroups.of(histogram, "page_id", ["duration_ms"], hot_keys(views, "page_id"))
-        .with_running_sum("timed_so_far", F.col("timed"))
-        .with_group_sum("timed_views", F.col("timed"))
+        .with_running_sum(timed_so_far=F.col("timed"))
+        .with_group_sum(timed_views=F.col("timed"))
     )
     duration = F.col("duration_ms")
 

@@ -14,12 +14,13 @@ from footfall.jobs import job
 from footfall.operators.ranking import top_k_per_group
 from footfall.operators.views import by_country_and_date, country_calendar, signed_in
 from footfall.schemas import EVENTS, FLAT_VIEWS, Table
+from footfall.session import shuffle_partitions
 from footfall.site import TOP_PAGES
 from footfall.sources.store import Store
 from footfall.sources.tables import read_table
 
-# A sketch keeps 2**14 hashes, at most 128 KiB, for a standard error of 0.8%.
-SKETCH_BITS = 14
+# A sketch keeps 2**13 hashes, at most 64 KiB, for a standard error of 1.1%.
+SKETCH_BITS = 13
 # A percentile is off by at most one part in this many of its group's rows.
 PERCENTILE_ACCURACY = 4000
 PERCENTS = (50, 90, 99)
@@ -57,6 +58,8 @@ def estimate_users_between(daily: DataFrame, first: date | str, last: date | str
 def estimate_users_in_all_ranges(daily: DataFrame) -> DataFrame:
     """Users per country for every range of dates. Each range extends the one before it by one sketch."""
     days = country_calendar(daily).join(daily, ["country", "view_date"], "left")
+    # The rows are few but the work on them is not, so Spark must not merge their partitions.
+    days = days.repartition(shuffle_partitions(daily.sparkSession), "country")
     starts = F.collect_list("view_date").over(Window.partitionBy("country").orderBy("view_date"))
     ranges = days.withColumn("starts", starts).select(
         "country", F.explode("starts").alias("from_date"), F.col("view_date").alias("to_date"), "sketch"

@@ -56,7 +56,7 @@ def views_of_visitors(
     recent = in_period(signed_in(views), start, end).select("id", "user_id", "page_id", "created_at")
     history = with_url(lookup(recent, visitors, "user_id", "left_semi"), pages)
     by_user = OrderedGroups.of(history, "user_id", ["created_at", "id"], hot_keys(recent, "user_id"))
-    numbered = by_user.with_running_sum("view_no", F.lit(1)).rows()
+    numbered = by_user.with_running_sum(view_no=F.lit(1)).rows()
     return numbered.select("id", "user_id", "view_no", "created_at", "url")
 
 

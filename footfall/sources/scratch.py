@@ -6,8 +6,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from footfall.sources.files import locate
 
@@ -62,7 +61,6 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_with(rows: DataFrame, *aggregates: Column) -> tuple:
-    """``materialize``, followed by the values of some aggregates, which are taken during the write."""
-    seen = Observation()
-    named = (aggregate.alias(f"_{index}") for index, aggregate in enumerate(aggregates))
-    return materialize(rows.observe(seen, *named)), *seen.get.values()
+    """``materialize``, followed by the values of some aggregates over the stored rows."""
+    stored = materialize(rows)
+    return stored, *stored.agg(*aggregates).collect()[0]

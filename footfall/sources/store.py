@@ -19,6 +19,7 @@ from footfall.sources.scratch import new_folder
 from footfall.sources.tables import conform, literal_rows, table_path
 
 ROWS_PER_FILE = 5_000_000
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class Store:
@@ -112,7 +113,7 @@ class Update:
         folders = self.folders.get(table.name, [])
         if partitions is None:
             return folders
-        wanted = {f"{table.partition_by[0]}={value}" for value in partitions}
+        wanted = {f"{table.partition_by[0]}={_NULL_PARTITION if value is None else value}" for value in partitions}
         return [folder for folder in folders if folder.rpartition("/")[2] in wanted]
 
     def _scan(self, table: Table, folders: list[str]) -> DataFrame:

@@ -15,6 +15,8 @@ from footfall.sources.store import Store
 from footfall.sources.tables import read_table
 
 REPLAY_BATCHES = 3
+# A batch may lie in a few files. Small row groups let all cores share them.
+_ROWS_PER_SPLIT = 100_000
 
 WriterFactory = Callable[[DataFrame, Store], DataStreamWriter]
 
@@ -64,7 +66,8 @@ def replay(store: Store, writer_for: WriterFactory, table: Table, rows: DataFram
     spark, inbox = store.spark, f"{store.path}/inbox/{table.name}"
     outbox = f"{store.path}/outbox/{uuid.uuid4().hex}"
     batch_of_row = equal_parts(rows, rows.columns[0], REPLAY_BATCHES)
-    rows.withColumn("batch", batch_of_row).write.partitionBy("batch").parquet(outbox)
+    staging = rows.withColumn("batch", batch_of_row).write.option("parquet.block.row.count.limit", _ROWS_PER_SPLIT)
+    staging.partitionBy("batch").parquet(outbox)
     batches = sorted(set(files.names_in(spark, outbox)) - set(files.names_in(spark, inbox)))
     writer = writer_for(read_inbox(spark, inbox, table), store)
     for run in (batches[:-1], batches[-1:]):

@@ -4,14 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from footfall.functions.times import parse_time
 from footfall.jobs import job
 from footfall.operators.views import with_device_name
 from footfall.plans.loading.batches import check_event_rows
+from footfall.plans.quality.replays import collapse_copies
 from footfall.plans.star.migration import migrate_views, stored_facts
 from footfall.schemas import DEVICES, EVENT_LOADS, FLAT_FIELDS, FLAT_VIEWS, PAGES, Table
+from footfall.sources.scratch import materialize_with
 from footfall.sources.store import Store, Update
 from footfall.streaming.feeds import catch_up
-from footfall.streaming.sink import is_new_group, store_writer, with_batch_time
+from footfall.streaming.sink import store_writer
 
 INGESTED_EVENTS = Table(
     "ingested_events",
@@ -26,7 +29,7 @@ INGESTED_EVENTS = Table(
     },
 )
 EVENT_QUARANTINE = Table("event_quarantine", EVENT_LOADS.columns)
-FIRST_COPIES = Table("first_copies", FLAT_VIEWS.columns)
+FIRST_COPIES = Table("first_copies", {**FLAT_VIEWS.columns, "view_date": "date"}, partition_by=("view_date",))
 
 
 def ingest_writer(waiting_rows: DataFrame, store: Store) -> DataStreamWriter:
@@ -46,10 +49,20 @@ def migration_writer(flat_views: DataFrame, store: Store) -> DataStreamWriter:
 
 
 def first_copies_writer(flat_views: DataFrame, store: Store) -> DataStreamWriter:
-    """Store the first view of each set that is equal in all but ``id``, however far apart they arrive."""
-    copies = with_batch_time(flat_views).groupBy(*FLAT_FIELDS)
-    firsts = copies.agg(F.min("id").alias("id"), is_new_group().alias("is_new")).where("is_new")
-    return store_writer(firsts, store, "first_copies", lambda update, new: update.append(FIRST_COPIES, new), "update")
+    """Store the first view of each set that is equal in all but ``id``, however far apart they arrive.
+
+    ``dropDuplicates`` would keep a second copy of the whole table as state, for ever. Copies share their
+    date, so a batch is checked against the stored days that it touches instead.
+    """
+
+    def append_unseen(update: Update, batch: DataFrame) -> None:
+        views = collapse_copies(batch).withColumn("view_date", parse_time(F.col("created_at")).cast("date"))
+        views, days = materialize_with(views, F.collect_set("view_date"))
+        stored = update.read(FIRST_COPIES, [*days, None])
+        is_copy = [views[name].eqNullSafe(stored[name]) for name in FLAT_FIELDS]
+        update.append(FIRST_COPIES, views.join(stored, is_copy, "left_anti"))
+
+    return store_writer(flat_views, store, "first_copies", append_unseen)
 
 
 @job
@@ -79,4 +92,4 @@ def stream_drop_replays(
     """Pass each arriving flat view on only once, although senders repeat views under new ids."""
     store = Store(spark, out_dir)
     catch_up(store, first_copies_writer, FLAT_VIEWS, data_dir, inbox)
-    return store.read(FIRST_COPIES)
+    return store.read(FIRST_COPIES).drop("view_date")

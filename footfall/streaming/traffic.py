@@ -16,7 +16,7 @@ from footfall.site import TOP_PAGES
 from footfall.sources.scratch import materialize_with
 from footfall.sources.store import Store, Update
 from footfall.streaming.feeds import catch_up
-from footfall.streaming.sink import is_new_group, store_writer, with_batch_time
+from footfall.streaming.sink import store_writer
 
 LIVE_TOP_PAGES = Table(
     "live_top_pages",
@@ -66,13 +66,15 @@ def _thin_repeats(rows: DataFrame) -> DataFrame:
 
 def hourly_traffic_writer(views: DataFrame, store: Store) -> DataStreamWriter:
     """Upsert the hours that each batch changes, however old they are. Only their days are rewritten."""
-    hours = by_country_and_date(with_batch_time(views)).withColumn("hour_start", hour_start(F.col("created_at")))
-    # One state row per hour keeps its running totals, and one per hour and user tells who is new.
+    times = {"hour_start": hour_start(F.col("created_at")), "batch_time": F.current_timestamp()}
+    hours = by_country_and_date(views).withColumns(times)
+    # One state row per hour keeps its running totals. One per hour and user tells who is new: all of their
+    # views have this batch's time, which Spark logs with the offsets and repeats on a retry.
     groups = hours.groupingSets([_HOUR_KEY, (*_HOUR_KEY, "user_id")], *_HOUR_KEY, "user_id").agg(
         F.count("*").alias("views"),
         F.count_if(F.col("user_id").isNull()).alias("anonymous_views"),
         total_duration(),
-        is_new_group().alias("is_new"),
+        (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
     )
     changes = groups.withColumn("known_users", (F.col("is_new") & F.col("user_id").isNotNull()).cast("bigint"))
 

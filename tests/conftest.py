@@ -2,11 +2,9 @@ import os
 
 import pytest
 
-from footfall.operators.skew import HOT_KEY_SETTING
 from footfall.session import build_session, configured
 from footfall.sources.store import Store
-
-pytest.register_assert_rewrite("tests.support")
+from tests.support import LARGE_TABLE_SETTINGS
 
 
 @pytest.fixture(scope="session")
@@ -41,7 +39,5 @@ def store(spark, tmp_path):
 
 @pytest.fixture
 def at_scale(spark):
-    """Make small tables take the paths of large ones: nothing is small enough to broadcast, and keys run hot."""
-    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", HOT_KEY_SETTING: "3"}):
-        with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-            yield
+    with configured(spark, LARGE_TABLE_SETTINGS):
+        yield

@@ -10,12 +10,20 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from footfall.jobs import plain_sql
+from footfall.operators.skew import HOT_KEY_SETTING
 from footfall.schemas import Table
 
 ARROW_TYPES = {"bigint": pa.int64(), "double": pa.float64(), "string": pa.string(), "timestamp_ntz": pa.timestamp("us")}
 DUCKDB_TYPES = {"string": "VARCHAR", "int": "INTEGER", "timestamp_ntz": "TIMESTAMP"}
 NOON = datetime(2025, 9, 15, 12)
 
+# Small tables take the paths of large ones if nothing is small enough to broadcast and keys run hot early.
+LARGE_TABLE_SETTINGS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    HOT_KEY_SETTING: "3",
+}
+
 
 def arrow_table(table: Table, rows) -> pa.Table:
     schema = pa.schema([(name, ARROW_TYPES[kind]) for name, kind in table.columns.items()])
