@@ -65,12 +65,34 @@ def score_accounts(views: DataFrame, threshold: float = ROBOT_SCORE) -> DataFram
     return accounts.withColumn("robot_score", score).withColumn("is_robot", F.col("robot_score") > threshold)
 
 
-def without_robots(views: DataFrame, accounts: DataFrame) -> DataFrame:
-    """The views of everyone whom ``score_accounts`` did not flag, anonymous ones included."""
-    return lookup(views, accounts.where("is_robot").select("user_id"), "user_id", "left_anti").select(*views.columns)
+def mark_robots(views: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Add ``is_robot`` to views, as ``score_accounts`` judged their user. Anonymous views count as human."""
+    robots = materialize(accounts.where("is_robot").select("user_id", "is_robot"))
+    return lookup(views, robots, "user_id").fillna(False, "is_robot")
+
+
+def discount_robots(views: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Per page: all views, those by robots and their share, and the mean duration of the others."""
+    return (
+        mark_robots(views, accounts)
+        .groupBy("page_id")
+        .agg(
+            F.count("*").alias("views"),
+            F.count_if("is_robot").alias("robot_views"),
+            (F.count_if("is_robot") / F.count("*")).alias("robot_share"),
+            F.avg(F.when(~F.col("is_robot"), F.col("duration_ms"))).alias("human_avg_ms"),
+        )
+    )
 
 
 @job
 def detect_robot_users(spark: SparkSession, data_dir: str, *, threshold: float = ROBOT_SCORE) -> DataFrame:
     """Score every account on how much it behaves like a crawler, so that reports can leave those out."""
     return score_accounts(read_table(spark, data_dir, EVENTS), threshold)
+
+
+@job
+def robot_share_by_page(spark: SparkSession, data_dir: str, *, threshold: float = ROBOT_SCORE) -> DataFrame:
+    """How many of each page's views come from crawlers, and its mean duration without them."""
+    views = read_table(spark, data_dir, EVENTS)
+    return discount_robots(views, score_accounts(views, threshold))

@@ -20,6 +20,11 @@ def with_paid_amount(orders: DataFrame) -> DataFrame:
     return orders.withColumn("paid_amount", F.when(F.col("status") == PAID, to_amount(F.col("amount"))))
 
 
+def valid_orders(orders: DataFrame) -> DataFrame:
+    """The orders that the report counts, with their ``paid_amount``."""
+    return with_paid_amount(orders.where(F.col("status") == PAID)).where(F.col("paid_amount") > 0)
+
+
 def valid_figures() -> list[Column]:
     """Aggregates over ``paid_amount``: ``valid_count``, ``total_paid`` and ``avg_amount``, all 0 without orders."""
     valid = F.when(F.col("paid_amount") > 0, F.col("paid_amount"))
@@ -66,6 +71,12 @@ def validate_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_orders(read_table(spark, data_dir, ORDERS))
 
 
+@job
+def filter_valid_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders behind the report's figures: paid, with a numeric amount above zero."""
+    return valid_orders(read_table(spark, data_dir, ORDERS))
+
+
 @job
 def order_totals_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order report's figures for each buyer, with their share of the total."""

@@ -2,14 +2,14 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.urls import url_hash
 from footfall.jobs import job
-from footfall.operators.constraints import orphans, repeated_keys, violations
-from footfall.rules import EVENT_RULES
-from footfall.schemas import EVENT_LOADS, ORDERS, PAGE_OFFERS, PAGES
+from footfall.operators.constraints import not_null, orphans, repeated_keys, violations
+from footfall.rules import DEVICE_RULES, EVENT_LOAD_RULES, EVENT_RULES, PAGE_RULES
+from footfall.schemas import DEVICES, EVENT_LOADS, EVENTS, ORDERS, PAGE_OFFERS, PAGES
 from footfall.sources.tables import read_table, read_tables
 
 
@@ -29,6 +29,32 @@ def key_collisions(pages: DataFrame, offers: DataFrame, orders: DataFrame) -> Da
     return reduce(DataFrame.union, collisions)
 
 
+def audit_star(views: DataFrame, pages: DataFrame, devices: DataFrame) -> DataFrame:
+    """One row per constraint of the star, with the number of stored rows that break it."""
+
+    def findings(table: str, rows: DataFrame, counts: dict[tuple[str, str], Column]) -> DataFrame:
+        structs = (F.struct(F.lit(table), F.lit(column), F.lit(rule), count) for (column, rule), count in counts.items())
+        return rows.agg(F.array(*structs).alias("findings")).select(F.inline("findings"))
+
+    parts = [findings(EVENTS.name, orphans(views, "page_id", pages), {("page_id", "reference"): F.count("*")})]
+    for table, rows, rules, keys in (
+        (EVENTS.name, views, EVENT_RULES, ["id"]),
+        (PAGES.name, pages, PAGE_RULES, ["id", "url_hash"]),
+        (DEVICES.name, devices, DEVICE_RULES, ["id", "name"]),
+    ):
+        broken = {(rule.column, rule.name): F.count_if(rule.broken()) for rule in (not_null("id"), *rules)}
+        parts.append(findings(table, rows, broken))
+        for key in keys:
+            parts.append(findings(table, repeated_keys(rows, key), {(key, "unique"): F.zeroifnull(F.sum("row_count"))}))
+    return reduce(DataFrame.union, parts).toDF("table_name", "column_name", "rule", "broken_rows")
+
+
+@job
+def check_star_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the stored rows that break each key, reference and column rule of the star."""
+    return audit_star(*read_tables(spark, data_dir, EVENTS, PAGES, DEVICES))
+
+
 @job
 def orphan_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """The waiting fact rows that refer to a page that does not exist."""
@@ -39,7 +65,7 @@ def orphan_views(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def check_event_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every value in the waiting fact rows that breaks a not-null, length, range or time rule."""
-    return violations(read_table(spark, data_dir, EVENT_LOADS), EVENT_RULES, "row_id", "load_id")
+    return violations(read_table(spark, data_dir, EVENT_LOADS), EVENT_LOAD_RULES, "row_id", "load_id")
 
 
 @job

@@ -1,10 +1,14 @@
-"""Views that were sent or loaded again under a new id."""
+"""Views, loads and orders that came more than once."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.functions.amounts import total
 from footfall.jobs import job
-from footfall.schemas import FLAT_FIELDS, FLAT_VIEWS, Table
+from footfall.operators.skew import lookup
+from footfall.plans.orders.figures import with_paid_amount
+from footfall.schemas import EVENT_LOADS, FLAT_FIELDS, FLAT_LOADS, FLAT_VIEWS, LOAD_KEYS, ORDERS, Table
+from footfall.sources.scratch import materialize
 from footfall.sources.store import Store
 from footfall.sources.tables import read_table
 
@@ -17,6 +21,51 @@ def collapse_copies(flat_views: DataFrame) -> DataFrame:
     return sets.select(*CLEANED_VIEWS.columns)
 
 
+def find_repeated_loads(offered: DataFrame) -> DataFrame:
+    """The loads that hold the same rows as a load with a lower id, in any order, and the first such load.
+
+    Loads are compared by their size and the sum of their rows' 64-bit hashes, so no load is collected
+    and no two are joined. Different loads match with a chance of about one in 2**64.
+    """
+    content = F.to_json(F.struct(*offered.drop(*LOAD_KEYS).columns))
+    loads = offered.groupBy("load_id").agg(
+        F.count("*").alias("rows_offered"),
+        F.concat_ws(":", F.count("*"), F.sum(F.xxhash64(content).cast("decimal(28,0)"))).alias("fingerprint"),
+    )
+    loads = materialize(loads)
+    firsts = loads.groupBy("fingerprint").agg(F.min("load_id").alias("first_load_id"))
+    repeats = lookup(loads, firsts, "fingerprint").where(F.col("load_id") > F.col("first_load_id"))
+    return repeats.select("load_id", "first_load_id", "rows_offered")
+
+
+def find_repeated_orders(orders: DataFrame) -> DataFrame:
+    """Order ids on several rows. ``overcounted`` is what the report adds beyond the id's largest valid amount."""
+    valid = F.when(F.col("paid_amount") > 0, F.col("paid_amount"))
+    ids = with_paid_amount(orders.where(F.col("id").isNotNull())).groupBy("id")
+    counts = ids.agg(
+        F.count("*").alias("row_count"),
+        F.count(valid).alias("valid_count"),
+        (total(valid) - F.zeroifnull(F.max(valid))).alias("overcounted"),
+    )
+    return counts.where(F.col("row_count") > 1)
+
+
+@job
+def repeated_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The waiting loads that repeat another load's rows, which the loaders would store a second time."""
+    flat, typed = (
+        find_repeated_loads(read_table(spark, data_dir, table)).select(F.lit(table.name).alias("table_name"), "*")
+        for table in (FLAT_LOADS, EVENT_LOADS)
+    )
+    return flat.union(typed)
+
+
+@job
+def repeated_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order ids that occur more than once, and how much each inflates the report's total."""
+    return find_repeated_orders(read_table(spark, data_dir, ORDERS))
+
+
 @job
 def drop_replayed_views(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Write the flat table without the copies that re-sent views and rerun loads left in it."""

@@ -20,7 +20,7 @@ from footfall.operators.views import (
     with_page,
     with_url,
 )
-from footfall.schemas import DEVICES, EVENTS, PAGES
+from footfall.schemas import DEVICES, EVENTS, FLAT_VIEWS, INPUT_TABLES, PAGES
 from footfall.site import BASKET_URL, ITEM_PREFIX, PAYMENT_URL, REPORT_END, REPORT_START
 from footfall.sources.tables import read_table, read_tables
 
@@ -41,10 +41,23 @@ def describe_views(views: DataFrame, pages: DataFrame, devices: DataFrame) -> Da
     return listing.orderBy(F.desc("event_time"), "event_id")
 
 
+def select_views(
+    views: DataFrame, start: Moment, end: Moment, country: str | None = None, user_id: int | None = None
+) -> DataFrame:
+    """The flat or typed views of a period, and of one country or user if given."""
+    views = in_period(in_country(views, country) if country else views, start, end)
+    return views if user_id is None else views.where(F.col("user_id") == user_id)
+
+
+def page_at(pages: DataFrame, url: str) -> DataFrame:
+    """The page that is registered under the hash of ``url``, if there is one."""
+    return pages.where(F.col("url_hash") == url_hash(F.lit(url)))
+
+
 def views_of_page(views: DataFrame, pages: DataFrame, url: str, start: Moment, end: Moment) -> DataFrame:
     """The views of one page in a period. The hash is unique, so the page's id is fetched and filtered on."""
-    page = pages.where(F.col("url_hash") == url_hash(F.lit(url))).select("id").collect()
-    return in_period(views, start, end).where(F.col("page_id").isin([row.id for row in page]))
+    found = [row.id for row in page_at(pages, url).select("id").collect()]
+    return in_period(views, start, end).where(F.col("page_id").isin(found))
 
 
 def views_of_visitors(
@@ -65,6 +78,29 @@ def sample_by_user(views: DataFrame, share: float, seed: int = 0) -> DataFrame:
     return signed_in(views).where(draw_chance(F.col("user_id"), f"user sample {seed}", share))
 
 
+@job
+def scan_table(spark: SparkSession, data_dir: str, *, table: str = EVENTS.name) -> DataFrame:
+    """All rows of one input table, under its declared schema."""
+    if table not in INPUT_TABLES:
+        raise ValueError(f"table must be one of {', '.join(INPUT_TABLES)}")
+    return read_table(spark, data_dir, INPUT_TABLES[table])
+
+
+@job
+def lookup_views(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    start: str = REPORT_START,
+    end: str = REPORT_END,
+    country: str | None = None,
+    user_id: int | None = None,
+    flat: bool = False,
+) -> DataFrame:
+    """The star's or the flat table's views in a period, optionally of one country or user."""
+    return select_views(read_table(spark, data_dir, FLAT_VIEWS if flat else EVENTS), start, end, country, user_id)
+
+
 @job
 def view_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every view with its URL and device name, newest first."""

@@ -1,6 +1,9 @@
 """What the flat table and the star can hold."""
 
-from footfall.operators.constraints import in_range, max_length, not_null, readable_time
+from pyspark.sql import functions as F
+
+from footfall.functions.urls import url_hash
+from footfall.operators.constraints import Rule, in_range, max_length, not_null, readable_time
 
 # Value ranges of the SQL integer types that the two stores declare.
 INT = (-(2**31), 2**31 - 1)
@@ -27,8 +30,20 @@ EVENT_RULES = (
     max_length("country", COUNTRY_LENGTH),
     in_range("device_id", UNSIGNED_TINYINT),
     not_null("created_at"),
-    readable_time("created_at"),
     in_range("duration_ms", UNSIGNED_INT),
 )
 
+# Rows that wait to become facts still have their time as text.
+EVENT_LOAD_RULES = (*EVENT_RULES, readable_time("created_at"))
+
+PAGE_RULES = (
+    in_range("id", UNSIGNED_INT),
+    not_null("url_hash"),
+    Rule("url_hash", "hash_of_url", lambda stored: stored != url_hash(F.col("url_text"))),
+    not_null("url_text"),
+    max_length("url_text", URL_LENGTH),
+)
+
+DEVICE_RULES = (in_range("id", UNSIGNED_TINYINT), not_null("name"), max_length("name", 32))
+
 PAGE_OFFER_RULES = (not_null("page_id"), not_null("url_text"), max_length("url_text", URL_LENGTH))

@@ -57,3 +57,12 @@ PAGE_DELETES = Table("page_deletes", {"request_id": "bigint", "page_id": "bigint
 # Orders come as rows from the shop and as JSON records from other channels.
 ORDERS = Table("shop_orders", {"id": "bigint", "user_name": "string", "amount": "string", "status": "string"})
 ORDER_FEED = Table("order_feed", {"seq": "bigint", "payload": "string"})
+
+INPUT_TABLES = {
+    table.name: table
+    for table in (
+        *(FLAT_VIEWS, EVENTS, PAGES, DEVICES),
+        *(FLAT_LOADS, EVENT_LOADS, FLAT_LINES, PAGE_OFFERS, PAGE_DELETES),
+        *(ORDERS, ORDER_FEED),
+    )
+}

@@ -48,6 +48,13 @@ class Store:
                 update.folders.setdefault(table.name, [source])
         return self
 
+    def unused_folders(self, table: Table) -> list[str]:
+        """The table's superseded and abandoned writes. Their owner may delete them once no job is running."""
+        live = self.update().folders.get(table.name, [])
+        writes = {folder.rpartition("/")[0] if table.partition_by else folder for folder in live}
+        root = f"{self.path}/{table.name}"
+        return [f"{root}/{name}" for name in files.names_in(self.spark, root) if f"{root}/{name}" not in writes]
+
 
 class Update:
     """A pending change to a store. It reads the state that it began from, plus its own writes."""

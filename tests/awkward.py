@@ -54,9 +54,8 @@ def write_awkward_tables(folder) -> str:
 
 
 def write_empty_tables(folder) -> str:
-    for table in vars(schemas).values():
-        if isinstance(table, schemas.Table):
-            save(folder, table, [])
+    for table in schemas.INPUT_TABLES.values():
+        save(folder, table, [])
     return str(folder)
 
 

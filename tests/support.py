@@ -4,15 +4,19 @@ import math
 from datetime import datetime, timedelta
 from hashlib import md5
 from pathlib import Path
+from urllib.parse import urlparse
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.errors import SparkRuntimeException
 
 from footfall.jobs import plain_sql
 from footfall.operators.skew import HOT_KEY_SETTING
 from footfall.schemas import Table
 
+TaskFailure = SparkRuntimeException
+
 ARROW_TYPES = {"bigint": pa.int64(), "double": pa.float64(), "string": pa.string(), "timestamp_ntz": pa.timestamp("us")}
 DUCKDB_TYPES = {"string": "VARCHAR", "int": "INTEGER", "timestamp_ntz": "TIMESTAMP"}
 NOON = datetime(2025, 9, 15, 12)
@@ -104,3 +108,12 @@ def assert_matches_sql(result, job, data_dir) -> None:
 
 def plan_of(result) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
+
+
+def files_of(result) -> set[Path]:
+    return {Path(urlparse(uri).path) for uri in result.inputFiles()}
+
+
+def failing(rows, condition: str):
+    """``rows``, but the task that meets a row with ``condition`` raises ``TaskFailure``."""
+    return rows.repartition(2).where(f"assert_true(NOT ({condition})) IS NULL")

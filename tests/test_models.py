@@ -13,7 +13,7 @@ from footfall.plans.models.durations import predict_durations, predict_view_dura
 from footfall.plans.models.forecast import forecast_hourly_views, forecast_views
 from footfall.plans.models.recommendations import recommend_items, recommend_pages
 from footfall.plans.models.returning import predict_returning_users, predict_returns
-from footfall.plans.models.robots import detect_robot_users, score_accounts, without_robots
+from footfall.plans.models.robots import detect_robot_users, discount_robots, mark_robots, score_accounts
 from footfall.plans.models.segments import assign_segments, segment_users
 from footfall.schemas import EVENTS, PAGES
 from footfall.site import MODEL_CUTOFF
@@ -155,6 +155,9 @@ def test_a_robot_must_stand_out_in_two_traits(spark):
     crawler = [view(6000 + n, 60, n, n, duration_ms=None) for n in range(400)]
     views = frame(spark, EVENTS, [*people, *broken_timer, *crawler, view(7000, None, 1)])
 
-    humans = without_robots(views, score_accounts(views))
+    accounts = score_accounts(views)
+    humans = mark_robots(views, accounts).where("NOT is_robot").select(*views.columns)
     assert rows_of(humans) == rows_of(views.where(~F.col("user_id").eqNullSafe(60)))
     assert score_accounts(humans).where("is_robot").isEmpty()
+    by_page = rows_of(discount_robots(views, accounts))
+    assert (by_page[0], by_page[-1]) == ((0, 22, 1, 1 / 22, 40000 / 21), (399, 1, 1, 1.0, None))
