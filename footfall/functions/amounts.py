@@ -42,7 +42,7 @@ def ratio(part: Column, whole: Column) -> Column:
 
 def format_amount(amount: Column) -> Column:
     """Whole amounts without decimals, others with two: 200 prints ``200`` and 199.999 ``200.00``."""
-    return _printed(amount, is_whole=amount % 1 == 0)
+    return _printed(amount, is_whole=F.floor(amount).cast(TOTAL_TYPE) == amount)
 
 
 def format_average(amount: Column, count: Column) -> Column:

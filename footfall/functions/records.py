@@ -3,7 +3,7 @@
 ``from_json`` alone cannot tell the number 5 from the string "5", passes long decimals through a double
 and ignores whatever follows the first value. So each string and number token is first rewritten as a
 string that carries its kind, ``"|text"`` or ``"12.5|"``, and the record is read as the first element of
-an array whose second element proves that the parser got to the end.
+an array whose second element proves that nothing stands between the record and its end.
 """
 
 from collections.abc import Sequence
@@ -11,10 +11,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The string and number tokens of JSON. A number in the place of a key is left alone, to stay an error.
-_STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+)"?'
+# The string and number tokens of JSON. A bad escape, or a number as a key, is left outside to stay an error.
+_STRING_TOKEN = r'"((?:[^"\\]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+)"?'
 _NUMBER_TOKEN = r"(-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)(?!\s*+:)"
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# Spark reads on after an error inside a value, and admits it only by filling the corrupt-record field.
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
 
 
 def parse_record(payload: Column, keys: Sequence[str]) -> Column:
@@ -22,21 +23,21 @@ def parse_record(payload: Column, keys: Sequence[str]) -> Column:
 
     Of a repeated key the last counts. Read the fields with ``string_value`` and ``number_text``.
     """
-    tagged = F.regexp_replace(payload, f"(?s){_STRING_TOKEN}|{_NUMBER_TOKEN}", '"$2|$1"')
+    tagged = F.regexp_replace(payload, f"{_STRING_TOKEN}|{_NUMBER_TOKEN}", '"$2|$1"')
     fields = ", ".join(f"`|{key}`: string" for key in keys)
-    elements = F.from_json(
-        F.concat(F.lit("["), tagged, F.lit(', {"end": true}]')),
-        f"array<struct<{fields}, end: boolean>>",
+    envelope = F.from_json(
+        F.concat(F.lit('{"items": ['), tagged, F.lit(', {"end": true}]}')),
+        f"items array<struct<{fields}, end: boolean>>, error string",
         _STRICT_JSON,
     )
 
     def record(parsed: Column) -> Column:
-        first = F.get(parsed, 0)
+        first, second = (F.get(parsed["items"], position) for position in (0, 1))
         values = F.struct(*(first[f"|{key}"].alias(key) for key in keys))
-        return F.when(first.isNotNull() & F.get(parsed, 1)["end"], values)
+        return F.when(parsed["error"].isNull() & first.isNotNull() & second["end"], values)
 
-    # Binding the parsed array to a lambda variable makes Spark parse each payload once.
-    return F.transform(F.array(elements), record)[0]
+    # Binding the envelope to a lambda variable makes Spark parse each payload once.
+    return F.transform(F.array(envelope), record)[0]
 
 
 def string_value(field: Column) -> Column:

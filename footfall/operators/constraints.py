@@ -55,7 +55,7 @@ def violations(rows: DataFrame, rules: Sequence[Rule], *keep: str) -> DataFrame:
         F.when(rule.broken(), F.struct(F.lit(rule.column).alias("column_name"), F.lit(rule.name).alias("rule")))
         for rule in rules
     ]
-    candidates = rows.select(*keep, F.explode(F.array(*found)).alias("found"))
+    candidates = rows.where(breaks_any(rules)).select(*keep, F.explode(F.array(*found)).alias("found"))
     return candidates.where(F.col("found").isNotNull()).select(*keep, "found.*")
 
 

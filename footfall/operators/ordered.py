@@ -12,20 +12,29 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from footfall.operators.skew import is_among
+from footfall.session import shuffle_partitions
 from footfall.sources.scratch import materialize
 
 _SLICE = "_slice"
-_CARRIED = "_carried"
+_UP_TO_HERE = (Window.unboundedPreceding, Window.currentRow)
+_BEFORE_HERE = (Window.unboundedPreceding, -1)
+_ALL_ROWS = (Window.unboundedPreceding, Window.unboundedFollowing)
+
+Frame = tuple[int, int] | None
 
 
 @dataclass(frozen=True)
 class OrderedGroups:
-    """Rows grouped by a non-null ``key`` and ordered by columns that are unique within a group."""
+    """Rows grouped by a non-null ``key`` and ordered by columns that are unique within a group.
+
+    ``whole`` are the rows of ordinary groups, and ``sliced`` those of hot groups, if there are any.
+    """
 
     key: str
     order: Sequence[str]
     whole: DataFrame
     sliced: DataFrame | None = None
+    has_task_per_slice: bool = False
 
     @classmethod
     def of(cls, rows: DataFrame, key: str, order: Sequence[str], hot: Sequence) -> "OrderedGroups":
@@ -53,76 +62,59 @@ class OrderedGroups:
         sliced = None if self.sliced is None else self.sliced.withColumns(columns)
         return replace(self, whole=self.whole.withColumns(columns), sliced=sliced)
 
-    def with_previous(self, **values: Column) -> "OrderedGroups":
-        """Add non-null values of the previous row; they are null on a group's first row."""
-        return self._with_neighbour(values, F.lag, F.max_by)
-
-    def with_next(self, **values: Column) -> "OrderedGroups":
-        """Add non-null values of the next row; they are null on a group's last row."""
-        return self._with_neighbour(values, F.lead, F.min_by)
+    def with_neighbours(self, *names: str) -> "OrderedGroups":
+        """Add ``previous_NAME`` and ``next_NAME`` for columns without nulls. They are null at a group's ends."""
+        position, columns = F.struct(*self.order), {}
+        for name in names:
+            columns[f"previous_{name}"] = F.lag(name), F.lag(F.max_by(name, position))
+            columns[f"next_{name}"] = F.lead(name), F.lead(F.min_by(name, position))
+        return self._with_windows(columns, F.coalesce)
 
     def with_running_sum(self, **values: Column) -> "OrderedGroups":
         """Add sums of non-null values from the group's first row up to this one."""
-        return self._with_running(values, F.sum, lambda own, earlier: own + F.zeroifnull(earlier))
+        sums = {name: (F.sum(value), F.sum(F.sum(value))) for name, value in values.items()}
+        return self._with_windows(sums, lambda own, earlier: own + F.zeroifnull(earlier), _UP_TO_HERE, _BEFORE_HERE)
 
     def with_running_max(self, **values: Column) -> "OrderedGroups":
         """Add the largest values from the group's first row up to this one."""
-        return self._with_running(values, F.max, F.greatest)
+        maxima = {name: (F.max(value), F.max(F.max(value))) for name, value in values.items()}
+        return self._with_windows(maxima, F.greatest, _UP_TO_HERE, _BEFORE_HERE)
 
     def with_group_sum(self, **values: Column) -> "OrderedGroups":
         """Add sums over the whole group."""
-
-        def over_all(value: Column, window: WindowSpec) -> Column:
-            return F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-
-        return self._with_windows(
-            values,
-            within=over_all,
-            across=lambda value, window: over_all(F.sum(value), window),
-            merge=lambda _, carried: carried,
-        )
-
-    def _with_neighbour(self, values: Mapping[str, Column], shift: Callable, at_edge: Callable) -> "OrderedGroups":
-        return self._with_windows(
-            values,
-            within=lambda value, window: shift(value).over(window),
-            across=lambda value, window: shift(at_edge(value, F.struct(*self.order))).over(window),
-            merge=F.coalesce,
-        )
-
-    def _with_running(self, values: Mapping[str, Column], fold: Callable, merge: Callable) -> "OrderedGroups":
-        return self._with_windows(
-            values,
-            within=lambda value, window: fold(value).over(window.rowsBetween(Window.unboundedPreceding, 0)),
-            across=lambda value, window: fold(fold(value)).over(window.rowsBetween(Window.unboundedPreceding, -1)),
-            merge=merge,
-        )
+        sums = {name: (F.sum(value), F.sum(F.sum(value))) for name, value in values.items()}
+        return self._with_windows(sums, lambda _, of_all_slices: of_all_slices, _ALL_ROWS, _ALL_ROWS)
 
     def _with_windows(
         self,
-        values: Mapping[str, Column],
-        within: Callable[[Column, WindowSpec], Column],
-        across: Callable[[Column, WindowSpec], Column],
+        columns: Mapping[str, tuple[Column, Column]],
         merge: Callable[[Column, Column], Column],
+        row_frame: Frame = None,
+        slice_frame: Frame = None,
     ) -> "OrderedGroups":
-        """``within`` runs over rows, ``across`` over aggregates of slices, and ``merge`` joins the two."""
+        """Each column is a window function over rows and one over aggregates of slices. ``merge`` joins the two."""
 
         def over_rows(*key: str) -> dict[str, Column]:
-            window = Window.partitionBy(*key).orderBy(*self.order)
-            return {name: within(value, window) for name, value in values.items()}
+            return {name: of_rows.over(_window(key, self.order, row_frame)) for name, (of_rows, _) in columns.items()}
 
         whole = self.whole.withColumns(over_rows(self.key))
         if self.sliced is None:
             return replace(self, whole=whole)
-        slices = Window.partitionBy(self.key).orderBy(_SLICE)
+
         # One row per slice of a hot group: at most the shuffle partitions plus the hot keys.
+        slices = _window([self.key], [_SLICE], slice_frame)
         carried = self.sliced.groupBy(self.key, _SLICE).agg(
-            F.struct(*(across(value, slices).alias(name) for name, value in values.items())).alias(_CARRIED)
-        )
-        sliced = (
-            self.sliced.withColumns(over_rows(self.key, _SLICE))
-            .join(F.broadcast(carried), [self.key, _SLICE], "left")
-            .withColumns({name: merge(F.col(name), F.col(_CARRIED)[name]) for name in values})
-            .drop(_CARRIED)
+            *(of_slices.over(slices).alias(f"_carried_{name}") for name, (_, of_slices) in columns.items())
         )
-        return replace(self, whole=whole, sliced=sliced)
+        sliced = self.sliced
+        if not self.has_task_per_slice:
+            # Hashing would put several slices in one task and none in the next.
+            sliced = sliced.repartitionById(shuffle_partitions(sliced.sparkSession), _SLICE)
+        sliced = sliced.withColumns(over_rows(self.key, _SLICE)).join(F.broadcast(carried), [self.key, _SLICE], "left")
+        merged = sliced.withColumns({name: merge(F.col(name), F.col(f"_carried_{name}")) for name in columns})
+        return replace(self, whole=whole, sliced=merged.select(*whole.columns, _SLICE), has_task_per_slice=True)
+
+
+def _window(key: Sequence[str], order: Sequence[str], frame: Frame) -> WindowSpec:
+    window = Window.partitionBy(*key).orderBy(*order)
+    return window.rowsBetween(*frame) if frame else window

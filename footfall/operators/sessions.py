@@ -13,20 +13,26 @@ SESSION_KEY = ("user_id", "session_no")
 VIEW_ORDER = ("second", "id")
 
 
-def sessionize(views: DataFrame, *keep: str, gap_seconds: int = SESSION_GAP_SECONDS) -> OrderedGroups:
+def hot_users(views: DataFrame) -> list[int]:
+    """The users with too many views to be sorted by one task."""
+    return hot_keys(signed_in(views), "user_id")
+
+
+def sessionize(
+    views: DataFrame, *keep: str, gap_seconds: int = SESSION_GAP_SECONDS, hot: list[int] | None = None
+) -> OrderedGroups:
     """Each user's views in order of time and then id, with their place in a session.
 
     Rows have ``user_id``, ``created_at``, its ``second``, ``id``, ``page_id`` and the ``keep`` columns, and
     gain ``session_no`` (from 1 per user), ``opens`` and ``closes`` (first and last view of the session)
-    and ``next_page_id`` (null on the last view).
+    and ``next_page_id`` (null on the last view). ``hot`` are the ``hot_users``, if they are known.
     """
     views = signed_in(views).select("user_id", "created_at", "id", "page_id", *keep)
     timed, second = views.withColumn("second", epoch_seconds(F.col("created_at"))), F.col("second")
     next_page_id = F.when(F.col("next_second") - second <= gap_seconds, F.col("next_page_id"))
     return (
-        OrderedGroups.of(timed, "user_id", VIEW_ORDER, hot_keys(views, "user_id"))
-        .with_previous(previous_second=second)
-        .with_next(next_second=second, next_page_id=F.col("page_id"))
+        OrderedGroups.of(timed, "user_id", VIEW_ORDER, hot_users(views) if hot is None else hot)
+        .with_neighbours("second", "page_id")
         .with_columns(
             opens=F.coalesce(second - F.col("previous_second") > gap_seconds, F.lit(True)),
             closes=next_page_id.isNull(),

@@ -9,26 +9,29 @@ from footfall.session import shuffle_partitions
 
 # A key with fewer rows than this setting is never worth splitting.
 HOT_KEY_SETTING = "spark.footfall.hotKeyMinRows"
-DEFAULT_HOT_KEY_ROWS = 50_000
-_SAMPLED_ROWS_PER_HOT_KEY = 200
+DEFAULT_HOT_KEY_ROWS = 10_000
+# Splitting takes extra passes, which pay for a key that holds up its stage or is large in its own right.
+_STRAGGLER_SHARE = 1 / 16
+_LARGE_KEY_ROWS = 1_000_000
+_SAMPLED_ROWS_PER_HOT_KEY = 50
 
 
 def hot_keys(rows: DataFrame, key: str) -> list:
-    """The values of ``key``, null included, that hold more than one shuffle partition's share of rows.
+    """The values of ``key``, null included, that are worth splitting over several tasks.
 
-    There cannot be more of them than partitions. They are estimated from a sample, which only decides
-    how work is spread: every caller gives the same result whichever keys are called hot.
+    Each holds more than one shuffle partition's share of the rows, so there cannot be more of them than
+    partitions. They are estimated from a sample, which only decides how work is spread: every caller
+    gives the same result whichever keys are called hot.
     """
     spark = rows.sparkSession
     partitions = shuffle_partitions(spark)
     least_rows = int(spark.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / least_rows)
     sample = rows.select(key).sample(fraction=fraction, seed=0)
-    counts = sample.rollup(key).agg(F.count("*").alias("_rows"), F.grouping(key).alias("_is_total"))
+    counts = sample.rollup(key).agg((F.count("*") / fraction).alias("_rows"), F.grouping(key).alias("_is_total"))
     largest = counts.orderBy(F.desc("_is_total"), F.desc("_rows")).take(partitions + 1)
-    if not largest:
-        return []
-    threshold = max(least_rows * fraction, largest[0]["_rows"] / partitions)
+    total = largest[0]["_rows"] if largest else 0
+    threshold = max(least_rows, total / partitions, min(total * _STRAGGLER_SHARE, _LARGE_KEY_ROWS))
     return [row[key] for row in largest[1:] if row["_rows"] >= threshold]
 
 
@@ -48,16 +51,19 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def lookup(rows: DataFrame, dimension: DataFrame, key: str, how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame, dimension: DataFrame, key: str, how: str = "left", keys_from: DataFrame | None = None
+) -> DataFrame:
     """Join ``rows`` to a ``dimension`` that has at most one row per ``key``.
 
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. A dimension that passes the size check
     is broadcast. A larger one is joined by shuffle, except for the hot keys: only their few dimension
-    rows are broadcast, so the rows that carry them are not shuffled at all.
+    rows are broadcast, so the rows that carry them are not shuffled at all. If ``rows`` are costly to
+    compute, name the table that they got their keys from, and the hot ones are looked for there.
     """
     if fits_broadcast(dimension):
         return rows.join(F.broadcast(dimension), key, how)
-    hot = hot_keys(rows, key)
+    hot = hot_keys(rows if keys_from is None else keys_from, key)
     if not hot:
         return rows.join(dimension, key, how)
     is_hot = is_among(key, hot)

@@ -6,13 +6,15 @@ which frees B's URL for C, and so on. Keeping the first row per key would wrongl
 
 from collections.abc import Iterator, Sequence
 from functools import reduce
-from itertools import cycle
+from itertools import count
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.operators.skew import lookup
+from footfall.operators.graphs import connected_components
+from footfall.operators.ordered import OrderedGroups
+from footfall.operators.skew import hot_keys, lookup
 from footfall.sources.scratch import materialize, materialize_with
 
 BLOCK_ROWS = 100_000
@@ -29,38 +31,62 @@ def insertable(
     """The offers that get in when tried in order of the unique ``arrival`` column. Keys must not be null.
 
     Two exact steps take turns, and after each the winners and all that collide with them leave the
-    queue. One runs in parallel and admits every offer that is the earliest on all of its keys, which
-    settles nearly everything. The other walks the head of the queue, ``block_rows`` at most, so that a
-    long chain takes one pass per block and not one per link.
+    queue. The first admits every offer that is the earliest on all of its keys, which settles hot keys
+    and nearly everything else. What remains are tangles of offers that chains of collisions connect.
+    The second step walks all tangles side by side, ``block_rows`` of each at most, so that a long chain
+    takes one pass per block and not one per link.
     """
-    offered_keys = offers.select(arrival, *keys)
-    queue, waiting = materialize_with(without_taken_keys(offered_keys, stored, keys), F.count("*"))
-    admitted = queue.limit(0)
-    for walks in cycle((False, True)):
+    queue = materialize(without_taken_keys(offers.select(arrival, *keys), stored, keys))
+    admitted = []
+
+    def admit(winners: DataFrame) -> tuple[DataFrame, int]:
+        admitted.append(materialize(winners.select(arrival, *keys)))
+        return materialize_with(without_taken_keys(queue, admitted[-1], keys), F.count("*"))
+
+    for block in count(1):
+        queue, waiting = admit(_earliest_on_all_keys(queue, keys, arrival))
+        if waiting:
+            if block == 1:
+                queue = _in_tangles(queue, keys, arrival) if waiting > block_rows else _as_one_block(queue)
+            queue, waiting = admit(_walk_tangles(queue.where(F.col("turn") <= block * block_rows), keys, arrival))
         if not waiting:
-            break
-        step = _walk_head(queue, keys, arrival, block_rows) if walks else _earliest_on_all_keys(queue, keys, arrival)
-        winners = materialize(step)
-        admitted = admitted.unionByName(winners)
-        queue, waiting = materialize_with(without_taken_keys(queue, winners, keys), F.count("*"))
-    return offers.join(admitted.select(arrival), arrival, "left_semi")
+            return offers.join(reduce(DataFrame.union, admitted).select(arrival), arrival, "left_semi")
+
+
+def _earliest_by(queue: DataFrame, key: str, arrival: str) -> DataFrame:
+    return queue.groupBy(key).agg(F.min(arrival).alias("earliest"))
 
 
 def _earliest_on_all_keys(queue: DataFrame, keys: Sequence[str], arrival: str) -> DataFrame:
-    earliest = [queue.groupBy(key).agg(F.min(arrival).alias(arrival)).drop(key) for key in keys]
+    earliest = [_earliest_by(queue, key, arrival).select(F.col("earliest").alias(arrival)) for key in keys]
     return reduce(lambda rows, firsts: rows.join(firsts, arrival, "left_semi"), earliest, queue)
 
 
-def _walk_head(queue: DataFrame, keys: Sequence[str], arrival: str, block_rows: int) -> DataFrame:
+def _as_one_block(queue: DataFrame) -> DataFrame:
+    return queue.withColumns({"tangle": F.lit(0), "turn": F.lit(1)})
+
+
+def _in_tangles(queue: DataFrame, keys: Sequence[str], arrival: str) -> DataFrame:
+    """Add each offer's ``tangle``, named after the earliest offer in it, and its ``turn`` there from 1."""
+    collisions = (lookup(queue, _earliest_by(queue, key, arrival), key).select(arrival, "earliest") for key in keys)
+    tangles = connected_components(reduce(DataFrame.union, collisions).toDF("src", "dst")).toDF(arrival, "tangle")
+    queue = materialize(queue.join(tangles, arrival, "left").withColumn("tangle", F.coalesce("tangle", arrival)))
+    by_tangle = OrderedGroups.of(queue, "tangle", [arrival], hot_keys(queue, "tangle"))
+    return materialize(by_tangle.with_running_sum(turn=F.lit(1)).rows())
+
+
+def _walk_tangles(heads: DataFrame, keys: Sequence[str], arrival: str) -> DataFrame:
     def admit_in_order(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        taken = set()
+        current, taken = None, set()
         for batch in batches:
             admitted = []
-            for position, values in enumerate(zip(*(batch[key] for key in keys))):
+            for position, (tangle, *values) in enumerate(batch[["tangle", *keys]].itertuples(index=False)):
+                if tangle != current:
+                    current, taken = tangle, set()
                 if taken.isdisjoint(zip(keys, values)):
                     taken.update(zip(keys, values))
                     admitted.append(position)
             yield batch.iloc[admitted]
 
-    head = queue.orderBy(arrival).limit(block_rows).coalesce(1).sortWithinPartitions(arrival)
-    return head.mapInPandas(admit_in_order, queue.schema)
+    in_order = heads.repartition("tangle").sortWithinPartitions("tangle", arrival)
+    return in_order.mapInPandas(admit_in_order, heads.schema)

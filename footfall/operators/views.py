@@ -5,7 +5,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.times import Moment, parse_time, time_literal
+from footfall.functions.times import STANDARD_TEXT_LENGTH, Moment, format_time, parse_time, time_literal
 from footfall.operators.skew import lookup
 
 
@@ -29,6 +29,9 @@ def in_period(views: DataFrame, start: Moment, end: Moment) -> DataFrame:
     first, last = time_literal(start), time_literal(end)
     time = F.col("created_at")
     if dict(views.dtypes)["created_at"] == "string":
+        # Zero-padded text sorts like the time that it spells, which rules out most rows without parsing them.
+        is_padded = F.octet_length(time) == STANDARD_TEXT_LENGTH
+        views = views.where(~is_padded | time.between(format_time(first), format_time(last)))
         time = parse_time(time)
     views = views.where(time.between(first, last))
     if "view_date" in views.columns:
@@ -82,6 +85,11 @@ def with_url(rows: DataFrame, pages: DataFrame, how: str = "left") -> DataFrame:
     return with_page(rows, pages, how, url=F.col("url_text"))
 
 
+def label_pages(figures: DataFrame, pages: DataFrame) -> DataFrame:
+    """``with_url`` for figures per page. No page is hot among them, so they are not computed twice to find out."""
+    return figures.join(pages.selectExpr("id AS page_id", "url_text AS url"), "page_id", "left")
+
+
 def with_device_name(rows: DataFrame, devices: DataFrame) -> DataFrame:
     """Add ``device_name``. A null or unknown ``device_id`` keeps its row, with a null name."""
     return lookup(rows, devices.selectExpr("id AS device_id", "name AS device_name"), "device_id")

@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.jobs import job
-from footfall.operators.sessions import SESSION_KEY, VIEW_ORDER, sessionize
-from footfall.operators.views import total_duration, with_page, with_url
+from footfall.operators.sessions import SESSION_KEY, VIEW_ORDER, hot_users, sessionize
+from footfall.operators.views import label_pages, total_duration, with_page
 from footfall.schemas import EVENTS, PAGES
 from footfall.site import BASKET_URL, ITEM_PREFIX, PAYMENT_URL, SESSION_GAP_SECONDS
 from footfall.sources.tables import read_table, read_tables
@@ -41,7 +41,7 @@ def count_entries_and_exits(views: DataFrame, pages: DataFrame) -> DataFrame:
     counts = visits.groupBy("page_id").agg(
         F.count("*").alias("sessions"), *(F.sum(name).alias(name) for name in conditions)
     )
-    return with_url(counts, pages).select(
+    return label_pages(counts, pages).select(
         "page_id", "url", "sessions", *conditions, F.try_divide("bounces", "entries").alias("bounce_rate")
     )
 
@@ -50,7 +50,7 @@ def count_funnel(views: DataFrame, pages: DataFrame) -> DataFrame:
     """Per country of a session's first view, the sessions that reach an item, then the basket, then payment."""
     url = F.col("url_text")
     stages = {"is_item": url.startswith(ITEM_PREFIX), "is_basket": url == BASKET_URL, "is_pay": url == PAYMENT_URL}
-    trail = sessionize(with_page(views, pages, **stages), "country", *stages).with_running_max(
+    trail = sessionize(with_page(views, pages, **stages), "country", *stages, hot=hot_users(views)).with_running_max(
         last_session_with_item=F.when(F.col("is_item"), F.col("session_no"))
     )
     position = F.struct(*VIEW_ORDER)

@@ -8,50 +8,62 @@ from pyspark.sql import functions as F
 
 from footfall.functions.draws import draw_between
 from footfall.jobs import job
-from footfall.operators.ranking import assign_ids, highest_id
 from footfall.operators.skew import lookup
 from footfall.plans.loading.batches import (
     LOADED_EVENTS,
-    check_event_rows,
-    judge_loads,
+    Loads,
+    judge_event_loads,
     ledger_of,
-    rows_of_good_loads,
+    with_new_ids,
+    with_typed_time,
     write_loads,
 )
-from footfall.schemas import EVENT_LOADS, PAGES, Table
+from footfall.schemas import EVENT_LOADS, PAGES
 from footfall.sources.store import Store, Update
-from footfall.sources.tables import read_tables
+from footfall.sources.tables import read_table
 
+EVENT_LEDGER = ledger_of(LOADED_EVENTS)
 
-def staged_waves(store: Store, table: Table, checked: DataFrame, waves: int) -> Iterator[Update]:
+
+def staged_waves(store: Store, offered: DataFrame, waves: int) -> Iterator[Update]:
     """Write the loads that the ledger lacks, a wave at a time, and yield after each for the caller to commit.
 
     Rows and their ledger entries become visible in the same commit, so neither exists without the other.
     """
     update = store.update()
-    pending = lookup(checked, update.read(ledger_of(table)).select("load_id"), "load_id", "left_anti")
-    verdicts = judge_loads(pending)
+    pending = lookup(offered, update.read(EVENT_LEDGER).select("load_id"), "load_id", "left_anti")
+    loads = judge_event_loads(pending, update.read(PAGES))
     wave_of_load = draw_between(F.col("load_id"), "wave", 1, waves)
-    due = verdicts.agg(F.collect_set(wave_of_load)).first()[0]
+    due = loads.verdicts.agg(F.collect_set(wave_of_load)).first()[0]
     if not due:
         return
-    rows = assign_ids(rows_of_good_loads(checked, verdicts), "row_id", highest_id(update.read(table)))
+    # Verdicts pick the rows to write, so the ledger need not be joined again.
+    loads = with_new_ids(update, LOADED_EVENTS, Loads(with_typed_time(offered), loads.verdicts))
     for wave in sorted(due):
-        write_loads(update, table, rows.where(wave_of_load == wave), verdicts.where(wave_of_load == wave))
+        write_loads(update, LOADED_EVENTS, loads.where(wave_of_load == wave))
         yield update
 
 
-def load_pending(store: Store, table: Table, checked: DataFrame, waves: int) -> None:
+def load_pending(store: Store, offered: DataFrame, waves: int) -> None:
     """Store every good load exactly once, however often this is stopped and run again."""
-    for wave in staged_waves(store, table, checked, waves):
+    for wave in staged_waves(store, offered, waves):
         wave.commit()
 
 
-def audit_loads(store: Store, table: Table) -> DataFrame:
-    """Each load in the ledger, with the number of its rows that the table really holds."""
+def load_until_cut_off(store: Store, offered: DataFrame, waves: int) -> None:
+    """Commit the first wave, and stop the second at the worst moment: written, but not yet committed."""
+    staged = staged_waves(store, offered, waves)
+    for wave in islice(staged, 1):
+        wave.commit()
+    next(staged, None)
+
+
+def audit_loads(store: Store) -> DataFrame:
+    """Each load in the ledger, with the number of its rows that the fact table really holds."""
     state = store.update()
-    stored = state.read(table).groupBy("load_id").agg(F.count("*").alias("rows_stored"))
-    entries = state.read(ledger_of(table)).select("load_id", "rows_offered", "outcome")
+    loaded = state.read(LOADED_EVENTS).where(F.col("load_id").isNotNull())
+    stored = loaded.groupBy("load_id").agg(F.count("*").alias("rows_stored"))
+    entries = state.read(EVENT_LEDGER).select("load_id", "rows_offered", "outcome")
     return entries.join(stored, "load_id", "left").fillna(0, "rows_stored")
 
 
@@ -64,14 +76,9 @@ def resume_event_loads(
     As a recovery ``drill``, the job first abandons its second wave between the write and the commit,
     and after the end runs once more, which must find nothing to do.
     """
-    store = Store(spark, out_dir)
-    checked = check_event_rows(*read_tables(spark, data_dir, EVENT_LOADS, PAGES))
-    if drill:
-        interrupted = staged_waves(store, LOADED_EVENTS, checked, waves)
-        for wave in islice(interrupted, 1):
-            wave.commit()
-        next(interrupted, None)
-    load_pending(store, LOADED_EVENTS, checked, waves)
+    store, offered = Store(spark, out_dir).start_from(data_dir, PAGES), read_table(spark, data_dir, EVENT_LOADS)
     if drill:
-        load_pending(store, LOADED_EVENTS, checked, waves)
-    return audit_loads(store, LOADED_EVENTS)
+        load_until_cut_off(store, offered, waves)
+        load_pending(store, offered, waves)
+    load_pending(store, offered, waves)
+    return audit_loads(store)

@@ -33,14 +33,14 @@ def predict_durations(history: DataFrame, views: DataFrame, pages: DataFrame) ->
     device_effects = by_device.select("device_id", (_shrunk_towards(overall) - overall).alias("effect"))
 
     timed = _add_effect(timed.withColumn("expected", overall), device_effects, "device_id")
-    page_effects = _page_effects(_sums(timed, "page_id", residual), pages)
+    page_effects = materialize(_page_effects(_sums(timed, "page_id", residual), pages))
 
     by_user = _sums(_add_effect(signed_in(timed), page_effects, "page_id"), "user_id", residual)
     user_effects = materialize(by_user.select("user_id", _shrunk_towards(F.lit(0.0)).alias("effect")))
 
     predicted = views.withColumn("expected", overall)
     for key, effects in {"device_id": device_effects, "page_id": page_effects, "user_id": user_effects}.items():
-        predicted = _add_effect(predicted, effects, key)
+        predicted = _add_effect(predicted, effects, key, keys_from=views)
     return predicted.select(*views.columns, F.greatest(F.expm1("expected"), F.lit(0.0)).alias("predicted_ms"))
 
 
@@ -52,8 +52,9 @@ def _shrunk_towards(prior: Column) -> Column:
     return F.coalesce((F.col("total") + PRIOR_VIEWS * prior) / (F.col("views") + PRIOR_VIEWS), prior)
 
 
-def _add_effect(rows: DataFrame, effects: DataFrame, key: str) -> DataFrame:
-    return lookup(rows, effects, key).withColumn("expected", F.col("expected") + F.zeroifnull("effect")).drop("effect")
+def _add_effect(rows: DataFrame, effects: DataFrame, key: str, keys_from: DataFrame | None = None) -> DataFrame:
+    joined = lookup(rows, effects, key, keys_from=keys_from)
+    return joined.withColumn("expected", F.col("expected") + F.zeroifnull("effect")).drop("effect")
 
 
 def _page_effects(sums: DataFrame, pages: DataFrame) -> DataFrame:

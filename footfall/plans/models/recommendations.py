@@ -33,9 +33,10 @@ _POSITIONS_PER_BLOCK = 10_000
 
 def recommend_items(views: DataFrame, pages: DataFrame, k: int) -> DataFrame:
     """For each user who viewed an item, the ``k`` viewed items new to them with the highest ``score``."""
-    item_views = with_page(signed_in(views), pages_under(pages, ITEM_PREFIX), "left_semi")
+    views = signed_in(views).select("id", "user_id", "page_id", "created_at")
+    item_views = materialize(with_page(views, pages_under(pages, ITEM_PREFIX), "left_semi"))
     counts = item_views.groupBy("user_id", "page_id").agg(F.count("*").alias("views"))
-    shelved = lookup(counts, _shelves(item_views), "page_id")
+    shelved = lookup(counts, _shelves(item_views), "page_id", keys_from=item_views)
     seen = materialize(shelved.withColumn("shelf", F.coalesce("shelf", "page_id").cast("string")))
 
     items = seen.groupBy("page_id", "shelf").agg(F.count("*").alias("users"))
@@ -49,7 +50,8 @@ def recommend_items(views: DataFrame, pages: DataFrame, k: int) -> DataFrame:
 
 
 def _shelves(item_views: DataFrame) -> DataFrame:
-    both_ways = moves(item_views).where("src <> dst").selectExpr("user_id", "stack(2, src, dst, dst, src) AS (src, dst)")
+    changes = moves(item_views).where("src <> dst")
+    both_ways = changes.selectExpr("user_id", "stack(2, src, dst, dst, src) AS (src, dst)")
     links = both_ways.groupBy("src", "dst").agg(F.count_distinct("user_id").alias("weight"))
     return communities(links, SHELF_PASSES).selectExpr("node AS page_id", "community AS shelf")
 

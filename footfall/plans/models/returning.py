@@ -37,7 +37,8 @@ def predict_returns(views: DataFrame, cutoff: str) -> DataFrame:
 
 def _learned_chance(examples: DataFrame, features: Column) -> Column:
     """Fit the regression, and return it as plain arithmetic on ``features``, which needs no model in the tasks."""
-    model = LogisticRegression(regParam=0.01, tol=1e-4).fit(examples.withColumn("features", array_to_vector("features")))
+    vectors = examples.withColumn("features", array_to_vector("features"))
+    model = LogisticRegression(regParam=0.01, tol=1e-4).fit(vectors)
     terms = (weight * features[index] for index, weight in enumerate(model.coefficients.toArray().tolist()))
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
 

@@ -7,12 +7,15 @@ from footfall.functions.amounts import AMOUNT_TYPE, to_amount
 from footfall.functions.draws import draw_between
 from footfall.functions.records import number_text, parse_record, string_value
 from footfall.jobs import job
+from footfall.operators.costly import is_small, over_all_cores
 from footfall.plans.orders.figures import valid_figures, with_paid_amount
 from footfall.schemas import ORDER_FEED, Table
 from footfall.sources.scratch import materialize, materialize_with
 from footfall.sources.store import Store, Update
 from footfall.sources.tables import read_table
 
+RECORD_KEYS = ("id", "user", "amount", "status")
+
 LATEST_ORDERS = Table(
     "latest_orders",
     {
@@ -41,7 +44,9 @@ def read_records(feed: DataFrame) -> DataFrame:
     record = F.col("record")
     order_id = number_text(record["id"]).try_cast("bigint")
     problem = F.when(record.isNull(), "malformed").when(order_id.isNull(), "no_id")
-    return feed.withColumn("record", parse_record(F.col("payload"), ["id", "user", "amount", "status"])).select(
+    if is_small(feed):
+        feed = over_all_cores(feed, "seq")
+    return feed.withColumn("record", parse_record(F.col("payload"), RECORD_KEYS)).select(
         "seq",
         order_id.alias("id"),
         string_value(record["user"]).alias("user_name"),

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from footfall.functions.amounts import format_amount, ratio, to_amount, total
 from footfall.jobs import job
+from footfall.operators.costly import computed_once
 from footfall.schemas import ORDERS
+from footfall.sources.scratch import materialize
 from footfall.sources.tables import read_table
 
 PAID = "paid"
@@ -22,7 +24,8 @@ def with_paid_amount(orders: DataFrame) -> DataFrame:
 
 def valid_orders(orders: DataFrame) -> DataFrame:
     """The orders that the report counts, with their ``paid_amount``."""
-    return with_paid_amount(orders.where(F.col("status") == PAID)).where(F.col("paid_amount") > 0)
+    paid = computed_once(orders.where(F.col("status") == PAID), "paid_amount", to_amount(F.col("amount")))
+    return paid.where(F.col("paid_amount") > 0)
 
 
 def valid_figures() -> list[Column]:
@@ -45,10 +48,9 @@ def summarize_orders(orders: DataFrame) -> DataFrame:
 
 def summarize_buyers(orders: DataFrame) -> DataFrame:
     """The valid figures per buyer, and each buyer's share of the total."""
-    orders = with_paid_amount(orders)
-    everyone = orders.agg(*valid_figures()).select("total_paid").scalar()
-    buyers = orders.groupBy("user_name").agg(F.count("*").alias("order_count"), *valid_figures())
-    return buyers.withColumn("paid_share", ratio(F.col("total_paid"), everyone))
+    by_buyer = with_paid_amount(orders).groupBy("user_name")
+    buyers = materialize(by_buyer.agg(F.count("*").alias("order_count"), *valid_figures()))
+    return buyers.withColumn("paid_share", ratio(F.col("total_paid"), buyers.agg(F.sum("total_paid")).scalar()))
 
 
 def judge_orders(orders: DataFrame) -> DataFrame:

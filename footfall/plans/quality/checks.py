@@ -33,7 +33,7 @@ def audit_star(views: DataFrame, pages: DataFrame, devices: DataFrame) -> DataFr
     """One row per constraint of the star, with the number of stored rows that break it."""
 
     def findings(table: str, rows: DataFrame, counts: dict[tuple[str, str], Column]) -> DataFrame:
-        structs = (F.struct(F.lit(table), F.lit(column), F.lit(rule), count) for (column, rule), count in counts.items())
+        structs = (F.struct(*map(F.lit, (table, *constraint)), count) for constraint, count in counts.items())
         return rows.agg(F.array(*structs).alias("findings")).select(F.inline("findings"))
 
     parts = [findings(EVENTS.name, orphans(views, "page_id", pages), {("page_id", "reference"): F.count("*")})]

@@ -28,6 +28,16 @@ def cluster_views(store: Store, views: DataFrame) -> DataFrame:
         return update.replace(CLUSTERED_VIEWS, views.withColumns(folders))
 
 
+def read_views(spark: SparkSession, data_dir: str, clustered: str | None) -> DataFrame:
+    """The data folder's fact table, or its copy in the store at ``clustered`` as of the last rewrite."""
+    if clustered is None:
+        return read_table(spark, data_dir, EVENTS)
+    state = Store(spark, clustered).update()
+    if CLUSTERED_VIEWS.name not in state.folders:
+        raise FileNotFoundError(f"no clustered views have been written to {clustered}")
+    return state.read(CLUSTERED_VIEWS)
+
+
 def describe_folders(clustered: DataFrame) -> DataFrame:
     """What the clustered table holds for each country and date."""
     return clustered.groupBy(F.upper("country").alias("country"), "view_date").agg(

@@ -4,13 +4,14 @@ The flat table takes values that the star cannot hold. Such views are set aside
 never cut to fit: the country ``UKR`` would become ``UK``.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.times import Moment, parse_time
 from footfall.functions.urls import url_hash
 from footfall.jobs import job
 from footfall.operators.constraints import reasons
+from footfall.operators.costly import computed_once
 from footfall.operators.ranking import best_first, number_rows
 from footfall.operators.skew import lookup
 from footfall.operators.views import in_country, in_period, with_page
@@ -25,23 +26,22 @@ from footfall.sources.tables import read_table
 REJECTED_VIEWS = Table("rejected_views", {**FLAT_VIEWS.columns, "reasons": "string"})
 
 
-def rejection_reasons() -> Column:
-    """Every reason why the star cannot hold a flat view, joined by commas; empty if it can."""
-    return reasons(
-        {
-            "url_null": F.col("url").isNull(),
-            "country_null": F.col("country").isNull(),
-            "country_long": F.length("country") > COUNTRY_LENGTH,
-            "time_unreadable": parse_time(F.col("created_at")).isNull(),
-            "user_negative": F.col("user_id") < 0,
-            "duration_negative": F.col("duration_ms") < 0,
-        }
-    )
+def judge_views(flat_views: DataFrame) -> DataFrame:
+    """Add the typed ``view_time``, and all ``reasons`` why the star cannot hold the view; empty if it can."""
+    rules = {
+        "url_null": F.col("url").isNull(),
+        "country_null": F.col("country").isNull(),
+        "country_long": F.length("country") > COUNTRY_LENGTH,
+        "time_unreadable": F.col("view_time").isNull(),
+        "user_negative": F.col("user_id") < 0,
+        "duration_negative": F.col("duration_ms") < 0,
+    }
+    return computed_once(flat_views, "view_time", parse_time(F.col("created_at"))).withColumn("reasons", reasons(rules))
 
 
 def rejected_views(flat_views: DataFrame) -> DataFrame:
     """The flat views that the star cannot hold, unchanged, with their ``reasons``."""
-    return flat_views.withColumn("reasons", rejection_reasons()).where(F.col("reasons") != "")
+    return judge_views(flat_views).where(F.col("reasons") != "").drop("view_time")
 
 
 def migrate_views(update: Update, flat_views: DataFrame, as_of: Moment | None = None) -> None:
@@ -49,17 +49,12 @@ def migrate_views(update: Update, flat_views: DataFrame, as_of: Moment | None =
 
     Pages, facts and rejects are part of one update, so no reader ever sees a view without its page.
     """
-    accepted = flat_views.where(rejection_reasons() == "")
+    hashed = flat_views.withColumn("url_hash", url_hash(F.col("url")))
+    accepted = judge_views(hashed).where(F.col("reasons") == "")
     update.append(REJECTED_VIEWS, rejected_views(flat_views))
     register_urls(update, accepted, as_of)
-    typed = accepted.withColumns(
-        {
-            "url_hash": url_hash(F.col("url")),
-            "country": F.upper("country"),
-            "created_at": parse_time(F.col("created_at")),
-        }
-    )
-    paged = lookup(typed, update.read(PAGES).selectExpr("url_hash", "id AS page_id"), "url_hash")
+    typed = accepted.withColumns({"country": F.upper("country"), "created_at": F.col("view_time")})
+    paged = lookup(typed, update.read(PAGES).selectExpr("url_hash", "id AS page_id"), "url_hash", keys_from=hashed)
     update.append(EVENTS, with_device_id(paged, update.read(DEVICES)))
 
 
@@ -82,9 +77,9 @@ def compare_rankings(flat_views: DataFrame, country: str, start: Moment, end: Mo
 
     The two differ because the star lacks the rejected views and counts anonymous views as one user.
     """
-    is_dropped = rejection_reasons() != ""
+    is_dropped = F.col("reasons") != ""
     visits = (
-        in_period(in_country(flat_views, country), start, end)
+        judge_views(in_period(in_country(flat_views, country), start, end))
         .groupBy("url", "user_id")
         .agg(F.count("*").alias("views"), F.count_if(is_dropped).alias("dropped"))
     )

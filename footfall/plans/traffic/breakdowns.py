@@ -27,6 +27,7 @@ def cube_traffic(views: DataFrame, devices: DataFrame) -> DataFrame:
     """
     visits = (
         by_country_and_date(views)
+        .withColumn("duration_ms", F.col("duration_ms").cast("double"))
         .groupBy("country", "device_id", "view_date", "user_id")
         .agg(F.count("*").alias("views"), F.count("duration_ms").alias("timed"), F.sum("duration_ms").alias("ms"))
     )

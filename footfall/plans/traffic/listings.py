@@ -12,6 +12,7 @@ from footfall.jobs import job
 from footfall.operators.ordered import OrderedGroups
 from footfall.operators.skew import hot_keys, lookup
 from footfall.operators.views import (
+    in_country,
     in_period,
     page_ids,
     pages_under,
@@ -20,8 +21,10 @@ from footfall.operators.views import (
     with_page,
     with_url,
 )
+from footfall.plans.star.layout import CLUSTERED_VIEWS, read_views
 from footfall.schemas import DEVICES, EVENTS, FLAT_VIEWS, INPUT_TABLES, PAGES
 from footfall.site import BASKET_URL, ITEM_PREFIX, PAYMENT_URL, REPORT_END, REPORT_START
+from footfall.sources.scratch import materialize
 from footfall.sources.tables import read_table, read_tables
 
 
@@ -67,8 +70,8 @@ def views_of_visitors(
     on_day = in_period(signed_in(views), day, f"{day} 23:59:59")
     visitors = on_day.where(F.col("page_id") == page_ids(pages, url)[url]).select("user_id").distinct()
     recent = in_period(signed_in(views), start, end).select("id", "user_id", "page_id", "created_at")
-    history = with_url(lookup(recent, visitors, "user_id", "left_semi"), pages)
-    by_user = OrderedGroups.of(history, "user_id", ["created_at", "id"], hot_keys(recent, "user_id"))
+    history = materialize(lookup(recent, materialize(visitors), "user_id", "left_semi"))
+    by_user = OrderedGroups.of(with_url(history, pages), "user_id", ["created_at", "id"], hot_keys(history, "user_id"))
     numbered = by_user.with_running_sum(view_no=F.lit(1)).rows()
     return numbered.select("id", "user_id", "view_no", "created_at", "url")
 
@@ -96,9 +99,14 @@ def lookup_views(
     country: str | None = None,
     user_id: int | None = None,
     flat: bool = False,
+    clustered: str | None = None,
 ) -> DataFrame:
-    """The star's or the flat table's views in a period, optionally of one country or user."""
-    return select_views(read_table(spark, data_dir, FLAT_VIEWS if flat else EVENTS), start, end, country, user_id)
+    """The star's or the flat table's views in a period, optionally of one country or user.
+
+    ``clustered`` is the ``out_dir`` of ``write_clustered_views``, to read only that country and period.
+    """
+    views = read_table(spark, data_dir, FLAT_VIEWS) if flat else read_views(spark, data_dir, clustered)
+    return select_views(views, start, end, country, user_id).drop(*CLUSTERED_VIEWS.partition_by)
 
 
 @job

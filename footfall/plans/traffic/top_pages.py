@@ -13,7 +13,8 @@ from footfall.functions.times import Moment, time_literal
 from footfall.jobs import job
 from footfall.operators.ranking import top_k, top_k_per_group
 from footfall.operators.skew import lookup
-from footfall.operators.views import by_country_and_date, count_visitors, in_country, in_period, with_url
+from footfall.operators.views import by_country_and_date, count_visitors, in_country, in_period, label_pages
+from footfall.plans.star.layout import read_views
 from footfall.schemas import EVENTS, FLAT_VIEWS, PAGES
 from footfall.site import REPORT_COUNTRY, REPORT_END, REPORT_START, TOP_PAGES
 from footfall.sources.scratch import materialize
@@ -51,7 +52,7 @@ def rank_pages(
 def rank_pages_within(visitors: DataFrame, pages: DataFrame, group: list[str], k: int = TOP_PAGES) -> DataFrame:
     """Turn ``unique_users`` per group and page into each group's top ``k``, with places and URLs."""
     winners = top_k_per_group(visitors, group, "unique_users", "page_id", k)
-    return with_url(winners, pages).select(*group, "place", "page_id", "url", "unique_users")
+    return label_pages(winners, pages).select(*group, "place", "page_id", "url", "unique_users")
 
 
 def rank_pages_daily(views: DataFrame, pages: DataFrame, k: int = TOP_PAGES) -> DataFrame:
@@ -69,7 +70,7 @@ def rank_pages_against_previous(views: DataFrame, pages: DataFrame, days: int, k
     users = materialize(_users_in_last_two_periods(views, timedelta(days=days)))
     winners = top_k_per_group(users.where(F.col("unique_users") > 0), ["country"], "unique_users", "page_id", k)
     standing = ["place", "page_id", "unique_users", "previous_users"]
-    podiums = winners.groupBy("country").agg(F.collect_list(F.struct(*standing)).alias("podium"))
+    podiums = materialize(winners.groupBy("country").agg(F.collect_list(F.struct(*standing)).alias("podium")))
 
     def previous_order():
         return F.struct((-F.col("previous_users")).alias("fewer_users"), "page_id")
@@ -79,7 +80,7 @@ def rank_pages_against_previous(views: DataFrame, pages: DataFrame, days: int, k
     )
     previous_place = F.when(F.col("previous_users") > 0, F.count_if(F.col("rival") <= previous_order()))
     placed = rivals.groupBy("country", *standing).agg(previous_place.alias("previous_place"))
-    return with_url(placed, pages).select(
+    return label_pages(placed, pages).select(
         "country", "place", "page_id", "url", "unique_users", "previous_users", "previous_place"
     )
 
@@ -122,9 +123,14 @@ def top_pages_star(
     end: str = REPORT_END,
     k: int = TOP_PAGES,
     count_anonymous: bool = True,
+    clustered: str | None = None,
 ) -> DataFrame:
-    """The pages with the most unique users for a country and period, from the star."""
-    return rank_pages(*read_tables(spark, data_dir, EVENTS, PAGES), country, start, end, k, count_anonymous)
+    """The pages with the most unique users for a country and period, from the star.
+
+    ``clustered`` is the ``out_dir`` of ``write_clustered_views``, to read only that country and period.
+    """
+    views, pages = read_views(spark, data_dir, clustered), read_table(spark, data_dir, PAGES)
+    return rank_pages(views, pages, country, start, end, k, count_anonymous)
 
 
 @job
@@ -134,8 +140,6 @@ def top_pages_by_country_day(spark: SparkSession, data_dir: str, *, k: int = TOP
 
 
 @job
-def top_pages_trailing_days(
-    spark: SparkSession, data_dir: str, *, days: int = 10, k: int = TOP_PAGES
-) -> DataFrame:
+def top_pages_trailing_days(spark: SparkSession, data_dir: str, *, days: int = 10, k: int = TOP_PAGES) -> DataFrame:
     """Each country's top pages of the latest days, with their users and place in the days before."""
     return rank_pages_against_previous(*read_tables(spark, data_dir, EVENTS, PAGES), days, k)

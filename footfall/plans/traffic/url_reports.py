@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.urls import decode_form_value, query_value
 from footfall.jobs import job
+from footfall.operators.costly import computed_once
 from footfall.operators.ranking import most_frequent
 from footfall.schemas import FLAT_VIEWS
 from footfall.site import SEARCH_PARAMETER, SEARCH_PREFIX
@@ -16,10 +17,10 @@ def count_search_terms(
 ) -> DataFrame:
     """Searches and users per decoded, lower-cased term. Empty and undecodable terms are left out."""
     searches = flat_views.where(F.col("url").startswith(prefix))
-    text = decode_form_value(query_value(F.col("url"), parameter))
-    term = F.trim(F.regexp_replace(F.lower(text), " +", " "))
+    encoded = searches.withColumn("encoded", query_value(F.col("url"), parameter))
+    term = F.trim(F.regexp_replace(F.lower(decode_form_value(F.col("encoded"))), " +", " "))
     return (
-        searches.select(term.alias("term"), "user_id")
+        computed_once(encoded, "term", term)
         .where(F.col("term") != "")
         .groupBy("term")
         .agg(F.count("*").alias("searches"), F.count_distinct("user_id").alias("unique_users"))

@@ -17,6 +17,10 @@ class Table:
     def ddl(self) -> str:
         return ", ".join(f"{name} {kind}" for name, kind in self.columns.items())
 
+    def only(self, *names: str) -> "Table":
+        """The same table for a reader that needs just some of its columns."""
+        return Table(self.name, {name: self.columns[name] for name in names})
+
 
 FLAT_FIELDS = {
     "user_id": "bigint",

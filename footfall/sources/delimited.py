@@ -9,6 +9,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.operators.costly import computed_once
 from footfall.schemas import Table
 from footfall.sources.store import ROWS_PER_FILE
 
@@ -16,12 +17,14 @@ NULL_FIELD = r"\N"
 # What a written field holds in the place of a backslash, and of characters that would end a field or line.
 BACKSLASH, ESCAPED_BACKSLASH = "\\", r"\\"
 ESCAPES = {"\t": r"\t", "\n": r"\n", "\r": r"\r"}
+_OCTAL_BACKSLASH = r"\134"
 _WHOLE_NUMBER = r"\A-?\d+\z"
 
 
 def write_delimited(rows: DataFrame, path: str) -> None:
     """Write rows as escaped text files into a folder that does not exist yet."""
-    fields = (F.coalesce(_escape(F.col(name).cast("string")), F.lit(NULL_FIELD)) for name in rows.columns)
+    texts = (_escape(F.col(name)) if kind == "string" else F.col(name).cast("string") for name, kind in rows.dtypes)
+    fields = (F.coalesce(text, F.lit(NULL_FIELD)) for text in texts)
     rows.select(F.concat_ws("\t", *fields)).write.option("maxRecordsPerFile", ROWS_PER_FILE).text(path)
 
 
@@ -42,22 +45,22 @@ def read_delimited(spark: SparkSession, path: str, table: Table, *, escaped: boo
             value = F.when(text.rlike(_WHOLE_NUMBER), text.try_cast(kind))
             checks.append(text.isNull() | value.isNotNull())
         values.append(value.alias(name))
-    split = lines.withColumn("fields", F.split("line", "\t"))
+    split = computed_once(lines, "fields", F.split("line", "\t"))
     return split.select(*values, "line", "file_name", reduce(and_, checks).alias("is_well_formed"))
 
 
 def _escape(text: Column) -> Column:
-    for character, code in {BACKSLASH: ESCAPED_BACKSLASH, **ESCAPES}.items():
-        text = F.replace(text, F.lit(character), F.lit(code))
-    return text
+    return _replace_in_turn(text, [(BACKSLASH, ESCAPED_BACKSLASH), *ESCAPES.items()])
 
 
 def _unescape(text: Column) -> Column:
-    def decode(piece: Column) -> Column:
-        for character, code in ESCAPES.items():
-            piece = F.replace(piece, F.lit(code), F.lit(character))
-        return piece
-
-    # Cutting at escaped backslashes first keeps their second half from starting another escape.
-    pieces = F.split(text, f"\\Q{ESCAPED_BACKSLASH}\\E")
-    return F.when(text.contains(BACKSLASH), F.array_join(F.transform(pieces, decode), BACKSLASH)).otherwise(text)
+    # Escaped backslashes are set aside first, so that their second half cannot start another escape.
+    codes = [(code, character) for character, code in ESCAPES.items()]
+    decoded = _replace_in_turn(text, [(ESCAPED_BACKSLASH, _OCTAL_BACKSLASH), *codes, (_OCTAL_BACKSLASH, BACKSLASH)])
+    return F.when(text.contains(BACKSLASH), decoded).otherwise(text)
+
+
+def _replace_in_turn(text: Column, replacements: list[tuple[str, str]]) -> Column:
+    for old, new in replacements:
+        text = F.replace(text, F.lit(old), F.lit(new))
+    return text

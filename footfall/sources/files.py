@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 
 def locate(spark: SparkSession, path: str):
     """Hadoop's file system and path objects for ``path``."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     system = location.getFileSystem(spark._jsc.hadoopConfiguration())
     if system.getUri().getScheme() == "file":
         # The default local file system keeps checksum files, which a rename cannot swap in the same step.
@@ -20,6 +20,12 @@ def qualify(spark: SparkSession, path: str) -> str:
     return locate(spark, path)[1].toString()
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    system, location = locate(spark, path)
+    return system.exists(location)
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, less hidden ones; none if the folder does not exist."""
     system, location = locate(spark, folder)

@@ -6,17 +6,19 @@ that make up each table. Publishing the next manifest is the commit. A run that
 only folders that no reader is told about, and nothing that was published is ever changed or deleted.
 """
 
-import json
 import uuid
-from collections.abc import Iterable
+from collections.abc import Collection
+from copy import deepcopy
 
 from pyspark.sql import DataFrame, SparkSession
 
+from footfall.operators.costly import is_small, over_all_cores
 from footfall.schemas import Table
 from footfall.session import shuffle_partitions
 from footfall.sources import files
+from footfall.sources.manifests import Manifest, latest_manifest, publish_manifest
 from footfall.sources.scratch import new_folder
-from footfall.sources.tables import conform, literal_rows, table_path
+from footfall.sources.tables import conform, literal_rows, table_paths
 
 ROWS_PER_FILE = 5_000_000
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -44,10 +46,14 @@ class Store:
         """
         with self.update() as update:
             for table in tables:
-                source = files.qualify(self.spark, table_path(data_dir, table))
-                update.folders.setdefault(table.name, [source])
+                update.folders.setdefault(table.name, table_paths(self.spark, data_dir, table))
         return self
 
+    def compact(self, table: Table, partitions: Collection | None = None) -> None:
+        """Rewrite the many small appends of a table, or of some partitions, as files of a good size."""
+        with self.update() as update:
+            update.replace(table, update.read(table, partitions).hint("rebalance"), partitions)
+
     def unused_folders(self, table: Table) -> list[str]:
         """The table's superseded and abandoned writes. Their owner may delete them once no job is running."""
         live = self.update().folders.get(table.name, [])
@@ -61,14 +67,8 @@ class Update:
 
     def __init__(self, store: Store):
         self.spark, self._path = store.spark, store.path
-        versions = files.names_in(self.spark, f"{self._path}/manifests")
-        self._version = int(versions[-1].removesuffix(".json")) if versions else 0
-        self.folders: dict[str, list[str]] = {}
-        self.positions: dict[str, int] = {}
-        if versions:
-            manifest = json.loads(files.read_text(self.spark, self._manifest_path(self._version)))
-            self.folders, self.positions = manifest["folders"], manifest["positions"]
-        self._published = self._manifest()
+        self._published = latest_manifest(self.spark, self._path)
+        self.folders, self.positions = deepcopy(self._published.folders), dict(self._published.positions)
 
     def __enter__(self) -> "Update":
         return self
@@ -77,7 +77,7 @@ class Update:
         if error_type is None:
             self.commit()
 
-    def read(self, table: Table, partitions: Iterable | None = None) -> DataFrame:
+    def read(self, table: Table, partitions: Collection | None = None) -> DataFrame:
         """A table's rows, or only those with the given values of its first partition column."""
         return self._scan(table, self._folders_of(table, partitions))
 
@@ -96,7 +96,7 @@ class Update:
         self.folders.setdefault(table.name, []).extend(written)
         return self._scan(table, written)
 
-    def replace(self, table: Table, rows: DataFrame, partitions: Iterable | None = None) -> DataFrame:
+    def replace(self, table: Table, rows: DataFrame, partitions: Collection | None = None) -> DataFrame:
         """Put rows in the place of a whole table or of some partitions, and return them as read back."""
         superseded = set(self._folders_of(table, partitions))
         written = self.append(table, rows)
@@ -105,18 +105,12 @@ class Update:
 
     def commit(self) -> None:
         """Publish all changes at once. Raises ``FileExistsError`` if another update was committed first."""
-        manifest = self._manifest()
-        if manifest != self._published:
-            files.publish_text(self.spark, self._manifest_path(self._version + 1), manifest)
-            self._version, self._published = self._version + 1, manifest
-
-    def _manifest(self) -> str:
-        return json.dumps({"folders": self.folders, "positions": self.positions}, indent=1)
-
-    def _manifest_path(self, version: int) -> str:
-        return f"{self._path}/manifests/{version:012d}.json"
+        if (self.folders, self.positions) != (self._published.folders, self._published.positions):
+            manifest = Manifest(self._published.version + 1, deepcopy(self.folders), dict(self.positions))
+            publish_manifest(self.spark, self._path, manifest)
+            self._published = manifest
 
-    def _folders_of(self, table: Table, partitions: Iterable | None) -> list[str]:
+    def _folders_of(self, table: Table, partitions: Collection | None) -> list[str]:
         folders = self.folders.get(table.name, [])
         if partitions is None:
             return folders
@@ -137,4 +131,7 @@ def _arranged(rows: DataFrame, table: Table) -> DataFrame:
     if table.sort_by:
         order = [*table.partition_by, *table.sort_by]
         return rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *order).sortWithinPartitions(*order)
-    return rows.hint("rebalance", *table.partition_by) if table.partition_by else rows
+    if not table.partition_by:
+        return rows
+    # Writing few rows costs one file creation per partition, and those are better made side by side.
+    return over_all_cores(rows, *table.partition_by) if is_small(rows) else rows.hint("rebalance", *table.partition_by)

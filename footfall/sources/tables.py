@@ -6,16 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.schemas import Table
+from footfall.sources.files import qualify
+from footfall.sources.manifests import latest_manifest
 
 
-def table_path(data_dir: str, table: Table) -> str:
-    """Where ``table`` lies in a data folder, as one Parquet file or a folder of them."""
-    return f"{data_dir}/{table.name}.parquet"
+def table_paths(spark: SparkSession, data_dir: str, table: Table) -> list[str]:
+    """Where ``table`` lies in a data folder: at ``NAME.parquet``, which is one file or a folder of them.
+
+    The data folder may also be a store that another job wrote. Its committed tables come first.
+    """
+    committed = latest_manifest(spark, data_dir).folders.get(table.name)
+    return committed or [qualify(spark, f"{data_dir}/{table.name}.parquet")]
 
 
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     """Scan one table of a data folder."""
-    return spark.read.schema(table.ddl).parquet(table_path(data_dir, table))
+    return spark.read.schema(table.ddl).parquet(*table_paths(spark, data_dir, table))
 
 
 def read_tables(spark: SparkSession, data_dir: str, *tables: Table) -> list[DataFrame]:

@@ -15,15 +15,20 @@ from footfall.sources.store import Store
 from footfall.sources.tables import read_table
 
 REPLAY_BATCHES = 3
-# A batch may lie in a few files. Small row groups let all cores share them.
-_ROWS_PER_SPLIT = 100_000
+# A backlog is worked off in batches of this many bytes per core, so that a failure costs only one of them.
+BATCH_BYTES_PER_CORE = 2**30
+# Replayed files are read once, so they are written plainly, in small row groups that all cores can share.
+_REPLAY_FILES = {"parquet.block.row.count.limit": 100_000, "parquet.enable.dictionary": False}
 
 WriterFactory = Callable[[DataFrame, Store], DataStreamWriter]
 
 
 def read_inbox(spark: SparkSession, inbox: str, table: Table) -> DataFrame:
     """The Parquet files that appear anywhere under ``inbox``, as a stream with the table's schema."""
-    return spark.readStream.schema(table.ddl).option("recursiveFileLookup", True).parquet(f"{inbox}/*")
+    batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    # By default Spark passes over files that are a week older than the newest one it has seen.
+    options = {"recursiveFileLookup": True, "maxBytesPerTrigger": batch_bytes, "maxFileAge": "36500d"}
+    return spark.readStream.schema(table.ddl).options(**options).parquet(f"{inbox}/*")
 
 
 @contextmanager
@@ -66,8 +71,7 @@ def replay(store: Store, writer_for: WriterFactory, table: Table, rows: DataFram
     spark, inbox = store.spark, f"{store.path}/inbox/{table.name}"
     outbox = f"{store.path}/outbox/{uuid.uuid4().hex}"
     batch_of_row = equal_parts(rows, rows.columns[0], REPLAY_BATCHES)
-    staging = rows.withColumn("batch", batch_of_row).write.option("parquet.block.row.count.limit", _ROWS_PER_SPLIT)
-    staging.partitionBy("batch").parquet(outbox)
+    rows.withColumn("batch", batch_of_row).write.options(**_REPLAY_FILES).partitionBy("batch").parquet(outbox)
     batches = sorted(set(files.names_in(spark, outbox)) - set(files.names_in(spark, inbox)))
     writer = writer_for(read_inbox(spark, inbox, table), store)
     for run in (batches[:-1], batches[-1:]):

@@ -7,11 +7,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from footfall.functions.times import parse_time
 from footfall.jobs import job
 from footfall.operators.views import with_device_name
-from footfall.plans.loading.batches import check_event_rows
-from footfall.plans.quality.replays import collapse_copies
+from footfall.plans.loading.batches import check_event_rows, with_typed_time
 from footfall.plans.star.migration import migrate_views, stored_facts
 from footfall.schemas import DEVICES, EVENT_LOADS, FLAT_FIELDS, FLAT_VIEWS, PAGES, Table
-from footfall.sources.scratch import materialize_with
 from footfall.sources.store import Store, Update
 from footfall.streaming.feeds import catch_up
 from footfall.streaming.sink import store_writer
@@ -36,9 +34,10 @@ def ingest_writer(waiting_rows: DataFrame, store: Store) -> DataStreamWriter:
     """Judge fact rows one by one. Good ones are stored with URL and device name, bad ones as they came."""
 
     def ingest(update: Update, batch: DataFrame) -> None:
-        checked = check_event_rows(batch.withColumn("original", F.struct("*")), update.read(PAGES))
-        update.append(INGESTED_EVENTS, with_device_name(checked.where("NOT is_bad"), update.read(DEVICES)))
-        update.append(EVENT_QUARANTINE, checked.where("is_bad").select("original.*"))
+        checked = check_event_rows(batch, update.read(PAGES))
+        good = with_typed_time(checked.where("NOT is_bad"))
+        update.append(INGESTED_EVENTS, with_device_name(good, update.read(DEVICES)))
+        update.append(EVENT_QUARANTINE, checked.where("is_bad"))
 
     return store_writer(waiting_rows, store, "ingest", ingest)
 
@@ -56,11 +55,12 @@ def first_copies_writer(flat_views: DataFrame, store: Store) -> DataStreamWriter
     """
 
     def append_unseen(update: Update, batch: DataFrame) -> None:
-        views = collapse_copies(batch).withColumn("view_date", parse_time(F.col("created_at")).cast("date"))
-        views, days = materialize_with(views, F.collect_set("view_date"))
-        stored = update.read(FIRST_COPIES, [*days, None])
-        is_copy = [views[name].eqNullSafe(stored[name]) for name in FLAT_FIELDS]
-        update.append(FIRST_COPIES, views.join(stored, is_copy, "left_anti"))
+        view_date = parse_time(F.col("created_at")).cast("date")
+        [days] = batch.agg(F.collect_set(view_date)).first()
+        stored = update.read(FIRST_COPIES, [*days, None]).select(*batch.columns, F.lit(True).alias("is_stored"))
+        copies = stored.union(batch.withColumn("is_stored", F.lit(False))).groupBy(*FLAT_FIELDS)
+        firsts = copies.agg(F.min("id").alias("id"), F.bool_or("is_stored").alias("is_stored"))
+        update.append(FIRST_COPIES, firsts.where("NOT is_stored").withColumn("view_date", view_date))
 
     return store_writer(flat_views, store, "first_copies", append_unseen)
 

@@ -4,6 +4,8 @@ A late view can undo a row that is already stored, so the state of these streams
 itself, of which each batch rewrites the days that it can affect.
 """
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -15,7 +17,7 @@ from footfall.operators.skew import lookup
 from footfall.operators.views import page_ids, signed_in
 from footfall.schemas import EVENTS, PAGES, Table
 from footfall.site import BASKET_URL, PAYMENT_URL, SESSION_GAP_SECONDS
-from footfall.sources.scratch import materialize_with
+from footfall.sources.scratch import materialize, materialize_with
 from footfall.sources.store import Store, Update
 from footfall.streaming.feeds import catch_up
 from footfall.streaming.sink import store_writer
@@ -57,17 +59,35 @@ def sessions_writer(views: DataFrame, store: Store, gap_seconds: int = SESSION_G
     """Merge each batch into the stored sessions. A late view extends a session or joins two into one."""
 
     def merge(update: Update, batch: DataFrame) -> None:
-        reach = shift_time(F.min("started_at"), -gap_seconds).cast("date")
-        spans, first_day = materialize_with(activity_spans(batch, gap_seconds), reach)
-        if first_day is None:
-            return
-        days = [day for day in update.partitions(LIVE_SESSIONS) if day >= first_day.isoformat()]
+        spans = materialize(activity_spans(batch, gap_seconds))
+        days = _end_dates_within_reach(update, spans, gap_seconds)
         merged = merge_spans(update.read(LIVE_SESSIONS, days).drop("end_date").unionByName(spans), gap_seconds)
         update.replace(LIVE_SESSIONS, merged.withColumn("end_date", F.col("ended_at").cast("date")), days)
 
     return store_writer(views, store, "sessions", merge)
 
 
+def _end_dates_within_reach(update: Update, spans: DataFrame, gap_seconds: int) -> set[date]:
+    """The dates on which those stored sessions end that the new ``spans`` may join.
+
+    So a view that comes a year late rewrites its own day and not the year since.
+    """
+    reach = _dates(shift_time(F.col("started_at"), -gap_seconds), shift_time(F.col("ended_at"), gap_seconds))
+    near = {day for [day] in spans.select(F.explode(reach)).distinct().collect()}
+    stored = set(map(date.fromisoformat, update.partitions(LIVE_SESSIONS)))
+    later = {day for day in stored - near if day > min(near, default=date.max)}
+    if not later:
+        return near
+    # A session has no length limit, so it can reach back to a near date from any later one.
+    reaches_back = F.arrays_overlap(_dates(F.col("started_at"), F.col("ended_at")), F.lit(sorted(near)))
+    long_sessions = update.read(LIVE_SESSIONS, later).where(reaches_back)
+    return near | {day for [day] in long_sessions.select("end_date").distinct().collect()}
+
+
+def _dates(first: Column, last: Column) -> Column:
+    return F.sequence(first.cast("date"), last.cast("date"))
+
+
 def abandoned_baskets_writer(
     views: DataFrame, store: Store, wait_seconds: int = PAYMENT_WAIT_SECONDS
 ) -> DataStreamWriter:
@@ -116,7 +136,7 @@ def stream_sessions(
 ) -> DataFrame:
     """Keep user sessions current on a stream, extending and joining them when views come late."""
     store = Store(spark, out_dir)
-    catch_up(store, sessions_writer, EVENTS, data_dir, inbox)
+    catch_up(store, sessions_writer, EVENTS.only("id", "user_id", "created_at", "duration_ms"), data_dir, inbox)
     return store.read(LIVE_SESSIONS).drop("end_date")
 
 
@@ -126,5 +146,6 @@ def stream_abandoned_baskets(
 ) -> DataFrame:
     """Keep a table of the basket views that no payment follows within half an hour."""
     store = Store(spark, out_dir).start_from(data_dir, PAGES)
-    catch_up(store, abandoned_baskets_writer, EVENTS, data_dir, inbox)
+    views = EVENTS.only("id", "user_id", "page_id", "country", "created_at")
+    catch_up(store, abandoned_baskets_writer, views, data_dir, inbox)
     return store.read(ABANDONED_BASKETS).drop("slot", "slot_date")

@@ -7,7 +7,7 @@ from footfall.jobs import job
 from footfall.plans.orders.figures import summarize_orders
 from footfall.plans.orders.reports import REPORT_FILE, publish_report, read_report, record_run, validated_lines
 from footfall.schemas import ORDERS
-from footfall.sources.files import names_in
+from footfall.sources.files import exists
 from footfall.sources.store import Store, Update
 from footfall.sources.tables import literal_rows
 from footfall.streaming.feeds import catch_up
@@ -30,7 +30,7 @@ def stream_order_report(
     """Keep the four-line order report current as orders arrive."""
     store = Store(spark, out_dir)
     path = f"{store.path}/{REPORT_FILE}"
-    catch_up(store, order_report_writer, ORDERS, data_dir, inbox)
-    if REPORT_FILE not in names_in(spark, store.path):
+    catch_up(store, order_report_writer, ORDERS.only("id", "amount", "status"), data_dir, inbox)
+    if not exists(spark, path):
         publish_report(summarize_orders(literal_rows(spark, ORDERS)), validated_lines(), path)
     return read_report(spark, path)

@@ -43,7 +43,7 @@ def top_pages_writer(views: DataFrame, store: Store, k: int = TOP_PAGES) -> Data
 
     Counts only grow, so the new winners are among the old ones and the pages that the batch changed.
     """
-    visits = _thin_repeats(by_country_and_date(views).select("country", "page_id", "user_id")).dropDuplicates()
+    visits = _thin_repeats(views.select(F.upper("country").alias("country"), "page_id", "user_id")).dropDuplicates()
     counts = visits.groupBy("country", "page_id").agg(F.count("*").alias("unique_users"))
 
     def publish(update: Update, changed: DataFrame) -> None:
@@ -97,7 +97,7 @@ def stream_top_pages(
 ) -> DataFrame:
     """Keep each country's top pages by unique users current as views arrive."""
     store = Store(spark, out_dir).start_from(data_dir, PAGES)
-    catch_up(store, top_pages_writer, EVENTS, data_dir, inbox)
+    catch_up(store, top_pages_writer, EVENTS.only("id", "country", "page_id", "user_id"), data_dir, inbox)
     return store.read(LIVE_TOP_PAGES)
 
 
@@ -107,5 +107,6 @@ def stream_hourly_traffic(
 ) -> DataFrame:
     """Keep hourly traffic per country current, correcting past hours when views come late."""
     store = Store(spark, out_dir)
-    catch_up(store, hourly_traffic_writer, EVENTS, data_dir, inbox)
+    views = EVENTS.only("id", "country", "user_id", "created_at", "duration_ms")
+    catch_up(store, hourly_traffic_writer, views, data_dir, inbox)
     return store.read(HOURLY_TRAFFIC).drop("view_date")

@@ -47,7 +47,8 @@ def test_only_real_times_in_the_one_layout_are_read(spark):
 def test_times_in_a_daylight_saving_gap_do_not_move(spark):
     def derived(text):
         time = parse_time(text)
-        return F.struct(format_time(time), hour_start(time), week_start(time), shift_time(time, -3600), epoch_seconds(time))
+        earlier = shift_time(time, -3600)
+        return F.struct(format_time(time), hour_start(time), week_start(time), earlier, epoch_seconds(time))
 
     [row] = evaluate(spark, derived, ["2025-10-05 02:30:00"])
     seconds = datetime(2025, 10, 5, 2, 30, tzinfo=timezone.utc).timestamp()
@@ -63,7 +64,8 @@ def test_the_load_time_is_the_current_whole_second(spark):
 
 def test_amounts_are_decimal_numbers_below_1e18(spark):
     numbers = {
-        **{"12.5": "12.5", "1e2": "100", ".5": "0.5", "5.": "5", "+3": "3", " 7\t": "7", "\v\f7\r\n": "7", "5.E-1": "0.5"},
+        **{"12.5": "12.5", "1e2": "100", ".5": "0.5", "5.": "5", "+3": "3", "5.E-1": "0.5"},
+        **{" 7\t": "7", "\v\f7\r\n": "7"},
         **{"0.0000005": "0.000001", "-0.0000005": "-0.000001", "0.00000049": "0", "9" * 18: "9" * 18},
         **{"0e99": "0", "1e-999999999": "0", "1e-" + "9" * 400: "0", "0" * 60 + "1": "1", "1." + "3" * 60: "1.333333"},
         **{"0." + "0" * 50 + "1e51": "1", "1" + "0" * 50 + "e-49": "10"},

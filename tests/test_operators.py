@@ -52,14 +52,13 @@ def test_sliced_windows_equal_plain_ones(skewed, at_scale, hot):
     sometimes = F.when(value > 45, F.col("id"))
     groups = (
         OrderedGroups.of(rows, "key", ["id"], hot)
-        .with_previous(before=value)
-        .with_next(after=value, next_id=F.col("id"))
+        .with_neighbours("value", "id")
         .with_running_sum(so_far=value)
         .with_running_max(latest=sometimes)
         .with_group_sum(total=value)
     )
     window = Window.partitionBy("key").orderBy("id")
-    ordered = F.lag(value), F.lead(value), F.lead("id"), F.sum(value), F.max(sometimes)
+    ordered = F.lag(value), F.lead(value), F.lag("id"), F.lead("id"), F.sum(value), F.max(sometimes)
     expected = rows.select("*", *(f.over(window) for f in ordered), F.sum(value).over(Window.partitionBy("key")))
     assert rows_of(groups.rows()) == rows_of(expected)
 
@@ -124,6 +123,7 @@ def one_by_one(offers, stored):
     [
         pytest.param([((n * 7919) % 61, (n * n) % 53) for n in range(300)], 40, id="tangle"),
         pytest.param([(n // 2, (n + 1) // 2) for n in range(5001)], 2001, id="long chain"),
+        pytest.param([(k + n // 2, k + (n + 1) // 2) for n in range(30) for k in range(0, 4000, 20)], 30, id="chains"),
     ],
 )
 def test_bulk_insert_ignore_equals_inserting_one_by_one(spark, keys, block_rows):
