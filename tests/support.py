@@ -4,7 +4,7 @@ import math
 from datetime import datetime, timedelta
 from hashlib import md5
 from pathlib import Path
-from urllib.parse import urlparse
+from urllib.parse import unquote, urlparse
 
 import duckdb
 import pyarrow as pa
@@ -50,6 +50,12 @@ def save(folder, table: Table, rows) -> str:
     return str(folder)
 
 
+def fill(store, table: Table, rows) -> None:
+    """Commit rows to a table of a store."""
+    with store.update() as update:
+        update.append(table, frame(store.spark, table, rows).coalesce(1))
+
+
 def page(page_id: int, url: str) -> tuple:
     return page_id, md5(url.encode()).hexdigest(), url, None
 
@@ -59,6 +65,16 @@ def view(view_id, user_id, page_id, seconds=0, country="UA", device_id=1, durati
     return view_id, user_id, page_id, country, device_id, NOON + timedelta(seconds=seconds), duration_ms
 
 
+def flat_view(view_id, user_id, url, time="2025-09-15 12:00:00", country="UA", device="phone", duration_ms=100):
+    """A row of the flat table."""
+    return view_id, user_id, url, country, device, time, duration_ms
+
+
+def event_row(row_id, load_id, page_id=1, time="2025-09-15 12:00:00", user_id=7, country="UA") -> tuple:
+    """A row that waits to be loaded into the fact table."""
+    return row_id, load_id, user_id, page_id, country, 1, time, 100
+
+
 def in_order(rows) -> list[tuple]:
     """Rows sorted on their exact values first, since the last digits of a double may differ."""
 
@@ -111,7 +127,7 @@ def plan_of(result) -> str:
 
 
 def files_of(result) -> set[Path]:
-    return {Path(urlparse(uri).path) for uri in result.inputFiles()}
+    return {Path(unquote(urlparse(uri).path)) for uri in result.inputFiles()}
 
 
 def failing(rows, condition: str):
