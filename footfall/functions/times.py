@@ -10,6 +10,7 @@ Moment = str | date | datetime
 # 'Y-M-D h:m:s' with a four-digit year, other fields of one or two digits, and nothing more.
 TIME_PATTERN = r"\A(?!0000)\d{4}-\d{1,2}-\d{1,2} \d{1,2}:\d{1,2}:\d{1,2}\z"
 STANDARD_TEXT_LENGTH = len("2025-09-03 07:05:09")
+_EPOCH = "1970-01-01"
 
 
 def parse_time(text: Column) -> Column:
@@ -39,7 +40,12 @@ def shift_time(time: Column, seconds: Column | int) -> Column:
 
 def epoch_seconds(time: Column) -> Column:
     """Whole seconds since 1970-01-01 00:00:00 on the same clock."""
-    return (time - time_literal("1970-01-01")).cast("bigint")
+    return (time - time_literal(_EPOCH)).cast("bigint")
+
+
+def from_epoch_seconds(seconds: Column) -> Column:
+    """The time that has these ``epoch_seconds``."""
+    return shift_time(time_literal(_EPOCH), seconds)
 
 
 def at_hour(day: Column, hour: Column) -> Column:

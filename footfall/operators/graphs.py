@@ -4,6 +4,7 @@ Several steps run as one Spark query, and its result is written to the shared fo
 short, and a lost executor costs at most the steps since the last write.
 """
 
+import math
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import reduce
@@ -81,14 +82,16 @@ def page_rank(edges: DataFrame, damping: float, tolerance: float) -> DataFrame:
         F.max(F.when(F.col("is_stay"), F.col("score"))).alias("before"),
     ]
     with _walking(edges) as follow:
+        steps_left = STEPS_PER_QUERY
         while True:
-            for _ in range(STEPS_PER_QUERY):
+            for _ in range(min(steps_left, STEPS_PER_QUERY)):
                 scores = follow(scores).groupBy(F.col("dst").alias("node")).agg(*step)
             scores, change, mass, mass_before = materialize_with(
                 scores, F.expr("max(abs(score - before) / score)"), F.sum("score"), F.sum("before")
             )
             if change <= tolerance:
                 return scores.select("node", (F.col("score") / mass).alias("score"))
+            steps_left = math.ceil(math.log(tolerance / change, damping))
             # The total is what converges most slowly, so the inflow is scaled to the total that balances.
             balance = nodes / (nodes + mass_before - mass)
             scores = scores.select("node", (1 + balance * (F.col("score") - 1)).alias("score"))

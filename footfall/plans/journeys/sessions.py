@@ -1,15 +1,19 @@
 """Reports on sessions. A session can be as large as its user's traffic, so each is aggregated, never collected."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from footfall.functions.times import epoch_seconds, from_epoch_seconds
 from footfall.jobs import job
-from footfall.operators.sessions import SESSION_KEY, VIEW_ORDER, hot_users, sessionize
+from footfall.operators.ordered import OrderedGroups
+from footfall.operators.sessions import SESSION_KEY, VIEW_ORDER, activity_spans, hot_users, merge_spans, sessionize
 from footfall.operators.views import label_pages, total_duration, with_page
 from footfall.schemas import EVENTS, PAGES
 from footfall.site import BASKET_URL, ITEM_PREFIX, PAYMENT_URL, SESSION_GAP_SECONDS
 from footfall.sources.tables import read_table, read_tables
 
+_HOUR = 3600
+
 
 def _on_view_that(flag: str, value: Column) -> Column:
     return F.max(F.when(F.col(flag), value))
@@ -46,11 +50,16 @@ def count_entries_and_exits(views: DataFrame, pages: DataFrame) -> DataFrame:
     )
 
 
-def count_funnel(views: DataFrame, pages: DataFrame) -> DataFrame:
-    """Per country of a session's first view, the sessions that reach an item, then the basket, then payment."""
+def _shopping_trails(views: DataFrame, pages: DataFrame, *keep: str) -> OrderedGroups:
+    """``sessionize``, with flags for the views of an item, the basket and the payment page."""
     url = F.col("url_text")
     stages = {"is_item": url.startswith(ITEM_PREFIX), "is_basket": url == BASKET_URL, "is_pay": url == PAYMENT_URL}
-    trail = sessionize(with_page(views, pages, **stages), "country", *stages, hot=hot_users(views)).with_running_max(
+    return sessionize(with_page(views, pages, **stages), *keep, *stages, hot=hot_users(views))
+
+
+def count_funnel(views: DataFrame, pages: DataFrame) -> DataFrame:
+    """Per country of a session's first view, the sessions that reach an item, then the basket, then payment."""
+    trail = _shopping_trails(views, pages, "country").with_running_max(
         last_session_with_item=F.when(F.col("is_item"), F.col("session_no"))
     )
     position = F.struct(*VIEW_ORDER)
@@ -71,6 +80,40 @@ def count_funnel(views: DataFrame, pages: DataFrame) -> DataFrame:
     )
 
 
+def credit_payments(views: DataFrame, pages: DataFrame) -> DataFrame:
+    """Payment views and their users by the last item viewed before them in the session; null if there was none."""
+    item = F.when(F.col("is_item"), F.struct("session_no", *VIEW_ORDER, "page_id"))
+    payments = _shopping_trails(views, pages).with_running_max(last_item=item).rows().where("is_pay")
+    credited = F.when(F.col("last_item.session_no") == F.col("session_no"), F.col("last_item.page_id"))
+    counts = payments.groupBy(credited.alias("page_id")).agg(
+        F.count("*").alias("payments"), F.count_distinct("user_id").alias("paying_users")
+    )
+    return label_pages(counts, pages).select("page_id", "url", "payments", "paying_users")
+
+
+def count_concurrent_sessions(views: DataFrame) -> DataFrame:
+    """Per hour, the sessions that are open in it, and the most that are open in one second.
+
+    A session is open from its first view to its last. Openings and closings are added up per second, so
+    an hour's running count has 3,601 rows at most, whatever the traffic.
+    """
+    first, last = (epoch_seconds(F.col(name)) for name in ("started_at", "ended_at"))
+    hour = F.col("hour")
+    hours = F.explode(F.sequence(first - F.pmod(first, F.lit(_HOUR)), last, F.lit(_HOUR)))
+    ends = F.stack(F.lit(2), F.greatest(first, hour), F.lit(1), F.least(last + 1, hour + _HOUR), F.lit(-1))
+    seconds = (
+        merge_spans(activity_spans(views))
+        .withColumn("hour", hours)
+        .select("hour", ends.alias("second", "step"))
+        .groupBy("hour", "second")
+        .agg(F.sum("step").alias("change"), F.count_if(F.col("step") > 0).alias("opened"))
+    )
+    running = seconds.withColumn("open", F.sum("change").over(Window.partitionBy("hour").orderBy("second")))
+    return running.groupBy(from_epoch_seconds(hour).alias("hour_start")).agg(
+        F.sum("opened").alias("sessions"), F.max("open").alias("peak_sessions")
+    )
+
+
 @job
 def user_sessions(spark: SparkSession, data_dir: str, *, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """Cut each user's views into sessions and describe every session."""
@@ -87,3 +130,15 @@ def landing_and_exit_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def purchase_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many sessions of each country go from an item to the basket and on to payment."""
     return count_funnel(*read_tables(spark, data_dir, EVENTS, PAGES))
+
+
+@job
+def payment_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which items lead to payment, crediting each payment view to the last item seen in its session."""
+    return credit_payments(*read_tables(spark, data_dir, EVENTS, PAGES))
+
+
+@job
+def peak_concurrent_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most sessions that are open at once in each hour, which is the load that the site must bear."""
+    return count_concurrent_sessions(read_table(spark, data_dir, EVENTS))

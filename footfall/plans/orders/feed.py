@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.functions.amounts import AMOUNT_TYPE, to_amount
+from footfall.functions.amounts import AMOUNT_TYPE, to_amount, total
 from footfall.functions.draws import draw_between
 from footfall.functions.records import number_text, parse_record, string_value
 from footfall.jobs import job
 from footfall.operators.costly import is_small, over_all_cores
+from footfall.operators.ordered import OrderedGroups
+from footfall.operators.skew import hot_keys
 from footfall.plans.orders.figures import valid_figures, with_paid_amount
 from footfall.schemas import ORDER_FEED, Table
 from footfall.sources.scratch import materialize, materialize_with
@@ -84,6 +86,28 @@ def upsert_orders(update: Update, feed: DataFrame) -> None:
     update.replace(LATEST_ORDERS, latest, shelves)
 
 
+def count_status_changes(feed: DataFrame) -> DataFrame:
+    """Per old and new status, the records that changed an order so. An order's first status has a null old one."""
+    records = materialize(read_records(feed).select("id", "seq", "status", "amount")).dropna(subset=["id", "status"])
+    history = OrderedGroups.of(records, "id", ["seq"], hot_keys(records, "id")).with_neighbours("status").rows()
+    old, new = F.col("previous_status"), F.col("status")
+    return (
+        history.where(~old.eqNullSafe(new))
+        .groupBy(old.alias("from_status"), new.alias("to_status"))
+        .agg(
+            F.count("*").alias("changes"),
+            F.count_distinct("id").alias("orders"),
+            total(to_amount(F.col("amount"))).alias("total_amount"),
+        )
+    )
+
+
+@job
+def order_status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the feed's orders move from status to status, such as from paid to refunded, and with what amounts."""
+    return count_status_changes(read_table(spark, data_dir, ORDER_FEED))
+
+
 @job
 def order_report_from_records(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Count, total and average of the valid orders among the JSON records."""

@@ -33,7 +33,7 @@ def read_views(spark: SparkSession, data_dir: str, clustered: str | None) -> Dat
     if clustered is None:
         return read_table(spark, data_dir, EVENTS)
     state = Store(spark, clustered).update()
-    if CLUSTERED_VIEWS.name not in state.folders:
+    if not state.has(CLUSTERED_VIEWS):
         raise FileNotFoundError(f"no clustered views have been written to {clustered}")
     return state.read(CLUSTERED_VIEWS)
 

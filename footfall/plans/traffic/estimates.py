@@ -11,10 +11,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from footfall.jobs import job
+from footfall.operators.costly import over_all_cores
 from footfall.operators.ranking import top_k_per_group
 from footfall.operators.views import by_country_and_date, country_calendar, signed_in
 from footfall.schemas import EVENTS, FLAT_VIEWS, Table
-from footfall.session import shuffle_partitions
 from footfall.site import TOP_PAGES
 from footfall.sources.store import Store
 from footfall.sources.tables import read_table
@@ -58,12 +58,12 @@ def estimate_users_between(daily: DataFrame, first: date | str, last: date | str
 def estimate_users_in_all_ranges(daily: DataFrame) -> DataFrame:
     """Users per country for every range of dates. Each range extends the one before it by one sketch."""
     days = country_calendar(daily).join(daily, ["country", "view_date"], "left")
-    # The rows are few but the work on them is not, so Spark must not merge their partitions.
-    days = days.repartition(shuffle_partitions(daily.sparkSession), "country")
     starts = F.collect_list("view_date").over(Window.partitionBy("country").orderBy("view_date"))
     ranges = days.withColumn("starts", starts).select(
         "country", F.explode("starts").alias("from_date"), F.col("view_date").alias("to_date"), "sketch"
     )
+    # The rows are few but the work on them is not, so Spark must not merge their partitions.
+    ranges = over_all_cores(ranges, "country", "from_date")
     so_far = Window.partitionBy("country", "from_date").orderBy("to_date")
     users = F.theta_sketch_estimate(F.theta_union_agg("sketch", SKETCH_BITS).over(so_far))
     return ranges.select("country", "from_date", "to_date", users.alias("estimated_users"))

@@ -21,11 +21,20 @@ from footfall.sources.scratch import materialize
 from footfall.sources.tables import read_table, read_tables
 
 
-def rank_urls(flat_views: DataFrame, country: str, start: Moment, end: Moment, k: int = TOP_PAGES) -> DataFrame:
-    """The ``k`` URLs of the flat table with the most signed-in users, best first."""
+def rank_urls(
+    flat_views: DataFrame, country: str, start: Moment, end: Moment, k: int = TOP_PAGES, collation: str | None = None
+) -> DataFrame:
+    """The ``k`` URLs of the flat table with the most signed-in users, best first.
+
+    URLs that are equal under a ``collation`` count as one, and are shown in their lowest spelling.
+    """
     views = in_period(in_country(flat_views, country), start, end)
-    users = views.groupBy("url").agg(F.count_distinct("user_id").alias("unique_users"))
-    return top_k(users, "unique_users", "url", k)
+    unique_users = F.count_distinct("user_id").alias("unique_users")
+    if collation:
+        users = views.groupBy(F.collate("url", collation)).agg(F.min("url").alias("url"), unique_users)
+    else:
+        users = views.groupBy("url").agg(unique_users)
+    return top_k(users.select("url", "unique_users"), "unique_users", "url", k)
 
 
 def rank_pages(
@@ -108,9 +117,13 @@ def top_pages_flat(
     start: str = "2025-09-14 00:00:00",
     end: str = "2025-09-16 23:59:59",
     k: int = TOP_PAGES,
+    collation: str | None = None,
 ) -> DataFrame:
-    """The URLs with the most unique users for a country and period, from the flat table."""
-    return rank_urls(read_table(spark, data_dir, FLAT_VIEWS), country, start, end, k)
+    """The URLs with the most unique users for a country and period, from the flat table.
+
+    The ``collation`` UNICODE_CI_AI merges URLs that differ in case or accents, as many SQL databases do.
+    """
+    return rank_urls(read_table(spark, data_dir, FLAT_VIEWS), country, start, end, k, collation)
 
 
 @job

@@ -14,6 +14,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the Python call site of every expression triples the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Jobs add no jars, and a class loader per session slows down the compiling of every plan.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
@@ -23,6 +25,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs in a single process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session spreads a shuffle over."""
     return int(spark.conf.get(SHUFFLE_PARTITIONS))

@@ -8,6 +8,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from footfall.session import is_local
 from footfall.sources.files import locate
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -21,7 +22,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if context.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="footfall-"))
     return context.getCheckpointDir()

@@ -9,6 +9,7 @@ only folders that no reader is told about, and nothing that was published is eve
 import uuid
 from collections.abc import Collection
 from copy import deepcopy
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -46,7 +47,8 @@ class Store:
         """
         with self.update() as update:
             for table in tables:
-                update.folders.setdefault(table.name, table_paths(self.spark, data_dir, table))
+                if not update.has(table):
+                    update.folders[table.name] = table_paths(self.spark, data_dir, table)
         return self
 
     def compact(self, table: Table, partitions: Collection | None = None) -> None:
@@ -77,13 +79,18 @@ class Update:
         if error_type is None:
             self.commit()
 
+    def has(self, table: Table) -> bool:
+        """Whether the table was ever written. One that was not reads as empty."""
+        return table.name in self.folders
+
     def read(self, table: Table, partitions: Collection | None = None) -> DataFrame:
         """A table's rows, or only those with the given values of its first partition column."""
         return self._scan(table, self._folders_of(table, partitions))
 
-    def partitions(self, table: Table) -> list[str]:
-        """The values, as text, that a partitioned table has in its first partition column."""
-        return sorted({folder.rpartition("=")[2] for folder in self._folders_of(table, None)})
+    def dates(self, table: Table) -> set[date]:
+        """The dates that a table has, if its first partition column is a date."""
+        values = {folder.rpartition("=")[2] for folder in self._folders_of(table, None)}
+        return set(map(date.fromisoformat, values - {_NULL_PARTITION}))
 
     def append(self, table: Table, rows: DataFrame, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
         """Add rows to a table, and return them as read back."""

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from footfall.operators.ranking import equal_parts
 from footfall.schemas import Table
-from footfall.session import SHUFFLE_PARTITIONS, configured
+from footfall.session import SHUFFLE_PARTITIONS, configured, is_local
 from footfall.sources import files
 from footfall.sources.store import Store
 from footfall.sources.tables import read_table
@@ -19,6 +19,13 @@ REPLAY_BATCHES = 3
 BATCH_BYTES_PER_CORE = 2**30
 # Replayed files are read once, so they are written plainly, in small row groups that all cores can share.
 _REPLAY_FILES = {"parquet.block.row.count.limit": 100_000, "parquet.enable.dictionary": False}
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 WriterFactory = Callable[[DataFrame, Store], DataStreamWriter]
 
@@ -35,16 +42,11 @@ def read_inbox(spark: SparkSession, inbox: str, table: Table) -> DataFrame:
 def running(spark: SparkSession, writer: DataStreamWriter) -> Iterator[StreamingQuery]:
     """Run a stream for the length of a block.
 
-    Unless the session says otherwise, state is kept off the heap, in one partition per core.
+    Unless the session says otherwise, state is kept off the heap, and on one machine in a partition per core.
     """
-    defaults = {
-        "spark.sql.streaming.stateStore.providerClass": (
-            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-        ),
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-        SHUFFLE_PARTITIONS: str(spark.sparkContext.defaultParallelism),
-    }
+    defaults = dict(_STATE_SETTINGS)
+    if is_local(spark):
+        defaults[SHUFFLE_PARTITIONS] = str(spark.sparkContext.defaultParallelism)
     with configured(spark, {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}):
         query = writer.start()
     try:

@@ -6,10 +6,13 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from footfall.functions.times import parse_time
 from footfall.jobs import job
+from footfall.operators.costly import computed_once
+from footfall.operators.skew import fits_broadcast, is_among
 from footfall.operators.views import with_device_name
 from footfall.plans.loading.batches import check_event_rows, with_typed_time
 from footfall.plans.star.migration import migrate_views, stored_facts
 from footfall.schemas import DEVICES, EVENT_LOADS, FLAT_FIELDS, FLAT_VIEWS, PAGES, Table
+from footfall.sources.scratch import materialize_with
 from footfall.sources.store import Store, Update
 from footfall.streaming.feeds import catch_up
 from footfall.streaming.sink import store_writer
@@ -55,16 +58,31 @@ def first_copies_writer(flat_views: DataFrame, store: Store) -> DataStreamWriter
     """
 
     def append_unseen(update: Update, batch: DataFrame) -> None:
-        view_date = parse_time(F.col("created_at")).cast("date")
-        [days] = batch.agg(F.collect_set(view_date)).first()
-        stored = update.read(FIRST_COPIES, [*days, None]).select(*batch.columns, F.lit(True).alias("is_stored"))
+        stored = _possible_originals(update, batch).select(*batch.columns, F.lit(True).alias("is_stored"))
         copies = stored.union(batch.withColumn("is_stored", F.lit(False))).groupBy(*FLAT_FIELDS)
         firsts = copies.agg(F.min("id").alias("id"), F.bool_or("is_stored").alias("is_stored"))
-        update.append(FIRST_COPIES, firsts.where("NOT is_stored").withColumn("view_date", view_date))
+        update.append(FIRST_COPIES, _with_view_date(firsts.where("NOT is_stored")))
 
     return store_writer(flat_views, store, "first_copies", append_unseen)
 
 
+def _possible_originals(update: Update, batch: DataFrame) -> DataFrame:
+    """The stored views of the batch's days. If the batch has few rows there, only those that hash like one."""
+    fingerprint = F.xxhash64(*FLAT_FIELDS)
+    suspects = _with_view_date(batch).where(is_among("view_date", [*update.dates(FIRST_COPIES), None]))
+    hashes, days = materialize_with(
+        suspects.select(fingerprint.alias("fingerprint"), "view_date").distinct(), F.collect_set("view_date")
+    )
+    stored = update.read(FIRST_COPIES, [*days, None])
+    if not fits_broadcast(hashes):
+        return stored
+    return stored.join(F.broadcast(hashes), fingerprint == F.col("fingerprint"), "left_semi")
+
+
+def _with_view_date(flat_views: DataFrame) -> DataFrame:
+    return computed_once(flat_views, "view_date", parse_time(F.col("created_at")).cast("date"))
+
+
 @job
 def stream_ingest_events(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, inbox: str | None = None

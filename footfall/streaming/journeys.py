@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from footfall.functions.times import epoch_seconds, shift_time, time_literal
+from footfall.functions.times import epoch_seconds, from_epoch_seconds, shift_time
 from footfall.jobs import job
 from footfall.operators.sessions import activity_spans, merge_spans
 from footfall.operators.skew import lookup
@@ -74,8 +74,7 @@ def _end_dates_within_reach(update: Update, spans: DataFrame, gap_seconds: int)
     """
     reach = _dates(shift_time(F.col("started_at"), -gap_seconds), shift_time(F.col("ended_at"), gap_seconds))
     near = {day for [day] in spans.select(F.explode(reach)).distinct().collect()}
-    stored = set(map(date.fromisoformat, update.partitions(LIVE_SESSIONS)))
-    later = {day for day in stored - near if day > min(near, default=date.max)}
+    later = {day for day in update.dates(LIVE_SESSIONS) - near if day > min(near, default=date.max)}
     if not later:
         return near
     # A session has no length limit, so it can reach back to a near date from any later one.
@@ -120,7 +119,7 @@ def _slot_of(time: Column, seconds: int) -> dict[str, Column]:
     number = F.floor(epoch_seconds(time) / seconds)
     return {
         "slot": F.concat_ws(":", "user_id", number),
-        "slot_date": shift_time(time_literal("1970-01-01"), number * seconds).cast("date"),
+        "slot_date": from_epoch_seconds(number * seconds).cast("date"),
     }
 
 

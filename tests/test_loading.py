@@ -18,13 +18,14 @@ from footfall.plans.loading.batches import (
     judge_event_loads,
     judge_flat_loads,
 )
-from footfall.plans.loading.database import SQL_EVENTS, insert_loads, load_events_to_database
+from footfall.plans.loading.database import SQL_EVENTS, import_table, insert_loads, load_events_to_database
 from footfall.plans.loading.flat_files import LINE_QUARANTINE, load_flat_files
 from footfall.plans.loading.resume import EVENT_LEDGER, audit_loads, load_pending, load_until_cut_off
 from footfall.schemas import DEVICES, EVENT_LOADS, EVENTS, FLAT_LOADS, FLAT_VIEWS, PAGES
 from footfall.sources.delimited import read_delimited, write_delimited
 from footfall.sources.generated import generate_event_load, generate_flat_load
-from footfall.sources.jdbc import embedded_database
+from footfall.sources.jdbc import SqlTable, embedded_database
+from footfall.sources.tables import read_table
 from tests.support import (
     NOON,
     TaskFailure,
@@ -124,6 +125,15 @@ def test_flat_loads_go_to_a_database_too(spark, tmp_path):
     assert rows_of(load_events_to_database(spark, data_dir, flat=True)) == [(1, 2, 1, str(NOON), "junk", 200)]
 
 
+def test_a_table_is_imported_from_a_database(spark, store, sql_database):
+    source = SqlTable("pages", "id int, url_hash string, url_text string, created_at timestamp_ntz")
+    rows = [page(n, f"/я/{n}") for n in (-3, 1, 2)] + [(*page(10**9, "/")[:3], datetime(2025, 10, 5, 2, 30))]
+    sql_database.create_if_absent(source)
+    sql_database.append(source, frame(spark, PAGES, rows), batch_size=2)
+    import_table(store, PAGES, sql_database, name="pages")
+    assert rows_of(read_table(spark, store.path, PAGES)) == rows
+
+
 def test_every_line_is_loaded_or_quarantined_unchanged(spark, store, tmp_path):
     good = ["\\N\t\tUA\t\\N\tjunk\t-5", '007\t"/a\\t\tua \tphone\t\\N\t\\N']
     bad = ["", "1\t/\tUA\tphone\tjunk", "1.0\t/\tUA\tphone\tjunk\t5", "1\t/\tUKRA\tphone\tjunk\t5"]

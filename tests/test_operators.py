@@ -1,6 +1,7 @@
 """The skew-proof operators give what their plain one-task counterparts give."""
 
 import random
+from itertools import accumulate
 
 import pytest
 from pyspark.sql import Window
@@ -12,6 +13,7 @@ from footfall.operators.sessions import activity_spans, merge_spans, sessionize
 from footfall.operators.skew import hot_keys, lookup
 from footfall.operators.unique_inserts import insertable
 from footfall.plans.journeys.sessions import describe_sessions
+from footfall.plans.quality.lateness import with_delay
 from footfall.schemas import EVENTS
 from tests.support import columns, frame, plan_of, rows_of, view
 
@@ -81,6 +83,14 @@ def test_merged_spans_are_the_sessions(spark):
     assert rows_of(merged) == rows_of(describe_sessions(first.union(second)).select(*merged.columns))
 
 
+def test_delays_are_carried_across_blocks_of_ids(spark, at_scale):
+    draw = random.Random(8)
+    ids, seconds = sorted(draw.sample(range(-(10**6), 10**6), 300)), [n + draw.randrange(60) for n in range(300)]
+    delays = with_delay(frame(spark, EVENTS, [view(n, 1, 1, second) for n, second in zip(ids, seconds)]))
+    expected = [latest - second for latest, second in zip(accumulate(seconds, max), seconds)]
+    assert rows_of(delays.select("id", "delay_seconds")) == list(zip(ids, expected))
+
+
 def test_top_k_per_group_cuts_groups_down_before_the_shuffle(skewed):
     best = top_k_per_group(skewed, ["key"], "value", "id", 2)
     assert "Partial" in next(line for line in reversed(plan_of(best).splitlines()) if "WindowGroupLimit" in line)

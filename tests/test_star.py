@@ -14,6 +14,7 @@ from footfall.plans.star.devices import seed_devices
 from footfall.plans.star.layout import CLUSTERED_VIEWS, cluster_views
 from footfall.plans.star.migration import REJECTED_VIEWS, judge_views, migrate_flat_to_star
 from footfall.plans.star.pages import insert_ignore_pages, offer_pages, register_urls
+from footfall.plans.star.repair import repair_rejected_views
 from footfall.plans.star.setup import create_flat_store
 from footfall.plans.traffic.listings import lookup_views
 from footfall.plans.traffic.top_pages import rank_urls, top_pages_star
@@ -43,6 +44,23 @@ def test_a_migrated_store_is_a_sound_star_that_other_jobs_can_read(spark, data_r
     assert rows_of(after) == rows_of(before) != []
 
 
+def test_only_rejects_of_clear_meaning_are_repaired(spark, store, tmp_path):
+    # The faults of these views are made up for the test.
+    repairable = [
+        flat_view(1, 1, "/", "2025-09-15T12:00:00.250Z", country="UKR"),
+        flat_view(2, -1, "/new", "15.09.2025 12:00", country="ua ", duration_ms=-5),
+    ]
+    hopeless = [flat_view(3, -1, "/", "2025-09-15"), flat_view(4, 1, "/", country="XYZ"), flat_view(5, 1, None)]
+    save(tmp_path / "data", FLAT_VIEWS, [flat_view(0, 1, "/"), *repairable, *hopeless])
+    save(tmp_path / "data", DEVICES, [(1, "phone")])
+    data_dir = save(tmp_path / "data", PAGES, [page(1, "/")])
+
+    migrate_flat_to_star(spark, data_dir, out_dir=store.path)
+    assert [repair_rejected_views(spark, data_dir, out_dir=store.path).count() for _ in range(2)] == [2, 0]
+    assert rows_of(store.read(EVENTS)) == [view(0, 1, 1), view(1, 1, 1), view(2, None, 2, duration_ms=None)]
+    assert rows_of(store.read(REJECTED_VIEWS).drop("reasons")) == hopeless
+
+
 def test_new_pages_get_the_next_ids_once(spark, store):
     fill(store, PAGES, [page(7, "/b")])
     views = frame(spark, FLAT_VIEWS, [flat_view(n, 1, url) for n, url in enumerate(["/b", "/c", "/B", "/c", "", None])])

@@ -10,7 +10,7 @@ from footfall.schemas import DEVICES, Table
 from footfall.sources.files import publish_text
 from footfall.sources.scratch import materialize, scratch_space, shared_folder
 from footfall.sources.tables import literal_rows
-from tests.support import TaskFailure, failing, files_of, frame, rows_of, save
+from tests.support import TaskFailure, failing, files_of, fill, frame, rows_of, save
 
 OTHER = Table("other", DEVICES.columns)
 DAILY = Table("daily", {"day": "date", "n": "bigint"}, partition_by=("day",))
@@ -57,6 +57,16 @@ def test_replacing_partitions_touches_no_others(spark, store):
     assert earlier.count() == 3 and store.unused_folders(DAILY) == []
 
 
+def test_every_commit_is_found_and_small_appends_can_be_compacted(store):
+    rows = [(n, "a") for n in range(9)]
+    for row in rows:
+        fill(store, DEVICES, [row])
+    assert len(files_of(store.read(DEVICES))) == 9
+    store.compact(DEVICES)
+    assert rows_of(store.read(DEVICES)) == rows
+    assert (len(files_of(store.read(DEVICES))), len(store.unused_folders(DEVICES))) == (1, 9)
+
+
 def test_a_copy_never_changes_its_source(spark, store, tmp_path):
     data_dir = save(tmp_path / "data", DEVICES, [(1, "a")])
     source = Path(data_dir, "device_lookup.parquet").read_bytes()

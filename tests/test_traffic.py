@@ -81,6 +81,12 @@ def test_ties_go_to_the_lower_url_by_code_point_with_null_last(spark):
     assert [row.url for row in rank_urls(flat, "UA", *SEPTEMBER, k=6).collect()] == urls
 
 
+def test_a_collation_merges_spellings_of_a_url(spark):
+    visits = [(1, "/cafe"), (1, "/Cafe"), (2, "/café"), (3, "/cafe ")]
+    flat = frame(spark, FLAT_VIEWS, [flat_view(n, *visit) for n, visit in enumerate(visits)])
+    assert listed(rank_urls(flat, "UA", *SEPTEMBER, collation="UNICODE_CI_AI")) == [("/Cafe", 2), ("/cafe ", 1)]
+
+
 def test_a_winner_without_a_page_is_dropped_and_not_replaced(spark):
     views = frame(spark, EVENTS, [view(1, 1, 999), view(2, 2, 999), view(3, 1, 1), view(4, 1, 2)])
     pages = frame(spark, PAGES, [page(1, "/1"), page(2, "/2")])
