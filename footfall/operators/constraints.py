@@ -1,4 +1,4 @@
-"""Column, key and reference constraints. Parquet enforces none of them, so jobs check before they write."""
+"""Column rules, unique keys and foreign keys. Parquet enforces none of them, so jobs check before they write."""
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass

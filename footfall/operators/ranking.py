@@ -9,8 +9,6 @@ from pyspark.sql import functions as F
 from footfall.operators.skew import lookup
 from footfall.sources.scratch import materialize
 
-# monotonically_increasing_id() keeps a row's position within its partition in the low 33 bits.
-_POSITION_MASK = 2**33 - 1
 # Shifting spends ids on the gaps of the arrival order. Past this many ids per row, rows are numbered.
 _MAX_IDS_PER_ROW = 1000
 
@@ -40,13 +38,17 @@ def top_k_per_group(rows: DataFrame, group: Sequence[str], metric: str, tie_key:
     return rows.withColumn("place", place).where(F.col("place") <= k)
 
 
+def position_in_task() -> Column:
+    """A row's position from 0 within its partition: the low 33 bits of ``monotonically_increasing_id``."""
+    return F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
+
+
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, after: int = 0) -> DataFrame:
     """Number all rows consecutively from ``after + 1`` in a unique ``order``.
 
     Rows are sorted across tasks and written down; only the size of each sorted slice is collected.
     """
-    position = F.monotonically_increasing_id().bitwiseAND(_POSITION_MASK)
-    placed = materialize(rows.orderBy(*order).withColumns({"_slice": F.spark_partition_id(), name: position}))
+    placed = materialize(rows.orderBy(*order).withColumns({"_slice": F.spark_partition_id(), name: position_in_task()}))
     sizes = dict(placed.groupBy("_slice").count().collect())
     firsts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=after + 1)
     first_of_slice = F.expr(f"array({', '.join(f'{first}L' for first in firsts)})[_slice]")

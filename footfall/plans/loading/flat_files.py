@@ -9,7 +9,7 @@ from footfall.operators.constraints import breaks_any
 from footfall.operators.views import with_device_name, with_url
 from footfall.rules import FLAT_RULES
 from footfall.schemas import DEVICES, EVENTS, FLAT_FIELDS, FLAT_LINES, FLAT_VIEWS, PAGES, Table
-from footfall.sources.delimited import read_delimited, write_delimited
+from footfall.sources.delimited import read_delimited, write_delimited, write_lines
 from footfall.sources.scratch import new_folder
 from footfall.sources.store import Store
 from footfall.sources.tables import conform, read_table, read_tables
@@ -43,7 +43,7 @@ def load_flat_files(
     """
     if files is None:
         files = new_folder(spark, "lines")
-        read_table(spark, data_dir, FLAT_LINES).select("line").write.text(files)
+        write_lines(read_table(spark, data_dir, FLAT_LINES), F.col("line"), files)
     store = Store(spark, out_dir)
     load_files(store, files)
     return store.read(FILE_VIEWS)

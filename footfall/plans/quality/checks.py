@@ -36,7 +36,7 @@ def audit_star(views: DataFrame, pages: DataFrame, devices: DataFrame) -> DataFr
         structs = (F.struct(*map(F.lit, (table, *constraint)), count) for constraint, count in counts.items())
         return rows.agg(F.array(*structs).alias("findings")).select(F.inline("findings"))
 
-    parts = [findings(EVENTS.name, orphans(views, "page_id", pages), {("page_id", "reference"): F.count("*")})]
+    parts = [findings(EVENTS.name, orphans(views, "page_id", pages), {("page_id", "foreign_key"): F.count("*")})]
     for table, rows, rules, keys in (
         (EVENTS.name, views, EVENT_RULES, ["id"]),
         (PAGES.name, pages, PAGE_RULES, ["id", "url_hash"]),
@@ -51,7 +51,7 @@ def audit_star(views: DataFrame, pages: DataFrame, devices: DataFrame) -> DataFr
 
 @job
 def check_star_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the stored rows that break each key, reference and column rule of the star."""
+    """Count the stored rows that break each key and column rule of the star."""
     return audit_star(*read_tables(spark, data_dir, EVENTS, PAGES, DEVICES))
 
 

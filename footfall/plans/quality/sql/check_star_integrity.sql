@@ -13,7 +13,7 @@ SELECT * FROM (VALUES
     ('pv_events', 'user_id', 'range', (SELECT count(*) FROM events WHERE user_id NOT BETWEEN 0 AND 4294967295)),
     ('pv_events', 'page_id', 'not_null', (SELECT count(*) FROM events WHERE page_id IS NULL)),
     ('pv_events', 'page_id', 'range', (SELECT count(*) FROM events WHERE page_id NOT BETWEEN 0 AND 4294967295)),
-    ('pv_events', 'page_id', 'reference', (SELECT count(page_id) FROM events ANTI JOIN pages ON page_id = pages.id)),
+    ('pv_events', 'page_id', 'foreign_key', (SELECT count(page_id) FROM events ANTI JOIN pages ON page_id = pages.id)),
     ('pv_events', 'country', 'not_null', (SELECT count(*) FROM events WHERE country IS NULL)),
     ('pv_events', 'country', 'length', (SELECT count(*) FROM events WHERE length(country) > 2)),
     ('pv_events', 'device_id', 'range', (SELECT count(*) FROM events WHERE device_id NOT BETWEEN 0 AND 255)),

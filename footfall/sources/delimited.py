@@ -10,22 +10,31 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.operators.costly import computed_once
+from footfall.operators.ranking import position_in_task
 from footfall.schemas import Table
-from footfall.sources.store import ROWS_PER_FILE
 
 NULL_FIELD = r"\N"
 # What a written field holds in the place of a backslash, and of characters that would end a field or line.
 BACKSLASH, ESCAPED_BACKSLASH = "\\", r"\\"
 ESCAPES = {"\t": r"\t", "\n": r"\n", "\r": r"\r"}
 _OCTAL_BACKSLASH = r"\134"
+_BYTE_ORDER_MARK = "\ufeff"
 _WHOLE_NUMBER = r"\A-?\d+\z"
 
 
+def write_lines(rows: DataFrame, line: Column, path: str) -> None:
+    """Write a ``line`` per row as text files into a folder that does not exist yet."""
+    # Readers drop a byte order mark at the start of a file, so one that belongs to the first line is doubled.
+    lines = rows.select(line.alias("line"), (position_in_task() == 0).alias("is_first"))
+    mark = F.when(F.col("is_first") & F.col("line").startswith(_BYTE_ORDER_MARK), _BYTE_ORDER_MARK)
+    lines.select(F.coalesce(F.concat(mark, "line"), "line")).write.text(path)
+
+
 def write_delimited(rows: DataFrame, path: str) -> None:
     """Write rows as escaped text files into a folder that does not exist yet."""
     texts = (_escape(F.col(name)) if kind == "string" else F.col(name).cast("string") for name, kind in rows.dtypes)
     fields = (F.coalesce(text, F.lit(NULL_FIELD)) for text in texts)
-    rows.select(F.concat_ws("\t", *fields)).write.option("maxRecordsPerFile", ROWS_PER_FILE).text(path)
+    write_lines(rows, F.concat_ws("\t", *fields), path)
 
 
 def read_delimited(spark: SparkSession, path: str, table: Table, *, escaped: bool) -> DataFrame:

@@ -9,7 +9,6 @@ only folders that no reader is told about, and nothing that was published is eve
 import uuid
 from collections.abc import Collection
 from copy import deepcopy
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -87,10 +86,9 @@ class Update:
         """A table's rows, or only those with the given values of its first partition column."""
         return self._scan(table, self._folders_of(table, partitions))
 
-    def dates(self, table: Table) -> set[date]:
-        """The dates that a table has, if its first partition column is a date."""
-        values = {folder.rpartition("=")[2] for folder in self._folders_of(table, None)}
-        return set(map(date.fromisoformat, values - {_NULL_PARTITION}))
+    def partitions(self, table: Table) -> set[str]:
+        """The non-null values, as text, that a partitioned table has in its first partition column."""
+        return {folder.rpartition("=")[2] for folder in self._folders_of(table, None)} - {_NULL_PARTITION}
 
     def append(self, table: Table, rows: DataFrame, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
         """Add rows to a table, and return them as read back."""

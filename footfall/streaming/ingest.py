@@ -69,7 +69,7 @@ def first_copies_writer(flat_views: DataFrame, store: Store) -> DataStreamWriter
 def _possible_originals(update: Update, batch: DataFrame) -> DataFrame:
     """The stored views of the batch's days. If the batch has few rows there, only those that hash like one."""
     fingerprint = F.xxhash64(*FLAT_FIELDS)
-    suspects = _with_view_date(batch).where(is_among("view_date", [*update.dates(FIRST_COPIES), None]))
+    suspects = _with_view_date(batch).where(is_among("view_date", [*update.partitions(FIRST_COPIES), None]))
     hashes, days = materialize_with(
         suspects.select(fingerprint.alias("fingerprint"), "view_date").distinct(), F.collect_set("view_date")
     )
@@ -80,7 +80,7 @@ def _possible_originals(update: Update, batch: DataFrame) -> DataFrame:
 
 
 def _with_view_date(flat_views: DataFrame) -> DataFrame:
-    return computed_once(flat_views, "view_date", parse_time(F.col("created_at")).cast("date"))
+    return computed_once(flat_views, "view_date", parse_time(F.col("created_at")).cast("date").cast("string"))
 
 
 @job

@@ -1,11 +1,10 @@
 """Live sessions and abandoned baskets.
 
 A late view can undo a row that is already stored, so the state of these streams is the stored table
-itself, of which each batch rewrites the days that it can affect.
+itself, of which each batch rewrites the days that it can affect. Days are handled as text, because the
+neighbours of placeholder times such as 9999-12-31 23:59:59 lie outside Python's calendar.
 """
 
-from datetime import date
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -67,24 +66,24 @@ def sessions_writer(views: DataFrame, store: Store, gap_seconds: int = SESSION_G
     return store_writer(views, store, "sessions", merge)
 
 
-def _end_dates_within_reach(update: Update, spans: DataFrame, gap_seconds: int) -> set[date]:
+def _end_dates_within_reach(update: Update, spans: DataFrame, gap_seconds: int) -> set[str]:
     """The dates on which those stored sessions end that the new ``spans`` may join.
 
     So a view that comes a year late rewrites its own day and not the year since.
     """
     reach = _dates(shift_time(F.col("started_at"), -gap_seconds), shift_time(F.col("ended_at"), gap_seconds))
     near = {day for [day] in spans.select(F.explode(reach)).distinct().collect()}
-    later = {day for day in update.dates(LIVE_SESSIONS) - near if day > min(near, default=date.max)}
+    later = {day for day in update.partitions(LIVE_SESSIONS) - near if near and day > min(near)}
     if not later:
         return near
     # A session has no length limit, so it can reach back to a near date from any later one.
     reaches_back = F.arrays_overlap(_dates(F.col("started_at"), F.col("ended_at")), F.lit(sorted(near)))
     long_sessions = update.read(LIVE_SESSIONS, later).where(reaches_back)
-    return near | {day for [day] in long_sessions.select("end_date").distinct().collect()}
+    return near | {day for [day] in long_sessions.select(F.col("end_date").cast("string")).distinct().collect()}
 
 
 def _dates(first: Column, last: Column) -> Column:
-    return F.sequence(first.cast("date"), last.cast("date"))
+    return F.sequence(first.cast("date"), last.cast("date")).cast("array<string>")
 
 
 def abandoned_baskets_writer(
@@ -103,7 +102,7 @@ def abandoned_baskets_writer(
         time, mark = F.col("created_at"), F.col("mark")
         marks = F.when(is_payment, F.array(time, shift_time(time, -wait_seconds))).when(is_basket, F.array(time))
         marked = signed_in(batch).withColumn("mark", F.explode(marks)).withColumns(_slot_of(mark, wait_seconds))
-        marked, days = materialize_with(marked, F.collect_set("slot_date"))
+        marked, days = materialize_with(marked, F.collect_set(F.col("slot_date").cast("string")))
 
         covers = {"paid_until": F.when(mark == time, mark), "paid_from": F.when(mark < time, mark)}
         update.append(PAID_SLOTS, _widest_covers(marked.where(is_payment).withColumns(covers)))

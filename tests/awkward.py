@@ -24,6 +24,7 @@ UNREGISTERED_URLS = [
     *("/new/ｚ", "/new/\U0001f9ed", None),
 ]
 TIMES = ["2025-09-14 00:00:00", "2025-9-15 7:5:9", "2025-09-16 23:59:59", "2025-09-18 23:59:59", "2025-10-05 02:30:00"]
+TIMES += ["0001-01-01 00:00:00", "1582-10-10 00:00:00", "9999-12-31 23:59:59"]
 BAD_TIMES = [None, "", "2025-09-15", "2025-09-15T10:00:00", "2025-09-15 10:00:00 ", "2025-02-30 00:00:00"]
 AMOUNTS = [
     *("100", "87.25", "-50", "0", "-0", " 7\t", "+3", ".5", "5.", "1e2", "12.5E-1", "199.999", "-0.004"),
@@ -79,6 +80,8 @@ def _events(draw, page_ids):
             duration = draw.choice([None, 0, 2**32 - 1, draw.randint(1, 50), draw.randint(1, 50)])
             rows.append((user, viewed, country, draw.choice([1, 1, 5, 9, 200, None]), time, duration))
             time += timedelta(seconds=draw.choice([0, 0, 1, 30, 30, 1800, 1801]))
+    for placeholder in (datetime.min, datetime(1970, 1, 1)):
+        rows += [(user, page_ids[at], "UA", 1, placeholder, 5) for user, at in ((1, 1), (1, 2), (2, 1))]
     return rows + [(17, page_ids[1], "UA", 1, datetime(2025, 9, 18), 5)] * 150
 
 
@@ -138,7 +141,7 @@ def _lines():
         5: [r"\N", "", "-2147483648", "-2147483649", "5\textra"],
     }
     lines = ["\t".join([*fields[:at], value, *fields[at + 1 :]]) for at, values in changes.items() for value in values]
-    return [*lines, "", "\t" * 5, "\t".join(schemas.FLAT_FIELDS), "\t".join(fields[:5])]
+    return ["\ufeff" + lines[0], *lines, "", "\t" * 5, "\t".join(schemas.FLAT_FIELDS), "\t".join(fields[:5])]
 
 
 def _offers(draw):

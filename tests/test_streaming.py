@@ -2,7 +2,7 @@
 
 import random
 import uuid
-from datetime import timedelta
+from datetime import datetime, timedelta
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -116,6 +116,12 @@ def test_a_late_view_joins_sessions_and_rewrites_only_their_days(deliver, store)
     assert len(untouched) == 2 and untouched < files_of(sessions)
 
 
+def test_a_placeholder_at_the_end_of_the_calendar_is_a_session_like_any_other(deliver):
+    last_second = datetime(9999, 12, 31, 23, 59, 59)
+    sessions = deliver(stream_sessions, EVENTS, [view(1, 7, 1, (last_second - NOON).total_seconds())])
+    assert rows_of(sessions) == [(7, last_second, last_second, 1, 100)]
+
+
 def test_a_second_replay_into_a_store_delivers_nothing_new(spark, data_dir, store):
     for _ in range(2):
         assert_matches_sql(stream_order_report(spark, data_dir, out_dir=store.path), stream_order_report, data_dir)
