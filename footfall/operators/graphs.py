@@ -13,11 +13,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.operators.ranking import most_frequent, with_share
-from footfall.operators.skew import fits_broadcast, hot_keys, is_among, lookup
+from footfall.operators.skew import estimated_bytes, fits_broadcast, hot_keys, is_among, lookup
 from footfall.session import SHUFFLE_PARTITIONS, configured, shuffle_partitions
 from footfall.sources.scratch import materialize, materialize_with
 
 STEPS_PER_QUERY = 10
+_EDGE_BYTES_PER_TASK = 16 * 2**20
 # All steps of a walk have one plan, so there is nothing to adapt, and they can share their compiled code.
 _WALK_SETTINGS = {"spark.sql.adaptive.enabled": "false", "spark.sql.codegen.useIdInClassName": "false"}
 
@@ -30,10 +31,11 @@ def _walking(edges: DataFrame, how: str = "inner") -> Iterator[Callable[[DataFra
     over lanes, and the hub's row is copied to each lane.
     """
     spark, leaves_node = edges.sparkSession, F.col("node") == F.col("src")
-    partitions = shuffle_partitions(spark)
+    useful_tasks = max(spark.sparkContext.defaultParallelism, estimated_bytes(edges) // _EDGE_BYTES_PER_TASK)
+    partitions = min(shuffle_partitions(spark), useful_tasks)
+    settings = {**_WALK_SETTINGS, SHUFFLE_PARTITIONS: str(partitions)}
     if fits_broadcast(edges):
-        tasks = min(partitions, spark.sparkContext.defaultParallelism)
-        with configured(spark, {**_WALK_SETTINGS, SHUFFLE_PARTITIONS: str(tasks)}):
+        with configured(spark, settings):
             yield lambda nodes: nodes.join(F.broadcast(edges), leaves_node, how)
         return
 
@@ -49,7 +51,7 @@ def _walking(edges: DataFrame, how: str = "inner") -> Iterator[Callable[[DataFra
         lanes = F.sequence(F.lit(0), F.when(is_among("node", hubs), partitions - 1).otherwise(0))
         return nodes.withColumn("copy", F.explode(lanes)).join(edges, leaves_node & F.expr("copy = lane"), how)
 
-    with configured(spark, _WALK_SETTINGS):
+    with configured(spark, settings):
         edges.persist()
         try:
             yield follow

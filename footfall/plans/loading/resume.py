@@ -10,10 +10,10 @@ from footfall.functions.draws import draw_between
 from footfall.jobs import job
 from footfall.operators.skew import lookup
 from footfall.plans.loading.batches import (
+    EVENT_LEDGER,
     LOADED_EVENTS,
     Loads,
     judge_event_loads,
-    ledger_of,
     with_new_ids,
     with_typed_time,
     write_loads,
@@ -22,8 +22,6 @@ from footfall.schemas import EVENT_LOADS, PAGES
 from footfall.sources.store import Store, Update
 from footfall.sources.tables import read_table
 
-EVENT_LEDGER = ledger_of(LOADED_EVENTS)
-
 
 def staged_waves(store: Store, offered: DataFrame, waves: int) -> Iterator[Update]:
     """Write the loads that the ledger lacks, a wave at a time, and yield after each for the caller to commit.

@@ -1,7 +1,7 @@
-"""A file layout that does for the fact table what an index on country, time and page does in a database.
+"""A file layout that does for the fact table what indexes on country, time, page and user do in a database.
 
 Folders by date and country let a read skip all others; ``in_country`` and ``in_period`` add the filters
-on them. Within a folder, files cover separate stretches of time.
+on them. Within a folder, files cover separate stretches of time, and each knows its pages and users.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +18,7 @@ CLUSTERED_VIEWS = Table(
     {**EVENTS.columns, "view_date": "date", "country_key": "string"},
     partition_by=("view_date", "country_key"),
     sort_by=("created_at", "page_id", "id"),
+    lookup_by=("page_id", "user_id"),
 )
 
 

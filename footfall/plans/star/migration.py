@@ -15,6 +15,7 @@ from footfall.operators.costly import computed_once
 from footfall.operators.ranking import best_first, number_rows
 from footfall.operators.skew import lookup
 from footfall.operators.views import in_country, in_period, with_page
+from footfall.plans.loading.batches import EVENT_LEDGER, LOADED_EVENTS
 from footfall.plans.star.devices import with_device_id
 from footfall.plans.star.pages import register_urls
 from footfall.rules import COUNTRY_LENGTH
@@ -49,18 +50,30 @@ def migrate_views(update: Update, flat_views: DataFrame, as_of: Moment | None =
 
     Pages, facts and rejects are part of one update, so no reader ever sees a view without its page.
     """
+    rejected = update.append(REJECTED_VIEWS, rejected_views(flat_views))
+    register_urls(update, _accepted_urls(flat_views, rejected), as_of)
     hashed = flat_views.withColumn("url_hash", url_hash(F.col("url")))
     accepted = judge_views(hashed).where(F.col("reasons") == "")
-    update.append(REJECTED_VIEWS, rejected_views(flat_views))
-    register_urls(update, accepted, as_of)
     typed = accepted.withColumns({"country": F.upper("country"), "created_at": F.col("view_time")})
     paged = lookup(typed, update.read(PAGES).selectExpr("url_hash", "id AS page_id"), "url_hash", keys_from=hashed)
     update.append(EVENTS, with_device_id(paged, update.read(DEVICES)))
 
 
+def _accepted_urls(flat_views: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The URLs that have more views than rejects. Counting them reads one column and judges no view again."""
+    tally = flat_views.selectExpr("url", "1 AS views").union(rejected.selectExpr("url", "-1 AS views"))
+    return tally.groupBy("url").agg(F.sum("views").alias("views")).where(F.col("views") > 0)
+
+
 def migrate_new_views(store: Store, flat_views: DataFrame, as_of: Moment | None = None) -> None:
-    """Migrate the views whose ids the store has neither as facts nor as rejects, so a rerun adds nothing."""
+    """Migrate the views whose ids the store has neither as facts nor as rejects, so a rerun adds nothing.
+
+    Raises ``ValueError`` if a bulk load has meanwhile given one of their ids to another view.
+    """
     with store.update() as update:
+        loaded = update.read(LOADED_EVENTS).where(F.col("load_id").isNotNull())
+        if update.has(EVENT_LEDGER) and not flat_views.join(loaded, "id", "left_semi").isEmpty():
+            raise ValueError(f"bulk loads into {store.path} have taken ids of views that are not migrated yet")
         handled = update.read(EVENTS).select("id").union(update.read(REJECTED_VIEWS).select("id"))
         migrate_views(update, flat_views.join(handled, "id", "left_anti"), as_of)
 

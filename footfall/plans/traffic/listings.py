@@ -117,10 +117,20 @@ def view_details(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def page_history(
-    spark: SparkSession, data_dir: str, *, url: str = BASKET_URL, start: str = REPORT_START, end: str = REPORT_END
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    url: str = BASKET_URL,
+    start: str = REPORT_START,
+    end: str = REPORT_END,
+    clustered: str | None = None,
 ) -> DataFrame:
-    """The views of one page, found by its URL, in a period."""
-    return views_of_page(*read_tables(spark, data_dir, EVENTS, PAGES), url, start, end)
+    """The views of one page, found by its URL, in a period.
+
+    ``clustered`` is the ``out_dir`` of ``write_clustered_views``, to read only the files that have them.
+    """
+    views, pages = read_views(spark, data_dir, clustered), read_table(spark, data_dir, PAGES)
+    return views_of_page(views, pages, url, start, end).select(*EVENTS.columns)
 
 
 @job

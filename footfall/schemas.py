@@ -6,12 +6,17 @@ from dataclasses import dataclass
 
 @dataclass(frozen=True)
 class Table:
-    """A table's name and typed columns, the columns that divide its folders and those that order its files."""
+    """A table's name and typed columns.
+
+    When it is written, ``partition_by`` divides its folders, ``sort_by`` orders its files, and the columns
+    in ``lookup_by`` get Bloom filters, which let a search for one value skip the files that lack it.
+    """
 
     name: str
     columns: Mapping[str, str]
     partition_by: tuple[str, ...] = ()
     sort_by: tuple[str, ...] = ()
+    lookup_by: tuple[str, ...] = ()
 
     @property
     def ddl(self) -> str:

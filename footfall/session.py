@@ -25,11 +25,6 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def is_local(spark: SparkSession) -> bool:
-    """Whether the session runs in a single process."""
-    return spark.sparkContext.master.partition("[")[0] == "local"
-
-
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session spreads a shuffle over."""
     return int(spark.conf.get(SHUFFLE_PARTITIONS))

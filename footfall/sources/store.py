@@ -93,7 +93,8 @@ class Update:
     def append(self, table: Table, rows: DataFrame, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
         """Add rows to a table, and return them as read back."""
         folder = f"{self._path}/{table.name}/write=w{uuid.uuid4().hex}"
-        writer = _arranged(conform(rows, table), table).write.option("maxRecordsPerFile", rows_per_file)
+        bloom_filters = {f"parquet.bloom.filter.enabled#{column}": True for column in table.lookup_by}
+        writer = _arranged(conform(rows, table), table).write.options(maxRecordsPerFile=rows_per_file, **bloom_filters)
         writer.parquet(folder, partitionBy=list(table.partition_by))
         written = [folder]
         if table.partition_by:

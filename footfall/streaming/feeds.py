@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from footfall.operators.ranking import equal_parts
 from footfall.schemas import Table
-from footfall.session import SHUFFLE_PARTITIONS, configured, is_local
+from footfall.session import SHUFFLE_PARTITIONS, configured
 from footfall.sources import files
 from footfall.sources.store import Store
 from footfall.sources.tables import read_table
@@ -35,17 +35,18 @@ def read_inbox(spark: SparkSession, inbox: str, table: Table) -> DataFrame:
     batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
     # By default Spark passes over files that are a week older than the newest one it has seen.
     options = {"recursiveFileLookup": True, "maxBytesPerTrigger": batch_bytes, "maxFileAge": "36500d"}
-    return spark.readStream.schema(table.ddl).options(**options).parquet(f"{inbox}/*")
+    return spark.readStream.schema(table.ddl).options(**options).parquet(inbox)
 
 
 @contextmanager
 def running(spark: SparkSession, writer: DataStreamWriter) -> Iterator[StreamingQuery]:
     """Run a stream for the length of a block.
 
-    Unless the session says otherwise, state is kept off the heap, and on one machine in a partition per core.
+    Unless the session says otherwise, state is kept off the heap and in one partition per core. That number
+    lasts as long as the stream, so it is not taken from a cluster that has yet to grow.
     """
     defaults = dict(_STATE_SETTINGS)
-    if is_local(spark):
+    if spark.conf.get("spark.dynamicAllocation.enabled", "false") == "false":
         defaults[SHUFFLE_PARTITIONS] = str(spark.sparkContext.defaultParallelism)
     with configured(spark, {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}):
         query = writer.start()
@@ -75,6 +76,7 @@ def replay(store: Store, writer_for: WriterFactory, table: Table, rows: DataFram
     batch_of_row = equal_parts(rows, rows.columns[0], REPLAY_BATCHES)
     rows.withColumn("batch", batch_of_row).write.options(**_REPLAY_FILES).partitionBy("batch").parquet(outbox)
     batches = sorted(set(files.names_in(spark, outbox)) - set(files.names_in(spark, inbox)))
+    files.make_folder(spark, inbox)
     writer = writer_for(read_inbox(spark, inbox, table), store)
     for run in (batches[:-1], batches[-1:]):
         with running(spark, writer) as query:

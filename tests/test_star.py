@@ -6,23 +6,37 @@ import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
+from footfall.plans.loading.batches import LOADED_EVENTS, append_loads, judge_event_loads
 from footfall.plans.quality.checks import check_star_integrity
 from footfall.plans.quality.replays import collapse_copies
 from footfall.plans.star.daily_summary import DAILY_SUMMARY, summarize_increment
 from footfall.plans.star.deletion import delete_pages, purge_before
 from footfall.plans.star.devices import seed_devices
 from footfall.plans.star.layout import CLUSTERED_VIEWS, cluster_views
-from footfall.plans.star.migration import REJECTED_VIEWS, judge_views, migrate_flat_to_star
+from footfall.plans.star.migration import REJECTED_VIEWS, judge_views, migrate_flat_to_star, migrate_new_views
 from footfall.plans.star.pages import insert_ignore_pages, offer_pages, register_urls
 from footfall.plans.star.repair import repair_rejected_views
 from footfall.plans.star.setup import create_flat_store
 from footfall.plans.traffic.listings import lookup_views
 from footfall.plans.traffic.top_pages import rank_urls, top_pages_star
-from footfall.schemas import DEVICES, EVENTS, FLAT_VIEWS, PAGE_DELETES, PAGE_OFFERS, PAGES
+from footfall.schemas import DEVICES, EVENT_LOADS, EVENTS, FLAT_VIEWS, PAGE_DELETES, PAGE_OFFERS, PAGES
 from footfall.site import REPORT_END, REPORT_START
 from footfall.sources.tables import read_table
 from tests.awkward import write_awkward_tables
-from tests.support import NOON, TaskFailure, failing, files_of, fill, flat_view, frame, page, rows_of, save, view
+from tests.support import (
+    NOON,
+    TaskFailure,
+    event_row,
+    failing,
+    files_of,
+    fill,
+    flat_view,
+    frame,
+    page,
+    rows_of,
+    save,
+    view,
+)
 
 DAY = 86_400
 
@@ -44,6 +58,14 @@ def test_a_migrated_store_is_a_sound_star_that_other_jobs_can_read(spark, data_r
     assert rows_of(after) == rows_of(before) != []
 
 
+def test_a_view_whose_id_a_load_has_taken_is_not_skipped_in_silence(spark, store):
+    fill(store, PAGES, [page(1, "/")])
+    loads = judge_event_loads(frame(spark, EVENT_LOADS, [event_row(1, 1)]), store.read(PAGES))
+    taken_id = append_loads(store, LOADED_EVENTS, loads).rows.first().id
+    with pytest.raises(ValueError, match="taken ids"):
+        migrate_new_views(store, frame(spark, FLAT_VIEWS, [flat_view(taken_id, 1, "/")]))
+
+
 def test_only_rejects_of_clear_meaning_are_repaired(spark, store, tmp_path):
     # The faults of these views are made up for the test.
     repairable = [

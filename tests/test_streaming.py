@@ -19,7 +19,7 @@ from footfall.streaming.journeys import LIVE_SESSIONS, stream_abandoned_baskets,
 from footfall.streaming.orders import stream_order_report
 from footfall.streaming.traffic import stream_hourly_traffic, stream_top_pages
 from tests.awkward import write_awkward_tables
-from tests.support import NOON, arrow_table, assert_matches_sql, files_of, rows_of, view
+from tests.support import NOON, arrow_table, assert_matches_sql, files_of, rows_of, save, view
 
 DAY = 86_400
 
@@ -122,6 +122,11 @@ def test_a_placeholder_at_the_end_of_the_calendar_is_a_session_like_any_other(de
     assert rows_of(sessions) == [(7, last_second, last_second, 1, 100)]
 
 
+def test_files_that_their_writer_has_not_committed_are_not_read(deliver, tmp_path):
+    save(tmp_path / "inbox" / "_temporary" / "0" / "task_1", ORDERS, [(1, "a", "5", "paid")])
+    assert (2, "Valid orders: 1") in rows_of(deliver(stream_order_report, ORDERS, [(2, "b", "7", "paid")]))
+
+
 def test_a_second_replay_into_a_store_delivers_nothing_new(spark, data_dir, store):
     for _ in range(2):
         assert_matches_sql(stream_order_report(spark, data_dir, out_dir=store.path), stream_order_report, data_dir)
