@@ -24,8 +24,8 @@ def sessionize(
     """Each user's views in order of time and then id, with their place in a session.
 
     Rows have ``user_id``, ``created_at``, its ``second``, ``id``, ``page_id`` and the ``keep`` columns, and
-    gain ``session_no`` (from 1 per user), ``opens`` and ``closes`` (first and last view of the session)
-    and ``next_page_id`` (null on the last view). ``hot`` are the ``hot_users``, if they are known.
+    gain ``view_no`` and ``session_no`` (from 1 per user), ``opens`` and ``closes`` (first and last view of the
+    session) and ``next_page_id`` (null on the last view). ``hot`` are the ``hot_users``, if they are known.
     """
     views = signed_in(views).select("user_id", "created_at", "id", "page_id", *keep)
     timed, second = views.withColumn("second", epoch_seconds(F.col("created_at"))), F.col("second")
@@ -38,7 +38,7 @@ def sessionize(
             closes=next_page_id.isNull(),
             next_page_id=next_page_id,
         )
-        .with_running_sum(session_no=F.col("opens").cast("bigint"))
+        .with_running_sum(view_no=F.lit(1), session_no=F.col("opens").cast("bigint"))
     )
 
 

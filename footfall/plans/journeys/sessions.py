@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from footfall.functions.times import epoch_seconds, from_epoch_seconds
 from footfall.jobs import job
 from footfall.operators.ordered import OrderedGroups
-from footfall.operators.sessions import SESSION_KEY, VIEW_ORDER, activity_spans, hot_users, merge_spans, sessionize
+from footfall.operators.sessions import SESSION_KEY, activity_spans, hot_users, merge_spans, sessionize
 from footfall.operators.views import label_pages, total_duration, with_page
 from footfall.schemas import EVENTS, PAGES
 from footfall.site import BASKET_URL, ITEM_PREFIX, PAYMENT_URL, SESSION_GAP_SECONDS
@@ -62,7 +62,7 @@ def count_funnel(views: DataFrame, pages: DataFrame) -> DataFrame:
     trail = _shopping_trails(views, pages, "country").with_running_max(
         last_session_with_item=F.when(F.col("is_item"), F.col("session_no"))
     )
-    position = F.struct(*VIEW_ORDER)
+    position = F.col("view_no")
     follows_item = F.col("last_session_with_item") == F.col("session_no")
     sessions = trail.apply(
         lambda rows: rows.groupBy(*SESSION_KEY).agg(
@@ -82,7 +82,7 @@ def count_funnel(views: DataFrame, pages: DataFrame) -> DataFrame:
 
 def credit_payments(views: DataFrame, pages: DataFrame) -> DataFrame:
     """Payment views and their users by the last item viewed before them in the session; null if there was none."""
-    item = F.when(F.col("is_item"), F.struct("session_no", *VIEW_ORDER, "page_id"))
+    item = F.when(F.col("is_item"), F.struct("view_no", "session_no", "page_id"))
     payments = _shopping_trails(views, pages).with_running_max(last_item=item).rows().where("is_pay")
     credited = F.when(F.col("last_item.session_no") == F.col("session_no"), F.col("last_item.page_id"))
     counts = payments.groupBy(credited.alias("page_id")).agg(

@@ -7,6 +7,7 @@ from footfall.functions.times import format_time
 from footfall.jobs import job
 from footfall.operators.constraints import breaks_any
 from footfall.operators.views import with_device_name, with_url
+from footfall.plans.loading.batches import last_used_id
 from footfall.rules import FLAT_RULES
 from footfall.schemas import DEVICES, EVENTS, FLAT_FIELDS, FLAT_LINES, FLAT_VIEWS, PAGES, Table
 from footfall.sources.delimited import read_delimited, write_delimited, write_lines
@@ -14,16 +15,18 @@ from footfall.sources.scratch import new_folder
 from footfall.sources.store import Store
 from footfall.sources.tables import conform, read_table, read_tables
 
-FILE_VIEWS = Table("file_views", FLAT_FIELDS)
+LINE_FIELDS = FLAT_VIEWS.only(*FLAT_FIELDS)
 LINE_QUARANTINE = Table("line_quarantine", FLAT_LINES.columns)
 
 
 def load_files(store: Store, path: str) -> None:
     """Append the lines under ``path`` that fit the flat table to it, and all others, unchanged, to a quarantine."""
-    lines = read_delimited(store.spark, path, FILE_VIEWS, escaped=False)
+    lines = read_delimited(store.spark, path, LINE_FIELDS, escaped=False)
     fits = F.col("is_well_formed") & ~breaks_any(FLAT_RULES)
     with store.update() as update:
-        update.append(FILE_VIEWS, lines.where(fits))
+        # A task reads the same lines in the same order when it is retried, so it gives them the same ids.
+        new_id = F.monotonically_increasing_id() + last_used_id(update, FLAT_VIEWS) + 1
+        update.append(FLAT_VIEWS, lines.where(fits).withColumn("id", new_id))
         update.append(LINE_QUARANTINE, lines.where(~fits))
 
 
@@ -46,7 +49,7 @@ def load_flat_files(
         write_lines(read_table(spark, data_dir, FLAT_LINES), F.col("line"), files)
     store = Store(spark, out_dir)
     load_files(store, files)
-    return store.read(FILE_VIEWS)
+    return store.read(LINE_FIELDS)
 
 
 @job

@@ -58,7 +58,7 @@ def load_until_cut_off(store: Store, offered: DataFrame, waves: int) -> None:
 
 def audit_loads(store: Store) -> DataFrame:
     """Each load in the ledger, with the number of its rows that the fact table really holds."""
-    state = store.update()
+    state = store.snapshot()
     loaded = state.read(LOADED_EVENTS).where(F.col("load_id").isNotNull())
     stored = loaded.groupBy("load_id").agg(F.count("*").alias("rows_stored"))
     entries = state.read(EVENT_LEDGER).select("load_id", "rows_offered", "outcome")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from footfall.functions.times import Moment, time_literal
 from footfall.jobs import job
 from footfall.operators.skew import lookup
+from footfall.plans.loading.batches import LOADED_EVENTS
 from footfall.schemas import EVENTS, PAGE_DELETES, PAGES, Table
 from footfall.sources.store import Store
 from footfall.sources.tables import read_table
@@ -58,13 +59,13 @@ def purge_before(store: Store, cutoff: Moment) -> DataFrame:
     """
     is_kept = F.col("created_at") >= time_literal(cutoff)
     with store.update() as update:
-        views, pages = update.read(EVENTS), update.read(PAGES)
+        views, pages = update.read(LOADED_EVENTS), update.read(PAGES)
         counts = views.groupBy("page_id").agg(
             F.count_if(~is_kept).alias("views_deleted"), F.count_if(is_kept).alias("views_kept")
         )
         fates = pages.selectExpr("id AS page_id").join(counts, "page_id", "left").fillna(0)
         fates = update.replace(LAST_PURGE, fates.withColumn("page_deleted", F.col("views_kept") == 0))
-        update.replace(EVENTS, views.where(is_kept))
+        update.replace(LOADED_EVENTS, views.where(is_kept))
         update.replace(PAGES, pages.join(fates.where("page_deleted").selectExpr("page_id AS id"), "id", "left_anti"))
     return fates
 

@@ -33,7 +33,7 @@ def read_views(spark: SparkSession, data_dir: str, clustered: str | None) -> Dat
     """The data folder's fact table, or its copy in the store at ``clustered`` as of the last rewrite."""
     if clustered is None:
         return read_table(spark, data_dir, EVENTS)
-    state = Store(spark, clustered).update()
+    state = Store(spark, clustered).snapshot()
     if not state.has(CLUSTERED_VIEWS):
         raise FileNotFoundError(f"no clustered views have been written to {clustered}")
     return state.read(CLUSTERED_VIEWS)

@@ -80,7 +80,7 @@ def migrate_new_views(store: Store, flat_views: DataFrame, as_of: Moment | None
 
 def stored_facts(store: Store) -> DataFrame:
     """The store's fact table, each row with the ``url_hash`` of the page that it refers to."""
-    state = store.update()
+    state = store.snapshot()
     facts = with_page(state.read(EVENTS), state.read(PAGES), "inner", url_hash=F.col("url_hash"))
     return facts.select("id", "user_id", "page_id", "url_hash", "country", "device_id", "created_at", "duration_ms")
 

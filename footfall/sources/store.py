@@ -31,13 +31,17 @@ class Store:
         self.spark = spark
         self.path = files.qualify(spark, path or new_folder(spark, "store"))
 
+    def snapshot(self) -> "Snapshot":
+        """All tables as of the last commit, for reads that must agree with each other."""
+        return Snapshot(self)
+
     def update(self) -> "Update":
         """Begin a change. Used in a ``with`` block, it commits unless the block raises."""
         return Update(self)
 
     def read(self, table: Table) -> DataFrame:
         """The committed rows of a table. The DataFrame keeps showing them after later commits."""
-        return self.update().read(table)
+        return self.snapshot().read(table)
 
     def start_from(self, data_dir: str, *tables: Table) -> "Store":
         """Begin each table that the store lacks as a copy of the one in ``data_dir``.
@@ -47,7 +51,9 @@ class Store:
         with self.update() as update:
             for table in tables:
                 if not update.has(table):
-                    update.folders[table.name] = table_paths(self.spark, data_dir, table)
+                    paths = update.folders[table.name] = table_paths(self.spark, data_dir, table)
+                    if not files.exists(self.spark, paths[0]):
+                        raise FileNotFoundError(f"{data_dir} has no table {table.name}")
         return self
 
     def compact(self, table: Table, partitions: Collection | None = None) -> None:
@@ -57,27 +63,20 @@ class Store:
 
     def unused_folders(self, table: Table) -> list[str]:
         """The table's superseded and abandoned writes. Their owner may delete them once no job is running."""
-        live = self.update().folders.get(table.name, [])
+        live = self.snapshot().folders.get(table.name, [])
         writes = {folder.rpartition("/")[0] if table.partition_by else folder for folder in live}
         root = f"{self.path}/{table.name}"
         return [f"{root}/{name}" for name in files.names_in(self.spark, root) if f"{root}/{name}" not in writes]
 
 
-class Update:
-    """A pending change to a store. It reads the state that it began from, plus its own writes."""
+class Snapshot:
+    """The tables of a store at one moment, and the ``positions`` that its jobs had reached."""
 
     def __init__(self, store: Store):
         self.spark, self._path = store.spark, store.path
         self._published = latest_manifest(self.spark, self._path)
         self.folders, self.positions = deepcopy(self._published.folders), dict(self._published.positions)
 
-    def __enter__(self) -> "Update":
-        return self
-
-    def __exit__(self, error_type, error, traceback) -> None:
-        if error_type is None:
-            self.commit()
-
     def has(self, table: Table) -> bool:
         """Whether the table was ever written. One that was not reads as empty."""
         return table.name in self.folders
@@ -90,6 +89,32 @@ class Update:
         """The non-null values, as text, that a partitioned table has in its first partition column."""
         return {folder.rpartition("=")[2] for folder in self._folders_of(table, None)} - {_NULL_PARTITION}
 
+    def _folders_of(self, table: Table, partitions: Collection | None) -> list[str]:
+        folders = self.folders.get(table.name, [])
+        if partitions is None:
+            return folders
+        wanted = {f"{table.partition_by[0]}={_NULL_PARTITION if value is None else value}" for value in partitions}
+        return [folder for folder in folders if folder.rpartition("/")[2] in wanted]
+
+    def _scan(self, table: Table, folders: list[str]) -> DataFrame:
+        if not folders:
+            return literal_rows(self.spark, table)
+        reader = self.spark.read.schema(table.ddl)
+        if table.partition_by:
+            reader = reader.option("basePath", f"{self._path}/{table.name}")
+        return reader.parquet(*folders).select(*table.columns)
+
+
+class Update(Snapshot):
+    """A pending change to a store. It reads the state that it began from, plus its own writes."""
+
+    def __enter__(self) -> "Update":
+        return self
+
+    def __exit__(self, error_type, error, traceback) -> None:
+        if error_type is None:
+            self.commit()
+
     def append(self, table: Table, rows: DataFrame, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
         """Add rows to a table, and return them as read back."""
         folder = f"{self._path}/{table.name}/write=w{uuid.uuid4().hex}"
@@ -116,21 +141,6 @@ class Update:
             publish_manifest(self.spark, self._path, manifest)
             self._published = manifest
 
-    def _folders_of(self, table: Table, partitions: Collection | None) -> list[str]:
-        folders = self.folders.get(table.name, [])
-        if partitions is None:
-            return folders
-        wanted = {f"{table.partition_by[0]}={_NULL_PARTITION if value is None else value}" for value in partitions}
-        return [folder for folder in folders if folder.rpartition("/")[2] in wanted]
-
-    def _scan(self, table: Table, folders: list[str]) -> DataFrame:
-        if not folders:
-            return literal_rows(self.spark, table)
-        reader = self.spark.read.schema(table.ddl)
-        if table.partition_by:
-            reader = reader.option("basePath", f"{self._path}/{table.name}")
-        return reader.parquet(*folders).select(*table.columns)
-
 
 def _arranged(rows: DataFrame, table: Table) -> DataFrame:
     """Bring rows together by partition, to avoid small files, while a large partition spans many tasks."""

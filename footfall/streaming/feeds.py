@@ -69,13 +69,17 @@ def replay(store: Store, writer_for: WriterFactory, table: Table, rows: DataFram
     """Feed all of ``rows``, unchanged, to a stream in batches by their first column, the id they arrived under.
 
     The stream is stopped before the last batch and restarted from its saved progress, so every replay
-    also proves that it recovers. Batches that an earlier replay delivered are not delivered again.
+    also proves that it recovers. The rows are cut into batches once per store and stream, and running the
+    replay again only delivers those that are still waiting. Rows that come later belong in an inbox.
     """
-    spark, inbox = store.spark, f"{store.path}/inbox/{table.name}"
-    outbox = f"{store.path}/outbox/{uuid.uuid4().hex}"
-    batch_of_row = equal_parts(rows, rows.columns[0], REPLAY_BATCHES)
-    rows.withColumn("batch", batch_of_row).write.options(**_REPLAY_FILES).partitionBy("batch").parquet(outbox)
-    batches = sorted(set(files.names_in(spark, outbox)) - set(files.names_in(spark, inbox)))
+    spark, folder = store.spark, f"{store.path}/replays/{writer_for.__name__}"
+    outbox, inbox = f"{folder}/waiting", f"{folder}/delivered"
+    if not files.exists(spark, outbox):
+        draft = f"{folder}/draft-{uuid.uuid4().hex}"
+        batch_of_row = equal_parts(rows, rows.columns[0], REPLAY_BATCHES)
+        rows.withColumn("batch", batch_of_row).write.options(**_REPLAY_FILES).partitionBy("batch").parquet(draft)
+        files.rename(spark, draft, outbox)
+    batches = files.names_in(spark, outbox)
     files.make_folder(spark, inbox)
     writer = writer_for(read_inbox(spark, inbox, table), store)
     for run in (batches[:-1], batches[-1:]):

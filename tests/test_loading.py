@@ -9,6 +9,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrameWriter
 
 from footfall.plans.loading.batches import (
+    EVENT_LEDGER,
     LOADED_EVENTS,
     LOADED_FLAT_VIEWS,
     Loads,
@@ -19,8 +20,9 @@ from footfall.plans.loading.batches import (
     judge_flat_loads,
 )
 from footfall.plans.loading.database import SQL_EVENTS, import_table, insert_loads, load_events_to_database
-from footfall.plans.loading.flat_files import LINE_QUARANTINE, load_flat_files
-from footfall.plans.loading.resume import EVENT_LEDGER, audit_loads, load_pending, load_until_cut_off
+from footfall.plans.loading.flat_files import LINE_QUARANTINE, load_files, load_flat_files
+from footfall.plans.loading.resume import audit_loads, load_pending, load_until_cut_off
+from footfall.plans.star.deletion import purge_before
 from footfall.schemas import DEVICES, EVENT_LOADS, EVENTS, FLAT_LOADS, FLAT_VIEWS, PAGES
 from footfall.sources.delimited import read_delimited, write_delimited
 from footfall.sources.generated import generate_event_load, generate_flat_load
@@ -94,9 +96,9 @@ def test_a_restart_finishes_the_load_without_redoing_or_doubling_any(spark, stor
     assert store.read(EVENTS).count() == sum(rows_stored for *_, rows_stored in early)
 
     load_pending(store, offered, waves=2)
-    finished = store.update().folders
+    finished = store.snapshot().folders
     load_pending(store, offered, waves=2)
-    assert store.update().folders == finished
+    assert store.snapshot().folders == finished
 
     final = [(n, 6, "rolled_back", 0) if n == 3 else (n, 5, "committed", 5) for n in range(8)]
     assert rows_of(audit_loads(store)) == final and set(early) < set(final)
@@ -105,6 +107,12 @@ def test_a_restart_finishes_the_load_without_redoing_or_doubling_any(spark, stor
     assert early_files < files_of(stored)
 
 
+def test_a_purge_keeps_the_origin_of_loaded_rows(store, loads):
+    append_loads(store, LOADED_EVENTS, loads)
+    purge_before(store, NOON)
+    assert row_ids(store.read(LOADED_EVENTS)) == GOOD_ROW_IDS
+
+
 def test_a_row_that_the_database_refuses_keeps_all_rows_out(sql_database, loads):
     assert insert_loads(sql_database, SQL_EVENTS, loads, batch_size=4) == len(GOOD_ROW_IDS)
     with pytest.raises(Py4JJavaError, match="NULL"):
@@ -141,6 +149,8 @@ def test_every_line_is_loaded_or_quarantined_unchanged(spark, store, tmp_path):
     loaded = load_flat_files(spark, str(tmp_path), out_dir=store.path, files=str(tmp_path / "views.tsv"))
     assert rows_of(loaded) == [(7, '"/a\\t', "ua ", "phone", None, None), (None, "", "UA", None, "junk", -5)]
     assert rows_of(store.read(LINE_QUARANTINE)) == [("views.tsv", line) for line in sorted(bad)]
+    load_files(store, str(tmp_path / "views.tsv"))
+    assert rows_of(store.read(FLAT_VIEWS).select("id")) == [(1,), (2,), (3,), (4,)]
 
 
 def test_any_text_survives_an_export(spark, tmp_path):

@@ -141,12 +141,12 @@ def test_a_second_purge_deletes_nothing(store):
 def test_a_late_view_corrects_its_day_and_touches_no_other(spark, store):
     monday, tuesday = date(2025, 9, 15), date(2025, 9, 16)
     summarize_increment(store, frame(spark, EVENTS, [view(1, 7, 1), view(2, None, 1), view(3, 7, 1, DAY)]))
-    untouched = files_of(store.update().read(DAILY_SUMMARY, [tuesday]))
+    untouched = files_of(store.snapshot().read(DAILY_SUMMARY, [tuesday]))
     late = frame(spark, EVENTS, [view(4, 7, 1, country="ua"), view(5, None, 1), view(6, 8, 1, duration_ms=None)])
     for _ in range(2):
         summarize_increment(store, late)
     assert rows_of(store.read(DAILY_SUMMARY)) == [(monday, "UA", 1, 5, 3, 400), (tuesday, "UA", 1, 1, 1, 100)]
-    assert files_of(store.update().read(DAILY_SUMMARY, [tuesday])) == untouched
+    assert files_of(store.snapshot().read(DAILY_SUMMARY, [tuesday])) == untouched
 
 
 def test_a_read_of_clustered_views_opens_only_its_country_and_days(spark, store, tmp_path):

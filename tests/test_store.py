@@ -76,6 +76,12 @@ def test_a_copy_never_changes_its_source(spark, store, tmp_path):
     assert Path(data_dir, "device_lookup.parquet").read_bytes() == source
 
 
+def test_a_missing_source_is_not_recorded(store, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        store.start_from(str(tmp_path / "mistyped"), DEVICES)
+    assert not store.snapshot().has(DEVICES)
+
+
 def test_publishing_replaces_a_file_but_never_a_folder(spark, tmp_path):
     report = tmp_path / "new" / "report.txt"
     publish_text(spark, str(report), "один\n")

@@ -109,7 +109,7 @@ def test_a_late_view_joins_sessions_and_rewrites_only_their_days(deliver, store)
     three_days_long = [view(n, 1, 1, 1800 * n) for n in range(2, 147)]
     deliver(stream_sessions, EVENTS, [view(0, 1, 1), *three_days_long, view(500, 2, 1, DAY), view(501, 2, 1, 9 * DAY)])
     other_days = [(NOON + timedelta(days=days)).date() for days in (1, 9)]
-    untouched = files_of(store.update().read(LIVE_SESSIONS, other_days))
+    untouched = files_of(store.snapshot().read(LIVE_SESSIONS, other_days))
 
     sessions = deliver(stream_sessions, EVENTS, [view(1, 1, 1, 1800)])
     assert rows_of(sessions.where("user_id = 1")) == [(1, NOON, NOON + timedelta(hours=73), 147, 14_700)]
@@ -127,6 +127,11 @@ def test_files_that_their_writer_has_not_committed_are_not_read(deliver, tmp_pat
     assert (2, "Valid orders: 1") in rows_of(deliver(stream_order_report, ORDERS, [(2, "b", "7", "paid")]))
 
 
+def test_two_streams_can_replay_one_table_into_one_store(spark, data_dir, store):
+    for stream in (stream_sessions, stream_abandoned_baskets):
+        assert_matches_sql(stream(spark, data_dir, out_dir=store.path), stream, data_dir)
+
+
 def test_a_second_replay_into_a_store_delivers_nothing_new(spark, data_dir, store):
     for _ in range(2):
         assert_matches_sql(stream_order_report(spark, data_dir, out_dir=store.path), stream_order_report, data_dir)
