@@ -24,5 +24,5 @@ def is_small(rows: DataFrame) -> bool:
 
 
 def over_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
-    """Deal out rows to one task per core, by ``keys`` if given. Spark does not merge these tasks."""
+    """Deal out rows by ``keys`` to one task per core. Spark does not merge these tasks."""
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)

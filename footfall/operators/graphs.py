@@ -99,15 +99,16 @@ def page_rank(edges: DataFrame, damping: float, tolerance: float) -> DataFrame:
             scores = scores.select("node", (1 + balance * (F.col("score") - 1)).alias("score"))
 
 
-def reach_probability(edges: DataFrame, goal: int | None, steps: int) -> DataFrame:
-    """For each ``node``, the ``probability`` that a random walk is at ``goal`` within ``steps`` steps.
+def reach_probability(edges: DataFrame, goals: list[int], steps: int) -> DataFrame:
+    """For each ``node``, the ``probability`` that a random walk is at one of the ``goals`` within ``steps`` steps.
 
     Edges are distinct and have a ``weight``; the weight of an edge to null is that of leaving for good.
     """
     edges = materialize(_with_stays(with_share(edges, "src", "weight", "share")))
+    is_goal = F.col("node").isin(goals)
 
     def certain_at_goal(chances: DataFrame) -> DataFrame:
-        return chances.withColumn("probability", F.when(F.col("node") == goal, 1.0).otherwise(F.col("probability")))
+        return chances.withColumn("probability", F.when(is_goal, 1.0).otherwise(F.col("probability")))
 
     chances = certain_at_goal(edges.where("is_stay").selectExpr("src AS node", "0D AS probability"))
     onward = F.sum(F.col("probability") * F.col("share")).alias("probability")

@@ -1,7 +1,7 @@
 """Top-k lists, row numbers, new ids and shares, none of which sorts a table in one task."""
 
 from collections.abc import Sequence
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -71,11 +71,17 @@ def assign_ids(rows: DataFrame, arrival: str, after: int) -> DataFrame:
     return rows.withColumn("id", F.col(arrival) - (first or 0) + (after + 1))
 
 
-def equal_parts(rows: DataFrame, column: str, parts: int) -> Column:
-    """A part number from 0 that rises with ``column`` and gives each part about as many rows. Null is in part 0."""
+def equal_ranges(rows: DataFrame, column: str, parts: int) -> list[Column]:
+    """Conditions that cut the non-null values of ``column`` into at most ``parts`` rising ranges of like size.
+
+    A scan for one range skips the files of the others if the column rises through the table, as ids do.
+    """
     fractions = [part / parts for part in range(1, parts + 1)]
-    bounds = rows.agg(F.percentile_approx(column, fractions, 100 * parts)).first()[0] or []
-    return sum((F.when(F.col(column) > bound, 1).otherwise(0) for bound in bounds[:-1]), F.lit(0))
+    bounds = rows.agg(F.percentile_approx(column, fractions, 100 * parts)).first()[0]
+    if not bounds:
+        return []
+    is_past = [F.lit(True), *(F.col(column) > bound for bound in sorted(set(bounds))[:-1]), F.lit(False)]
+    return [past_start & ~past_end for past_start, past_end in pairwise(is_past)]
 
 
 def with_share(rows: DataFrame, group: str, amount: str, name: str) -> DataFrame:

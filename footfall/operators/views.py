@@ -5,7 +5,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.times import STANDARD_TEXT_LENGTH, Moment, format_time, parse_time, time_literal
+from footfall.functions.times import STANDARD_TEXT_LENGTH, Moment, epoch_seconds, format_time, parse_time, time_literal
 from footfall.operators.skew import lookup
 
 
@@ -25,6 +25,7 @@ def in_period(views: DataFrame, start: Moment, end: Moment) -> DataFrame:
     """Views from ``start`` to ``end``, both included. Time text is parsed, and unreadable rows drop out.
 
     A table that is divided by ``view_date`` also gets bounds on that, which Spark does not derive itself.
+    So does its ``epoch_second``, because Spark skips row groups on numbers but not on times without a zone.
     """
     first, last = time_literal(start), time_literal(end)
     time = F.col("created_at")
@@ -36,6 +37,8 @@ def in_period(views: DataFrame, start: Moment, end: Moment) -> DataFrame:
     views = views.where(time.between(first, last))
     if "view_date" in views.columns:
         views = views.where(F.col("view_date").between(first.cast("date"), last.cast("date")))
+    if "epoch_second" in views.columns:
+        views = views.where(F.col("epoch_second").between(epoch_seconds(first), epoch_seconds(last)))
     return views
 
 
@@ -95,10 +98,10 @@ def with_device_name(rows: DataFrame, devices: DataFrame) -> DataFrame:
     return lookup(rows, devices.selectExpr("id AS device_id", "name AS device_name"), "device_id")
 
 
-def page_ids(pages: DataFrame, *urls: str) -> dict[str, int | None]:
-    """The id of the page at each URL, or None. Filters on these constants reach the scan of the views."""
+def page_ids(pages: DataFrame, *urls: str) -> dict[str, list[int]]:
+    """The ids of the pages at each URL: one or none in a sound star. Filters on them reach the scan of the views."""
     found = pages.where(F.col("url_text").isin(*urls)).select("url_text", "id").collect()
-    return dict.fromkeys(urls) | dict(found)
+    return {url: [page.id for page in found if page.url_text == url] for url in urls}
 
 
 def pages_under(pages: DataFrame, prefix: str) -> DataFrame:

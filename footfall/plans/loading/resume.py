@@ -6,8 +6,8 @@ from itertools import islice
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.functions.draws import draw_between
 from footfall.jobs import job
+from footfall.operators.ranking import equal_ranges
 from footfall.operators.skew import lookup
 from footfall.plans.loading.batches import (
     EVENT_LEDGER,
@@ -31,14 +31,13 @@ def staged_waves(store: Store, offered: DataFrame, waves: int) -> Iterator[Updat
     update = store.update()
     pending = lookup(offered, update.read(EVENT_LEDGER).select("load_id"), "load_id", "left_anti")
     loads = judge_event_loads(pending, update.read(PAGES))
-    wave_of_load = draw_between(F.col("load_id"), "wave", 1, waves)
-    due = loads.verdicts.agg(F.collect_set(wave_of_load)).first()[0]
+    due = equal_ranges(loads.verdicts, "load_id", waves)
     if not due:
         return
     # Verdicts pick the rows to write, so the ledger need not be joined again.
     loads = with_new_ids(update, LOADED_EVENTS, Loads(with_typed_time(offered), loads.verdicts))
-    for wave in sorted(due):
-        write_loads(update, LOADED_EVENTS, loads.where(wave_of_load == wave))
+    for in_wave in due:
+        write_loads(update, LOADED_EVENTS, loads.where(in_wave))
         yield update
 
 

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.amounts import AMOUNT_TYPE, to_amount, total
-from footfall.functions.draws import draw_between
 from footfall.functions.records import number_text, parse_record, string_value
 from footfall.jobs import job
 from footfall.operators.costly import is_small, over_all_cores
 from footfall.operators.ordered import OrderedGroups
+from footfall.operators.ranking import equal_ranges
 from footfall.operators.skew import hot_keys
 from footfall.plans.orders.figures import valid_figures, with_paid_amount
 from footfall.schemas import ORDER_FEED, Table
@@ -120,7 +120,7 @@ def merge_order_updates(
 ) -> DataFrame:
     """Upsert the feed of order records, in increments, into a table of each order's latest state."""
     store, feed = Store(spark, out_dir), read_table(spark, data_dir, ORDER_FEED)
-    for increment in range(increments):
+    for in_increment in equal_ranges(feed, "seq", increments):
         with store.update() as update:
-            upsert_orders(update, feed.where(draw_between(F.col("seq"), "increment", 0, increments - 1) == increment))
+            upsert_orders(update, feed.where(in_increment))
     return store.read(LATEST_ORDERS).drop("shelf")

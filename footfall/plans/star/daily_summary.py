@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.jobs import job
-from footfall.operators.ranking import equal_parts
+from footfall.operators.ranking import equal_ranges
 from footfall.operators.views import by_country_and_date, total_duration
 from footfall.schemas import EVENTS, Table
 from footfall.sources.store import Store
@@ -50,7 +50,6 @@ def merge_daily_page_summary(
 ) -> DataFrame:
     """Bring the daily summary of views and users up to date, in increments that also correct earlier days."""
     store, views = Store(spark, out_dir), read_table(spark, data_dir, EVENTS)
-    increment_of_view = equal_parts(views, "id", increments)
-    for increment in range(increments):
-        summarize_increment(store, views.where(increment_of_view == increment))
+    for in_increment in equal_ranges(views, "id", increments):
+        summarize_increment(store, views.where(in_increment))
     return store.read(DAILY_SUMMARY)

@@ -23,7 +23,7 @@ def with_device_id(flat_views: DataFrame, devices: DataFrame) -> DataFrame:
     That is ``matched``; ``unknown``, which gets the fallback device; or ``missing``, which stays null.
     """
     names = devices.selectExpr("name AS device_key", "id AS device_id")
-    fallback = devices.where(F.col("name") == FALLBACK_DEVICE).select("id").scalar()
+    fallback = devices.where(F.col("name") == FALLBACK_DEVICE).select("id").orderBy("id").limit(1).scalar()
     is_missing, is_matched = F.col("device").isNull(), F.col("device_id").isNotNull()
     encoded = {
         "device_id": F.when(~is_missing, F.coalesce("device_id", fallback)),

@@ -7,6 +7,7 @@ on them. Within a folder, files cover separate stretches of time, and each knows
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.functions.times import epoch_seconds
 from footfall.jobs import job
 from footfall.operators.views import country_key
 from footfall.schemas import EVENTS, Table
@@ -15,7 +16,7 @@ from footfall.sources.tables import read_table
 
 CLUSTERED_VIEWS = Table(
     "clustered_views",
-    {**EVENTS.columns, "view_date": "date", "country_key": "string"},
+    {**EVENTS.columns, "epoch_second": "bigint", "view_date": "date", "country_key": "string"},
     partition_by=("view_date", "country_key"),
     sort_by=("created_at", "page_id", "id"),
     lookup_by=("page_id", "user_id"),
@@ -24,9 +25,13 @@ CLUSTERED_VIEWS = Table(
 
 def cluster_views(store: Store, views: DataFrame) -> DataFrame:
     """Rewrite the store's clustered table from ``views``, and return it as read back."""
-    folders = {"view_date": F.col("created_at").cast("date"), "country_key": country_key(F.col("country"))}
+    keys = {
+        "view_date": F.col("created_at").cast("date"),
+        "country_key": country_key(F.col("country")),
+        "epoch_second": epoch_seconds(F.col("created_at")),
+    }
     with store.update() as update:
-        return update.replace(CLUSTERED_VIEWS, views.withColumns(folders))
+        return update.replace(CLUSTERED_VIEWS, views.withColumns(keys))
 
 
 def read_views(spark: SparkSession, data_dir: str, clustered: str | None) -> DataFrame:

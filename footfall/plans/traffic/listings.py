@@ -21,7 +21,7 @@ from footfall.operators.views import (
     with_page,
     with_url,
 )
-from footfall.plans.star.layout import CLUSTERED_VIEWS, read_views
+from footfall.plans.star.layout import read_views
 from footfall.schemas import DEVICES, EVENTS, FLAT_VIEWS, INPUT_TABLES, PAGES
 from footfall.site import BASKET_URL, ITEM_PREFIX, PAYMENT_URL, REPORT_END, REPORT_START
 from footfall.sources.scratch import materialize
@@ -68,7 +68,7 @@ def views_of_visitors(
 ) -> DataFrame:
     """The views in a period of each user who was at ``url`` on ``day``, numbered per user in time order."""
     on_day = in_period(signed_in(views), day, f"{day} 23:59:59")
-    visitors = on_day.where(F.col("page_id") == page_ids(pages, url)[url]).select("user_id").distinct()
+    visitors = on_day.where(F.col("page_id").isin(page_ids(pages, url)[url])).select("user_id").distinct()
     recent = in_period(signed_in(views), start, end).select("id", "user_id", "page_id", "created_at")
     history = materialize(lookup(recent, materialize(visitors), "user_id", "left_semi"))
     by_user = OrderedGroups.of(with_url(history, pages), "user_id", ["created_at", "id"], hot_keys(history, "user_id"))
@@ -105,8 +105,9 @@ def lookup_views(
 
     ``clustered`` is the ``out_dir`` of ``write_clustered_views``, to read only that country and period.
     """
-    views = read_table(spark, data_dir, FLAT_VIEWS) if flat else read_views(spark, data_dir, clustered)
-    return select_views(views, start, end, country, user_id).drop(*CLUSTERED_VIEWS.partition_by)
+    if flat:
+        return select_views(read_table(spark, data_dir, FLAT_VIEWS), start, end, country, user_id)
+    return select_views(read_views(spark, data_dir, clustered), start, end, country, user_id).select(*EVENTS.columns)
 
 
 @job

@@ -11,8 +11,9 @@ from collections.abc import Collection
 from copy import deepcopy
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from footfall.operators.costly import is_small, over_all_cores
+from footfall.operators.costly import is_small
 from footfall.schemas import Table
 from footfall.session import shuffle_partitions
 from footfall.sources import files
@@ -149,5 +150,9 @@ def _arranged(rows: DataFrame, table: Table) -> DataFrame:
         return rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *order).sortWithinPartitions(*order)
     if not table.partition_by:
         return rows
-    # Writing few rows costs one file creation per partition, and those are better made side by side.
-    return over_all_cores(rows, *table.partition_by) if is_small(rows) else rows.hint("rebalance", *table.partition_by)
+    if not is_small(rows):
+        return rows.hint("rebalance", *table.partition_by)
+    # Few rows would be merged into one task that creates every file, so the partitions are dealt out in turn.
+    column = table.partition_by[0]
+    number = F.unix_date(column) if table.columns[column] == "date" else F.hash(column)
+    return rows.repartitionById(rows.sparkSession.sparkContext.defaultParallelism, number)

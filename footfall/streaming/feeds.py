@@ -5,9 +5,10 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from footfall.operators.ranking import equal_parts
+from footfall.operators.ranking import equal_ranges
 from footfall.schemas import Table
 from footfall.session import SHUFFLE_PARTITIONS, configured
 from footfall.sources import files
@@ -76,7 +77,8 @@ def replay(store: Store, writer_for: WriterFactory, table: Table, rows: DataFram
     outbox, inbox = f"{folder}/waiting", f"{folder}/delivered"
     if not files.exists(spark, outbox):
         draft = f"{folder}/draft-{uuid.uuid4().hex}"
-        batch_of_row = equal_parts(rows, rows.columns[0], REPLAY_BATCHES)
+        ranges = equal_ranges(rows, rows.columns[0], REPLAY_BATCHES)
+        batch_of_row = F.coalesce(*(F.when(in_range, number) for number, in_range in enumerate(ranges)), F.lit(0))
         rows.withColumn("batch", batch_of_row).write.options(**_REPLAY_FILES).partitionBy("batch").parquet(draft)
         files.rename(spark, draft, outbox)
     batches = files.names_in(spark, outbox)

@@ -98,7 +98,7 @@ def abandoned_baskets_writer(
 
     def settle(update: Update, batch: DataFrame) -> None:
         ids = page_ids(update.read(PAGES), BASKET_URL, PAYMENT_URL)
-        is_basket, is_payment = (F.col("page_id") == ids[url] for url in (BASKET_URL, PAYMENT_URL))
+        is_basket, is_payment = (F.col("page_id").isin(ids[url]) for url in (BASKET_URL, PAYMENT_URL))
         time, mark = F.col("created_at"), F.col("mark")
         marks = F.when(is_payment, F.array(time, shift_time(time, -wait_seconds))).when(is_basket, F.array(time))
         marked = signed_in(batch).withColumn("mark", F.explode(marks)).withColumns(_slot_of(mark, wait_seconds))

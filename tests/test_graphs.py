@@ -48,7 +48,7 @@ def test_page_rank_refuses_a_damping_that_cannot_converge(spark):
 def test_a_walk_reaches_only_as_far_as_its_steps(spark):
     weights = {(n, n - 1): 3 for n in range(1, 15)} | {(n, None): 1 for n in range(15)}
     expected = [(n, 0.75**n if n <= 12 else 0.0) for n in range(15)]
-    assert_same_rows(reach_probability(weighted(spark, weights), 0, 12).collect(), expected)
+    assert_same_rows(reach_probability(weighted(spark, weights), [0], 12).collect(), expected)
 
 
 def test_depths_along_long_chains_and_their_shortcuts(spark):

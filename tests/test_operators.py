@@ -8,7 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from footfall.operators.ordered import OrderedGroups
-from footfall.operators.ranking import assign_ids, equal_parts, number_rows, top_k_per_group
+from footfall.operators.ranking import assign_ids, equal_ranges, number_rows, top_k_per_group
 from footfall.operators.sessions import activity_spans, merge_spans, sessionize
 from footfall.operators.skew import hot_keys, lookup
 from footfall.operators.unique_inserts import insertable
@@ -112,11 +112,13 @@ def test_new_ids_are_unique_and_rise_with_arrival(spark, arrivals):
     assert len(ids) == len(arrivals) and ids == sorted(set(ids)) and all(100 < row_id < 200 for row_id in ids)
 
 
-def test_equal_parts_are_even_despite_outliers(spark):
-    rows = columns(spark, [(n,) for n in [None, *range(298), 10**18]], n="bigint")
-    parts = rows_of(rows.groupBy(equal_parts(rows, "n", 3)).agg(F.count("*"), F.min("n")))
-    assert [part for part, _, _ in parts] == [0, 1, 2] and all(95 <= size <= 105 for _, size, _ in parts)
-    assert parts[0][2] < parts[1][2] < parts[2][2]
+def test_equal_ranges_are_even_despite_outliers(spark):
+    values = [*range(299), 10**18 + 1]
+    rows = columns(spark, [(n,) for n in values], n="bigint")
+    parts = [rows_of(rows.where(in_range)) for in_range in equal_ranges(rows, "n", 3)]
+    assert [n for part in parts for [n] in part] == values
+    assert len(parts) == 3 and all(95 <= len(part) <= 105 for part in parts)
+    assert [len(equal_ranges(rows.limit(size), "n", 3)) for size in (0, 1)] == [0, 1]
 
 
 def one_by_one(offers, stored):

@@ -33,6 +33,7 @@ from tests.support import (
     flat_view,
     frame,
     page,
+    plan_of,
     rows_of,
     save,
     view,
@@ -168,7 +169,9 @@ def test_a_read_of_clustered_views_opens_only_its_country_and_days(spark, store,
             path.write_bytes(b"x" * path.stat().st_size)
     question = {"country": "ua", "start": str(start), "end": str(end)}
     expected = rows_of(lookup_views(spark, data_dir, **question))
-    assert rows_of(lookup_views(spark, data_dir, clustered=store.path, **question)) == expected != []
+    found = lookup_views(spark, data_dir, clustered=store.path, **question)
+    assert rows_of(found) == expected != []
+    assert "epoch_second" in plan_of(found)
 
 
 def test_a_store_without_clustered_views_is_not_read_as_empty(spark, store):
