@@ -13,12 +13,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.operators.ranking import most_frequent, with_share
-from footfall.operators.skew import estimated_bytes, fits_broadcast, hot_keys, is_among, lookup
-from footfall.session import SHUFFLE_PARTITIONS, configured, shuffle_partitions
+from footfall.operators.skew import fits_broadcast, hot_keys, is_among, lookup, tasks_for
+from footfall.session import SHUFFLE_PARTITIONS, configured
 from footfall.sources.scratch import materialize, materialize_with
 
 STEPS_PER_QUERY = 10
-_EDGE_BYTES_PER_TASK = 16 * 2**20
 # All steps of a walk have one plan, so there is nothing to adapt, and they can share their compiled code.
 _WALK_SETTINGS = {"spark.sql.adaptive.enabled": "false", "spark.sql.codegen.useIdInClassName": "false"}
 
@@ -31,8 +30,7 @@ def _walking(edges: DataFrame, how: str = "inner") -> Iterator[Callable[[DataFra
     over lanes, and the hub's row is copied to each lane.
     """
     spark, leaves_node = edges.sparkSession, F.col("node") == F.col("src")
-    useful_tasks = max(spark.sparkContext.defaultParallelism, estimated_bytes(edges) // _EDGE_BYTES_PER_TASK)
-    partitions = min(shuffle_partitions(spark), useful_tasks)
+    partitions = tasks_for(edges)
     settings = {**_WALK_SETTINGS, SHUFFLE_PARTITIONS: str(partitions)}
     if fits_broadcast(edges):
         with configured(spark, settings):

@@ -11,8 +11,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from footfall.operators.skew import is_among
-from footfall.session import shuffle_partitions
+from footfall.operators.skew import is_among, tasks_for
 from footfall.sources.scratch import materialize
 
 _SLICE = "_slice"
@@ -109,7 +108,7 @@ class OrderedGroups:
         sliced = self.sliced
         if not self.has_task_per_slice:
             # Hashing would put several slices in one task and none in the next.
-            sliced = sliced.repartitionById(shuffle_partitions(sliced.sparkSession), _SLICE)
+            sliced = sliced.repartitionById(tasks_for(sliced), _SLICE)
         sliced = sliced.withColumns(over_rows(self.key, _SLICE)).join(F.broadcast(carried), [self.key, _SLICE], "left")
         merged = sliced.withColumns({name: merge(F.col(name), F.col(f"_carried_{name}")) for name in columns})
         return replace(self, whole=whole, sliced=merged.select(*whole.columns, _SLICE), has_task_per_slice=True)

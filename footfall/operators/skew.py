@@ -14,6 +14,7 @@ DEFAULT_HOT_KEY_ROWS = 10_000
 _STRAGGLER_SHARE = 1 / 16
 _LARGE_KEY_ROWS = 1_000_000
 _SAMPLED_ROWS_PER_HOT_KEY = 50
+_LEAST_BYTES_PER_TASK = 8 * 2**20
 
 
 def hot_keys(rows: DataFrame, key: str) -> list:
@@ -46,6 +47,13 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def tasks_for(rows: DataFrame) -> int:
+    """The session's shuffle partitions, or fewer if that is too many for ``rows`` and Spark may not merge them."""
+    spark = rows.sparkSession
+    useful_tasks = max(spark.sparkContext.defaultParallelism, estimated_bytes(rows) // _LEAST_BYTES_PER_TASK)
+    return min(shuffle_partitions(spark), useful_tasks)
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether ``rows`` is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
     return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()

@@ -16,10 +16,9 @@ from footfall.jobs import job
 from footfall.operators.graphs import communities
 from footfall.operators.ranking import best_first, number_rows, top_k_per_group
 from footfall.operators.sessions import moves
-from footfall.operators.skew import lookup
+from footfall.operators.skew import lookup, tasks_for
 from footfall.operators.views import pages_under, signed_in, split_at, with_page
 from footfall.schemas import EVENTS, PAGES
-from footfall.session import shuffle_partitions
 from footfall.site import ITEM_PREFIX, MODEL_CUTOFF
 from footfall.sources.scratch import materialize
 from footfall.sources.tables import read_tables
@@ -73,7 +72,7 @@ def _positions_to_try(seen: DataFrame, listing: DataFrame, k: int) -> DataFrame:
     # A crawler's range is as long as the catalogue, so ranges are spread over the tasks in blocks.
     blocks = ranges.withColumn("first", F.explode(F.sequence("first", "last", F.lit(_POSITIONS_PER_BLOCK))))
     positions = F.sequence("first", F.least("last", F.col("first") + (_POSITIONS_PER_BLOCK - 1)))
-    spread = blocks.repartition(shuffle_partitions(seen.sparkSession), "user_id", "first")
+    spread = blocks.repartition(tasks_for(seen), "user_id", "first")
     return spread.select("user_id", "weight", F.explode(positions).alias("position"))
 
 

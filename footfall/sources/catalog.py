@@ -21,9 +21,12 @@ class Database:
     def recreate(self, table: Table, rows: DataFrame) -> DataFrame:
         """Drop the table, create it empty and typed, insert ``rows``, and return it as read by name.
 
-        Tables are external and each starts in a new folder, so dropping one deletes no files.
+        Tables are external and each starts in a new folder, so dropping one deletes no files. Raises
+        ``ValueError`` if the name is that of a managed table, whose files would go with it.
         """
         name, path = f"{self.name}.{table.name}", f"{self.path}/{table.name}-{uuid.uuid4().hex}"
+        if self.spark.catalog.tableExists(name) and self.spark.catalog.getTable(name).tableType == "MANAGED":
+            raise ValueError(f"{name} is a managed table; drop it yourself or choose another database")
         self.spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", {"name": name})
         self.spark.sql(
             f"CREATE TABLE IDENTIFIER(:name) ({table.ddl}) USING parquet LOCATION :path", {"name": name, "path": path}

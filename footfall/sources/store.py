@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.operators.costly import is_small
+from footfall.operators.skew import tasks_for
 from footfall.schemas import Table
-from footfall.session import shuffle_partitions
 from footfall.sources import files
 from footfall.sources.manifests import Manifest, latest_manifest, publish_manifest
 from footfall.sources.scratch import new_folder
@@ -147,7 +147,7 @@ def _arranged(rows: DataFrame, table: Table) -> DataFrame:
     """Bring rows together by partition, to avoid small files, while a large partition spans many tasks."""
     if table.sort_by:
         order = [*table.partition_by, *table.sort_by]
-        return rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *order).sortWithinPartitions(*order)
+        return rows.repartitionByRange(tasks_for(rows), *order).sortWithinPartitions(*order)
     if not table.partition_by:
         return rows
     if not is_small(rows):

@@ -10,16 +10,17 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from footfall.operators.ranking import equal_ranges
 from footfall.schemas import Table
-from footfall.session import SHUFFLE_PARTITIONS, configured
+from footfall.session import SHUFFLE_PARTITIONS, configured, shuffle_partitions
 from footfall.sources import files
 from footfall.sources.store import Store
 from footfall.sources.tables import read_table
 
 REPLAY_BATCHES = 3
 # A backlog is worked off in batches of this many bytes per core, so that a failure costs only one of them.
-BATCH_BYTES_PER_CORE = 2**30
+BATCH_BYTES_PER_CORE = 256 * 2**20
 # Replayed files are read once, so they are written plainly, in small row groups that all cores can share.
 _REPLAY_FILES = {"parquet.block.row.count.limit": 100_000, "parquet.enable.dictionary": False}
+STATE_PARTITIONS_SETTING = "spark.footfall.statePartitions"
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -39,17 +40,22 @@ def read_inbox(spark: SparkSession, inbox: str, table: Table) -> DataFrame:
     return spark.readStream.schema(table.ddl).options(**options).parquet(inbox)
 
 
-@contextmanager
-def running(spark: SparkSession, writer: DataStreamWriter) -> Iterator[StreamingQuery]:
-    """Run a stream for the length of a block.
+def state_partitions(spark: SparkSession) -> int:
+    """How many parts a new stream's state has, for good: as many as the setting says, or else one per core.
 
-    Unless the session says otherwise, state is kept off the heap and in one partition per core. That number
-    lasts as long as the stream, so it is not taken from a cluster that has yet to grow.
+    Each costs a commit per batch, so the shuffle partitions of batch jobs are too many. They are used only
+    on a cluster that has yet to grow to its size.
     """
-    defaults = dict(_STATE_SETTINGS)
-    if spark.conf.get("spark.dynamicAllocation.enabled", "false") == "false":
-        defaults[SHUFFLE_PARTITIONS] = str(spark.sparkContext.defaultParallelism)
-    with configured(spark, {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}):
+    is_elastic = spark.conf.get("spark.dynamicAllocation.enabled", "false") == "true"
+    default = shuffle_partitions(spark) if is_elastic else spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(STATE_PARTITIONS_SETTING, str(default)))
+
+
+@contextmanager
+def running(spark: SparkSession, writer: DataStreamWriter) -> Iterator[StreamingQuery]:
+    """Run a stream for the length of a block. Unless the session says otherwise, state is kept off the heap."""
+    defaults = {key: value for key, value in _STATE_SETTINGS.items() if spark.conf.get(key, None) is None}
+    with configured(spark, {**defaults, SHUFFLE_PARTITIONS: str(state_partitions(spark))}):
         query = writer.start()
     try:
         yield query

@@ -151,7 +151,8 @@ def test_records_are_read_like_a_strict_json_parser_reads_them(spark):
         *('{"a": "", "b": "|"}', '{"a": [1], "b": {"c": "|"}}', "{}", "[]", '[{"a": 1}]', "null", "5", '"a"', ""),
         *('{"a": 1}, {"end": true}]', '{"a": 1}]', '{"a": 1} {"a": 2}', "{1: 2}", '{"a": NaN}', '{"a": "\\1}'),
     ]
-    draw, payloads = random.Random(5), list(seeds)
+    very_large = [json.dumps({"a": 'я"' * 50_000}), f'{{"b": {"9" * 5000}, "x": {"[" * 300}{"]" * 300}}}']
+    draw, payloads = random.Random(5), seeds + very_large
     for _ in range(4000):
         text = draw.choice(seeds[:6])
         for _ in range(draw.randint(1, 2)):

@@ -127,6 +127,19 @@ def test_tasks_that_are_rerun_after_their_commit_double_no_rows(sql_database, lo
     assert row_ids(sql_database.read(SQL_EVENTS, "row_id")) == GOOD_ROW_IDS
 
 
+def test_rows_that_are_lost_on_the_way_keep_the_others_out(sql_database, loads, monkeypatch):
+    write = DataFrameWriter.jdbc
+    few_rows = loads.good_rows().limit(3)
+
+    def lossy(writer, url, table, mode, properties):
+        write(few_rows.write if mode == "append" else writer, url, table, mode, properties)
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", lossy)
+    with pytest.raises(RuntimeError, match="3 of 35 rows"):
+        insert_loads(sql_database, SQL_EVENTS, loads)
+    assert sql_database.read(SQL_EVENTS, "row_id").isEmpty()
+
+
 def test_flat_loads_go_to_a_database_too(spark, tmp_path):
     rows = [flat_view(1, None, "\U0001f9ed" * 1024, "junk"), flat_view(1, -1, None), flat_view(2, 2**31, "/")]
     data_dir = save(tmp_path, FLAT_LOADS, [(n, *row) for n, row in enumerate(rows)])

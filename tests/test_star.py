@@ -186,6 +186,14 @@ def test_setting_up_a_store_again_replaces_its_rows(spark, tmp_path):
     assert rows_of(spark.sql("SELECT * FROM set_up_twice.pv")) == rows
 
 
+def test_setting_up_a_store_never_deletes_a_managed_table(spark, tmp_path):
+    spark.sql("CREATE DATABASE already_in_use")
+    spark.range(3).write.saveAsTable("already_in_use.pv")
+    with pytest.raises(ValueError, match="managed table"):
+        create_flat_store(spark, save(tmp_path, FLAT_VIEWS, []), database="already_in_use")
+    assert spark.table("already_in_use.pv").count() == 3
+
+
 def test_cleaning_the_cleaned_table_removes_nothing(spark):
     views = frame(spark, FLAT_VIEWS, [flat_view(3, None, None), flat_view(2, None, None), flat_view(1, None, "")])
     cleaned = collapse_copies(views)

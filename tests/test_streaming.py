@@ -12,8 +12,10 @@ from pyspark.errors import StreamingQueryException
 
 from footfall.plans.star.migration import REJECTED_VIEWS, migrate_flat_to_star, rejected_views
 from footfall.schemas import EVENT_LOADS, EVENTS, FLAT_VIEWS, ORDERS, PAGES
+from footfall.session import SHUFFLE_PARTITIONS, configured
 from footfall.sources.store import Update
 from footfall.sources.tables import read_table
+from footfall.streaming.feeds import STATE_PARTITIONS_SETTING, state_partitions
 from footfall.streaming.ingest import EVENT_QUARANTINE, stream_drop_replays, stream_ingest_events, stream_migrate_views
 from footfall.streaming.journeys import LIVE_SESSIONS, stream_abandoned_baskets, stream_sessions
 from footfall.streaming.orders import stream_order_report
@@ -132,6 +134,13 @@ def test_two_streams_can_replay_one_table_into_one_store(spark, data_dir, store)
         assert_matches_sql(stream(spark, data_dir, out_dir=store.path), stream, data_dir)
 
 
+def test_state_is_sized_by_the_cores_unless_the_session_says_otherwise(spark):
+    with configured(spark, {SHUFFLE_PARTITIONS: "5000"}):
+        assert state_partitions(spark) == spark.sparkContext.defaultParallelism
+    with configured(spark, {STATE_PARTITIONS_SETTING: "64"}):
+        assert state_partitions(spark) == 64
+
+
 def test_a_second_replay_into_a_store_delivers_nothing_new(spark, data_dir, store):
     for _ in range(2):
         assert_matches_sql(stream_order_report(spark, data_dir, out_dir=store.path), stream_order_report, data_dir)
