@@ -11,16 +11,16 @@ from footfall.site import MODEL_CUTOFF
 from footfall.sources.scratch import materialize
 from footfall.sources.tables import read_table
 
-# Past hours are lowered to this quantile of the same hour on all days, so that a spike is not forecast again.
-SPIKE_QUANTILE = 0.95
+# Past hours are held between these quantiles of the same hour on all days, so outages and spikes do not recur.
+USUAL_QUANTILES = (0.05, 0.95)
 
 
 def forecast_views(views: DataFrame, cutoff: str, hours: int) -> DataFrame:
     """Forecast and actual views for each country seen before the date ``cutoff``, for ``hours`` hours from it."""
     hourly, first_day = materialize(count_hourly_views(views)), F.lit(cutoff).cast("date")
-    ceiling = F.percentile("views", SPIKE_QUANTILE).over(Window.partitionBy("country", "hour"))
-    past = with_quiet_hours(hourly.where(F.col("view_date") < first_day)).withColumn("views", F.least("views", ceiling))
-    past = materialize(past)
+    low, high = (F.percentile("views", share).over(Window.partitionBy("country", "hour")) for share in USUAL_QUANTILES)
+    past = with_quiet_hours(hourly.where(F.col("view_date") < first_day))
+    past = materialize(past.withColumn("views", F.greatest(low, F.least("views", high))))
 
     usual = past.groupBy("country", "hour").agg(F.avg("views").alias("usual"))
     weekdays = past.groupBy(F.weekday("view_date").alias("weekday")).agg(F.avg("views").alias("on_weekday"))

@@ -6,6 +6,7 @@ that make up each table. Publishing the next manifest is the commit. A run that
 only folders that no reader is told about, and nothing that was published is ever changed or deleted.
 """
 
+import logging
 import uuid
 from collections.abc import Collection
 from copy import deepcopy
@@ -21,6 +22,8 @@ from footfall.sources.manifests import Manifest, latest_manifest, publish_manife
 from footfall.sources.scratch import new_folder
 from footfall.sources.tables import conform, literal_rows, table_paths
 
+log = logging.getLogger(__name__)
+
 ROWS_PER_FILE = 5_000_000
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -141,6 +144,7 @@ class Update(Snapshot):
             manifest = Manifest(self._published.version + 1, deepcopy(self.folders), dict(self.positions))
             publish_manifest(self.spark, self._path, manifest)
             self._published = manifest
+            log.info("committed version %d of %s", manifest.version, self._path)
 
 
 def _arranged(rows: DataFrame, table: Table) -> DataFrame:

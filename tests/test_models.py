@@ -130,6 +130,13 @@ def test_forecast_beats_repeating_last_week(spark, data_dir, views):
     assert error < 0.6 * naive_error
 
 
+def test_neither_a_spike_nor_an_outage_is_forecast_again(spark):
+    views_at_noon = {day: 10 for day in range(-14, 14)} | {-3: 500, 5: 1}
+    rows = [view(1000 * day + n, 1, 1, day * 86_400) for day, count in views_at_noon.items() for n in range(count)]
+    forecast = forecast_views(frame(spark, EVENTS, rows), MODEL_CUTOFF, 168).collect()
+    assert {(row.hour_start.hour == 12, row.forecast_views) for row in forecast} == {(True, 10), (False, 0)}
+
+
 def test_later_views_do_not_influence_predictions(spark, data_root):
     views = read_table(spark, f"{data_root}/sf0.01", EVENTS)
     earlier, later = split_at(views, MODEL_CUTOFF)
