@@ -33,6 +33,7 @@ class OrderedGroups:
     order: Sequence[str]
     whole: DataFrame
     sliced: DataFrame | None = None
+    slice_count: int = 0
     has_task_per_slice: bool = False
 
     @classmethod
@@ -40,11 +41,11 @@ class OrderedGroups:
         """Group ``rows``, slicing the groups whose keys are listed in ``hot``."""
         if not hot:
             return cls(key, order, rows)
-        is_hot = is_among(key, hot)
-        ranged = rows.where(is_hot).repartitionByRange(key, *order)
+        is_hot, slice_count = is_among(key, hot), tasks_for(rows)
+        ranged = rows.where(is_hot).repartitionByRange(slice_count, key, *order)
         # Range bounds are sampled, so the slices are written down before anything relies on them.
         sliced = materialize(ranged.withColumn(_SLICE, F.spark_partition_id()))
-        return cls(key, order, rows.where(~is_hot), sliced)
+        return cls(key, order, rows.where(~is_hot), sliced, slice_count)
 
     def rows(self) -> DataFrame:
         """All rows, with the columns added so far."""
@@ -108,7 +109,7 @@ class OrderedGroups:
         sliced = self.sliced
         if not self.has_task_per_slice:
             # Hashing would put several slices in one task and none in the next.
-            sliced = sliced.repartitionById(tasks_for(sliced), _SLICE)
+            sliced = sliced.repartitionById(self.slice_count, _SLICE)
         sliced = sliced.withColumns(over_rows(self.key, _SLICE)).join(F.broadcast(carried), [self.key, _SLICE], "left")
         merged = sliced.withColumns({name: merge(F.col(name), F.col(f"_carried_{name}")) for name in columns})
         return replace(self, whole=whole, sliced=merged.select(*whole.columns, _SLICE), has_task_per_slice=True)

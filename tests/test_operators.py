@@ -67,8 +67,9 @@ def test_sliced_windows_equal_plain_ones(skewed, at_scale, hot):
 
 def test_a_flood_within_one_second_is_spread_over_tasks(spark, at_scale):
     views = frame(spark, EVENTS, [view(n, 17, n % 3) for n in range(800)] + [view(900, 5, 1)])
-    slices = sessionize(views).sliced.groupBy("_slice").count().collect()
-    assert max(row["count"] for row in slices) < 200
+    slices = sessionize(views).sliced.withColumn("task", F.spark_partition_id()).groupBy("_slice", "task").count()
+    _, tasks, sizes = zip(*slices.collect())
+    assert max(sizes) < 200 and len(set(tasks)) == len(tasks)
     assert rows_of(describe_sessions(views).drop("started_at", "ended_at")) == [
         (5, 1, 1, 1, 1, 1, 100),
         (17, 1, 0, 1, 800, 3, 80_000),
