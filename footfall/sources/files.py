@@ -32,6 +32,12 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(location)
 
 
+def remove_at_exit(spark: SparkSession, path: str) -> None:
+    """Have a folder that this run has made removed when the application ends."""
+    location = locate(spark, path)[1]
+    location.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(location)
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, less hidden ones; none if the folder does not exist."""
     system, location = locate(spark, folder)

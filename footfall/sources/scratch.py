@@ -2,14 +2,14 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from footfall.session import is_local
-from footfall.sources.files import locate
+from footfall.sources.files import locate, remove_at_exit
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -49,15 +49,18 @@ def scratch_space(spark: SparkSession) -> Iterator[None]:
         system.delete(location, True)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and read them back from Parquet.
+def materialize(rows: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
+    """Compute ``rows`` once and read them back from Parquet, written with the given ``options``.
 
-    This cuts the lineage, and gives later joins the true size of the result instead of an estimate.
+    This cuts the lineage, and gives later joins the true size of the result instead of an estimate. The
+    files go when the enclosing ``scratch_space`` ends, or else when the application does.
     """
     spark = rows.sparkSession
     scratch = _open_scratch.get()
     path = f"{scratch}/{uuid.uuid4().hex}" if scratch else new_folder(spark, "step")
-    rows.write.parquet(path)
+    rows.write.options(**(options or {})).parquet(path)
+    if not scratch:
+        remove_at_exit(spark, path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
