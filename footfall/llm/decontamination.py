@@ -7,7 +7,7 @@ rests on a hash. All of it is built from Spark's own functions.
 """
 
 from collections.abc import Callable
-from string import ascii_lowercase, ascii_uppercase
+from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +18,9 @@ WINDOW_WORDS = 10
 GRAM_WORDS = 5
 
 # A word is a run of ASCII letters, digits and characters beyond ASCII.
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+_SEPARATORS = "".join(character for character in map(chr, range(128)) if not character.isalnum())
+# Java looks listed characters up in a table, but tries ranges one by one.
+_WORD = rf"[{ascii_letters}{digits}\x80-\x{{10FFFF}}]+"
 _HIT_BYTES = 48
 
 
@@ -70,7 +72,8 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def _words(text: Column) -> Column:
-    return F.regexp_extract_all(F.translate(text, ascii_uppercase, ascii_lowercase), F.lit(_WORD), 0)
+    spaced = F.translate(text, ascii_uppercase + _SEPARATORS, ascii_lowercase + " " * len(_SEPARATORS))
+    return F.array_remove(F.split(spaced, " "), "")
 
 
 def _starts(values: Column, length: Column | int) -> Column:
@@ -83,11 +86,14 @@ def _least_hashes(words: Column, reach: int, gram: int) -> Column:
     """For every ``reach`` consecutive words, the least hash of a k-gram among them."""
     k = min(gram, reach)
     width = reach - k + 1
-    hashes = F.transform(_starts(words, k), lambda at: F.xxhash64(F.slice(words, at + 1, k)))
+
+    def hash_gram(at: Column) -> Column:
+        return F.xxhash64(F.concat(words[at], *(words[at + later] for later in range(1, k))).cast("binary"))
 
     def sliding_least(values: Column) -> Column:
         return F.transform(_starts(values, width), lambda at: F.array_min(F.slice(values, at + 1, width)))
 
+    hashes = F.transform(_starts(words, k), hash_gram)
     return hashes if width == 1 else _let(hashes, sliding_least)
 
 

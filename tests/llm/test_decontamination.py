@@ -66,12 +66,13 @@ def test_odd_rows_and_a_very_long_text(spark, draw):
         (5, " ".join(words(draw, 200_000) + passage[4:])),
         (6, "élan ÉLAN_x1-Y2 x1 y2"),
         (7, unnamed),
+        (8, "".join(f"w{character}" for character in [*map(chr, range(200)), "😀", "\u2028"])),
     ]
     given = with_clashing(texts(spark, [*docs, docs[2], (None, unnamed)]), "hits", "passage", "n_words", "item_id")
     result = find_contamination(given, with_clashing(items(spark, bench), "doc_id", "length", "fingerprint"))
     found = summary(result)
     assert found == brute_force(docs, bench)
-    assert [own[1] for _, own in sorted(found.items())] == [0, 0, 14, 0, 10, 3, 12]
+    assert [own[1] for _, own in sorted(found.items())] == [0, 0, 14, 0, 10, 3, 12, 0]
     assert found[3][3] == ["10", "9"]
     assert {row.doc_id for row in drop_contaminated(given, result).collect()} == {1, 2, 4, None}
     assert not re.search("Python|Arrow|Pandas", plan_of(result))
