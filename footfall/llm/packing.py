@@ -9,9 +9,11 @@ import json
 import os
 from collections.abc import Iterator
 from pathlib import Path
+from string import ascii_letters, digits, punctuation
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,9 +29,21 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 ID_TYPE = np.dtype("<u4")
 
 _CHUNK_BYTES = 8 * 2**20
-_ENCODED_AT_ONCE_BYTES = 2**13
+_ENCODED_AT_ONCE_BYTES = 2**16
+_WORDS_PER_PART = 64
 _REMEMBERED_WORDS = 2**20
 
+_SPACE, _LINE_BREAK, _LEAD, _VISIBLE, _LETTER, _MARK = range(1, 7)
+_BYTE_KINDS = {
+    _SPACE: b" ",
+    _LINE_BREAK: b"\n",
+    # The first bytes of U+00C0 to U+07FF in UTF-8. None of those characters is white space.
+    _LEAD: bytes(range(0xC3, 0xE0)),
+    _VISIBLE: digits.encode(),
+    _LETTER: ascii_letters.encode(),
+    _MARK: punctuation.encode(),
+}
+
 
 def pack_documents(
     docs: DataFrame,
@@ -54,6 +68,8 @@ def pack_documents(
     definition = _read_definition(tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A task has one core, and a thread pool in each would only make them compete.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         encoder, partition, tokens_before = WordwiseEncoder(definition), TaskContext.get().partitionId(), 0
         for batch in batches:
             for rows in chunks(batch["text"], _CHUNK_BYTES):
@@ -109,8 +125,8 @@ def _cut(placed: DataFrame, size: int) -> DataFrame:
 class WordwiseEncoder:
     """Gives the ids of a byte-level BPE tokenizer, which it asks only about words that it has not seen lately.
 
-    Such a tokenizer never merges a visible character with the space after it, so texts can be cut there. Most
-    pieces are repeats, and a text of any length reaches the tokenizer in small parts.
+    Such a tokenizer never merges across the ends of words, so texts can be cut there. Most pieces are repeats,
+    and a text of any length reaches the tokenizer in small parts.
     """
 
     def __init__(self, definition: str):
@@ -118,16 +134,20 @@ class WordwiseEncoder:
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
+        self._byte_kinds = np.zeros(256, np.uint8)
+        for kind, characters in _BYTE_KINDS.items():
+            self._byte_kinds[list(characters)] = kind
         for token_id, token in self._tokenizer.get_added_tokens_decoder().items():
             self._token_bytes[token_id] = len(token.content.encode())
+            # A special token must not be cut at its own punctuation.
+            self._byte_kinds[[ord(mark) for mark in token.content if mark in punctuation]] = _VISIBLE
         self._forget()
 
     def encode(self, texts: pa.Array, separator_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by the separator, and the offsets of the texts among them."""
         raw = texts.cast(pa.binary()).to_pylist()
         data, text_bounds = np.frombuffer(b"".join(raw), np.uint8), offsets([len(text) for text in raw])
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[1:-1] = (data[1:] == ord(" ")) & _ends_visible_character(data)[:-1]
+        is_cut = _safe_cuts(self._byte_kinds[data])
         is_cut[text_bounds] = True
         word_bounds = np.flatnonzero(is_cut)
         ids, lengths = flat_lists(self._ids_of(packed_column(data, np.diff(word_bounds))))
@@ -143,24 +163,32 @@ class WordwiseEncoder:
         known = len(self._words)
         coded = pa.concat_arrays([self._words, words]).dictionary_encode()
         self._words, unseen = coded.dictionary, coded.dictionary[known:]
-        encoded = (self._encode_words(unseen[rows].to_pylist()) for rows in chunks(unseen, _ENCODED_AT_ONCE_BYTES))
+        encoded = (self._encode_words(unseen[rows]) for rows in chunks(unseen, _ENCODED_AT_ONCE_BYTES))
         self._ids = pa.concat_arrays([self._ids, *encoded])
         return self._ids.take(coded.indices[known:])
 
-    def _encode_words(self, words: list[bytes]) -> pa.Array:
-        [encoding] = self._tokenizer.encode_batch_fast(
-            [[word.decode() for word in words]], is_pretokenized=True, add_special_tokens=False
-        )
-        ids = np.array(encoding.ids, ID_TYPE)
-        bounds = offsets(self._token_bytes[ids]).searchsorted(offsets([len(word) for word in words]))
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        texts = words.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
+        parts = [texts[start : start + _WORDS_PER_PART] for start in range(0, len(texts), _WORDS_PER_PART)]
+        encodings = self._tokenizer.encode_batch_fast(parts, is_pretokenized=True, add_special_tokens=False)
+        ids = np.concatenate([np.array(encoding.ids, ID_TYPE) for encoding in encodings])
+        bounds = offsets(self._token_bytes[ids]).searchsorted(offsets(pc.binary_length(words).to_numpy()))
         return list_column(ids, np.diff(bounds))
 
 
-def _ends_visible_character(data: np.ndarray) -> np.ndarray:
-    """Which UTF-8 bytes end a character from ``!`` to ``~`` or from U+00C0 to U+07FF. None of them is white space."""
-    ends = (data >= ord("!")) & (data <= ord("~"))
-    ends[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
-    return ends
+def _safe_cuts(kinds: np.ndarray) -> np.ndarray:
+    """For each place between bytes, and both ends, whether the ids are certainly the same if the text is cut there.
+
+    That holds after a visible character before white space, after a letter before punctuation, and after a single
+    line break between visible characters.
+    """
+    is_visible = kinds >= _VISIBLE
+    is_visible[1:] |= kinds[:-1] == _LEAD
+    is_cut = np.zeros(len(kinds) + 1, bool)
+    is_cut[1:-1] = is_visible[:-1] & ((kinds[1:] == _SPACE) | (kinds[1:] == _LINE_BREAK))
+    is_cut[1:-1] |= (kinds[:-1] == _LETTER) & (kinds[1:] == _MARK)
+    is_cut[2:-1] |= is_visible[:-2] & (kinds[1:-1] == _LINE_BREAK) & (kinds[2:] >= _LEAD)
+    return is_cut
 
 
 def _read_definition(path: str) -> str:
@@ -169,7 +197,10 @@ def _read_definition(path: str) -> str:
     splitter = settings.get("pre_tokenizer") or {}
     splits_words = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
     alters_text = splitter.get("add_prefix_space") or any(map(settings.get, ("normalizer", "truncation", "padding")))
-    spans_spaces = any(" " in own["content"] or own["lstrip"] or own["rstrip"] for own in settings["added_tokens"])
-    if not splits_words or alters_text or spans_spaces:
+    reads_context = any(
+        own["lstrip"] or own["rstrip"] or own["single_word"] or own["content"].split() != [own["content"]]
+        for own in settings["added_tokens"]
+    )
+    if not splits_words or alters_text or reads_context:
         raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
     return definition
