@@ -43,15 +43,15 @@ _SCORES = "doc_id long, n_words long, n_unseen long, n_backoffs long, log10_scor
 
 def score_with_backoff(
     docs: DataFrame,
-    reference: DataFrame | None = None,
+    training: DataFrame | None = None,
     order: int = ORDER,
     factor: float = BACKOFF_FACTOR,
     block_bytes: int = BLOCK_BYTES,
     shard_ngrams: int = SHARD_NGRAMS,
 ) -> DataFrame:
-    """Score each document (``doc_id``, ``text``) by the n-gram counts of every ``text`` in ``reference``.
+    """Score each document (``doc_id``, ``text``) by the n-gram counts of every ``text`` in ``training``.
 
-    Without a reference, each document is scored by the counts of all the others. A word scores the count of the
+    Without that table, each document is scored by the counts of all the others. A word scores the count of the
     longest seen n-gram that ends in it over the count of that n-gram's context, times ``factor`` for each word of
     context given up. An unseen word backs off once more, to a word seen once. Words are the runs between ASCII white
     space with A-Z in lower case, n-grams stay within a document, and they are compared by 64-bit hashes.
@@ -60,12 +60,12 @@ def score_with_backoff(
     ``perplexity`` the inverse of the mean word's score. A null or blank text has no words, a score of 0 and a null
     perplexity. A text of any length is used whole. Every row is a document of its own, also one that repeats
     another or has no id, so copies vouch for each other. Other columns are ignored, an empty table gives no rows,
-    and an empty reference has seen no word. The last two arguments size the tasks and do not change the result.
+    and a model of no text has seen no word. The last two arguments size the tasks and do not change the result.
     """
     if order < 1 or not 0 < factor <= 1:
         raise ValueError("order must be at least 1, and factor above 0 and at most 1")
-    blocks, leave_out = _word_blocks(docs, block_bytes), reference is None
-    counted = blocks if leave_out else _word_blocks(reference.withColumn("doc_id", F.lit(None)), block_bytes)
+    blocks, leave_out = _word_blocks(docs, block_bytes), training is None
+    counted = blocks if leave_out else _word_blocks(training.withColumn("doc_id", F.lit(None)), block_bytes)
     total, scored_words = (own.agg(F.sum("n_words")).first()[0] or 0 for own in (counted, blocks))
     shards = max(shuffle_partitions(docs.sparkSession), math.ceil(max(total, scored_words) / shard_ngrams))
 

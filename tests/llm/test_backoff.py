@@ -18,13 +18,13 @@ def count(own: tuple, order: int) -> Counter:
     return ngrams + Counter({(): len(own)})
 
 
-def brute_force(docs, reference=None, order: int = 3, factor: float = 0.4) -> list[tuple]:
+def brute_force(docs, training=None, order: int = 3, factor: float = 0.4) -> list[tuple]:
     counts, expected = Counter(), []
-    for text in [text for _, text in docs] if reference is None else reference:
+    for text in [text for _, text in docs] if training is None else training:
         counts.update(count(split(text), order))
     for doc_id, text in docs:
         own = split(text)
-        left_out = count(own, order) if reference is None else Counter()
+        left_out = count(own, order) if training is None else Counter()
         total = backoffs = unseen = 0
         for end in range(1, len(own) + 1):
             ngram, steps = own[max(end - order, 0) : end], 0
@@ -38,8 +38,8 @@ def brute_force(docs, reference=None, order: int = 3, factor: float = 0.4) -> li
 
 
 def test_a_case_worked_by_hand(spark):
-    reference = table(spark, "text string", [("a b c",), ("a b d",), ("c a",), (None,)])
-    [row] = score_with_backoff(texts(spark, [(1, "A b c a d z")]), reference).collect()
+    training = table(spark, "text string", [("a b c",), ("a b d",), ("c a",), (None,)])
+    [row] = score_with_backoff(texts(spark, [(1, "A b c a d z")]), training).collect()
     scores = [3 / 8, 2 / 3, 1 / 2, 0.4 * 1 / 2, 0.4**2 * 1 / 8, 0.4**3 * 1 / 8]
     assert row[:4] == (1, 6, 1, 6)
     assert row.log10_score == pytest.approx(math.log10(math.prod(scores)))
