@@ -3,13 +3,16 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-AMOUNT_TYPE = "decimal(24,6)"
+# An amount is below 1e18, but rounding can take it to exactly that.
+AMOUNT_TYPE = "decimal(25,6)"
+BELOW_LIMIT_TYPE = "decimal(24,6)"
 TOTAL_TYPE = "decimal(38,6)"
 
 _MANTISSA = r"[+-]?(?:\d++\.?\d*+|\.\d++)"
 _PLAIN_NUMBER = rf"\A\s*+{_MANTISSA}\s*+\z"
 _SCIENTIFIC_NUMBER = rf"\A\s*+({_MANTISSA})[eE]([+-]?\d++)\s*+\z"
-_AMOUNT_DIGITS = 24
+_BEGINS_WITH_NINE = r"\A[^1-9]*+9"
+_AMOUNT_DIGITS, _LIMIT = 24, 10**18
 
 
 def to_amount(value: Column) -> Column:
@@ -23,11 +26,16 @@ def to_amount(value: Column) -> Column:
     exponent = F.regexp_extract(text, _SCIENTIFIC_NUMBER, 2).try_cast("double")
     # Past this exponent no digit lands inside the type, and the cast would spell out the whole power of ten.
     reach = F.length(mantissa) + _AMOUNT_DIGITS
-    scientific = F.when(~mantissa.rlike("[1-9]") | (exponent < -reach), F.lit(0).cast(AMOUNT_TYPE)).when(
-        exponent <= reach, text.try_cast(AMOUNT_TYPE)
-    )
-    plain = F.when(text.rlike(_PLAIN_NUMBER), text.try_cast(AMOUNT_TYPE))
-    return plain.when(text.rlike(_SCIENTIFIC_NUMBER), scientific)
+    is_zero = ~mantissa.rlike("[1-9]") | (exponent < -reach)
+    scientific = F.when(is_zero, F.lit(0).cast(AMOUNT_TYPE)).when(exponent <= reach, _below_limit(text))
+    return F.when(text.rlike(_PLAIN_NUMBER), _below_limit(text)).when(text.rlike(_SCIENTIFIC_NUMBER), scientific)
+
+
+def _below_limit(number: Column) -> Column:
+    """The rounded number, if it was below the limit before. One that was rounded up to it begins with a nine."""
+    rounded = number.try_cast(AMOUNT_TYPE)
+    rounded_up = F.when(number.rlike(_BEGINS_WITH_NINE) & (F.abs(rounded) == _LIMIT), rounded)
+    return F.coalesce(number.try_cast(BELOW_LIMIT_TYPE), rounded_up)
 
 
 def total(amount: Column) -> Column:

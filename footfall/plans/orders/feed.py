@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.functions.amounts import AMOUNT_TYPE, to_amount, total
+from footfall.functions.amounts import BELOW_LIMIT_TYPE, to_amount, total
 from footfall.functions.records import number_text, parse_record, string_value
 from footfall.jobs import job
 from footfall.operators.costly import is_small, over_all_cores
@@ -24,7 +24,7 @@ LATEST_ORDERS = Table(
         "id": "bigint",
         "seq": "bigint",
         "user_name": "string",
-        "amount_value": AMOUNT_TYPE,
+        "amount_value": BELOW_LIMIT_TYPE,
         "status": "string",
         "shelf": "int",
     },
@@ -80,7 +80,8 @@ def upsert_orders(update: Update, feed: DataFrame) -> None:
     records, shelves = materialize_with(read_records(feed).withColumn("shelf", shelf), F.collect_set("shelf"))
     _quarantine(update, records.where(F.col("problem").isNotNull()))
 
-    usable = records.where(F.col("problem").isNull()).withColumn("amount_value", to_amount(F.col("amount")))
+    amount = to_amount(F.col("amount")).try_cast(BELOW_LIMIT_TYPE)
+    usable = records.where(F.col("problem").isNull()).withColumn("amount_value", amount)
     versions = update.read(LATEST_ORDERS, shelves).union(usable.select(*LATEST_ORDERS.columns))
     latest = versions.groupBy("id").agg(F.max_by(F.struct("*"), "seq").alias("order")).select("order.*")
     update.replace(LATEST_ORDERS, latest, shelves)

@@ -75,9 +75,13 @@ def read_report(spark: SparkSession, path: str) -> DataFrame:
 
 
 def report_orders(store: Store, orders: DataFrame, path: str) -> DataFrame:
-    """Validate ``orders``, record the run, publish the four-line report at ``path`` and read it back."""
+    """Validate ``orders``, record the run, publish the four-line report at ``path`` and read it back.
+
+    The report is replaced last, so a run that fails at any step leaves the earlier one.
+    """
     with store.update() as update:
-        publish_report(record_run(update, summarize_orders(orders)), validated_lines(), path)
+        figures = record_run(update, summarize_orders(orders))
+    publish_report(figures, validated_lines(), path)
     return read_report(store.spark, path)
 
 

@@ -69,9 +69,10 @@ def test_amounts_are_decimal_numbers_below_1e18(spark):
         **{"0.0000005": "0.000001", "-0.0000005": "-0.000001", "0.00000049": "0", "9" * 18: "9" * 18},
         **{"0e99": "0", "1e-999999999": "0", "1e-" + "9" * 400: "0", "0" * 60 + "1": "1", "1." + "3" * 60: "1.333333"},
         **{"0." + "0" * 50 + "1e51": "1", "1" + "0" * 50 + "e-49": "10"},
+        **{"9" * 18 + ".9999999": "1e18", "-09." + "9" * 30 + "e17": "-1e18"},
     }
     others = [None, "", " ", ".", "-", "e5", "1e", "1,5", "NaN", "Infinity", "1d", "0x1A", "1 0", "\xa07", "٧", "\x007"]
-    too_large = ["1e18", "-1" + "0" * 18, "1e40", "1e2147483647", "9" * 60]
+    too_large = ["1e18", "-1" + "0" * 18, "1e40", "1e2147483647", "9" * 60, "9e18", f"{10**18}.0000001"]
     expected = {text: Decimal(value) for text, value in numbers.items()} | dict.fromkeys(others + too_large)
     assert_maps(spark, to_amount, expected)
 

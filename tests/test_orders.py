@@ -7,6 +7,7 @@ import pytest
 from footfall.plans.orders.feed import FEED_QUARANTINE, IDS_PER_RUN, LATEST_ORDERS, summarize_feed, upsert_orders
 from footfall.plans.orders.reports import ORDER_RUNS, order_run_metrics, report_net_total, report_orders
 from footfall.schemas import ORDER_FEED, ORDERS
+from footfall.sources.store import Update
 from tests.support import TaskFailure, columns, failing, files_of, frame, rows_of, save
 
 
@@ -26,6 +27,7 @@ MANY = orders_of(paid=[100, -50, 300, 150, 0, 250, 180, -20, 90, 400, 300], pend
         pytest.param(MANY, ("8", "1770", "221.25"), "1700", id="fourteen orders"),
         pytest.param(orders_of(["-0.50", "free"]), ("0", "0", "N/A"), "-0.5", id="none valid"),
         pytest.param(orders_of(["199.999"]), ("1", "200.00", "200.00"), "199.999", id="nearly whole"),
+        pytest.param(orders_of(["9" * 18 + ".9999999"]), ("1", 10**18, 10**18), 10**18, id="rounded up to the limit"),
     ],
 )
 def test_the_text_of_both_reports(spark, store, tmp_path, rows, figures, net_total):
@@ -51,6 +53,18 @@ def test_a_failed_run_leaves_the_earlier_report_and_history(spark, store, tmp_pa
     assert rows_of(store.read(ORDER_RUNS).select("input_count", "valid_count")) == [(4, 2)]
 
 
+def test_a_failed_commit_of_the_history_leaves_the_earlier_report(spark, store, tmp_path, monkeypatch):
+    def refuse(update):
+        raise OSError("the disk is full")
+
+    path = tmp_path / "report.txt"
+    path.write_text("earlier\n")
+    monkeypatch.setattr(Update, "commit", refuse)
+    with pytest.raises(OSError, match="full"):
+        report_orders(store, frame(spark, ORDERS, FEW), str(path))
+    assert path.read_text() == "earlier\n"
+
+
 def test_the_history_keeps_earlier_runs(spark, store, tmp_path):
     for rows in (FEW, MANY):
         latest = order_run_metrics(spark, save(tmp_path / str(len(rows)), ORDERS, rows), out_dir=store.path)
