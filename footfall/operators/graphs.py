@@ -7,14 +7,14 @@ short, and a lost executor costs at most the steps since the last write.
 import math
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from functools import reduce
+from functools import reduce, wraps
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.operators.ranking import most_frequent, with_share
 from footfall.operators.skew import fits_broadcast, hot_keys, is_among, lookup, tasks_for
-from footfall.session import SHUFFLE_PARTITIONS, configured
+from footfall.session import SHUFFLE_PARTITIONS, configured, in_session, private_session
 from footfall.sources.scratch import materialize, materialize_with
 
 STEPS_PER_QUERY = 10
@@ -22,6 +22,17 @@ STEPS_PER_QUERY = 10
 _WALK_SETTINGS = {"spark.sql.adaptive.enabled": "false", "spark.sql.codegen.useIdInClassName": "false"}
 
 
+def _in_private_session(walk: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Run a walk in a session of its own, so that its settings do not reach queries that run at the same time."""
+
+    @wraps(walk)
+    def run(edges: DataFrame, *arguments, **options) -> DataFrame:
+        spark = edges.sparkSession
+        return in_session(spark, walk(in_session(private_session(spark), edges), *arguments, **options))
+
+    return run
+
+
 @contextmanager
 def _walking(edges: DataFrame, how: str = "inner") -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Yield a function that joins rows with a unique ``node`` to the stored edges that leave the node.
@@ -64,6 +75,7 @@ def _with_stays(edges: DataFrame) -> DataFrame:
     return edges.dropna().selectExpr("src", "dst", "share", "false AS is_stay").unionByName(stays)
 
 
+@_in_private_session
 def page_rank(edges: DataFrame, damping: float, tolerance: float) -> DataFrame:
     """The PageRank ``score`` of each ``node``, given distinct edges with a ``weight``.
 
@@ -97,6 +109,7 @@ def page_rank(edges: DataFrame, damping: float, tolerance: float) -> DataFrame:
             scores = scores.select("node", (1 + balance * (F.col("score") - 1)).alias("score"))
 
 
+@_in_private_session
 def reach_probability(edges: DataFrame, goals: list[int], steps: int) -> DataFrame:
     """For each ``node``, the ``probability`` that a random walk is at one of the ``goals`` within ``steps`` steps.
 
@@ -118,13 +131,14 @@ def reach_probability(edges: DataFrame, goals: list[int], steps: int) -> DataFra
     return chances
 
 
+@_in_private_session
 def hop_counts(edges: DataFrame, roots: DataFrame) -> DataFrame:
     """The ``depth`` of each ``node`` that can be reached from the nodes in ``roots``: its fewest edges from one.
 
     After ``n`` steps, all depths up to ``n`` are final, and the edges into those nodes are dropped. The
     first few levels cover most of a site, so the long tail is searched in a small graph.
     """
-    edges = materialize(edges.withColumn("length", F.lit(1)))
+    edges, roots = materialize(edges.withColumn("length", F.lit(1))), in_session(edges.sparkSession, roots)
     reached, settled, horizon, steps = roots.selectExpr("node", "0 AS depth"), [], 0, 3
     step = [F.min("depth").alias("depth"), F.min("before").alias("before")]
     while True:
@@ -159,6 +173,7 @@ def _bypass_corridors(edges: DataFrame, reached: DataFrame) -> DataFrame:
     return rerouted.agg(F.min(F.try_add("length", F.zeroifnull("lead_in"))).alias("length")).dropna()
 
 
+@_in_private_session
 def communities(edges: DataFrame, passes: int) -> DataFrame:
     """A ``community`` for each ``node``, by label propagation over edges given in both directions with a ``weight``.
 

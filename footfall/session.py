@@ -3,7 +3,8 @@
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
@@ -49,3 +50,19 @@ def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def private_session(spark: SparkSession) -> SparkSession:
+    """A session that starts with the runtime settings of ``spark``, and whose changes to them nobody else sees."""
+    session = spark.newSession()
+    for key, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        session.conf.set(key, value)
+    return session
+
+
+def in_session(session: SparkSession, rows: DataFrame) -> DataFrame:
+    """``rows``, to be computed by ``session``. A query runs in the session of its first table, here an empty one."""
+    if rows.sparkSession is session:
+        return rows
+    nothing = session.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in rows.schema))
+    return nothing.where(F.lit(False)).union(rows)

@@ -6,6 +6,7 @@ from collections import deque
 import numpy as np
 import pytest
 
+from footfall.operators import graphs
 from footfall.operators.graphs import communities, connected_components, hop_counts, page_rank, reach_probability
 from footfall.plans.journeys.paths import score_pages
 from footfall.schemas import EVENTS
@@ -79,3 +80,15 @@ def test_a_weak_bridge_does_not_merge_communities(spark):
     labels = dict(communities(weighted(spark, weights | {(3, 4): 1, (4, 3): 1}), 3).collect())
     assert len({labels[n] for n in range(4)}) == len({labels[n] for n in range(4, 8)}) == 1
     assert labels[0] != labels[7]
+
+
+def test_a_walk_leaves_the_settings_of_the_callers_session_alone(spark, monkeypatch):
+    seen, materialize = set(), graphs.materialize
+
+    def watching(rows):
+        seen.add(spark.conf.get("spark.sql.adaptive.enabled"))
+        return materialize(rows)
+
+    monkeypatch.setattr(graphs, "materialize", watching)
+    chances = reach_probability(weighted(spark, {(1, 2): 1}), [2], 1)
+    assert seen == {"true"} and chances.sparkSession is spark
