@@ -7,7 +7,7 @@ estimate depends only on the set of users: not on repeats, on row order or on ho
 import math
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.jobs import job
@@ -24,6 +24,7 @@ SKETCH_BITS = 13
 # A percentile is off by at most one part in this many of its group's rows.
 PERCENTILE_ACCURACY = 4000
 PERCENTS = (50, 90, 99)
+_RANGE_LANES = 4
 
 DAILY_USERS = Table("daily_users", {"country": "string", "view_date": "date", "sketch": "binary"})
 
@@ -56,17 +57,40 @@ def estimate_users_between(daily: DataFrame, first: date | str, last: date | str
 
 
 def estimate_users_in_all_ranges(daily: DataFrame) -> DataFrame:
-    """Users per country for every range of dates. Each range extends the one before it by one sketch."""
+    """Users per country for every range of dates. Each range extends the one before it by one sketch.
+
+    A country's sketches are sent once to each of ``_RANGE_LANES`` tasks, which share out the first dates. Ranges
+    are formed inside the task, and only their estimates leave it.
+    """
     days = country_calendar(daily).join(daily, ["country", "view_date"], "left")
-    starts = F.collect_list("view_date").over(Window.partitionBy("country").orderBy("view_date"))
-    ranges = days.withColumn("starts", starts).select(
-        "country", F.explode("starts").alias("from_date"), F.col("view_date").alias("to_date"), "sketch"
-    )
+    copies = days.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(_RANGE_LANES - 1))))
     # The rows are few but the work on them is not, so Spark must not merge their partitions.
-    ranges = over_all_cores(ranges, "country", "from_date")
-    so_far = Window.partitionBy("country", "from_date").orderBy("to_date")
-    users = F.theta_sketch_estimate(F.theta_union_agg("sketch", SKETCH_BITS).over(so_far))
-    return ranges.select("country", "from_date", "to_date", users.alias("estimated_users"))
+    lanes = over_all_cores(copies, "country", "lane").groupBy("country", "lane")
+    lanes = lanes.agg(F.sort_array(F.collect_list(F.struct("view_date", "sketch"))).alias("days"))
+    firsts = F.filter(F.sequence(F.lit(1), F.size("days")), lambda first: first % _RANGE_LANES == F.col("lane"))
+    return lanes.select("country", F.inline(F.flatten(F.transform(firsts, _ranges_from))))
+
+
+def _ranges_from(first: Column) -> Column:
+    """The ranges that begin with element ``first`` of a row's ``days``, with their estimates."""
+
+    def extend(so_far: Column, day: Column) -> Column:
+        merged = F.theta_union(so_far["sketch"], day["sketch"], SKETCH_BITS)
+        sketch = F.coalesce(merged, so_far["sketch"], day["sketch"])
+        return F.struct(sketch.alias("sketch"), with_estimate(so_far).alias("estimates"))
+
+    def with_estimate(so_far: Column) -> Column:
+        return F.array_append(so_far["estimates"], F.zeroifnull(F.theta_sketch_estimate(so_far["sketch"])))
+
+    def describe(day: Column, users: Column) -> Column:
+        from_date = F.element_at("days", first)["view_date"]
+        return F.struct(from_date.alias("from_date"), day["view_date"].alias("to_date"), users.alias("estimated_users"))
+
+    days = F.slice("days", first, F.size("days"))
+    nobody = F.expr("named_struct('sketch', CAST(NULL AS binary), 'estimates', CAST(array() AS array<bigint>))")
+    # Each step notes the estimate from before it, so the first is that of no day at all.
+    estimates = F.slice(F.aggregate(days, nobody, extend, with_estimate), 2, F.size("days"))
+    return F.zip_with(days, estimates, describe)
 
 
 def estimate_duration_percentiles(views: DataFrame) -> DataFrame:

@@ -15,11 +15,13 @@ from footfall.plans.traffic.estimates import (
     approx_top_pages,
     estimate_top_pages,
     estimate_users_between,
+    estimate_users_in_all_ranges,
     find_frequent_urls,
+    sketch_daily_users,
 )
 from footfall.schemas import EVENTS
 from footfall.sources.tables import read_table
-from tests.support import columns, rows_of, save, view
+from tests.support import columns, frame, plan_of, rows_of, save, view
 
 
 @pytest.fixture(scope="module")
@@ -64,6 +66,15 @@ def test_every_range_is_answered_from_the_stored_sketches(spark, data_dir, views
     assert rows_of(one_range) == [(row[0], row[3]) for row in result if row[1:3] == period and row[3]]
 
 
+def test_ranges_are_formed_only_after_the_last_shuffle(spark):
+    views = frame(spark, EVENTS, [view(day, day % 20, 1, day * 86_400) for day in range(30)])
+    ranges = estimate_users_in_all_ranges(sketch_daily_users(views))
+    assert "from_date" not in plan_of(ranges).partition("Exchange")[2]
+    found = ranges.collect()
+    assert len(found) == 30 * 31 // 2
+    assert all(row.estimated_users == min((row.to_date - row.from_date).days + 1, 20) for row in found)
+
+
 def test_percentiles_are_real_durations_of_nearly_the_right_rank(spark, data_dir, views):
     groups = views.fillna({"device_id": -1}).groupby(["country", "device_id"]).duration_ms
     result = approx_duration_percentiles(spark, data_dir).fillna(-1, "device_id").collect()
