@@ -1,10 +1,12 @@
-"""Parts of URLs. URLs are taken as written: nothing is trimmed, and case matters."""
+"""Parts of URLs. Unless a function says otherwise, nothing is trimmed and case matters."""
 
 import re
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from footfall.site import SEARCH_PREFIX
+
 _BROKEN_ESCAPE = r"%(?![0-9A-Fa-f]{2})"
 _REPLACEMENT_CHARACTER = "�"
 
@@ -19,6 +21,13 @@ def url_section(url: Column) -> Column:
     return F.when(url.startswith("/"), F.lower(F.regexp_extract(url, r"\A/([^/?#]*)", 1)))
 
 
+def plain_url(url: Column) -> Column:
+    """The URL in lower case, without its fragment, trailing spaces and slashes, or any query but a search's."""
+    address = F.substring_index(F.lower(url), "#", 1)
+    address = F.when(address.startswith(SEARCH_PREFIX), address).otherwise(F.substring_index(address, "?", 1))
+    return F.rtrim(address, F.lit(" /"))
+
+
 def query_value(url: Column, name: str) -> Column:
     """The still encoded value of the first query parameter called ``name``; empty if there is none.
 

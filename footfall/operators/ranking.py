@@ -9,9 +9,6 @@ from pyspark.sql import functions as F
 from footfall.operators.skew import lookup
 from footfall.sources.scratch import materialize
 
-# Shifting spends ids on the gaps of the arrival order. Past this many ids per row, rows are numbered.
-_MAX_IDS_PER_ROW = 1000
-
 
 def best_first(metric: str, tie_key: str) -> list[Column]:
     """The order of every ranking: highest metric first, ties to the lowest key, a null key last."""
@@ -61,14 +58,13 @@ def highest_id(rows: DataFrame) -> int:
 
 
 def assign_ids(rows: DataFrame, arrival: str, after: int) -> DataFrame:
-    """Add a unique ``id`` above ``after`` that rises with the unique ``arrival`` column. Gaps may occur.
+    """Add consecutive ids from ``after + 1`` in order of the unique ``arrival`` column."""
+    return number_rows(rows, [arrival], "id", after)
 
-    Arrival numbers are usually dense, and then they are only shifted, which takes no shuffle.
-    """
-    first, last, count = rows.agg(F.min(arrival), F.max(arrival), F.count("*")).first()
-    if count and last - first > count * _MAX_IDS_PER_ROW:
-        return number_rows(rows, [arrival], "id", after)
-    return rows.withColumn("id", F.col(arrival) - (first or 0) + (after + 1))
+
+def within_id_range(rows: DataFrame) -> Column:
+    """Whether ``id`` lies in the range of ``rows``. Ids rise over time, so a scan for that skips most files."""
+    return F.col("id").between(*rows.agg(F.min("id"), F.max("id")).first())
 
 
 def equal_ranges(rows: DataFrame, column: str, parts: int) -> list[Column]:

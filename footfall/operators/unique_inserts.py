@@ -6,7 +6,6 @@ which frees B's URL for C, and so on. Keeping the first row per key would wrongl
 
 from collections.abc import Iterator, Sequence
 from functools import reduce
-from itertools import count
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -15,9 +14,9 @@ from pyspark.sql import functions as F
 from footfall.operators.graphs import connected_components
 from footfall.operators.ordered import OrderedGroups
 from footfall.operators.skew import hot_keys, lookup
-from footfall.sources.scratch import materialize, materialize_with
+from footfall.sources.scratch import materialize
 
-BLOCK_ROWS = 100_000
+BLOCK_ROWS = 1_000_000
 
 
 def without_taken_keys(offers: DataFrame, holders: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -30,49 +29,51 @@ def insertable(
 ) -> DataFrame:
     """The offers that get in when tried in order of the unique ``arrival`` column. Keys must not be null.
 
-    Two exact steps take turns, and after each the winners and all that collide with them leave the
-    queue. The first admits every offer that is the earliest on all of its keys, which settles hot keys
-    and nearly everything else. What remains are tangles of offers that chains of collisions connect.
-    The second step walks all tangles side by side, ``block_rows`` of each at most, so that a long chain
-    takes one pass per block and not one per link.
+    First every offer that is the earliest on all of its keys is admitted, which settles hot keys and
+    nearly everything else. What remains are tangles of offers that chains of collisions connect. They
+    are walked side by side, ``block_rows`` of each at a time.
     """
     queue = materialize(without_taken_keys(offers.select(arrival, *keys), stored, keys))
-    admitted = []
-
-    def admit(winners: DataFrame) -> tuple[DataFrame, int]:
-        admitted.append(materialize(winners.select(arrival, *keys)))
-        return materialize_with(without_taken_keys(queue, admitted[-1], keys), F.count("*"))
-
-    for block in count(1):
-        queue, waiting = admit(_earliest_on_all_keys(queue, keys, arrival))
-        if waiting:
-            if block == 1:
-                queue = _in_tangles(queue, keys, arrival) if waiting > block_rows else _as_one_block(queue)
-            queue, waiting = admit(_walk_tangles(queue.where(F.col("turn") <= block * block_rows), keys, arrival))
-        if not waiting:
-            return offers.join(reduce(DataFrame.union, admitted).select(arrival), arrival, "left_semi")
-
-
-def _earliest_by(queue: DataFrame, key: str, arrival: str) -> DataFrame:
-    return queue.groupBy(key).agg(F.min(arrival).alias("earliest"))
+    leaders = materialize(_earliest_on_all_keys(queue, keys, arrival))
+    tangled = _in_tangles(materialize(without_taken_keys(queue, leaders, keys)), keys, arrival, block_rows)
+    admitted = [winners.select(arrival) for winners in (leaders, *_walk_blocks(tangled, keys, arrival))]
+    return offers.join(reduce(DataFrame.union, admitted), arrival, "left_semi")
 
 
 def _earliest_on_all_keys(queue: DataFrame, keys: Sequence[str], arrival: str) -> DataFrame:
-    earliest = [_earliest_by(queue, key, arrival).select(F.col("earliest").alias(arrival)) for key in keys]
+    earliest = [queue.groupBy(key).agg(F.min(arrival).alias(arrival)).select(arrival) for key in keys]
     return reduce(lambda rows, firsts: rows.join(firsts, arrival, "left_semi"), earliest, queue)
 
 
-def _as_one_block(queue: DataFrame) -> DataFrame:
-    return queue.withColumns({"tangle": F.lit(0), "turn": F.lit(1)})
-
-
-def _in_tangles(queue: DataFrame, keys: Sequence[str], arrival: str) -> DataFrame:
-    """Add each offer's ``tangle``, named after the earliest offer in it, and its ``turn`` there from 1."""
-    collisions = (lookup(queue, _earliest_by(queue, key, arrival), key).select(arrival, "earliest") for key in keys)
-    tangles = connected_components(reduce(DataFrame.union, collisions).toDF("src", "dst")).toDF(arrival, "tangle")
-    queue = materialize(queue.join(tangles, arrival, "left").withColumn("tangle", F.coalesce("tangle", arrival)))
+def _in_tangles(queue: DataFrame, keys: Sequence[str], arrival: str, block_rows: int) -> DataFrame:
+    """Store the offers divided by their ``block`` in their ``tangle``, each with the arrival of its ``last_rival``."""
+    rivals = queue
+    for key in keys:
+        ends = queue.groupBy(key).agg(F.min(arrival).alias(f"first_{key}"), F.max(arrival).alias(f"last_{key}"))
+        rivals = lookup(rivals, ends, key, keys_from=queue)
+    rivals = materialize(rivals)
+    collisions = rivals.select(arrival, F.explode(F.array(*(f"first_{key}" for key in keys))))
+    tangles = connected_components(collisions.toDF("src", "dst")).toDF(arrival, "tangle")
+    last_rival = F.array_max(F.array(*(f"last_{key}" for key in keys))).alias("last_rival")
+    queue = rivals.select(*queue.columns, last_rival).join(tangles, arrival, "left")
+    queue = materialize(queue.withColumn("tangle", F.coalesce("tangle", arrival)))
     by_tangle = OrderedGroups.of(queue, "tangle", [arrival], hot_keys(queue, "tangle"))
-    return materialize(by_tangle.with_running_sum(turn=F.lit(1)).rows())
+    blocks = by_tangle.with_running_sum(turn=F.lit(1)).with_columns(block=F.expr(f"(turn - 1) div {block_rows}"))
+    return materialize(blocks.rows(), divided_by="block")
+
+
+def _walk_blocks(tangled: DataFrame, keys: Sequence[str], arrival: str) -> Iterator[DataFrame]:
+    """The winners of each block. A pass reads its own block and those earlier winners that still have a rival."""
+    last_block, holders = tangled.agg(F.max("block")).first()[0], tangled.limit(0)
+    for block in range(0 if last_block is None else last_block + 1):
+        heads = tangled.where(F.col("block") == block)
+        if block:
+            starts = heads.groupBy("tangle").agg(F.min(arrival).alias("start"))
+            holders = materialize(lookup(holders, starts, "tangle").where("last_rival >= start").drop("start"))
+            heads = without_taken_keys(heads, holders, keys)
+        winners = materialize(_walk_tangles(heads, keys, arrival))
+        holders = holders.unionByName(winners)
+        yield winners
 
 
 def _walk_tangles(heads: DataFrame, keys: Sequence[str], arrival: str) -> DataFrame:

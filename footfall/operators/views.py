@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.times import STANDARD_TEXT_LENGTH, Moment, epoch_seconds, format_time, parse_time, time_literal
 from footfall.operators.skew import lookup
+from footfall.sources.clustering import country_key
 
 
 def in_country(views: DataFrame, country: str) -> DataFrame:
@@ -48,11 +49,6 @@ def split_at(views: DataFrame, cutoff: Moment) -> tuple[DataFrame, DataFrame]:
     return views.where(is_earlier), views.where(~is_earlier)
 
 
-def country_key(country: Column) -> Column:
-    """The upper-cased country as a folder name: ASCII, and never empty, which would read back as null."""
-    return F.when(country == "", "none").otherwise(F.url_encode(F.upper(country)))
-
-
 def signed_in(views: DataFrame) -> DataFrame:
     """Views that have a user."""
     return views.where(F.col("user_id").isNotNull())

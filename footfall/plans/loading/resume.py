@@ -9,16 +9,8 @@ from pyspark.sql import functions as F
 from footfall.jobs import job
 from footfall.operators.ranking import equal_ranges
 from footfall.operators.skew import lookup
-from footfall.plans.loading.batches import (
-    EVENT_LEDGER,
-    LOADED_EVENTS,
-    Loads,
-    judge_event_loads,
-    with_new_ids,
-    with_typed_time,
-    write_loads,
-)
-from footfall.schemas import EVENT_LOADS, PAGES
+from footfall.plans.loading.batches import EVENT_LEDGER, Loads, judge_event_loads, with_typed_time, write_loads
+from footfall.schemas import EVENT_LOADS, LOADED_EVENTS, PAGES
 from footfall.sources.store import Store, Update
 from footfall.sources.tables import read_table
 
@@ -30,13 +22,9 @@ def staged_waves(store: Store, offered: DataFrame, waves: int) -> Iterator[Updat
     """
     update = store.update()
     pending = lookup(offered, update.read(EVENT_LEDGER).select("load_id"), "load_id", "left_anti")
-    loads = judge_event_loads(pending, update.read(PAGES))
-    due = equal_ranges(loads.verdicts, "load_id", waves)
-    if not due:
-        return
     # Verdicts pick the rows to write, so the ledger need not be joined again.
-    loads = with_new_ids(update, LOADED_EVENTS, Loads(with_typed_time(offered), loads.verdicts))
-    for in_wave in due:
+    loads = Loads(with_typed_time(offered), judge_event_loads(pending, update.read(PAGES)).verdicts)
+    for in_wave in equal_ranges(loads.verdicts, "load_id", waves):
         write_loads(update, LOADED_EVENTS, loads.where(in_wave))
         yield update
 

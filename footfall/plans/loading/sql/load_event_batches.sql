@@ -1,5 +1,3 @@
--- Ids are stated for dense row ids, which the loader shifts above the highest stored id. Refused loads leave gaps.
-SELECT row_id, row_id - min(row_id) OVER () + 1 + (SELECT greatest(max(id), 0) FROM pv_events) AS id,
+SELECT row_id, row_number() OVER (ORDER BY row_id) + (SELECT greatest(max(id), 0) FROM pv_events) AS id,
        user_id, page_id, country, device_id, view_time AS created_at, duration_ms
-FROM ${checked_event_rows}
-QUALIFY NOT bool_or(is_bad) OVER (PARTITION BY load_id)
+FROM ${good_event_rows}

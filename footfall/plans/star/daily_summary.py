@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.jobs import job
-from footfall.operators.ranking import equal_ranges
+from footfall.operators.ranking import equal_ranges, within_id_range
 from footfall.operators.views import by_country_and_date, total_duration
 from footfall.schemas import EVENTS, Table
+from footfall.sources.scratch import materialize
 from footfall.sources.store import Store
 from footfall.sources.tables import read_table
 
@@ -25,23 +26,26 @@ DAILY_SUMMARY = Table(
     {**_KEY, "views": "bigint", "unique_users": "bigint", "total_duration_ms": "bigint"},
     partition_by=("view_date",),
 )
+APPLIED_VIEWS = Table("daily_page_summary_ids", {"id": "bigint"})
 
 
 def summarize_increment(store: Store, views: DataFrame) -> None:
-    """Fold in the views above the highest id applied so far. Increments must come in order of rising id."""
+    """Fold in those of ``views`` whose ids have not been applied yet. Increments may come in any order."""
     with store.update() as update:
-        if DAILY_SUMMARY.name in update.positions:
-            views = views.where(F.col("id") > update.positions[DAILY_SUMMARY.name])
         views = by_country_and_date(views)
-        last_id, days = views.agg(F.max("id"), F.collect_set("view_date")).first()
+        applied = update.read(APPLIED_VIEWS).where(within_id_range(views)).select("id")
+        if not applied.isEmpty():
+            fresh = materialize(views.select("id").join(applied, "id", "left_anti"))
+            views = materialize(views.join(fresh, "id", "left_semi"))
+        days = views.agg(F.collect_set("view_date")).first()[0]
         if not days:
             return
+        update.append(APPLIED_VIEWS, views)
         update.append(DAILY_VISITS, views.groupBy(*_KEY, "user_id").agg(F.count("*").alias("views"), total_duration()))
         visits = update.read(DAILY_VISITS, days)
         sums = [F.sum(name).alias(name) for name in ("views", "total_duration_ms")]
         users = visits.groupBy(*_KEY, "user_id").agg(*sums)
         update.replace(DAILY_SUMMARY, users.groupBy(*_KEY).agg(*sums, F.count("*").alias("unique_users")), days)
-        update.positions[DAILY_SUMMARY.name] = last_id
 
 
 @job

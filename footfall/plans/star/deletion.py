@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from footfall.functions.times import Moment, time_literal
 from footfall.jobs import job
 from footfall.operators.skew import lookup
-from footfall.plans.loading.batches import LOADED_EVENTS
-from footfall.schemas import EVENTS, PAGE_DELETES, PAGES, Table
+from footfall.plans.loading.batches import last_used_id
+from footfall.schemas import EVENTS, LOADED_EVENTS, PAGE_DELETES, PAGES, Table
 from footfall.sources.store import Store
 from footfall.sources.tables import read_table
 
@@ -24,6 +24,8 @@ DELETE_LOG = Table(
 LAST_PURGE = Table(
     "last_purge", {"page_id": "bigint", "views_deleted": "bigint", "views_kept": "bigint", "page_deleted": "boolean"}
 )
+# The position that holds the latest cutoff, so that a rerun of a migration does not bring older views back.
+PURGED_BEFORE = f"{EVENTS.name}.purged_before"
 
 
 def delete_pages(store: Store, requests: DataFrame) -> DataFrame:
@@ -55,17 +57,25 @@ def delete_pages(store: Store, requests: DataFrame) -> DataFrame:
 def purge_before(store: Store, cutoff: Moment) -> DataFrame:
     """Delete the views before ``cutoff`` and the pages left without a view, in one commit.
 
-    Returns one row per page that the store had.
+    Returns one row per page that the store had. A clustered table loses its earlier dates whole and keeps the
+    files of its later ones, so that only the cutoff's own date is rewritten.
     """
-    is_kept = F.col("created_at") >= time_literal(cutoff)
+    cutoff = store.spark.range(1).select(time_literal(cutoff).cast("string")).first()[0]
+    is_kept, cutoff_date = F.col("created_at") >= time_literal(cutoff), cutoff.partition(" ")[0]
     with store.update() as update:
+        update.positions[PURGED_BEFORE] = max(cutoff, update.positions.get(PURGED_BEFORE, cutoff))
+        last_used_id(update, EVENTS)
         views, pages = update.read(LOADED_EVENTS), update.read(PAGES)
         counts = views.groupBy("page_id").agg(
             F.count_if(~is_kept).alias("views_deleted"), F.count_if(is_kept).alias("views_kept")
         )
         fates = pages.selectExpr("id AS page_id").join(counts, "page_id", "left").fillna(0)
         fates = update.replace(LAST_PURGE, fates.withColumn("page_deleted", F.col("views_kept") == 0))
-        update.replace(LOADED_EVENTS, views.where(is_kept))
+        if update.is_clustered:
+            dates = [date for date in update.partitions(EVENTS) if date <= cutoff_date]
+            update.replace(LOADED_EVENTS, update.read(LOADED_EVENTS, [cutoff_date]).where(is_kept), dates)
+        else:
+            update.replace(LOADED_EVENTS, views.where(is_kept))
         update.replace(PAGES, pages.join(fates.where("page_deleted").selectExpr("page_id AS id"), "id", "left_anti"))
     return fates
 

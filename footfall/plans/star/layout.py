@@ -1,61 +1,93 @@
-"""A file layout that does for the fact table what indexes on country, time, page and user do in a database.
+"""Keeping a store's fact table laid out for reads by period, country, page and user.
 
-Folders by date and country let a read skip all others; ``in_country`` and ``in_period`` add the filters
-on them. Within a folder, files cover separate stretches of time, and each knows its pages and users.
+The layout is the table's own, not that of a copy. Once a store has it, every load, migration and repair writes its
+rows in it, so the next read sees them and still skips the other dates and countries.
 """
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.functions.times import epoch_seconds
 from footfall.jobs import job
-from footfall.operators.views import country_key
-from footfall.schemas import EVENTS, Table
-from footfall.sources.store import Store
-from footfall.sources.tables import read_table
-
-CLUSTERED_VIEWS = Table(
-    "clustered_views",
-    {**EVENTS.columns, "epoch_second": "bigint", "view_date": "date", "country_key": "string"},
-    partition_by=("view_date", "country_key"),
-    sort_by=("created_at", "page_id", "id"),
-    lookup_by=("page_id", "user_id"),
-)
-
-
-def cluster_views(store: Store, views: DataFrame) -> DataFrame:
-    """Rewrite the store's clustered table from ``views``, and return it as read back."""
-    keys = {
-        "view_date": F.col("created_at").cast("date"),
-        "country_key": country_key(F.col("country")),
-        "epoch_second": epoch_seconds(F.col("created_at")),
-    }
-    with store.update() as update:
-        return update.replace(CLUSTERED_VIEWS, views.withColumns(keys))
+from footfall.operators.views import total_duration
+from footfall.plans.loading.resume import load_pending
+from footfall.schemas import DEVICES, EVENT_LOADS, EVENTS, LOADED_EVENTS, PAGES
+from footfall.sources.clustering import CLUSTERED_BY, CLUSTERED_VIEWS
+from footfall.sources.files import qualify
+from footfall.sources.store import Store, Update
+from footfall.sources.tables import has_table, read_table, table_paths
+
+_COPIED_IN_VERSION = f"{EVENTS.name}.copied_in_version"
+
 
+def cluster_views(update: Update, views: DataFrame) -> DataFrame:
+    """Replace the store's fact table by ``views`` in the clustered layout, and return it as read back."""
+    update.positions[CLUSTERED_BY] = ", ".join(CLUSTERED_VIEWS.partition_by)
+    return update.replace(CLUSTERED_VIEWS, views)
 
-def read_views(spark: SparkSession, data_dir: str, clustered: str | None) -> DataFrame:
-    """The data folder's fact table, or its copy in the store at ``clustered`` as of the last rewrite."""
-    if clustered is None:
-        return read_table(spark, data_dir, EVENTS)
-    state = Store(spark, clustered).snapshot()
-    if not state.has(CLUSTERED_VIEWS):
-        raise FileNotFoundError(f"no clustered views have been written to {clustered}")
-    return state.read(CLUSTERED_VIEWS)
+
+def read_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The data folder's fact table. If it is clustered, it comes with the columns by which filters skip folders."""
+    state = Store(spark, data_dir).snapshot()
+    return state.read(CLUSTERED_VIEWS) if state.is_clustered else read_table(spark, data_dir, EVENTS)
+
+
+def latest_view_time(spark: SparkSession, data_dir: str) -> datetime | None:
+    """The time of the data folder's latest view. Of a clustered table, only the last date is read."""
+    state = Store(spark, data_dir).snapshot()
+    if state.is_clustered:
+        views = state.read(EVENTS, sorted(state.partitions(EVENTS))[-1:])
+    else:
+        views = read_table(spark, data_dir, EVENTS)
+    return views.agg(F.max("created_at")).first()[0]
 
 
 def describe_folders(clustered: DataFrame) -> DataFrame:
     """What the clustered table holds for each country and date."""
     return clustered.groupBy(F.upper("country").alias("country"), "view_date").agg(
         F.count("*").alias("views"),
+        F.count("load_id").alias("loaded_views"),
         F.count_distinct("page_id").alias("pages"),
         F.count_distinct("user_id").alias("known_users"),
         F.min("created_at").alias("first_at"),
         F.max("created_at").alias("last_at"),
+        total_duration(),
     )
 
 
 @job
 def write_clustered_views(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
-    """Rewrite the fact table by date and country for fast reads, and describe each part."""
-    return describe_folders(cluster_views(Store(spark, out_dir), read_table(spark, data_dir, EVENTS)))
+    """Rewrite the fact table by date and country for fast reads, and describe each part.
+
+    Give a store as both the data folder and ``out_dir`` to cluster it in place. Any other ``out_dir`` becomes a
+    star of its own. A rerun refreshes that from the data folder, but not once another job has written to it.
+    """
+    store = Store(spark, out_dir)
+    with store.update() as update:
+        if store.path != qualify(spark, data_dir):
+            if update.has(EVENTS) and update.positions.get(_COPIED_IN_VERSION) != update.version:
+                raise ValueError(f"{store.path} has views of its own; to cluster them, give it as the data folder too")
+            update.positions[_COPIED_IN_VERSION] = update.version + 1
+            dimensions = (table for table in (PAGES, DEVICES) if has_table(spark, data_dir, table))
+            update.folders |= {table.name: table_paths(spark, data_dir, table) for table in dimensions}
+        clustered = cluster_views(update, read_table(spark, data_dir, LOADED_EVENTS))
+    return describe_folders(clustered).drop("loaded_views", "total_duration_ms")
+
+
+@job
+def maintain_clustered_views(
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, waves: int = 3
+) -> DataFrame:
+    """Append the waiting loads in waves to a clustered fact table, and describe each part of it.
+
+    A wave only adds files to the dates that it has views of. Loads that the store has seen are not loaded again.
+    """
+    store = Store(spark, out_dir).start_from(data_dir, EVENTS, PAGES)
+    with store.update() as update:
+        if not update.is_clustered:
+            cluster_views(update, update.read(LOADED_EVENTS))
+    load_pending(store, read_table(spark, data_dir, EVENT_LOADS), waves)
+    return describe_folders(store.read(CLUSTERED_VIEWS)).select(
+        "view_date", "country", "views", "loaded_views", "pages", "known_users", "total_duration_ms"
+    )

@@ -4,10 +4,10 @@ The flat table takes values that the star cannot hold. Such views are set aside
 never cut to fit: the country ``UKR`` would become ``UK``.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.functions.times import Moment, parse_time
+from footfall.functions.times import Moment, parse_time, time_literal
 from footfall.functions.urls import url_hash
 from footfall.jobs import job
 from footfall.operators.constraints import reasons
@@ -15,17 +15,16 @@ from footfall.operators.costly import computed_once
 from footfall.operators.ranking import best_first, number_rows
 from footfall.operators.skew import lookup
 from footfall.operators.views import in_country, in_period, with_page
-from footfall.plans.loading.batches import EVENT_LEDGER, LOADED_EVENTS
+from footfall.plans.star.deletion import PURGED_BEFORE
 from footfall.plans.star.devices import with_device_id
 from footfall.plans.star.pages import register_urls
 from footfall.rules import COUNTRY_LENGTH
-from footfall.schemas import DEVICES, EVENTS, FLAT_VIEWS, PAGES, Table
+from footfall.schemas import DEVICES, EVENTS, FLAT_VIEWS, LOADED_EVENTS, PAGES, REJECTED_VIEWS
 from footfall.site import REPORT_COUNTRY, REPORT_END, REPORT_START
+from footfall.sources.scratch import materialize
 from footfall.sources.store import Store, Update
 from footfall.sources.tables import read_table
 
-REJECTED_VIEWS = Table("rejected_views", {**FLAT_VIEWS.columns, "reasons": "string"})
-
 
 def judge_views(flat_views: DataFrame) -> DataFrame:
     """Add the typed ``view_time``, and all ``reasons`` why the star cannot hold the view; empty if it can."""
@@ -45,37 +44,49 @@ def rejected_views(flat_views: DataFrame) -> DataFrame:
     return judge_views(flat_views).where(F.col("reasons") != "").drop("view_time")
 
 
-def migrate_views(update: Update, flat_views: DataFrame, as_of: Moment | None = None) -> None:
+def migrate_views(
+    update: Update, flat_views: DataFrame, as_of: Moment | None = None, id_range: Column | None = None
+) -> None:
     """Add flat views to a star: their new pages first, then the typed facts, which keep their ids.
 
-    Pages, facts and rejects are part of one update, so no reader ever sees a view without its page.
+    A view is skipped if the store has its id as a fact or a reject, or has purged the views of its time. So no
+    path doubles an id, and a rerun adds nothing. ``id_range`` may narrow the stored ids to look among. Raises
+    ``ValueError`` if a bulk load has given one of the ids to another view.
+
+    The flat views are read and judged once. Pages, facts and rejects are made from that result and are part of
+    one update, so no reader ever sees a view without its page.
     """
-    rejected = update.append(REJECTED_VIEWS, rejected_views(flat_views))
-    register_urls(update, _accepted_urls(flat_views, rejected), as_of)
-    hashed = flat_views.withColumn("url_hash", url_hash(F.col("url")))
-    accepted = judge_views(hashed).where(F.col("reasons") == "")
-    typed = accepted.withColumns({"country": F.upper("country"), "created_at": F.col("view_time")})
-    paged = lookup(typed, update.read(PAGES).selectExpr("url_hash", "id AS page_id"), "url_hash", keys_from=hashed)
+    judged = judge_views(_unhandled(update, flat_views.select(*FLAT_VIEWS.columns), id_range))
+    verdict = F.when(F.col("is_taken"), "taken").when(F.col("reasons") != "", "rejected").otherwise("accepted")
+    is_accepted = F.col("verdict") == "accepted"
+    judged = judged.withColumn("verdict", verdict).withColumns(
+        {"url_hash": url_hash(F.col("url")), "created_at": F.when(~is_accepted, F.col("created_at"))}
+    )
+    if cutoff := update.positions.get(PURGED_BEFORE):
+        judged = judged.where(~is_accepted | (F.col("view_time") >= time_literal(cutoff)))
+    judged = materialize(judged.drop("is_taken"), divided_by="verdict")
+    if update.has(EVENTS) and not judged.where(F.col("verdict") == "taken").isEmpty():
+        raise ValueError("bulk loads into the store have taken ids of views that are not migrated yet")
+
+    update.append(REJECTED_VIEWS, judged.where(F.col("verdict") == "rejected"))
+    accepted = judged.where(is_accepted).withColumns({"country": F.upper("country"), "created_at": F.col("view_time")})
+    register_urls(update, accepted, as_of)
+    paged = lookup(accepted, update.read(PAGES).selectExpr("url_hash", "id AS page_id"), "url_hash")
     update.append(EVENTS, with_device_id(paged, update.read(DEVICES)))
 
 
-def _accepted_urls(flat_views: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The URLs that have more views than rejects. Counting them reads one column and judges no view again."""
-    tally = flat_views.selectExpr("url", "1 AS views").union(rejected.selectExpr("url", "-1 AS views"))
-    return tally.groupBy("url").agg(F.sum("views").alias("views")).where(F.col("views") > 0)
+def _unhandled(update: Update, flat_views: DataFrame, id_range: Column | None = None) -> DataFrame:
+    """The views that are neither migrated nor quarantined. The id of one ``is_taken`` if a loaded row has it."""
+    facts = update.read(LOADED_EVENTS).selectExpr("id", "load_id IS NOT NULL AS is_taken")
+    stored = facts.union(update.read(REJECTED_VIEWS).selectExpr("id", "false"))
+    matched = flat_views.join(stored if id_range is None else stored.where(id_range), "id", "left")
+    return matched.where("is_taken IS NOT FALSE")
 
 
 def migrate_new_views(store: Store, flat_views: DataFrame, as_of: Moment | None = None) -> None:
-    """Migrate the views whose ids the store has neither as facts nor as rejects, so a rerun adds nothing.
-
-    Raises ``ValueError`` if a bulk load has meanwhile given one of their ids to another view.
-    """
+    """``migrate_views`` in a commit of its own."""
     with store.update() as update:
-        loaded = update.read(LOADED_EVENTS).where(F.col("load_id").isNotNull())
-        if update.has(EVENT_LEDGER) and not flat_views.join(loaded, "id", "left_semi").isEmpty():
-            raise ValueError(f"bulk loads into {store.path} have taken ids of views that are not migrated yet")
-        handled = update.read(EVENTS).select("id").union(update.read(REJECTED_VIEWS).select("id"))
-        migrate_views(update, flat_views.join(handled, "id", "left_anti"), as_of)
+        migrate_views(update, flat_views, as_of)
 
 
 def stored_facts(store: Store) -> DataFrame:
@@ -118,9 +129,16 @@ def migrate_flat_to_star(
 
 @job
 def migration_rejects(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
-    """Quarantine the flat views that the star cannot hold, with every reason, so that they can be repaired."""
+    """Quarantine the flat views that the star cannot hold, with every reason, so that they can be repaired.
+
+    A rerun judges the table's views anew, but does not put back those that a repair has made facts.
+    """
+    flat_views = read_table(spark, data_dir, FLAT_VIEWS)
     with Store(spark, out_dir).update() as update:
-        return update.replace(REJECTED_VIEWS, rejected_views(read_table(spark, data_dir, FLAT_VIEWS)))
+        migrated = update.read(LOADED_EVENTS).where(F.col("load_id").isNull())
+        rejected = rejected_views(flat_views).join(migrated, "id", "left_anti")
+        from_elsewhere = update.read(REJECTED_VIEWS).join(flat_views, "id", "left_anti")
+        return update.replace(REJECTED_VIEWS, rejected.union(from_elsewhere))
 
 
 @job

@@ -12,6 +12,7 @@ from footfall.operators.skew import lookup
 from footfall.operators.unique_inserts import insertable
 from footfall.rules import PAGE_OFFER_RULES
 from footfall.schemas import FLAT_VIEWS, PAGE_OFFERS, PAGES
+from footfall.site import BACKFILL_TIME
 from footfall.sources.store import Store, Update
 from footfall.sources.tables import read_table
 
@@ -52,11 +53,11 @@ def offer_pages(store: Store, offers: DataFrame, as_of: Moment | None = None) ->
 
 @job
 def merge_new_pages(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, as_of: str | None = "2025-10-06 00:00:00"
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, as_of: str | None = None
 ) -> DataFrame:
     """Add the flat table's unseen URLs to the page dimension, and list all pages.
 
-    An empty ``as_of`` stamps the new pages with the current second.
+    The new pages are stamped with ``as_of``, by default the current second.
     """
     with Store(spark, out_dir).start_from(data_dir, PAGES).update() as update:
         stored = update.read(PAGES)
@@ -64,6 +65,12 @@ def merge_new_pages(
     return stored.withColumn("is_new", F.lit(False)).union(added.withColumn("is_new", F.lit(True)))
 
 
+@job
+def backfill_pages(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
+    """Merge new pages under the site's fixed backfill time, so that every rebuild gives the same dimension."""
+    return merge_new_pages(spark, data_dir, out_dir=out_dir, as_of=BACKFILL_TIME)
+
+
 @job
 def insert_ignore_pages(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Bulk-insert the offered pages, skipping each one whose id or URL is taken, and say what became of it."""

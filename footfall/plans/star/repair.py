@@ -3,16 +3,15 @@
 Nothing is guessed: a view without a URL, a country or a time of day stays in the quarantine.
 """
 
-from itertools import chain
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.jobs import job
-from footfall.plans.star.migration import REJECTED_VIEWS, judge_views, migrate_views, rejected_views
-from footfall.schemas import DEVICES, FLAT_VIEWS, PAGES, Table
+from footfall.operators.skew import lookup
+from footfall.plans.star.migration import judge_views, migrate_views, rejected_views
+from footfall.schemas import COUNTRY_CODES, DEVICES, FLAT_VIEWS, PAGES, REJECTED_VIEWS, Table
 from footfall.sources.store import Store
-from footfall.sources.tables import read_table
+from footfall.sources.tables import has_table, read_table
 
 REPAIRED_VIEWS = Table("repaired_views", {**FLAT_VIEWS.columns, "repairs": "string"})
 
@@ -23,27 +22,29 @@ TIME_REWRITES = {
 }
 
 
-def two_letter_codes(spark: SparkSession) -> dict[str, str]:
+def iso_country_codes(spark: SparkSession) -> DataFrame:
     """The two-letter ISO 3166 code for each three-letter one, from the Java runtime's list."""
     locale = spark._jvm.java.util.Locale
-    return {locale("", code).getISO3Country(): code for code in locale.getISOCountries()}
+    codes = [(locale("", code).getISO3Country(), code) for code in locale.getISOCountries()]
+    return spark.createDataFrame(codes, COUNTRY_CODES.ddl)
 
 
-def repair_views(flat_views: DataFrame) -> DataFrame:
+def repair_views(flat_views: DataFrame, country_codes: DataFrame) -> DataFrame:
     """Respell countries and times, and take a negative user or duration to mean that it is unknown."""
-    codes = F.create_map(*map(F.lit, chain.from_iterable(two_letter_codes(flat_views.sparkSession).items())))
-    country, time = F.upper(F.trim("country")), F.trim("created_at")
+    coded = lookup(flat_views.withColumn("long_code", F.upper(F.trim("country"))), country_codes, "long_code")
+    time = F.trim("created_at")
     for layout, rewrite in TIME_REWRITES.items():
         time = F.regexp_replace(time, layout, rewrite)
     numbers = {name: F.when(F.col(name) >= 0, F.col(name)) for name in ("user_id", "duration_ms")}
-    return flat_views.withColumns({"country": F.coalesce(codes[country], country), "created_at": time, **numbers})
+    repaired = coded.withColumns({"country": F.coalesce("short_code", "long_code"), "created_at": time, **numbers})
+    return repaired.select(*flat_views.columns)
 
 
-def readmit_views(store: Store) -> DataFrame:
+def readmit_views(store: Store, country_codes: DataFrame) -> DataFrame:
     """Move the repairable views from the store's quarantine into its star, in one commit, and return them."""
     with store.update() as update:
         quarantined = update.read(REJECTED_VIEWS)
-        attempts = judge_views(repair_views(quarantined.withColumnRenamed("reasons", "repairs")))
+        attempts = judge_views(repair_views(quarantined.withColumnRenamed("reasons", "repairs"), country_codes))
         repaired = update.append(REPAIRED_VIEWS, attempts.where(F.col("reasons") == ""))
         update.replace(REJECTED_VIEWS, quarantined.join(repaired, "id", "left_anti"))
         migrate_views(update, repaired)
@@ -55,9 +56,11 @@ def repair_rejected_views(spark: SparkSession, data_dir: str, *, out_dir: str |
     """Migrate the rejected views that only need respelling, and list them as repaired.
 
     ``out_dir`` is the store of an earlier migration. A store without a quarantine first gets the flat table's.
+    Countries are respelled by the data folder's ``country_codes``, or by ISO 3166 if it has no such table.
     """
     store = Store(spark, out_dir).start_from(data_dir, PAGES, DEVICES)
     with store.update() as update:
         if not update.has(REJECTED_VIEWS):
             update.append(REJECTED_VIEWS, rejected_views(read_table(spark, data_dir, FLAT_VIEWS)))
-    return readmit_views(store)
+    has_codes = has_table(spark, data_dir, COUNTRY_CODES)
+    return readmit_views(store, read_table(spark, data_dir, COUNTRY_CODES) if has_codes else iso_country_codes(spark))

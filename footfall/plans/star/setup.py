@@ -1,25 +1,38 @@
-"""Setting up the two stores in Spark's catalog, from nothing. A second run gives the same tables."""
+"""Setting up the two stores from nothing, under names that SQL can use. A second run gives the same tables.
+
+The names follow the store: what a later job commits to it is what the next SQL statement sees.
+"""
 
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.functions.times import Moment
 from footfall.jobs import job
-from footfall.operators.views import with_page
-from footfall.schemas import DEVICES, EVENTS, FLAT_VIEWS, PAGES
-from footfall.sources.catalog import Database
+from footfall.operators.ranking import top_k_per_group
+from footfall.operators.views import in_country, in_period, with_page
+from footfall.plans.loading.batches import EVENT_LEDGER, append_loads, judge_event_loads
+from footfall.plans.star.deletion import PURGED_BEFORE
+from footfall.schemas import DEVICES, EVENT_LOADS, EVENTS, FLAT_VIEWS, LOADED_EVENTS, PAGES, REJECTED_VIEWS
+from footfall.site import REPORT_COUNTRY, REPORT_END, REPORT_START, TOP_PAGES
+from footfall.sources.store import Store
 from footfall.sources.tables import read_table, read_tables
 
+STAR_TABLES = (PAGES, DEVICES, EVENTS)
+
+
+def fill_star(store: Store, database: str, pages: DataFrame, devices: DataFrame, views: DataFrame) -> None:
+    """Replace the star's tables in one commit and name them in ``database``. Views of unknown pages are left out.
 
-def fill_star(database: Database, views: DataFrame, pages: DataFrame, devices: DataFrame) -> dict[str, DataFrame]:
-    """Recreate the star's tables, dimensions first, and return them by name. Views of unknown pages are left out."""
-    stored_pages = database.recreate(PAGES, pages)
-    return {
-        PAGES.name: stored_pages,
-        DEVICES.name: database.recreate(DEVICES, devices),
-        EVENTS.name: database.recreate(EVENTS, with_page(views, stored_pages, "left_semi")),
-    }
+    What the store knew about the loads, rejects and purges of the earlier fact table goes with that table.
+    """
+    with store.update() as update:
+        update.drop(EVENT_LEDGER, REJECTED_VIEWS)
+        update.positions.pop(PURGED_BEFORE, None)
+        update.replace(DEVICES, devices)
+        update.replace(EVENTS, with_page(views, update.replace(PAGES, pages), "left_semi"))
+    store.publish(database, *STAR_TABLES)
 
 
 def take_stock(name: str, rows: DataFrame) -> DataFrame:
@@ -33,18 +46,56 @@ def take_stock(name: str, rows: DataFrame) -> DataFrame:
     )
 
 
+def rank_named_pages(
+    spark: SparkSession, database: str, stage: str, country: str, start: Moment, end: Moment, k: int
+) -> DataFrame:
+    """The top ``k`` pages of the star in ``database`` as it is now, with their views and the fact table's size."""
+    views, pages = (spark.table(f"{database}.{table.name}") for table in (EVENTS, PAGES))
+    visits = in_period(in_country(views, country), start, end).groupBy("page_id", "user_id").count()
+    counts = visits.groupBy("page_id").agg(F.count("*").alias("unique_users"), F.sum("count").alias("views"))
+    winners = top_k_per_group(counts.withColumn("stage", F.lit(stage)), ["stage"], "unique_users", "page_id", k)
+    named = F.broadcast(winners).join(pages.selectExpr("id AS page_id", "url_text AS url"), "page_id")
+    stored_views = views.agg(F.count("*")).scalar().alias("stored_views")
+    return named.select("stage", "place", "page_id", "url", "unique_users", "views", stored_views)
+
+
 @job
 def create_flat_store(
     spark: SparkSession, data_dir: str, *, database: str = "footfall_flat", out_dir: str | None = None
 ) -> DataFrame:
-    """Create the flat store in the catalog, fill it, and read it back by name."""
-    return Database(spark, database, out_dir).recreate(FLAT_VIEWS, read_table(spark, data_dir, FLAT_VIEWS))
+    """Create the flat store under a name in the catalog, fill it, and read it back by that name."""
+    store = Store(spark, out_dir)
+    with store.update() as update:
+        update.replace(FLAT_VIEWS, read_table(spark, data_dir, FLAT_VIEWS))
+    store.publish(database, FLAT_VIEWS)
+    return spark.table(f"{database}.{FLAT_VIEWS.name}")
 
 
 @job
 def create_star_store(
     spark: SparkSession, data_dir: str, *, database: str = "footfall_star", out_dir: str | None = None
 ) -> DataFrame:
-    """Create the star in the catalog, fill it, and report what each of its tables holds."""
-    tables = fill_star(Database(spark, database, out_dir), *read_tables(spark, data_dir, EVENTS, PAGES, DEVICES))
-    return reduce(DataFrame.union, (take_stock(name, rows) for name, rows in tables.items()))
+    """Create the star under names in the catalog, fill it, and report what each of its tables holds."""
+    fill_star(Store(spark, out_dir), database, *read_tables(spark, data_dir, *STAR_TABLES))
+    stock = (take_stock(table.name, spark.table(f"{database}.{table.name}")) for table in STAR_TABLES)
+    return reduce(DataFrame.union, stock)
+
+
+@job
+def load_and_query_star(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    database: str = "footfall_star",
+    out_dir: str | None = None,
+    country: str = REPORT_COUNTRY,
+    start: str = REPORT_START,
+    end: str = REPORT_END,
+    k: int = TOP_PAGES,
+) -> DataFrame:
+    """Create the named star, append the waiting loads, and rank pages through the names before and after that."""
+    store = Store(spark, out_dir)
+    fill_star(store, database, *read_tables(spark, data_dir, *STAR_TABLES))
+    before = rank_named_pages(spark, database, "before", country, start, end, k)
+    append_loads(store, LOADED_EVENTS, judge_event_loads(read_table(spark, data_dir, EVENT_LOADS), store.read(PAGES)))
+    return before.union(rank_named_pages(spark, database, "after", country, start, end, k))

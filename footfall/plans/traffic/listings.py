@@ -99,15 +99,11 @@ def lookup_views(
     country: str | None = None,
     user_id: int | None = None,
     flat: bool = False,
-    clustered: str | None = None,
 ) -> DataFrame:
-    """The star's or the flat table's views in a period, optionally of one country or user.
-
-    ``clustered`` is the ``out_dir`` of ``write_clustered_views``, to read only that country and period.
-    """
+    """The star's or the flat table's views in a period, optionally of one country or user."""
     if flat:
         return select_views(read_table(spark, data_dir, FLAT_VIEWS), start, end, country, user_id)
-    return select_views(read_views(spark, data_dir, clustered), start, end, country, user_id).select(*EVENTS.columns)
+    return select_views(read_views(spark, data_dir), start, end, country, user_id).select(*EVENTS.columns)
 
 
 @job
@@ -124,13 +120,9 @@ def page_history(
     url: str = BASKET_URL,
     start: str = REPORT_START,
     end: str = REPORT_END,
-    clustered: str | None = None,
 ) -> DataFrame:
-    """The views of one page, found by its URL, in a period.
-
-    ``clustered`` is the ``out_dir`` of ``write_clustered_views``, to read only the files that have them.
-    """
-    views, pages = read_views(spark, data_dir, clustered), read_table(spark, data_dir, PAGES)
+    """The views of one page, found by its URL, in a period."""
+    views, pages = read_views(spark, data_dir), read_table(spark, data_dir, PAGES)
     return views_of_page(views, pages, url, start, end).select(*EVENTS.columns)
 
 
@@ -145,7 +137,7 @@ def user_history(
     end: str = REPORT_END,
 ) -> DataFrame:
     """What the users who reached the payment page on a given day viewed in the days around it."""
-    return views_of_visitors(*read_tables(spark, data_dir, EVENTS, PAGES), url, day, start, end)
+    return views_of_visitors(read_views(spark, data_dir), read_table(spark, data_dir, PAGES), url, day, start, end)
 
 
 @job

@@ -14,7 +14,7 @@ from footfall.jobs import job
 from footfall.operators.ranking import top_k, top_k_per_group
 from footfall.operators.skew import lookup
 from footfall.operators.views import by_country_and_date, count_visitors, in_country, in_period, label_pages
-from footfall.plans.star.layout import read_views
+from footfall.plans.star.layout import latest_view_time, read_views
 from footfall.schemas import EVENTS, FLAT_VIEWS, PAGES
 from footfall.site import REPORT_COUNTRY, REPORT_END, REPORT_START, TOP_PAGES
 from footfall.sources.scratch import materialize
@@ -70,13 +70,15 @@ def rank_pages_daily(views: DataFrame, pages: DataFrame, k: int = TOP_PAGES) ->
     return rank_pages_within(count_visitors(by_country_and_date(views), *group, "page_id"), pages, group, k)
 
 
-def rank_pages_against_previous(views: DataFrame, pages: DataFrame, days: int, k: int = TOP_PAGES) -> DataFrame:
-    """Each country's top ``k`` of the ``days`` up to the latest view, and their standing the period before.
+def rank_pages_against_previous(
+    views: DataFrame, pages: DataFrame, latest: datetime, days: int, k: int = TOP_PAGES
+) -> DataFrame:
+    """Each country's top ``k`` of the ``days`` up to ``latest``, and their standing the period before.
 
     A winner's previous place is the number of pages that were at least as good, so the long tail of
     pages is counted but never sorted.
     """
-    users = materialize(_users_in_last_two_periods(views, timedelta(days=days)))
+    users = materialize(_users_in_last_two_periods(views, latest, timedelta(days=days)))
     winners = top_k_per_group(users.where(F.col("unique_users") > 0), ["country"], "unique_users", "page_id", k)
     standing = ["place", "page_id", "unique_users", "previous_users"]
     podiums = materialize(winners.groupBy("country").agg(F.collect_list(F.struct(*standing)).alias("podium")))
@@ -94,8 +96,7 @@ def rank_pages_against_previous(views: DataFrame, pages: DataFrame, days: int, k
     )
 
 
-def _users_in_last_two_periods(views: DataFrame, period: timedelta) -> DataFrame:
-    latest = views.agg(F.max("created_at")).first()[0] or datetime.max
+def _users_in_last_two_periods(views: DataFrame, latest: datetime, period: timedelta) -> DataFrame:
     earliest = latest - 2 * period + timedelta(microseconds=1)
     is_current = F.col("created_at") > time_literal(latest - period)
     visits = (
@@ -136,13 +137,9 @@ def top_pages_star(
     end: str = REPORT_END,
     k: int = TOP_PAGES,
     count_anonymous: bool = True,
-    clustered: str | None = None,
 ) -> DataFrame:
-    """The pages with the most unique users for a country and period, from the star.
-
-    ``clustered`` is the ``out_dir`` of ``write_clustered_views``, to read only that country and period.
-    """
-    views, pages = read_views(spark, data_dir, clustered), read_table(spark, data_dir, PAGES)
+    """The pages with the most unique users for a country and period, from the star."""
+    views, pages = read_views(spark, data_dir), read_table(spark, data_dir, PAGES)
     return rank_pages(views, pages, country, start, end, k, count_anonymous)
 
 
@@ -155,4 +152,5 @@ def top_pages_by_country_day(spark: SparkSession, data_dir: str, *, k: int = TOP
 @job
 def top_pages_trailing_days(spark: SparkSession, data_dir: str, *, days: int = 10, k: int = TOP_PAGES) -> DataFrame:
     """Each country's top pages of the latest days, with their users and place in the days before."""
-    return rank_pages_against_previous(*read_tables(spark, data_dir, EVENTS, PAGES), days, k)
+    views, pages = read_views(spark, data_dir), read_table(spark, data_dir, PAGES)
+    return rank_pages_against_previous(views, pages, latest_view_time(spark, data_dir) or datetime.max, days, k)

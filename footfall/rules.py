@@ -35,6 +35,8 @@ EVENT_RULES = (
 
 # Rows that wait to become facts still have their time as text.
 EVENT_LOAD_RULES = (*EVENT_RULES, readable_time("created_at"))
+# A loader takes any page that the dimension holds, so it looks the id up instead of testing its range.
+EVENT_LOADER_RULES = tuple(rule for rule in EVENT_LOAD_RULES if rule.column != "page_id")
 
 PAGE_RULES = (
     in_range("id", UNSIGNED_INT),

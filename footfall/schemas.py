@@ -56,6 +56,22 @@ PAGES = Table(
 )
 DEVICES = Table("device_lookup", {"id": "bigint", "name": "string"})
 
+# The two view tables with each row's origin, which is null for rows that no load brought.
+LOADED_FLAT_VIEWS = Table(FLAT_VIEWS.name, {**LOAD_KEYS, **FLAT_VIEWS.columns})
+LOADED_EVENTS = Table(EVENTS.name, {**LOAD_KEYS, **EVENTS.columns})
+
+# Flat views that the star cannot hold. They keep their ids, under which a repair may yet make them facts.
+REJECTED_VIEWS = Table("rejected_views", {**FLAT_VIEWS.columns, "reasons": "string"})
+COUNTRY_CODES = Table("country_codes", {"long_code": "string", "short_code": "string"})
+
+# A second star, which was written with no constraint enforced. It shares the devices.
+IMPORTED_EVENTS = Table("imported_events", EVENTS.columns)
+IMPORTED_PAGES = Table("imported_pages", PAGES.columns)
+
+# The views of accounts under audit, and whether someone took an account for a person or a crawler.
+AUDIT_VIEWS = Table("audit_views", EVENTS.columns)
+ACCOUNT_REVIEWS = Table("account_reviews", {"user_id": "bigint", "verdict": "string", "reviewed_at": "timestamp_ntz"})
+
 # Changes that wait to be applied to the two stores.
 FLAT_LOADS = Table("pv_loads", {**LOAD_KEYS, **FLAT_FIELDS})
 EVENT_LOADS = Table("event_loads", {**LOAD_KEYS, **EVENT_FIELDS, "created_at": "string"})
@@ -73,5 +89,6 @@ INPUT_TABLES = {
         *(FLAT_VIEWS, EVENTS, PAGES, DEVICES),
         *(FLAT_LOADS, EVENT_LOADS, FLAT_LINES, PAGE_OFFERS, PAGE_DELETES),
         *(ORDERS, ORDER_FEED),
+        *(COUNTRY_CODES, IMPORTED_EVENTS, IMPORTED_PAGES, AUDIT_VIEWS, ACCOUNT_REVIEWS),
     )
 }

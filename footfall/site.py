@@ -15,5 +15,8 @@ REPORT_START = "2025-09-15 00:00:00"
 REPORT_END = "2025-09-18 23:59:59"
 TOP_PAGES = 5
 
+# Pages that are registered for the views already on file get this load time.
+BACKFILL_TIME = "2025-10-06 00:00:00"
+
 # Models learn from the views before this date and predict those from it on.
 MODEL_CUTOFF = "2025-09-29"

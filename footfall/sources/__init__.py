@@ -1 +1 @@
-"""Reading and writing: Parquet tables, delimited text, the catalog, SQL databases and generated views."""
+"""Reading and writing: Parquet tables, delimited text, the catalog and SQL databases."""

@@ -1,35 +1,55 @@
-"""Tables in Spark's catalog, for users who query by name."""
+"""A store's tables under qualified names in Spark's catalog, for users who query by SQL.
 
-import uuid
+Each name is a typed view of exactly the committed folders. A table over the store's folder would also show
+superseded and unfinished writes, and would let an ``INSERT`` bypass the constraints.
+"""
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+from collections.abc import Sequence
+
+from pyspark.sql import SparkSession
 
 from footfall.schemas import Table
-from footfall.sources.files import qualify
-from footfall.sources.scratch import new_folder
-from footfall.sources.tables import conform
-
-
-class Database:
-    """A catalog database, created if absent, whose tables keep their files under ``path``."""
-
-    def __init__(self, spark: SparkSession, name: str, path: str | None = None):
-        self.spark, self.name = spark, name
-        self.path = qualify(spark, path or new_folder(spark, "database"))
-        spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION :path", {"name": name, "path": self.path})
-
-    def recreate(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Drop the table, create it empty and typed, insert ``rows``, and return it as read by name.
-
-        Tables are external and each starts in a new folder, so dropping one deletes no files. Raises
-        ``ValueError`` if the name is that of a managed table, whose files would go with it.
-        """
-        name, path = f"{self.name}.{table.name}", f"{self.path}/{table.name}-{uuid.uuid4().hex}"
-        if self.spark.catalog.tableExists(name) and self.spark.catalog.getTable(name).tableType == "MANAGED":
-            raise ValueError(f"{name} is a managed table; drop it yourself or choose another database")
-        self.spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", {"name": name})
-        self.spark.sql(
-            f"CREATE TABLE IDENTIFIER(:name) ({table.ddl}) USING parquet LOCATION :path", {"name": name, "path": path}
-        )
-        conform(rows, table).write.insertInto(name)
-        return self.spark.table(name)
+from footfall.sources.tables import by_root
+
+
+def publish_view(spark: SparkSession, database: str, table: Table, folders: Sequence[str], store_path: str) -> None:
+    """Point ``database.table`` at some folders of a store, creating the database if it is absent.
+
+    An external table of that name is dropped. A managed one raises ``ValueError``, since its files would go with it.
+    """
+    name = f"{database}.{table.name}"
+    location = {"name": database, "path": f"{store_path}/catalog"}
+    spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION :path", location)
+    kind = spark.catalog.getTable(name).tableType if spark.catalog.tableExists(name) else "VIEW"
+    if kind == "MANAGED":
+        raise ValueError(f"{name} is a managed table; drop it yourself or choose another database")
+    if kind != "VIEW":
+        spark.sql("DROP TABLE IDENTIFIER(:name)", {"name": name})
+    target, comment = f"{_quoted(database)}.{table.name}", re.sub(r"['\\]", r"\\\g<0>", store_path)
+    spark.sql(f"CREATE OR REPLACE VIEW {target} COMMENT '{comment}' AS {_select(table, folders)}")
+
+
+def is_taken_over(spark: SparkSession, database: str, table: Table, store_path: str) -> bool:
+    """Whether the name now stands for something other than this store's table."""
+    name = f"{database}.{table.name}"
+    return spark.catalog.tableExists(name) and spark.catalog.getTable(name).description != store_path
+
+
+def _select(table: Table, folders: Sequence[str]) -> str:
+    casts = (f"CAST({name if folders else 'NULL'} AS {kind}) AS {name}" for name, kind in table.columns.items())
+    typed, paths = ", ".join(casts), []
+    for root, own in by_root(folders).items():
+        paths += own if root is None else [f"{root}/{{{','.join(_files_pattern(path, root) for path in own)}}}"]
+    selects = [f"SELECT {typed} FROM parquet.{_quoted(path)}" for path in paths]
+    return " UNION ALL ".join(selects) or f"SELECT {typed} LIMIT 0"
+
+
+def _files_pattern(folder: str, root: str) -> str:
+    """A write's folder, or the country folders in one of its dates, relative to the table's root."""
+    relative = folder.removeprefix(f"{root}/")
+    return f"{relative}/*" if "/" in relative else relative
+
+
+def _quoted(identifier: str) -> str:
+    return f"`{identifier.replace('`', '``')}`"

@@ -15,7 +15,7 @@ class Manifest:
 
     version: int = 0
     folders: dict[str, list[str]] = field(default_factory=dict)
-    positions: dict[str, int] = field(default_factory=dict)
+    positions: dict[str, int | str] = field(default_factory=dict)
 
 
 def latest_manifest(spark: SparkSession, store_path: str) -> Manifest:

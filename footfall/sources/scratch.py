@@ -49,19 +49,21 @@ def scratch_space(spark: SparkSession) -> Iterator[None]:
         system.delete(location, True)
 
 
-def materialize(rows: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
+def materialize(rows: DataFrame, options: Mapping[str, str] | None = None, divided_by: str | None = None) -> DataFrame:
     """Compute ``rows`` once and read them back from Parquet, written with the given ``options``.
 
-    This cuts the lineage, and gives later joins the true size of the result instead of an estimate. The
-    files go when the enclosing ``scratch_space`` ends, or else when the application does.
+    This cuts the lineage, and gives later joins the true size of the result instead of an estimate. A
+    filter on the column ``divided_by`` reads only its part. The files go when the enclosing
+    ``scratch_space`` ends, or else when the application does.
     """
     spark = rows.sparkSession
     scratch = _open_scratch.get()
     path = f"{scratch}/{uuid.uuid4().hex}" if scratch else new_folder(spark, "step")
-    rows.write.options(**(options or {})).parquet(path)
+    rows.write.options(**(options or {})).parquet(path, partitionBy=divided_by)
     if not scratch:
         remove_at_exit(spark, path)
-    return spark.read.schema(rows.schema).parquet(path)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    return stored.select(*rows.columns) if divided_by else stored
 
 
 def materialize_with(rows: DataFrame, *aggregates: Column) -> tuple:

@@ -16,16 +16,24 @@ from pyspark.sql import functions as F
 
 from footfall.operators.costly import is_small
 from footfall.operators.skew import tasks_for
-from footfall.schemas import Table
-from footfall.sources import files
+from footfall.schemas import INPUT_TABLES, LOADED_EVENTS, LOADED_FLAT_VIEWS, Table
+from footfall.sources import catalog, files
+from footfall.sources.clustering import CLUSTERED_BY, CLUSTERED_VIEWS, with_cluster_keys
 from footfall.sources.manifests import Manifest, latest_manifest, publish_manifest
 from footfall.sources.scratch import new_folder
-from footfall.sources.tables import conform, literal_rows, table_paths
+from footfall.sources.tables import conform, has_table, scan_paths, table_paths
 
 log = logging.getLogger(__name__)
 
 ROWS_PER_FILE = 5_000_000
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# Each row group gets the smallest Bloom filter, from 1 KiB to 1 MiB, that holds its values. The largest always does.
+_BLOOM_FILTER_SIZING = {
+    "parquet.bloom.filter.adaptive.enabled": True,
+    "parquet.bloom.filter.max.bytes": 2**20,
+    "parquet.block.row.count.limit": 800_000,
+}
+_BLOOM_FILTER_SIZES = 11
 
 
 class Store:
@@ -55,20 +63,31 @@ class Store:
         with self.update() as update:
             for table in tables:
                 if not update.has(table):
-                    paths = update.folders[table.name] = table_paths(self.spark, data_dir, table)
-                    if not files.exists(self.spark, paths[0]):
+                    if not has_table(self.spark, data_dir, table):
                         raise FileNotFoundError(f"{data_dir} has no table {table.name}")
+                    update.folders[table.name] = table_paths(self.spark, data_dir, table)
+                    source = Store(self.spark, data_dir).snapshot()
+                    if source.layout_of(table) is CLUSTERED_VIEWS:
+                        update.positions[CLUSTERED_BY] = source.positions[CLUSTERED_BY]
         return self
 
+    def publish(self, database: str, *tables: Table) -> None:
+        """Name input tables in a database of Spark's catalog. Every later commit brings those names up to date."""
+        with self.update() as update:
+            for table in tables:
+                catalog.publish_view(self.spark, database, table, update.folders.get(table.name, []), self.path)
+                update.positions[f"{table.name}.database"] = database
+
     def compact(self, table: Table, partitions: Collection | None = None) -> None:
         """Rewrite the many small appends of a table, or of some partitions, as files of a good size."""
+        table = {wide.name: wide for wide in (LOADED_EVENTS, LOADED_FLAT_VIEWS)}.get(table.name, table)
         with self.update() as update:
             update.replace(table, update.read(table, partitions).hint("rebalance"), partitions)
 
     def unused_folders(self, table: Table) -> list[str]:
         """The table's superseded and abandoned writes. Their owner may delete them once no job is running."""
         live = self.snapshot().folders.get(table.name, [])
-        writes = {folder.rpartition("/")[0] if table.partition_by else folder for folder in live}
+        writes = {*live, *(folder.rpartition("/")[0] for folder in live)}
         root = f"{self.path}/{table.name}"
         return [f"{root}/{name}" for name in files.names_in(self.spark, root) if f"{root}/{name}" not in writes]
 
@@ -81,13 +100,27 @@ class Snapshot:
         self._published = latest_manifest(self.spark, self._path)
         self.folders, self.positions = deepcopy(self._published.folders), dict(self._published.positions)
 
+    @property
+    def version(self) -> int:
+        """The number of commits that led to this state."""
+        return self._published.version
+
+    @property
+    def is_clustered(self) -> bool:
+        """Whether the fact table is kept in the layout of ``CLUSTERED_VIEWS``."""
+        return CLUSTERED_BY in self.positions
+
+    def layout_of(self, table: Table) -> Table:
+        """``table`` as this store keeps it."""
+        return CLUSTERED_VIEWS if self.is_clustered and table.name == CLUSTERED_VIEWS.name else table
+
     def has(self, table: Table) -> bool:
         """Whether the table was ever written. One that was not reads as empty."""
         return table.name in self.folders
 
     def read(self, table: Table, partitions: Collection | None = None) -> DataFrame:
         """A table's rows, or only those with the given values of its first partition column."""
-        return self._scan(table, self._folders_of(table, partitions))
+        return scan_paths(self.spark, table, self._folders_of(table, partitions))
 
     def partitions(self, table: Table) -> set[str]:
         """The non-null values, as text, that a partitioned table has in its first partition column."""
@@ -97,17 +130,10 @@ class Snapshot:
         folders = self.folders.get(table.name, [])
         if partitions is None:
             return folders
-        wanted = {f"{table.partition_by[0]}={_NULL_PARTITION if value is None else value}" for value in partitions}
+        column = self.layout_of(table).partition_by[0]
+        wanted = {f"{column}={_NULL_PARTITION if value is None else value}" for value in partitions}
         return [folder for folder in folders if folder.rpartition("/")[2] in wanted]
 
-    def _scan(self, table: Table, folders: list[str]) -> DataFrame:
-        if not folders:
-            return literal_rows(self.spark, table)
-        reader = self.spark.read.schema(table.ddl)
-        if table.partition_by:
-            reader = reader.option("basePath", f"{self._path}/{table.name}")
-        return reader.parquet(*folders).select(*table.columns)
-
 
 class Update(Snapshot):
     """A pending change to a store. It reads the state that it began from, plus its own writes."""
@@ -122,14 +148,16 @@ class Update(Snapshot):
     def append(self, table: Table, rows: DataFrame, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
         """Add rows to a table, and return them as read back."""
         folder = f"{self._path}/{table.name}/write=w{uuid.uuid4().hex}"
-        bloom_filters = {f"parquet.bloom.filter.enabled#{column}": True for column in table.lookup_by}
-        writer = _arranged(conform(rows, table), table).write.options(maxRecordsPerFile=rows_per_file, **bloom_filters)
-        writer.parquet(folder, partitionBy=list(table.partition_by))
+        layout = self.layout_of(table)
+        if layout is CLUSTERED_VIEWS:
+            rows = with_cluster_keys(rows)
+        writer = _arranged(conform(rows, layout), layout).write.option("maxRecordsPerFile", rows_per_file)
+        writer.options(**_bloom_filters(layout)).parquet(folder, partitionBy=list(layout.partition_by))
         written = [folder]
-        if table.partition_by:
+        if layout.partition_by:
             written = [f"{folder}/{name}" for name in files.names_in(self.spark, folder)]
         self.folders.setdefault(table.name, []).extend(written)
-        return self._scan(table, written)
+        return scan_paths(self.spark, table, written)
 
     def replace(self, table: Table, rows: DataFrame, partitions: Collection | None = None) -> DataFrame:
         """Put rows in the place of a whole table or of some partitions, and return them as read back."""
@@ -138,13 +166,34 @@ class Update(Snapshot):
         self.folders[table.name] = [path for path in self.folders[table.name] if path not in superseded]
         return written
 
+    def drop(self, *tables: Table) -> None:
+        """Make tables read as if they were never written. Their files stay."""
+        for table in tables:
+            self.folders.pop(table.name, None)
+
     def commit(self) -> None:
         """Publish all changes at once. Raises ``FileExistsError`` if another update was committed first."""
         if (self.folders, self.positions) != (self._published.folders, self._published.positions):
             manifest = Manifest(self._published.version + 1, deepcopy(self.folders), dict(self.positions))
             publish_manifest(self.spark, self._path, manifest)
-            self._published = manifest
+            earlier, self._published = self._published, manifest
             log.info("committed version %d of %s", manifest.version, self._path)
+            self._refresh_names(earlier)
+
+    def _refresh_names(self, earlier: Manifest) -> None:
+        for name, folders in self.folders.items():
+            database = self.positions.get(f"{name}.database")
+            is_due = database and folders != earlier.folders.get(name)
+            if is_due and not catalog.is_taken_over(self.spark, database, INPUT_TABLES[name], self._path):
+                catalog.publish_view(self.spark, database, INPUT_TABLES[name], folders, self._path)
+
+
+def _bloom_filters(table: Table) -> dict:
+    options = dict(_BLOOM_FILTER_SIZING) if table.lookup_by else {}
+    for column in table.lookup_by:
+        options[f"parquet.bloom.filter.enabled#{column}"] = True
+        options[f"parquet.bloom.filter.candidates.number#{column}"] = _BLOOM_FILTER_SIZES
+    return options
 
 
 def _arranged(rows: DataFrame, table: Table) -> DataFrame:

@@ -1,14 +1,19 @@
 """Input tables and literal rows, always under a declared schema."""
 
+import re
+from collections import defaultdict
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.schemas import Table
-from footfall.sources.files import qualify
+from footfall.sources.files import exists, qualify
 from footfall.sources.manifests import latest_manifest
 
+_WRITE_FOLDER = re.compile(r"(.*)/write=w[0-9a-f]{32}(?:/[^/]+)?")
+
 
 def table_paths(spark: SparkSession, data_dir: str, table: Table) -> list[str]:
     """Where ``table`` lies in a data folder: at ``NAME.parquet``, which is one file or a folder of them.
@@ -16,12 +21,35 @@ def table_paths(spark: SparkSession, data_dir: str, table: Table) -> list[str]:
     The data folder may also be a store that another job wrote. Its committed tables come first.
     """
     committed = latest_manifest(spark, data_dir).folders.get(table.name)
-    return committed or [qualify(spark, f"{data_dir}/{table.name}.parquet")]
+    return [qualify(spark, f"{data_dir}/{table.name}.parquet")] if committed is None else committed
+
+
+def has_table(spark: SparkSession, data_dir: str, table: Table) -> bool:
+    """Whether a data folder holds ``table``."""
+    return all(exists(spark, path) for path in table_paths(spark, data_dir, table)[:1])
+
+
+def by_root(paths: Sequence[str]) -> dict[str | None, list[str]]:
+    """Group the folders of stores' writes by the table folder that they lie in. Other paths come under ``None``."""
+    groups = defaultdict(list)
+    for path in paths:
+        written = _WRITE_FOLDER.fullmatch(path)
+        groups[written and written[1]].append(path)
+    return groups
+
+
+def scan_paths(spark: SparkSession, table: Table, paths: Sequence[str]) -> DataFrame:
+    """The rows of ``table`` in some files or folders, with the columns that folder names stand for."""
+    scans = []
+    for root, own in by_root(paths).items():
+        reader = spark.read.option("basePath", root) if root else spark.read
+        scans.append(reader.schema(table.ddl).parquet(*own).select(*table.columns))
+    return reduce(DataFrame.union, scans) if scans else literal_rows(spark, table)
 
 
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     """Scan one table of a data folder."""
-    return spark.read.schema(table.ddl).parquet(*table_paths(spark, data_dir, table))
+    return scan_paths(spark, table, table_paths(spark, data_dir, table))
 
 
 def read_tables(spark: SparkSession, data_dir: str, *tables: Table) -> list[DataFrame]:

@@ -29,13 +29,16 @@ BAD_TIMES = [None, "", "2025-09-15", "2025-09-15T10:00:00", "2025-09-15 10:00:00
 AMOUNTS = [
     *("100", "87.25", "-50", "0", "-0", " 7\t", "+3", ".5", "5.", "1e2", "12.5E-1", "199.999", "-0.004"),
     *("0.0000004", "0.0000005", "999999999999999999", "1e18", "", "NaN", "1,5", "0x1A", "1d", "1 000", None),
+    "999999999999999999.9999999",
 ]
+VERDICTS = ["person", "crawler", "person", "crawler", "unsure", None]
 STATUSES = ["paid", "paid", "paid", "pending", "PAID", "paid ", "", None]
 
 
 def write_awkward_tables(folder) -> str:
     draw = random.Random(7)
     page_ids = [3 * index + 1 for index in range(len(URLS))]
+    page_ids[3], page_ids[12] = -3, 2**32 + 5
     tables = [
         (schemas.PAGES, [*map(page, page_ids, URLS), page(500, "/item/unseen"), page(501, "/promo/unseen")]),
         (schemas.DEVICES, [(1, "phone"), (5, "tablet"), (9, "other")]),
@@ -48,6 +51,11 @@ def write_awkward_tables(folder) -> str:
         (schemas.PAGE_DELETES, _deletes(draw)),
         (schemas.ORDERS, _with_copies([_order(draw) for _ in range(200)])),
         (schemas.ORDER_FEED, _numbered(draw, [(payload,) for payload in _payloads(draw)])),
+        (schemas.COUNTRY_CODES, [("UKR", "UA"), ("POL", "PL")]),
+        (schemas.AUDIT_VIEWS, _numbered(draw, _events(draw, page_ids))),
+        (schemas.ACCOUNT_REVIEWS, [(user, VERDICTS[user % len(VERDICTS)], None) for user in range(-1, 20)]),
+        (schemas.IMPORTED_EVENTS, [(draw.choice([None, 1, *range(99)]), *row) for row in _events(draw, page_ids)]),
+        (schemas.IMPORTED_PAGES, _with_copies([*map(page, page_ids, URLS), (None,) * 4, (1, "X", "x" * 1025, None)])),
     ]
     for table, rows in tables:
         save(folder, table, rows)

@@ -1,6 +1,6 @@
 """Bulk loads into stores, databases and text files. The broken rows and lines are made up for the tests."""
 
-from datetime import datetime, timedelta
+from datetime import datetime
 from itertools import product
 
 import pyarrow.parquet as pq
@@ -8,24 +8,23 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrameWriter
 
-from footfall.plans.loading.batches import (
-    EVENT_LEDGER,
-    LOADED_EVENTS,
-    LOADED_FLAT_VIEWS,
-    Loads,
-    append_loads,
-    generate_fact_views,
-    generate_raw_views,
-    judge_event_loads,
-    judge_flat_loads,
-)
+from footfall.plans.loading.batches import EVENT_LEDGER, Loads, append_loads, judge_event_loads, judge_flat_loads
 from footfall.plans.loading.database import SQL_EVENTS, import_table, insert_loads, load_events_to_database
 from footfall.plans.loading.flat_files import LINE_QUARANTINE, load_files, load_flat_files
 from footfall.plans.loading.resume import audit_loads, load_pending, load_until_cut_off
+from footfall.plans.quality.checks import check_event_columns
 from footfall.plans.star.deletion import purge_before
-from footfall.schemas import DEVICES, EVENT_LOADS, EVENTS, FLAT_LOADS, FLAT_VIEWS, PAGES
+from footfall.schemas import (
+    DEVICES,
+    EVENT_LOADS,
+    EVENTS,
+    FLAT_LOADS,
+    FLAT_VIEWS,
+    LOADED_EVENTS,
+    LOADED_FLAT_VIEWS,
+    PAGES,
+)
 from footfall.sources.delimited import read_delimited, write_delimited
-from footfall.sources.generated import generate_event_load, generate_flat_load
 from footfall.sources.jdbc import SqlTable, embedded_database
 from footfall.sources.tables import read_table
 from tests.support import (
@@ -72,6 +71,15 @@ def test_one_bad_row_keeps_its_whole_load_out(store, loads):
     assert rows_of(store.read(EVENTS))[0] == view(2**33, 1, 1)
 
 
+def test_a_stored_page_may_have_any_id_although_the_column_check_flags_it(spark, store, tmp_path):
+    page_ids = [1, 2**32 + 5, -3]
+    data_dir = save(tmp_path, EVENT_LOADS, [event_row(n, n, page_id) for n, page_id in enumerate([*page_ids, None])])
+    pages = frame(spark, PAGES, [page(page_id, f"/{page_id}") for page_id in page_ids])
+    loaded = append_loads(store, LOADED_EVENTS, judge_event_loads(read_table(spark, data_dir, EVENT_LOADS), pages))
+    assert row_ids(loaded.rows) == [0, 1, 2]
+    assert row_ids(check_event_columns(spark, data_dir)) == [1, 2, 3]
+
+
 def test_reruns_append_again_above_every_stored_id(spark, store):
     offered = frame(spark, FLAT_LOADS, [(n, *flat_view(1, n, None, "junk")) for n in (5, 6)])
     for stored_id in (10, 3, 100):
@@ -127,6 +135,21 @@ def test_tasks_that_are_rerun_after_their_commit_double_no_rows(sql_database, lo
     assert row_ids(sql_database.read(SQL_EVENTS, "row_id")) == GOOD_ROW_IDS
 
 
+def test_a_table_that_numbers_its_own_rows_and_keeps_no_origin_can_be_filled(spark, sql_database, tmp_path):
+    connection = spark._jvm.java.sql.DriverManager.getConnection(sql_database.url)
+    connection.createStatement().execute(
+        """CREATE TABLE visits (id BIGINT GENERATED ALWAYS AS IDENTITY PRIMARY KEY, user_id BIGINT,
+        page_id BIGINT NOT NULL, country VARCHAR(2), device_id SMALLINT, created_at TIMESTAMP, duration_ms BIGINT)"""
+    )
+    connection.close()
+    save(tmp_path, PAGES, [page(1, "/")])
+    data_dir, target = save(tmp_path, EVENT_LOADS, WAITING), {"url": sql_database.url, "table": "visits"}
+    assert load_events_to_database(spark, data_dir, **target).count() == 7
+    load_events_to_database(spark, data_dir, columns="page_id, created_at", **target)
+    stored = [row[1:] for row in rows_of(sql_database.read(SqlTable("visits", EVENTS.ddl), "id"))]
+    assert stored == [view(0, 7, 1)[1:]] * 35 + [(None, 1, None, None, NOON, None)] * 35
+
+
 def test_rows_that_are_lost_on_the_way_keep_the_others_out(sql_database, loads, monkeypatch):
     write = DataFrameWriter.jdbc
     few_rows = loads.good_rows().limit(3)
@@ -172,35 +195,3 @@ def test_any_text_survives_an_export(spark, tmp_path):
     write_delimited(frame(spark, DEVICES, rows), str(tmp_path / "export"))
     read_back = read_delimited(spark, str(tmp_path / "export"), DEVICES, escaped=True)
     assert rows_of(read_back.where("is_well_formed").select(*DEVICES.columns)) == rows
-
-
-def test_generated_flat_views_fill_their_ranges(spark):
-    load = generate_flat_load(spark, 30_000, seed=1).toPandas()
-    assert load.row_id.tolist() == list(range(1, 30_001))
-    assert set(load.user_id) == set(range(1, 51))
-    assert set(load.url) == {f"/product/{n}" for n in range(1, 101)}
-    assert set(zip(load.country, load.device)) == set(product(["UA", "PL", "US"], ["desktop", "mobile"]))
-    assert load.created_at.between("2025-09-15 00:00:00", "2025-09-18 00:00:00").all()
-    assert (load.duration_ms.min(), load.duration_ms.max()) == (50, 2000)
-    assert load.head(9).equals(generate_flat_load(spark, 9, seed=1).toPandas())
-    assert not load.url.head(9).equals(generate_flat_load(spark, 9, seed=2).toPandas().url)
-
-
-def test_generated_facts_refer_only_to_given_pages(spark):
-    pages = frame(spark, PAGES, [page(n, f"/{n}") for n in (3, 40, 500)])
-    load = generate_event_load(pages, 15_000, as_of=NOON).toPandas()
-    assert len(load) == 15_000
-    assert (set(load.page_id), set(load.user_id)) == ({3, 40, 500}, set(range(1, 21)))
-    assert set(zip(load.country, load.device_id)) == set(product(["UA", "PL", "DE", "FR"], range(1, 5)))
-    assert set(map(datetime.fromisoformat, load.created_at)) == {NOON - timedelta(days=n) for n in range(11)}
-    assert (load.duration_ms.min(), load.duration_ms.max()) == (100, 1000)
-
-
-def test_load_tests_grow_a_copy_of_the_table(spark, tmp_path):
-    flat_views, views = [flat_view(n, 1, "/") for n in range(1, 11)], [view(n, 1, 1) for n in range(1, 11)]
-    save(tmp_path, FLAT_VIEWS, flat_views)
-    save(tmp_path, EVENTS, views)
-    data_dir = save(tmp_path, PAGES, [page(1, "/")])
-    for load_test, stored in ((generate_raw_views, flat_views), (generate_fact_views, views)):
-        grown = rows_of(load_test(spark, data_dir, growth=2.5))
-        assert grown[:10] == stored and [row[0] for row in grown] == list(range(1, 36))

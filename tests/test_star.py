@@ -1,25 +1,35 @@
 """What the jobs that build and keep the star leave in their store, also after reruns and failures."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timezone
 
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
-from footfall.plans.loading.batches import LOADED_EVENTS, append_loads, judge_event_loads
+from footfall.plans.loading.batches import append_loads, judge_event_loads
 from footfall.plans.quality.checks import check_star_integrity
 from footfall.plans.quality.replays import collapse_copies
 from footfall.plans.star.daily_summary import DAILY_SUMMARY, summarize_increment
 from footfall.plans.star.deletion import delete_pages, purge_before
 from footfall.plans.star.devices import seed_devices
-from footfall.plans.star.layout import CLUSTERED_VIEWS, cluster_views
-from footfall.plans.star.migration import REJECTED_VIEWS, judge_views, migrate_flat_to_star, migrate_new_views
-from footfall.plans.star.pages import insert_ignore_pages, offer_pages, register_urls
+from footfall.plans.star.layout import cluster_views
+from footfall.plans.star.migration import judge_views, migrate_flat_to_star, migrate_new_views
+from footfall.plans.star.pages import insert_ignore_pages, merge_new_pages, offer_pages, register_urls
 from footfall.plans.star.repair import repair_rejected_views
 from footfall.plans.star.setup import create_flat_store
 from footfall.plans.traffic.listings import lookup_views
 from footfall.plans.traffic.top_pages import rank_urls, top_pages_star
-from footfall.schemas import DEVICES, EVENT_LOADS, EVENTS, FLAT_VIEWS, PAGE_DELETES, PAGE_OFFERS, PAGES
+from footfall.schemas import (
+    DEVICES,
+    EVENT_LOADS,
+    EVENTS,
+    FLAT_VIEWS,
+    LOADED_EVENTS,
+    PAGE_DELETES,
+    PAGE_OFFERS,
+    PAGES,
+    REJECTED_VIEWS,
+)
 from footfall.site import REPORT_END, REPORT_START
 from footfall.sources.tables import read_table
 from tests.awkward import write_awkward_tables
@@ -94,6 +104,12 @@ def test_new_pages_get_the_next_ids_once(spark, store):
     assert rows_of(store.read(PAGES)) == [page(7, "/b"), *added]
 
 
+def test_merged_pages_are_stamped_with_the_current_second(spark, tmp_path):
+    save(tmp_path, PAGES, [])
+    [added] = merge_new_pages(spark, save(tmp_path, FLAT_VIEWS, [flat_view(1, 1, "/")])).collect()
+    assert 0 <= (datetime.now(timezone.utc) - added.created_at.replace(tzinfo=timezone.utc)).total_seconds() < 300
+
+
 def test_a_device_is_seeded_only_if_its_id_and_name_are_free(store):
     assert [row.is_new for row in seed_devices(store).collect()] == [True] * 4
     lookup = seed_devices(store, {1: "tv", 9: "mobile", 5: "watch"})
@@ -155,10 +171,11 @@ def test_a_read_of_clustered_views_opens_only_its_country_and_days(spark, store,
     rows = [view(n, n, -n % 7, n * 7919 % 50 * DAY // 10, countries[n % 5 * (n % 3) % 5]) for n in range(300)]
     data_dir = save(tmp_path / "data", EVENTS, rows)
     views = read_table(spark, data_dir, EVENTS)
-    paths = files_of(cluster_views(store, views))
-    with pytest.raises(TaskFailure):
-        cluster_views(store, failing(views, "id = 5"))
-    assert rows_of(store.read(CLUSTERED_VIEWS).select(*EVENTS.columns)) == rows
+    with store.update() as update:
+        paths = files_of(cluster_views(update, views))
+    with pytest.raises(TaskFailure), store.update() as update:
+        cluster_views(update, failing(views, "id = 5"))
+    assert rows_of(store.read(EVENTS)) == rows
 
     start, end = datetime(2025, 9, 16, 6), datetime(2025, 9, 17, 18)
     for path in paths:
@@ -169,16 +186,11 @@ def test_a_read_of_clustered_views_opens_only_its_country_and_days(spark, store,
             path.write_bytes(b"x" * path.stat().st_size)
     question = {"country": "ua", "start": str(start), "end": str(end)}
     expected = rows_of(lookup_views(spark, data_dir, **question))
-    found = lookup_views(spark, data_dir, clustered=store.path, **question)
+    found = lookup_views(spark, store.path, **question)
     assert rows_of(found) == expected != []
     assert "epoch_second" in plan_of(found)
 
 
-def test_a_store_without_clustered_views_is_not_read_as_empty(spark, store):
-    with pytest.raises(FileNotFoundError):
-        lookup_views(spark, store.path, clustered=store.path)
-
-
 def test_setting_up_a_store_again_replaces_its_rows(spark, tmp_path):
     for count in (3, 2):
         rows = [flat_view(n, None, "", "junk") for n in range(count)]
