@@ -1,9 +1,11 @@
 """Running a stream until it has caught up, from a folder of arriving files or from a replayed table."""
 
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -12,6 +14,7 @@ from footfall.operators.ranking import equal_ranges
 from footfall.schemas import Table
 from footfall.session import SHUFFLE_PARTITIONS, configured, shuffle_partitions
 from footfall.sources import files
+from footfall.sources.scratch import materialize_with
 from footfall.sources.store import Store
 from footfall.sources.tables import read_table
 
@@ -76,19 +79,23 @@ def replay(store: Store, writer_for: WriterFactory, table: Table, rows: DataFram
     """Feed all of ``rows``, unchanged, to a stream in batches by their first column, the id they arrived under.
 
     The stream is stopped before the last batch and restarted from its saved progress, so every replay
-    also proves that it recovers. The rows are cut into batches once per store and stream, and running the
-    replay again only delivers those that are still waiting. Rows that come later belong in an inbox.
+    also proves that it recovers. Running it again on the same store delivers the batches that are still
+    waiting and the rows that the table has gained. Raises ``ValueError`` if rows have left it or changed.
     """
     spark, folder = store.spark, f"{store.path}/replays/{writer_for.__name__}"
     outbox, inbox = f"{folder}/waiting", f"{folder}/delivered"
-    if not files.exists(spark, outbox):
-        draft = f"{folder}/draft-{uuid.uuid4().hex}"
-        ranges = equal_ranges(rows, rows.columns[0], REPLAY_BATCHES)
-        batch_of_row = F.coalesce(*(F.when(in_range, number) for number, in_range in enumerate(ranges)), F.lit(0))
-        rows.withColumn("batch", batch_of_row).write.options(**_REPLAY_FILES).partitionBy("batch").parquet(draft)
-        files.rename(spark, draft, outbox)
-    batches = files.names_in(spark, outbox)
     files.make_folder(spark, inbox)
+    cuts = files.names_in(spark, outbox)
+    if cuts:
+        rows = _gained(rows, spark.read.schema(table.ddl).parquet(outbox, inbox, recursiveFileLookup=True))
+    draft = f"{folder}/draft-{uuid.uuid4().hex}"
+    ranges = equal_ranges(rows, rows.columns[0], REPLAY_BATCHES)
+    batch_of_row = F.coalesce(*(F.when(in_range, number) for number, in_range in enumerate(ranges)), F.lit(0))
+    rows.withColumn("batch", batch_of_row).write.options(**_REPLAY_FILES).partitionBy("batch").parquet(draft)
+    cuts.append(f"{len(cuts):06d}")
+    files.rename(spark, draft, f"{outbox}/{cuts[-1]}")
+
+    batches = [f"{cut}/{batch}" for cut in cuts for batch in files.names_in(spark, f"{outbox}/{cut}")]
     writer = writer_for(read_inbox(spark, inbox, table), store)
     for run in (batches[:-1], batches[-1:]):
         with running(spark, writer) as query:
@@ -96,3 +103,22 @@ def replay(store: Store, writer_for: WriterFactory, table: Table, rows: DataFram
             for batch in run:
                 files.rename(spark, f"{outbox}/{batch}", f"{inbox}/{batch}")
                 query.processAllAvailable()
+
+
+def _gained(rows: DataFrame, replayed: DataFrame) -> DataFrame:
+    gained, count = materialize_with(rows.exceptAll(replayed), F.count("*"))
+    if replayed.count() + count != rows.count():
+        raise ValueError("rows that were replayed into this store have since changed or gone; use a new store")
+    return gained
+
+
+def thin_repeats(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Keep one row per value of ``keys`` in each Arrow batch, as a stream's ``dropDuplicates`` shuffles all it gets."""
+
+    def first_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch).select(keys).append_column("_row", pa.array(np.arange(len(batch))))
+            firsts = numbered.group_by(keys, use_threads=False).aggregate([("_row", "min")])
+            yield batch.take(firsts["_row_min"].combine_chunks())
+
+    return rows.mapInArrow(first_rows, rows.schema)

@@ -4,17 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from footfall.functions.times import parse_time
 from footfall.jobs import job
-from footfall.operators.costly import computed_once
-from footfall.operators.skew import fits_broadcast, is_among
+from footfall.operators.ranking import within_id_range
 from footfall.operators.views import with_device_name
 from footfall.plans.loading.batches import check_event_rows, with_typed_time
 from footfall.plans.star.migration import migrate_views, stored_facts
 from footfall.schemas import DEVICES, EVENT_LOADS, FLAT_FIELDS, FLAT_VIEWS, PAGES, Table
-from footfall.sources.scratch import materialize_with
 from footfall.sources.store import Store, Update
-from footfall.streaming.feeds import catch_up
+from footfall.streaming.feeds import catch_up, thin_repeats
 from footfall.streaming.sink import store_writer
 
 INGESTED_EVENTS = Table(
@@ -30,7 +27,7 @@ INGESTED_EVENTS = Table(
     },
 )
 EVENT_QUARANTINE = Table("event_quarantine", EVENT_LOADS.columns)
-FIRST_COPIES = Table("first_copies", {**FLAT_VIEWS.columns, "view_date": "date"}, partition_by=("view_date",))
+FIRST_COPIES = Table("first_copies", FLAT_VIEWS.columns)
 
 
 def ingest_writer(waiting_rows: DataFrame, store: Store) -> DataStreamWriter:
@@ -47,40 +44,21 @@ def ingest_writer(waiting_rows: DataFrame, store: Store) -> DataStreamWriter:
 
 def migration_writer(flat_views: DataFrame, store: Store) -> DataStreamWriter:
     """Migrate each batch into the store's star, so a page keeps the id that its first batch gave it."""
-    return store_writer(flat_views, store, "migration", migrate_views)
+
+    def migrate(update: Update, batch: DataFrame) -> None:
+        migrate_views(update, batch, id_range=within_id_range(batch))
+
+    return store_writer(flat_views, store, "migration", migrate)
 
 
 def first_copies_writer(flat_views: DataFrame, store: Store) -> DataStreamWriter:
     """Store the first view of each set that is equal in all but ``id``, however far apart they arrive.
 
-    ``dropDuplicates`` would keep a second copy of the whole table as state, for ever. Copies share their
-    date, so a batch is checked against the stored days that it touches instead.
+    Spark's keyed state holds a SHA-256 digest of each view seen, so a batch neither reads nor rewrites stored views.
     """
-
-    def append_unseen(update: Update, batch: DataFrame) -> None:
-        stored = _possible_originals(update, batch).select(*batch.columns, F.lit(True).alias("is_stored"))
-        copies = stored.union(batch.withColumn("is_stored", F.lit(False))).groupBy(*FLAT_FIELDS)
-        firsts = copies.agg(F.min("id").alias("id"), F.bool_or("is_stored").alias("is_stored"))
-        update.append(FIRST_COPIES, _with_view_date(firsts.where("NOT is_stored")))
-
-    return store_writer(flat_views, store, "first_copies", append_unseen)
-
-
-def _possible_originals(update: Update, batch: DataFrame) -> DataFrame:
-    """The stored views of the batch's days. If the batch has few rows there, only those that hash like one."""
-    fingerprint = F.xxhash64(*FLAT_FIELDS)
-    suspects = _with_view_date(batch).where(is_among("view_date", [*update.partitions(FIRST_COPIES), None]))
-    hashes, days = materialize_with(
-        suspects.select(fingerprint.alias("fingerprint"), "view_date").distinct(), F.collect_set("view_date")
-    )
-    stored = update.read(FIRST_COPIES, [*days, None])
-    if not fits_broadcast(hashes):
-        return stored
-    return stored.join(F.broadcast(hashes), fingerprint == F.col("fingerprint"), "left_semi")
-
-
-def _with_view_date(flat_views: DataFrame) -> DataFrame:
-    return computed_once(flat_views, "view_date", parse_time(F.col("created_at")).cast("date").cast("string"))
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*FLAT_FIELDS)), 256))
+    firsts = thin_repeats(flat_views, list(FLAT_FIELDS)).withColumn("digest", digest).dropDuplicates(["digest"])
+    return store_writer(firsts, store, "first_copies", lambda update, batch: update.append(FIRST_COPIES, batch))
 
 
 @job
@@ -110,4 +88,4 @@ def stream_drop_replays(
     """Pass each arriving flat view on only once, although senders repeat views under new ids."""
     store = Store(spark, out_dir)
     catch_up(store, first_copies_writer, FLAT_VIEWS, data_dir, inbox)
-    return store.read(FIRST_COPIES).drop("view_date")
+    return store.read(FIRST_COPIES)

@@ -1,8 +1,9 @@
 """Live sessions and abandoned baskets.
 
 A late view can undo a row that is already stored, so the state of these streams is the stored table
-itself, of which each batch rewrites the days that it can affect. Days are handled as text, because the
-neighbours of placeholder times such as 9999-12-31 23:59:59 lie outside Python's calendar.
+itself. A batch picks its own users' rows out of the days that it can affect, without shuffling the
+others, and logs only what changed. Days are handled as text, because the neighbours of placeholder
+times such as 9999-12-31 23:59:59 lie outside Python's calendar.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,12 +13,13 @@ from pyspark.sql.streaming import DataStreamWriter
 from footfall.functions.times import epoch_seconds, from_epoch_seconds, shift_time
 from footfall.jobs import job
 from footfall.operators.sessions import activity_spans, merge_spans
-from footfall.operators.skew import lookup
+from footfall.operators.skew import lookup, probably_among
 from footfall.operators.views import page_ids, signed_in
 from footfall.schemas import EVENTS, PAGES, Table
 from footfall.site import BASKET_URL, PAYMENT_URL, SESSION_GAP_SECONDS
 from footfall.sources.scratch import materialize, materialize_with
 from footfall.sources.store import Store, Update
+from footfall.streaming.changes import current_rows, record_changes
 from footfall.streaming.feeds import catch_up
 from footfall.streaming.sink import store_writer
 
@@ -31,6 +33,7 @@ LIVE_SESSIONS = Table(
         "ended_at": "timestamp_ntz",
         "views": "bigint",
         "total_duration_ms": "bigint",
+        "change": "int",
         "end_date": "date",
     },
     partition_by=("end_date",),
@@ -43,6 +46,7 @@ ABANDONED_BASKETS = Table(
         "country": "string",
         "created_at": "timestamp_ntz",
         "slot": "string",
+        "change": "int",
         "slot_date": "date",
     },
     partition_by=("slot_date",),
@@ -60,8 +64,9 @@ def sessions_writer(views: DataFrame, store: Store, gap_seconds: int = SESSION_G
     def merge(update: Update, batch: DataFrame) -> None:
         spans = materialize(activity_spans(batch, gap_seconds))
         days = _end_dates_within_reach(update, spans, gap_seconds)
-        merged = merge_spans(update.read(LIVE_SESSIONS, days).drop("end_date").unionByName(spans), gap_seconds)
-        update.replace(LIVE_SESSIONS, merged.withColumn("end_date", F.col("ended_at").cast("date")), days)
+        stored = materialize(current_rows(probably_among(update.read(LIVE_SESSIONS, days), spans, "user_id")))
+        merged = merge_spans(stored.drop("end_date").unionByName(spans), gap_seconds)
+        record_changes(update, LIVE_SESSIONS, stored, merged.withColumn("end_date", F.col("ended_at").cast("date")))
 
     return store_writer(views, store, "sessions", merge)
 
@@ -69,7 +74,7 @@ def sessions_writer(views: DataFrame, store: Store, gap_seconds: int = SESSION_G
 def _end_dates_within_reach(update: Update, spans: DataFrame, gap_seconds: int) -> set[str]:
     """The dates on which those stored sessions end that the new ``spans`` may join.
 
-    So a view that comes a year late rewrites its own day and not the year since.
+    So a view that comes a year late is merged with its own day and not the year since.
     """
     reach = _dates(shift_time(F.col("started_at"), -gap_seconds), shift_time(F.col("ended_at"), gap_seconds))
     near = {day for [day] in spans.select(F.explode(reach)).distinct().collect()}
@@ -106,10 +111,11 @@ def abandoned_baskets_writer(
 
         covers = {"paid_until": F.when(mark == time, mark), "paid_from": F.when(mark < time, mark)}
         update.append(PAID_SLOTS, _widest_covers(marked.where(is_payment).withColumns(covers)))
-        paid = _widest_covers(update.read(PAID_SLOTS, days)).drop("slot_date")
-        baskets = update.read(ABANDONED_BASKETS, days).union(marked.where(is_basket).select(*ABANDONED_BASKETS.columns))
+        paid = _widest_covers(probably_among(update.read(PAID_SLOTS, days), marked, "slot")).drop("slot_date")
+        stored = materialize(current_rows(probably_among(update.read(ABANDONED_BASKETS, days), marked, "slot")))
+        baskets = stored.union(marked.where(is_basket).select(*stored.columns))
         is_settled = F.coalesce((time <= F.col("paid_until")) | (time >= F.col("paid_from")), F.lit(False))
-        update.replace(ABANDONED_BASKETS, lookup(baskets, paid, "slot").where(~is_settled), days)
+        record_changes(update, ABANDONED_BASKETS, stored, lookup(baskets, paid, "slot").where(~is_settled))
 
     return store_writer(views, store, "abandoned_baskets", settle)
 
@@ -135,7 +141,7 @@ def stream_sessions(
     """Keep user sessions current on a stream, extending and joining them when views come late."""
     store = Store(spark, out_dir)
     catch_up(store, sessions_writer, EVENTS.only("id", "user_id", "created_at", "duration_ms"), data_dir, inbox)
-    return store.read(LIVE_SESSIONS).drop("end_date")
+    return current_rows(store.read(LIVE_SESSIONS)).drop("end_date")
 
 
 @job
@@ -146,4 +152,4 @@ def stream_abandoned_baskets(
     store = Store(spark, out_dir).start_from(data_dir, PAGES)
     views = EVENTS.only("id", "user_id", "page_id", "country", "created_at")
     catch_up(store, abandoned_baskets_writer, views, data_dir, inbox)
-    return store.read(ABANDONED_BASKETS).drop("slot", "slot_date")
+    return current_rows(store.read(ABANDONED_BASKETS)).drop("slot", "slot_date")

@@ -1,8 +1,5 @@
 """Live traffic figures. Spark's state remembers who was seen, so a batch costs only as much as it holds."""
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -15,7 +12,7 @@ from footfall.schemas import EVENTS, PAGES, Table
 from footfall.site import TOP_PAGES
 from footfall.sources.scratch import materialize_with
 from footfall.sources.store import Store, Update
-from footfall.streaming.feeds import catch_up
+from footfall.streaming.feeds import catch_up, thin_repeats
 from footfall.streaming.sink import store_writer
 
 LIVE_TOP_PAGES = Table(
@@ -43,7 +40,8 @@ def top_pages_writer(views: DataFrame, store: Store, k: int = TOP_PAGES) -> Data
 
     Counts only grow, so the new winners are among the old ones and the pages that the batch changed.
     """
-    visits = _thin_repeats(views.select(F.upper("country").alias("country"), "page_id", "user_id")).dropDuplicates()
+    visits = views.select(F.upper("country").alias("country"), "page_id", "user_id")
+    visits = thin_repeats(visits, visits.columns).dropDuplicates()
     counts = visits.groupBy("country", "page_id").agg(F.count("*").alias("unique_users"))
 
     def publish(update: Update, changed: DataFrame) -> None:
@@ -54,16 +52,6 @@ def top_pages_writer(views: DataFrame, store: Store, k: int = TOP_PAGES) -> Data
     return store_writer(counts, store, "top_pages", publish, "update")
 
 
-def _thin_repeats(rows: DataFrame) -> DataFrame:
-    """Drop repeats within each Arrow batch, because a stream's ``dropDuplicates`` shuffles every row it gets."""
-
-    def distinct_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
-
-    return rows.mapInArrow(distinct_batches, rows.schema)
-
-
 def hourly_traffic_writer(views: DataFrame, store: Store) -> DataStreamWriter:
     """Upsert the hours that each batch changes, however old they are. Only their days are rewritten."""
     times = {"hour_start": hour_start(F.col("created_at")), "batch_time": F.current_timestamp()}

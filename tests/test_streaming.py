@@ -10,18 +10,19 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from footfall.plans.star.migration import REJECTED_VIEWS, migrate_flat_to_star, rejected_views
-from footfall.schemas import EVENT_LOADS, EVENTS, FLAT_VIEWS, ORDERS, PAGES
+from footfall.plans.star.migration import migrate_flat_to_star, rejected_views
+from footfall.schemas import EVENT_LOADS, EVENTS, FLAT_VIEWS, ORDERS, PAGES, REJECTED_VIEWS
 from footfall.session import SHUFFLE_PARTITIONS, configured
 from footfall.sources.store import Update
 from footfall.sources.tables import read_table
+from footfall.streaming import changes
 from footfall.streaming.feeds import STATE_PARTITIONS_SETTING, state_partitions
 from footfall.streaming.ingest import EVENT_QUARANTINE, stream_drop_replays, stream_ingest_events, stream_migrate_views
 from footfall.streaming.journeys import LIVE_SESSIONS, stream_abandoned_baskets, stream_sessions
 from footfall.streaming.orders import stream_order_report
 from footfall.streaming.traffic import stream_hourly_traffic, stream_top_pages
 from tests.awkward import write_awkward_tables
-from tests.support import NOON, arrow_table, assert_matches_sql, files_of, rows_of, save, view
+from tests.support import NOON, arrow_table, assert_matches_sql, files_of, flat_view, rows_of, save, view
 
 DAY = 86_400
 
@@ -107,15 +108,34 @@ def test_a_streamed_migration_equals_one_in_a_single_run(spark, deliver_with_a_c
     assert len({row[0] for row in pages}) == len({row[1] for row in pages}) == len(pages) > len(earlier)
 
 
-def test_a_late_view_joins_sessions_and_rewrites_only_their_days(deliver, store):
+def test_a_late_view_joins_sessions_and_writes_nothing_else(deliver, store):
     three_days_long = [view(n, 1, 1, 1800 * n) for n in range(2, 147)]
-    deliver(stream_sessions, EVENTS, [view(0, 1, 1), *three_days_long, view(500, 2, 1, DAY), view(501, 2, 1, 9 * DAY)])
-    other_days = [(NOON + timedelta(days=days)).date() for days in (1, 9)]
-    untouched = files_of(store.snapshot().read(LIVE_SESSIONS, other_days))
+    others = [view(500, 2, 1), view(501, 2, 1, 9 * DAY), view(502, 1, 1, -4 * 3600)]
+    deliver(stream_sessions, EVENTS, [view(0, 1, 1), *three_days_long, *others])
+    earlier = store.read(LIVE_SESSIONS)
 
     sessions = deliver(stream_sessions, EVENTS, [view(1, 1, 1, 1800)])
-    assert rows_of(sessions.where("user_id = 1")) == [(1, NOON, NOON + timedelta(hours=73), 147, 14_700)]
-    assert len(untouched) == 2 and untouched < files_of(sessions)
+    assert rows_of(sessions.where("views > 1")) == [(1, NOON, NOON + timedelta(hours=73), 147, 14_700)]
+    assert sessions.count() == 4 and files_of(earlier) < files_of(sessions)
+    written = store.read(LIVE_SESSIONS).exceptAll(earlier)
+    assert rows_of(written.select("views", "change")) == [(1, -1), (145, -1), (147, 1)]
+
+
+def test_a_day_that_many_batches_have_changed_is_compacted(deliver, store, monkeypatch):
+    monkeypatch.setattr(changes, "COMPACT_AFTER_WRITES", 2)
+    for number in range(2):
+        deliver(stream_sessions, EVENTS, [view(number, 1, 1, number)])
+    assert rows_of(store.read(LIVE_SESSIONS).select("views", "change")) == [(2, 1)]
+
+
+def test_a_batch_of_copies_does_not_read_the_stored_views(deliver, store):
+    paths = files_of(deliver(stream_drop_replays, FLAT_VIEWS, [flat_view(1, 1, "/")]))
+    [stored] = [path for path in paths if pq.read_metadata(path).num_rows]
+    content = stored.read_bytes()
+    stored.write_bytes(b"x" * len(content))
+    passed = deliver(stream_drop_replays, FLAT_VIEWS, [flat_view(2, 1, "/"), flat_view(3, None, "/")])
+    stored.write_bytes(content)
+    assert rows_of(passed.select("id")) == [(1,), (3,)]
 
 
 def test_a_placeholder_at_the_end_of_the_calendar_is_a_session_like_any_other(deliver):
@@ -146,3 +166,14 @@ def test_a_second_replay_into_a_store_delivers_nothing_new(spark, data_dir, stor
         assert_matches_sql(stream_order_report(spark, data_dir, out_dir=store.path), stream_order_report, data_dir)
     commits = Path(urlparse(store.path).path, "progress", "order_report", "commits")
     assert sorted(path.name for path in commits.glob("[0-9]")) == ["0", "1", "2"]
+
+
+def test_a_replay_delivers_the_rows_that_a_table_has_gained_and_refuses_one_that_lost_some(spark, store, tmp_path):
+    def report(rows):
+        return rows_of(stream_order_report(spark, save(tmp_path / str(len(rows)), ORDERS, rows), out_dir=store.path))
+
+    order = (5, "a", "10", "paid")
+    assert (2, "Valid orders: 1") in report([order])
+    assert (2, "Valid orders: 3") in report([order, order, (None, "b", "7", "paid")])
+    with pytest.raises(ValueError, match="changed or gone"):
+        report([order, order])
