@@ -9,7 +9,7 @@ from footfall.functions.urls import url_hash
 from footfall.jobs import job
 from footfall.operators.constraints import not_null, orphans, repeated_keys, violations
 from footfall.rules import DEVICE_RULES, EVENT_LOAD_RULES, EVENT_RULES, PAGE_RULES
-from footfall.schemas import DEVICES, EVENT_LOADS, EVENTS, ORDERS, PAGE_OFFERS, PAGES
+from footfall.schemas import DEVICES, EVENT_LOADS, EVENTS, IMPORTED_EVENTS, IMPORTED_PAGES, ORDERS, PAGE_OFFERS, PAGES
 from footfall.sources.tables import read_table, read_tables
 
 
@@ -55,6 +55,12 @@ def check_star_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_star(*read_tables(spark, data_dir, EVENTS, PAGES, DEVICES))
 
 
+@job
+def check_imported_star(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the rows of the imported star that would break each constraint of the tables they are meant for."""
+    return audit_star(*read_tables(spark, data_dir, IMPORTED_EVENTS, IMPORTED_PAGES, DEVICES))
+
+
 @job
 def orphan_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """The waiting fact rows that refer to a page that does not exist."""

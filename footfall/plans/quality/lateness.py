@@ -1,41 +1,38 @@
 """How late views arrive, which tells how long a day's figures keep changing.
 
-Ids rise in order of arrival. A view's delay is how far its time lies behind the latest one that arrived before it.
+Ids rise in order of arrival, but the time of arrival is not recorded. It is taken to be the median time of the block
+of views that arrived just before. A view with a wrong date cannot move that clock, and a run of them moves it only
+while the run lasts.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.times import epoch_seconds
 from footfall.jobs import job
-from footfall.operators.ordered import OrderedGroups
+from footfall.operators.ranking import number_rows
 from footfall.schemas import EVENTS
 from footfall.sources.tables import read_table
 
 DELAYS = {"over_a_minute": 60, "over_an_hour": 3600, "over_a_day": 86_400}
-# Ids are unique, so a block of them holds at most 2**14 views.
-_BLOCK_BITS = 14
-
-
-def with_delay(views: DataFrame) -> DataFrame:
-    """Add ``delay_seconds``. The running maximum is taken within blocks of ids, and carried from block to block."""
-    timed = views.withColumns({"block": F.shiftright("id", _BLOCK_BITS), "second": epoch_seconds(F.col("created_at"))})
-    blocks = timed.groupBy("block").agg(F.max("second").alias("latest")).withColumn("table", F.lit(0))
-    carried = (
-        OrderedGroups.of(blocks, "table", ["block"], hot=[0])
-        .with_neighbours("latest")
-        .with_running_max(before_block=F.col("previous_latest"))
-        .rows()
+BLOCK_VIEWS = 31
+
+
+def with_delay(views: DataFrame, block_views: int = BLOCK_VIEWS) -> DataFrame:
+    """Add ``delay_seconds``: how far a view's time lies behind the arrival clock. It is 0 in the first block."""
+    arrivals = number_rows(views, ["id"], "arrival").withColumns(
+        {"block": F.expr(f"(arrival - 1) div {block_views}"), "second": epoch_seconds(F.col("created_at"))}
     )
-    latest = F.greatest("before_block", F.max("second").over(Window.partitionBy("block").orderBy("id")))
-    return timed.join(carried, "block").select(*views.columns, (latest - F.col("second")).alias("delay_seconds"))
+    clocks = arrivals.groupBy((F.col("block") + 1).alias("block")).agg(F.floor(F.median("second")).alias("clock"))
+    delay = F.greatest(F.col("clock") - F.col("second"), F.lit(0))
+    return arrivals.join(clocks, "block", "left").select(*views.columns, delay.alias("delay_seconds"))
 
 
-def count_late_views(views: DataFrame) -> DataFrame:
+def count_late_views(views: DataFrame, block_views: int = BLOCK_VIEWS) -> DataFrame:
     """Per date of view: all views, those that were late by more than each of ``DELAYS``, and the longest delay."""
     delay = F.col("delay_seconds")
     return (
-        with_delay(views)
+        with_delay(views.select("id", "created_at"), block_views)
         .groupBy(F.col("created_at").cast("date").alias("view_date"))
         .agg(
             F.count("*").alias("views"),
@@ -46,6 +43,9 @@ def count_late_views(views: DataFrame) -> DataFrame:
 
 
 @job
-def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many of each day's views arrived late, and by how much."""
-    return count_late_views(read_table(spark, data_dir, EVENTS))
+def late_arrivals(spark: SparkSession, data_dir: str, *, block_views: int = BLOCK_VIEWS) -> DataFrame:
+    """How many of each day's views arrived late, and by how much.
+
+    Make ``block_views`` more than twice the longest run of late views, or such a run is measured against itself.
+    """
+    return count_late_views(read_table(spark, data_dir, EVENTS), block_views)

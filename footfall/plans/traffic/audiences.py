@@ -1,5 +1,7 @@
 """Exact counts of users: per page, per rolling window, per cohort and per pair of pages."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -64,11 +66,11 @@ def cohort_retention(views: DataFrame) -> DataFrame:
 def compare_audiences(views: DataFrame, k: int) -> DataFrame:
     """Shared users and Jaccard overlap for each pair of the ``k`` pages with the largest audiences.
 
-    A user's pages are folded into one bit mask, and the masks are summed into a ``k`` by ``k`` matrix.
-    Pairs exist only in that matrix, never per user.
+    A user's pages are folded into a bit mask of as many words as it takes, and the masks are summed into a
+    ``k`` by ``k`` matrix. Pairs exist only in that matrix, never per user.
     """
-    if not 0 < k <= _MASK_BITS:
-        raise ValueError(f"k must be from 1 to {_MASK_BITS}")
+    if k < 1:
+        raise ValueError("k must be at least 1")
     views = signed_in(views)
     largest = sorted(top_k(count_visitors(views, "page_id"), "known_users", "page_id", k).collect())
     ids = [row.page_id for row in largest]
@@ -77,9 +79,17 @@ def compare_audiences(views: DataFrame, k: int) -> DataFrame:
 
     slot = (F.array_position(page_at, F.col("page_id")) - 1).cast("int")
     visits = views.where(F.col("page_id").isin(ids)).select("user_id", slot.alias("slot"))
-    masks = visits.groupBy("user_id").agg(F.expr("bit_or(shiftleft(1L, slot)) AS mask")).groupBy("mask").count()
-    members = masks.withColumn("a", F.explode(F.sequence(F.lit(0), F.lit(k - 1)))).where("getbit(mask, a) = 1")
-    shared = F.array(*(F.expr(f"sum(getbit(mask, {b}) * count)") for b in range(k)))
+    words = (
+        F.expr(f"bit_or(if(slot div {_MASK_BITS} = {word}, shiftleft(1L, slot % {_MASK_BITS}), 0))")
+        for word in range(math.ceil(k / _MASK_BITS))
+    )
+    masks = visits.groupBy("user_id").agg(F.array(*words).alias("mask")).groupBy("mask").count()
+
+    def has(slot: int | str) -> str:
+        return f"getbit(mask[int({slot} div {_MASK_BITS})], {slot} % {_MASK_BITS})"
+
+    members = masks.withColumn("a", F.explode(F.sequence(F.lit(0), F.lit(k - 1)))).where(f"{has('a')} = 1")
+    shared = F.array(*(F.expr(f"sum({has(b)} * count)") for b in range(k)))
     cells = members.groupBy("a").agg(shared.alias("row")).select("a", F.posexplode("row").alias("b", "shared"))
 
     a, b = F.col("a"), F.col("b")

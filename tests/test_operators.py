@@ -1,16 +1,17 @@
 """The skew-proof operators give what their plain one-task counterparts give."""
 
 import random
-from itertools import accumulate
+from statistics import median
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from footfall.operators import unique_inserts
 from footfall.operators.ordered import OrderedGroups
 from footfall.operators.ranking import assign_ids, equal_ranges, number_rows, top_k_per_group
 from footfall.operators.sessions import activity_spans, merge_spans, sessionize
-from footfall.operators.skew import hot_keys, lookup
+from footfall.operators.skew import hot_keys, lookup, probably_among
 from footfall.operators.unique_inserts import insertable
 from footfall.plans.journeys.sessions import describe_sessions
 from footfall.plans.quality.lateness import with_delay
@@ -84,14 +85,22 @@ def test_merged_spans_are_the_sessions(spark):
     assert rows_of(merged) == rows_of(describe_sessions(first.union(second)).select(*merged.columns))
 
 
-def test_delays_are_carried_across_blocks_of_ids(spark, at_scale):
+def test_delays_are_measured_from_the_median_of_the_block_before(spark, at_scale):
     draw = random.Random(8)
     ids, seconds = sorted(draw.sample(range(-(10**6), 10**6), 300)), [n + draw.randrange(60) for n in range(300)]
-    delays = with_delay(frame(spark, EVENTS, [view(n, 1, 1, second) for n, second in zip(ids, seconds)]))
-    expected = [latest - second for latest, second in zip(accumulate(seconds, max), seconds)]
+    delays = with_delay(frame(spark, EVENTS, [view(n, 1, 1, second) for n, second in zip(ids, seconds)]), 7)
+    clocks = [0, *(median(seconds[start : start + 7]) for start in range(0, 300, 7))]
+    expected = [max(clocks[arrival // 7] - second, 0) for arrival, second in enumerate(seconds)]
     assert rows_of(delays.select("id", "delay_seconds")) == list(zip(ids, expected))
 
 
+def test_a_bloom_filter_keeps_all_wanted_rows_and_shuffles_none(spark, at_scale):
+    rows = spark.range(100_000).selectExpr("id", "id div 2 AS key")
+    kept = probably_among(rows, spark.range(0, 50_000, 10).selectExpr("id AS key"), "key")
+    assert "SortMergeJoin" not in plan_of(kept)
+    assert kept.where("key % 10 = 0").count() == 10_000 and kept.count() < 10_100
+
+
 def test_top_k_per_group_cuts_groups_down_before_the_shuffle(skewed):
     best = top_k_per_group(skewed, ["key"], "value", "id", 2)
     assert "Partial" in next(line for line in reversed(plan_of(best).splitlines()) if "WindowGroupLimit" in line)
@@ -106,11 +115,11 @@ def test_rows_are_numbered_across_tasks(skewed, at_scale):
     assert [row.n for row in in_order] == list(range(2**40 + 1, 2**40 + 901))
 
 
-@pytest.mark.parametrize("arrivals", [[], [-5, -4, 0, 7], [-(2**63), 0, 2**63 - 1]])
+@pytest.mark.parametrize("arrivals", [[], [-5, -4, 0, 7], [1, 2, 3001], [-(2**63), 0, 2**63 - 1]])
 def test_new_ids_are_unique_and_rise_with_arrival(spark, arrivals):
     rows = columns(spark, [(arrival,) for arrival in arrivals], arrival="bigint")
     ids = [row_id for _, row_id in rows_of(assign_ids(rows, "arrival", after=100))]
-    assert len(ids) == len(arrivals) and ids == sorted(set(ids)) and all(100 < row_id < 200 for row_id in ids)
+    assert ids == list(range(101, 101 + len(arrivals)))
 
 
 def test_equal_ranges_are_even_despite_outliers(spark):
@@ -137,6 +146,7 @@ def one_by_one(offers, stored):
         pytest.param([((n * 7919) % 61, (n * n) % 53) for n in range(300)], 40, id="tangle"),
         pytest.param([(n // 2, (n + 1) // 2) for n in range(5001)], 2001, id="long chain"),
         pytest.param([(k + n // 2, k + (n + 1) // 2) for n in range(30) for k in range(0, 4000, 20)], 30, id="chains"),
+        pytest.param([(n // 2 % 37, (n + 1) // 2 % 41) for n in range(150)], 45, id="rivals blocks apart"),
     ],
 )
 def test_bulk_insert_ignore_equals_inserting_one_by_one(spark, keys, block_rows):
@@ -149,3 +159,13 @@ def test_bulk_insert_ignore_equals_inserting_one_by_one(spark, keys, block_rows)
         block_rows,
     )
     assert rows_of(admitted) == list(one_by_one(offers, stored))
+
+
+def test_a_pass_over_a_chain_writes_no_more_than_its_block(spark, monkeypatch):
+    chain = columns(spark, [(n, n // 2, (n + 1) // 2) for n in range(30)], arrival="bigint", a="bigint", b="bigint")
+    tangled = chain.selectExpr("*", "arrival + 1 AS last_rival", "0 AS tangle", "arrival div 10 AS block")
+    written, materialize = [], unique_inserts.materialize
+    monkeypatch.setattr(unique_inserts, "materialize", lambda rows: written.append(materialize(rows)) or written[-1])
+    winners = [row.arrival for rows in unique_inserts._walk_blocks(tangled, "ab", "arrival") for row in rows.collect()]
+    assert sorted(winners) == list(range(0, 30, 2))
+    assert sum(rows.count() for rows in written) == len(winners)
