@@ -20,11 +20,16 @@ WEEK = 7
 LOOKBACK_WEEKS = 3
 
 
-def predict_returns(views: DataFrame, cutoff: str) -> DataFrame:
-    """Per user seen before the date ``cutoff``: the ``probability`` of a view that week, and if they ``returned``."""
+def predict_returns(views: DataFrame, cutoff: str, lookback_weeks: int = LOOKBACK_WEEKS) -> DataFrame:
+    """Per user seen before the date ``cutoff``: the ``probability`` of a view that week, and if they ``returned``.
+
+    Features describe the last ``lookback_weeks``. A user whose views are all older is scored as absent for that long.
+    """
     day = F.datediff(F.col("created_at").cast("date"), F.lit(cutoff).cast("date")).alias("day")
     days = signed_in(views).groupBy("user_id", day).agg(F.count("*").alias("views"))
-    users = days.groupBy("user_id").agg(_week_from(-WEEK).alias("last_week"), _week_from(0).alias("this_week"))
+    users = days.groupBy("user_id").agg(
+        _week_from(-WEEK, lookback_weeks).alias("last_week"), _week_from(0, lookback_weeks).alias("this_week")
+    )
     users, return_rate = materialize_with(users.where("this_week IS NOT NULL"), F.avg("last_week.label"))
     if return_rate in (None, 0.0, 1.0):
         # Without examples of both outcomes there is nothing to tell users apart by.
@@ -43,23 +48,28 @@ def _learned_chance(examples: DataFrame, features: Column) -> Column:
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
 
 
-def _week_from(start: int) -> Column:
+def _week_from(start: int, lookback_weeks: int) -> Column:
     """Aggregate over a user's days: ``features`` as of day ``start`` and the next week's ``label``.
 
     It is null for a user who was not known by then.
     """
     age = start - F.col("day")
-    recency, lookback = F.min(F.when(age > 0, age)), LOOKBACK_WEEKS * WEEK
+    recency, lookback = F.min(F.when(age > 0, age)), lookback_weeks * WEEK
     counts = [
         F.least(recency, F.lit(lookback)),
         F.sum(F.when(age.between(1, lookback), F.col("views")).otherwise(0)),
-        *(F.count_if(age.between(1, weeks * WEEK)) for weeks in range(1, LOOKBACK_WEEKS + 1)),
+        *(F.count_if(age.between(1, weeks * WEEK)) for weeks in range(1, lookback_weeks + 1)),
     ]
     label = F.bool_or(age.between(1 - WEEK, 0)).cast("double").alias("label")
     return F.when(recency.isNotNull(), F.struct(F.array(*map(F.log1p, counts)).alias("features"), label))
 
 
 @job
-def predict_returning_users(spark: SparkSession, data_dir: str, *, cutoff: str = MODEL_CUTOFF) -> DataFrame:
-    """The chance that each known user comes back in the week from a cutoff, and whether they did."""
-    return predict_returns(read_table(spark, data_dir, EVENTS), cutoff)
+def predict_returning_users(
+    spark: SparkSession, data_dir: str, *, cutoff: str = MODEL_CUTOFF, lookback_weeks: int = LOOKBACK_WEEKS
+) -> DataFrame:
+    """The chance that each known user comes back in the week from a cutoff, and whether they did.
+
+    It is judged by what they did in the ``lookback_weeks`` before.
+    """
+    return predict_returns(read_table(spark, data_dir, EVENTS), cutoff, lookback_weeks)

@@ -1,6 +1,6 @@
 """Accounts that behave like crawlers.
 
-There are no labels, so what is human is learned from the accounts themselves: the median and spread of
+This needs no labels. What is human is learned from the accounts themselves: the median and spread of
 three traits, with each account counted once however much it views. Unlike a clustering, this flags
 nobody when there is no crawler.
 """
@@ -17,8 +17,8 @@ from footfall.site import SESSION_GAP_SECONDS
 from footfall.sources.scratch import materialize
 from footfall.sources.tables import read_table
 
-# An account with fewer views shows too little to be judged, or to teach what is usual.
-LEAST_VIEWS = 10
+# Every account is taken to have so many ordinary views besides its own, so that a few odd ones prove little.
+PRIOR_VIEWS = 5
 ROBOT_SCORE = 3.5
 # The interquartile range of normal data is this many standard deviations.
 _QUARTILE_SIGMAS = 1.349
@@ -47,21 +47,21 @@ def describe_behaviour(views: DataFrame) -> DataFrame:
     )
 
 
-def score_accounts(views: DataFrame, threshold: float = ROBOT_SCORE) -> DataFrame:
+def score_accounts(views: DataFrame, threshold: float = ROBOT_SCORE, prior_views: int = PRIOR_VIEWS) -> DataFrame:
     """``describe_behaviour`` with ``robot_score`` and ``is_robot``.
 
     The score is the middle one of the three traits' distances from the usual, in standard deviations.
-    So a robot must stand out in two of them: one alone may be a keen shopper or a broken timer.
+    So a robot must stand out in two of them: one alone may be a keen shopper or a broken timer. Every
+    account is scored, and its score shrinks towards 0 as if it also had ``prior_views`` ordinary views.
     """
     accounts = materialize(describe_behaviour(views))
     traits = [F.log1p("peak_views"), -F.log1p("seconds_per_view"), -F.log1p("typical_ms")]
-    is_judged = F.col("views") >= LEAST_VIEWS
-    quartiles = accounts.where(is_judged).agg(*(F.percentile_approx(trait, [0.25, 0.5, 0.75]) for trait in traits))
+    quartiles = accounts.agg(*(F.percentile_approx(trait, [0.25, 0.5, 0.75]) for trait in traits))
     distances = []
     for trait, learned in zip(traits, quartiles.first()):
         low, usual, high = learned or (0.0, 0.0, 0.0)
         distances.append(F.zeroifnull((trait - usual) / max((high - low) / _QUARTILE_SIGMAS, _LEAST_SPREAD)))
-    score = F.when(is_judged, F.sort_array(F.array(*distances))[1]).otherwise(0.0)
+    score = F.sort_array(F.array(*distances))[1] * F.col("views") / (F.col("views") + prior_views)
     return accounts.withColumn("robot_score", score).withColumn("is_robot", F.col("robot_score") > threshold)
 
 
@@ -86,13 +86,17 @@ def discount_robots(views: DataFrame, accounts: DataFrame) -> DataFrame:
 
 
 @job
-def detect_robot_users(spark: SparkSession, data_dir: str, *, threshold: float = ROBOT_SCORE) -> DataFrame:
+def detect_robot_users(
+    spark: SparkSession, data_dir: str, *, threshold: float = ROBOT_SCORE, prior_views: int = PRIOR_VIEWS
+) -> DataFrame:
     """Score every account on how much it behaves like a crawler, so that reports can leave those out."""
-    return score_accounts(read_table(spark, data_dir, EVENTS), threshold)
+    return score_accounts(read_table(spark, data_dir, EVENTS), threshold, prior_views)
 
 
 @job
-def robot_share_by_page(spark: SparkSession, data_dir: str, *, threshold: float = ROBOT_SCORE) -> DataFrame:
+def robot_share_by_page(
+    spark: SparkSession, data_dir: str, *, threshold: float = ROBOT_SCORE, prior_views: int = PRIOR_VIEWS
+) -> DataFrame:
     """How many of each page's views come from crawlers, and its mean duration without them."""
     views = read_table(spark, data_dir, EVENTS)
-    return discount_robots(views, score_accounts(views, threshold))
+    return discount_robots(views, score_accounts(views, threshold, prior_views))

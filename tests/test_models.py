@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.times import time_literal
 from footfall.operators.views import split_at
+from footfall.plans.models.audit import audit_accounts
 from footfall.plans.models.durations import predict_durations, predict_view_durations
 from footfall.plans.models.forecast import forecast_hourly_views, forecast_views
 from footfall.plans.models.recommendations import recommend_items, recommend_pages
@@ -168,3 +169,18 @@ def test_a_robot_must_stand_out_in_two_traits(spark):
     assert score_accounts(humans).where("is_robot").isEmpty()
     by_page = rows_of(discount_robots(views, accounts))
     assert (by_page[0], by_page[-1]) == ((0, 22, 1, 1 / 22, 40000 / 21), (399, 1, 1, 1.0, None))
+
+
+def test_an_account_with_few_views_is_scored_but_given_the_benefit_of_the_doubt(spark):
+    people = [view(100 * user + n, user, n, n * (40 + user), duration_ms=2000) for user in range(20) for n in range(12)]
+    hasty = [view(100 * user + n, user, n, n, duration_ms=20) for user in (32, 34, 38) for n in range(user - 30)]
+    scores = score_accounts(frame(spark, EVENTS, people + hasty)).where("user_id > 30").orderBy("views")
+    of_two, of_four, of_eight = (row.robot_score for row in scores.collect())
+    assert 0 < of_two < of_four < of_eight
+
+
+def test_audited_accounts_are_judged_like_the_held_out_verdicts(spark, data_dir):
+    accounts = audit_accounts(spark, data_dir).toPandas()
+    assert len(accounts) == pd.read_parquet(f"{data_dir}/audit_views.parquet").user_id.nunique()
+    judged = accounts[accounts.held_out & accounts.verdict.isin(["person", "crawler"])]
+    assert (judged.is_robot == (judged.verdict == "crawler")).mean() > 0.8 > (judged.verdict == "person").mean()
