@@ -6,13 +6,13 @@ import json
 import logging
 import sys
 import typing
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
 
 from pyspark.sql import DataFrame
 
-from footfall.jobs import all_jobs
+from footfall.jobs import Job, all_jobs
 from footfall.session import build_session
 from footfall.sources.scratch import scratch_space
 
@@ -21,16 +21,17 @@ log = logging.getLogger("footfall")
 LOG_FORMAT = logging.Formatter("[%(asctime)s] [%(levelname)s] %(message)s", "%Y-%m-%d %H:%M:%S")
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one job. Returns the exit status: 0, or 1 after logging why the job failed."""
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> int:
+    """Run one of ``jobs``, by default the library's. Returns the exit status: 0, or 1 after logging why it failed."""
+    jobs = jobs or all_jobs()
+    options = vars(build_parser(jobs).parse_args(arguments))
     name, data_dir, save, show, log_file = map(options.pop, ("job", "data_dir", "save", "show", "log_file"))
     with _logging_to(log_file):
         log.info("%s started on %s", name, data_dir)
         try:
             spark = build_session()
             with scratch_space(spark):
-                _deliver(all_jobs()[name](spark, data_dir, **options), save, show)
+                _deliver(jobs[name](spark, data_dir, **options), save, show)
         except Exception as error:
             log.error("%s failed: %s", name, error)
             return 1
@@ -38,11 +39,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
     """One subcommand per job, with the job's keyword parameters as its options."""
-    parser = argparse.ArgumentParser(prog="footfall", description="Page-view and order analytics on Spark.")
+    parser = argparse.ArgumentParser(prog="footfall", description="Run a Spark job on a folder of tables.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, function in all_jobs().items():
+    for name, function in jobs.items():
         description = inspect.getdoc(function)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.add_argument("data_dir", help="folder of the input tables, each as NAME.parquet")

@@ -45,11 +45,11 @@ def test_connection_properties_come_from_a_file(tmp_path):
     properties = {"user": "loader", "password": "not-a-real-one"}
     (tmp_path / "database.json").write_text(json.dumps(properties))
     arguments = ["load_events_to_database", "data", "--properties", str(tmp_path / "database.json"), "--flat"]
-    options = build_parser().parse_args(arguments)
+    options = build_parser(all_jobs()).parse_args(arguments)
     assert (options.properties, options.flat, options.batch_size) == (properties, True, 200)
 
 
 def test_every_job_is_in_the_help_and_in_the_readme():
     readme = (Path(__file__).parent.parent / "README.md").read_text(encoding="utf-8")
-    help_text = build_parser().format_help()
+    help_text = build_parser(all_jobs()).format_help()
     assert [name for name in all_jobs() if name not in help_text or f"`{name}`" not in readme] == []
