@@ -4,9 +4,12 @@ A stage is a function of a session, the documents that the stage before it kept,
 written as Parquet to the cluster's shared folder and read back, so no stage is computed twice.
 """
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.cli import main
 from footfall.llm.decontamination import drop_contaminated, find_contamination
 from footfall.llm.frames import is_held_out, one_row_per_id, stored
 from footfall.llm.language import UNDETERMINED, identify_language, learn_profiles
@@ -74,3 +77,7 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, data_dir))
     return docs
+
+
+if __name__ == "__main__":
+    sys.exit(main(jobs={"run": run}))

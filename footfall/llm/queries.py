@@ -135,6 +135,23 @@ def chat_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+CORPUS_JOBS = {
+    job.__name__: job
+    for job in (
+        quality_scores,
+        toxicity_scores,
+        personal_data_spans,
+        near_duplicate_groups,
+        language_model_scores,
+        packed_pieces,
+        benchmark_overlap,
+        nearest_embeddings,
+        document_languages,
+        chat_perspectives,
+    )
+}
+
+
 def _verdict(threshold: float) -> list[Column | str]:
     predicted = (F.col("score") >= threshold).cast("int")
     return ["doc_id", is_held_out().alias("held_out"), "score", predicted.alias("predicted")]
