@@ -27,7 +27,7 @@ SIMILARITY_PERCENT = 80
 BLOCK_SHINGLES = 2**20
 
 # The first step looks at one more shingle than it must for every so many in a set.
-_SHINGLES_PER_WITNESS = 16
+_SHINGLES_PER_WITNESS = 8
 # A set fills this much of a block at least, which bounds the sets in a block as well as the shingles.
 _LEAST_LOAD = 512
 
