@@ -38,6 +38,9 @@ BLOCK_BYTES = 6 * 2**20
 SHARD_NGRAMS = 2**20
 
 _RUNS = "shard long, block long, ngrams binary, counts binary"
+# Nearly all counts are small, so they travel as one byte. From this value on, the true count follows separately.
+_LARGE_COUNT = 255
+_FOUND = "block long, shard long, counts binary, large_counts binary"
 _SCORES = "doc_id long, n_words long, n_unseen long, n_backoffs long, log10_score double"
 
 
@@ -74,8 +77,7 @@ def score_with_backoff(
         if not leave_out:
             table = _explode_ngrams(counted, n, shards).withColumn("block", F.lit(None))
             runs = runs.withColumn("counts", F.lit(None)).unionByName(table)
-        found = runs.groupBy("shard").applyInArrow(_join_with_counts, "block long, shard long, counts binary")
-        return stored(found).withColumn("n", F.lit(n))
+        return stored(runs.groupBy("shard").applyInArrow(_join_with_counts, _FOUND)).withColumn("n", F.lit(n))
 
     counts = reduce(DataFrame.union, map(look_up, range(1, order + 1)))
     by_block = blocks.groupBy("block").cogroup(counts.groupBy("block"))
@@ -153,8 +155,18 @@ def _join_with_counts(runs: pa.Table) -> pa.Table:
     keys, rows = np.unique(ngrams, return_inverse=True)
     table = np.zeros(len(keys), np.int64)
     np.add.at(table, rows[np.repeat(is_counted, lengths)], flat_packed(runs["counts"], np.int32)[0].astype(np.int64))
-    found = packed_column(table[rows[np.repeat(is_asking, lengths)]], lengths[is_asking])
-    return runs.select(["block", "shard"]).filter(is_asking).append_column("counts", found)
+    counts, lengths = table[rows[np.repeat(is_asking, lengths)]], lengths[is_asking]
+    is_large = counts >= _LARGE_COUNT
+    small = packed_column(counts.clip(max=_LARGE_COUNT).astype(np.uint8), lengths)
+    large = packed_column(counts[is_large], np.diff(offsets(is_large)[offsets(lengths)]))
+    found = runs.select(["block", "shard"]).filter(is_asking)
+    return found.append_column("counts", small).append_column("large_counts", large)
+
+
+def _counts_of(found: pa.Table) -> np.ndarray:
+    counts = flat_packed(found["counts"], np.uint8)[0].astype(np.int64)
+    counts[counts == _LARGE_COUNT] = flat_packed(found["large_counts"], np.int64)[0]
+    return counts
 
 
 def _score_block(blocks: pa.Table, found: pa.Table, order: int, factor: float, total: int, leave_out: bool) -> pa.Table:
@@ -164,7 +176,7 @@ def _score_block(blocks: pa.Table, found: pa.Table, order: int, factor: float, t
     for n in range(1, order + 1):
         ends, ngrams = block.ngrams(n)
         rows = np.unique(ngrams, return_inverse=True)[1]
-        counts = flat_packed(found.filter(pc.field("n") == n)["counts"], np.int64)[0][rows]
+        counts = _counts_of(found.filter(pc.field("n") == n))[rows]
         if leave_out:
             _, own_rows, own = np.unique(block.document[ends] << 32 | rows, return_inverse=True, return_counts=True)
             counts -= own[own_rows]
