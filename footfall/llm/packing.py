@@ -28,7 +28,7 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 # Token ids are kept as little-endian unsigned 32-bit numbers in binary columns.
 ID_TYPE = np.dtype("<u4")
 
-_CHUNK_BYTES = 8 * 2**20
+_CHUNK_BYTES = 6 * 2**20
 _ENCODED_AT_ONCE_BYTES = 2**16
 _WORDS_PER_PART = 64
 _REMEMBERED_WORDS = 2**20
@@ -84,6 +84,8 @@ def pack_documents(
                     }
                 )
                 tokens_before += len(ids)
+                # Arrow would keep its freed hash tables, also while the worker idles after the task.
+                pa.default_memory_pool().release_unused()
 
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     tokenized = stored(
