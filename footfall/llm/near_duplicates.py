@@ -1,11 +1,12 @@
 """An exact Jaccard self-join of documents over word shingles, and the groups of near duplicates that it yields.
 
-Spark narrows the work down in four steps, none of which can lose a link:
+Spark narrows the work down in five steps, none of which can lose a link:
 
 1. Documents that share too few of their lowest shingles with anyone are set aside.
 2. Equal shingle sets become one, so that copies cost nothing further.
 3. Each set is cut to its prefix of rarest shingles. Similar sets share one, and boilerplate drops out.
-4. Sets are dealt into blocks of bounded size. Two blocks meet in a task only if their prefixes overlap.
+4. Twins become one too: sets that differ only in shingles of their own, as the pages of one template do.
+5. Sets are dealt into blocks of bounded size. Two blocks meet in a task only if their prefixes overlap.
 
 Each task joins its sets by ``set_relations`` and returns a spanning forest and link counts, not the pairs.
 """
@@ -54,23 +55,22 @@ def join_similar(
     screened = stored(_screen(docs, shingle_words, percent))
     suspects = docs.join(join_side(screened.where(~F.col("is_alone")).select("doc_id")), "doc_id", "left_semi")
     members, sets = _collapse_copies(suspects, shingle_words)
+    prefixes = _shared_prefixes(sets, percent)
+    twins = _collapse_twins(prefixes)
 
-    tiles = _visits(_shared_prefixes(sets, percent), block_shingles).join(sets, "set_id")
-    tiles = tiles.select("first_block", "second_block", "is_first", "set_id", "copies", "shingles")
+    visits = _visits(twins.select("set_id", "n_shingles", F.explode("prefix").alias("shingle")), block_shingles)
+    tiles = visits.join(twins.select("set_id", "documents"), "set_id").join(sets.select("set_id", "shingles"), "set_id")
     joined = tiles.groupBy("first_block", "second_block").applyInArrow(
         lambda blocks, tile: _join_tile(tile, blocks[0] == blocks[1], percent), "set_id long, root long, n_links long"
     )
-    joined = stored(joined)
-    components = connected_components(joined.selectExpr("set_id AS src", "root AS dst").distinct())
 
-    degrees = joined.groupBy("set_id").agg(F.sum("n_links").alias("n_links"))
-    groups = sets.select("digest", "set_id", "copies").join(degrees, "set_id", "left")
-    groups = stored(groups.join(components.toDF("set_id", "component"), "set_id", "left"))
-    grouped = lookup(members, groups, "digest").selectExpr(
+    outcomes = prefixes.select("set_id", "likeness").join(_outcomes(twins, stored(joined)), "likeness")
+    outcomes = stored(sets.select("digest", "set_id", "copies").join(outcomes.drop("likeness"), "set_id", "left"))
+    grouped = lookup(members, outcomes, "digest").selectExpr(
         "doc_id",
         "n_shingles",
         "coalesce(component, set_id, doc_id) AS component_id",
-        "zeroifnull(n_links) + zeroifnull(copies - 1) AS n_links",
+        "zeroifnull(outer_links) + coalesce(inner_links, copies - 1, 0) AS n_links",
     )
     return grouped.union(screened.where("is_alone").selectExpr("doc_id", "n_shingles", "doc_id", "0L"))
 
@@ -133,14 +133,45 @@ def _collapse_copies(docs: DataFrame, shingle_words: int) -> tuple[DataFrame, Da
 
 
 def _shared_prefixes(sets: DataFrame, percent: int) -> DataFrame:
-    """The shingles in each set's prefix, rarest first, less those that no other set has."""
-    entries = sets.select("set_id", "n_shingles", F.explode("shingles").alias("shingle"))
+    """Each set's ``prefix``, rarest first, less the shingles that no other set has. Sets left without one go.
+
+    Twins have the same ``likeness``: the same size and the same shared shingles.
+    """
+    entries = sets.select("set_id", "n_shingles", "copies", F.explode("shingles").alias("shingle"))
     # Stored, so that both sides of the join are shuffled anew and Spark may split the partition of a hot shingle.
     frequencies = stored(entries.groupBy("shingle").count().where("count > 1"))
-    by_set = entries.join(frequencies, "shingle").groupBy("set_id", "n_shingles")
-    shared = by_set.agg(F.sort_array(F.collect_list(F.struct("count", "shingle"))).alias("shared"))
-    prefix = F.slice("shared.shingle", 1, F.greatest(F.size("shared") - _least_overlap(percent) + 1, F.lit(0)))
-    return stored(shared.select("set_id", "n_shingles", F.explode(prefix).alias("shingle")))
+    by_set = entries.join(frequencies, "shingle").groupBy("set_id", "n_shingles", "copies")
+    shared = by_set.agg(F.sort_array(F.collect_list(F.struct("count", "shingle")))["shingle"].alias("shared"))
+    size, n_shared = F.col("n_shingles"), F.size("shared")
+    described = shared.where(n_shared >= _least_overlap(percent)).withColumns(
+        {
+            "prefix": F.slice("shared", 1, n_shared - _least_overlap(percent) + 1),
+            "likeness": F.concat_ws(":", size, F.xxhash64("shared"), F.hash("shared")),
+            "twins_link": 100 * n_shared >= percent * (2 * size - n_shared),
+        }
+    )
+    return stored(described.drop("shared"))
+
+
+def _collapse_twins(prefixes: DataFrame) -> DataFrame:
+    """The lowest set of each likeness, with the ``documents`` of all. Twins overlap equally with any other set."""
+    alike = (F.first(name).alias(name) for name in ("n_shingles", "prefix", "twins_link"))
+    twins = prefixes.groupBy("likeness")
+    return stored(twins.agg(F.min("set_id").alias("set_id"), F.sum("copies").alias("documents"), *alike))
+
+
+def _outcomes(twins: DataFrame, joined: DataFrame) -> DataFrame:
+    """Per likeness, a document's ``outer_links``; its ``inner_links`` if twins link; its ``component`` if any do."""
+    components = connected_components(joined.selectExpr("set_id AS src", "root AS dst").distinct())
+    degrees = joined.groupBy("set_id").agg(F.sum("n_links").alias("outer_links"))
+    linked = twins.join(degrees, "set_id", "left").join(components.toDF("set_id", "component"), "set_id", "left")
+    outcomes = linked.selectExpr(
+        "likeness",
+        "outer_links",
+        "if(twins_link, documents - 1, NULL) AS inner_links",
+        "if(twins_link OR outer_links > 0, coalesce(component, set_id), NULL) AS component",
+    )
+    return stored(outcomes)
 
 
 def _visits(prefixes: DataFrame, block_shingles: int) -> DataFrame:

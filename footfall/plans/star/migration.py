@@ -11,7 +11,7 @@ from footfall.functions.times import Moment, parse_time, time_literal
 from footfall.functions.urls import url_hash
 from footfall.jobs import job
 from footfall.operators.constraints import reasons
-from footfall.operators.costly import computed_once
+from footfall.operators.costly import computed_once, is_small, over_all_cores
 from footfall.operators.ranking import best_first, number_rows
 from footfall.operators.skew import lookup
 from footfall.operators.views import in_country, in_period, with_page
@@ -56,7 +56,10 @@ def migrate_views(
     The flat views are read and judged once. Pages, facts and rejects are made from that result and are part of
     one update, so no reader ever sees a view without its page.
     """
-    judged = judge_views(_unhandled(update, flat_views.select(*FLAT_VIEWS.columns), id_range))
+    flat_views = flat_views.select(*FLAT_VIEWS.columns)
+    if is_small(flat_views):
+        flat_views = over_all_cores(flat_views, "id")
+    judged = judge_views(_unhandled(update, flat_views, id_range))
     verdict = F.when(F.col("is_taken"), "taken").when(F.col("reasons") != "", "rejected").otherwise("accepted")
     is_accepted = F.col("verdict") == "accepted"
     judged = judged.withColumn("verdict", verdict).withColumns(

@@ -5,6 +5,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from footfall.llm import near_duplicates
 from footfall.llm.near_duplicates import join_similar, keep_one_of_each_group
 from footfall.llm.set_relations import BlockIndex, similar_sets
 from tests.llm.support import by_id, texts, with_clashing, words
@@ -72,6 +73,20 @@ def test_groups_and_links_match_all_pairs(spark, draw, without_broadcasts, shing
     assert {doc_id: tuple(row) for doc_id, row in found.items()} == brute_force(docs, shingle_words, percent)
 
 
+def test_the_pages_of_a_template_enter_the_join_as_one_set(spark, draw, monkeypatch):
+    entered, visits = [], near_duplicates._visits
+    monkeypatch.setattr(near_duplicates, "_visits", lambda *arguments: entered.append(visits(*arguments)) or entered[0])
+    # Pages of the first template link to each other, those of the second only to the bare template, the rest to none.
+    close, loose, apart = (words(draw, 104) for _ in range(3))
+    endings = [(close, 2), (loose, 20), (apart, 20)]
+    corpus = [[*text, *(f"own{page}x{n}" for n in range(length))] for page in range(60) for text, length in endings]
+    docs = [(doc_id, " ".join(own)) for doc_id, own in enumerate([*corpus, *corpus[3:6], loose])]
+    found = by_id(join_similar(texts(spark, docs)))
+    assert {doc_id: tuple(row) for doc_id, row in found.items()} == brute_force(docs)
+    assert [found[doc_id][2:] for doc_id in range(3, 9)] == [(0, 60), (1, 2), (5, 1), (0, 60), (1, 1), (8, 0)]
+    assert entered[0].count() == 2
+
+
 def test_odd_rows_and_very_long_texts(spark, draw):
     long_text, head = words(draw, 60_000), words(draw, 9)
     docs = [
