@@ -204,11 +204,11 @@ def _visits(prefixes: DataFrame, block_shingles: int) -> DataFrame:
 
 def _join_tile(tile: pa.Table, is_one_block: bool, percent: int) -> pa.Table:
     """The links within one block, or between two: per set the documents it links to, and its tree's ``root``."""
-    set_ids, copies, is_first = (tile[name].to_numpy() for name in ("set_id", "copies", "is_first"))
+    set_ids, documents, is_first = (tile[name].to_numpy() for name in ("set_id", "documents", "is_first"))
     roots, n_links = set_ids.copy(), np.zeros(len(tile), np.int64)
     for number, similar in similar_sets(*flat_lists(tile["shingles"]), percent):
         is_counted = similar != number if is_one_block else is_first[similar] != is_first[number]
-        n_links[number] = copies[similar[is_counted]].sum()
+        n_links[number] = documents[similar[is_counted]].sum()
         met = roots[similar]
         if met.min() < met.max():
             roots[np.isin(roots, met)] = met.min()

@@ -78,8 +78,8 @@ def test_the_pages_of_a_template_enter_the_join_as_one_set(spark, draw, monkeypa
     monkeypatch.setattr(near_duplicates, "_visits", lambda *arguments: entered.append(visits(*arguments)) or entered[0])
     # Pages of the first template link to each other, those of the second only to the bare template, the rest to none.
     close, loose, apart = (words(draw, 104) for _ in range(3))
-    endings = [(close, 2), (loose, 20), (apart, 20)]
-    corpus = [[*text, *(f"own{page}x{n}" for n in range(length))] for page in range(60) for text, length in endings]
+    pages = [(close, 2), (loose, 20), (apart, 20)] * 60
+    corpus = [[*text, *(f"own{page}x{n}" for n in range(ending))] for page, (text, ending) in enumerate(pages)]
     docs = [(doc_id, " ".join(own)) for doc_id, own in enumerate([*corpus, *corpus[3:6], loose])]
     found = by_id(join_similar(texts(spark, docs)))
     assert {doc_id: tuple(row) for doc_id, row in found.items()} == brute_force(docs)
