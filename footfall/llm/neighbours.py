@@ -20,6 +20,7 @@ from footfall.llm.batches import flat_lists, list_column, offsets, ranges, run_s
 from footfall.llm.frames import bounded_sample, join_side, stored
 from footfall.llm.kmeans_tree import KMeansTree
 from footfall.operators.ranking import top_k_per_group
+from footfall.operators.skew import tasks_for
 
 SAMPLE_VALUES = 2**21
 BRANCHING = 16
@@ -154,6 +155,8 @@ def search(index: VectorIndex, queries: DataFrame, k: int, visits: int, tile_row
         return pa.Table.from_batches(_best_matches(query_ids, points, rows, k, asking["leaves"]), _MATCH_SCHEMA)
 
     routes = _distinct_queries(queries, dimensions)
+    # A walk costs far more than its query's bytes suggest, so Spark would merge too many into one task.
+    routes = routes.repartition(tasks_for(routes), F.xxhash64("vec_id"))
     routes = stored(routes.mapInArrow(route, "vec_id long, vector array<double>, shard long, leaves array<int>"))
     lanes = join_side(routes.groupBy("shard").agg(F.ceil(F.count("*") / tile_rows).alias("lanes")))
     routes = routes.join(lanes, "shard").withColumn("lane", F.pmod(F.xxhash64("vec_id"), "lanes"))
