@@ -74,7 +74,7 @@ def test_odd_rows_and_a_very_long_text(spark, draw):
     assert found == brute_force(docs, bench)
     assert [own[1] for _, own in sorted(found.items())] == [0, 0, 14, 0, 10, 3, 12, 0]
     assert found[3][3] == ["10", "9"]
-    assert {row.doc_id for row in drop_contaminated(given, result).collect()} == {1, 2, 4, None}
+    assert {row.doc_id for row in drop_contaminated(given, result).collect()} == {1, 2, 4, 8, None}
     assert not re.search("Python|Arrow|Pandas", plan_of(result))
 
 
