@@ -14,26 +14,30 @@ from footfall.llm.frames import bounded_sample, identified_texts, join_side
 
 TEXTS_PER_CLASS = 2_000
 BYTES_PER_CLASS = 8 * 2**20
+BYTES_PER_TEXT = 2**18
 DEFAULT_THRESHOLD = 0.5
 LEAST_EXAMPLES = 10
 
 _THRESHOLD_STEPS = 100
-# No single text may take more than this part of its class's bytes in the training sample.
-_LARGEST_SHARE = 1 / 32
 
 
 def fit_toxicity_model(
-    docs: DataFrame, labels: DataFrame, texts_per_class: int = TEXTS_PER_CLASS, bytes_per_class: int = BYTES_PER_CLASS
+    docs: DataFrame,
+    labels: DataFrame,
+    texts_per_class: int = TEXTS_PER_CLASS,
+    bytes_per_class: int = BYTES_PER_CLASS,
+    bytes_per_text: int = BYTES_PER_TEXT,
 ) -> ConvolutionalClassifier:
     """Train on the documents (``doc_id``, ``text``) that ``labels`` (``doc_id``, ``toxic``) mark with 0 or 1.
 
-    The sample holds whole texts, for each class at most ``texts_per_class`` and ``bytes_per_class``. Copies of a text
-    count once, null labels teach nothing, and a document that is labelled both ways is toxic.
+    The sample holds whole texts, for each class at most ``texts_per_class`` and ``bytes_per_class``. A text of more
+    than ``bytes_per_text`` is not in it, so that a few long ones cannot crowd out the rest. Copies of a text count
+    once, null labels teach nothing, and a document that is labelled both ways is toxic.
     """
     labels = _one_label_each(labels)
     clean, toxic = (bounded_sample(labels.where(F.col("toxic") == own), "doc_id", texts_per_class) for own in (0, 1))
     sample = identified_texts(docs).join(F.broadcast(clean.union(toxic)), "doc_id").drop("doc_id")
-    sample = sample.where(F.octet_length("text") <= bytes_per_class * _LARGEST_SHARE).distinct()
+    sample = sample.where(F.octet_length("text") <= bytes_per_text).distinct()
     in_turn = Window.partitionBy("toxic").orderBy(F.xxhash64("text"), "text")
     sample = sample.withColumn("filled", F.sum(F.octet_length("text")).over(in_turn))
     rows = sorted(sample.where(F.col("filled") <= bytes_per_class).select("toxic", "filled", "text").collect())

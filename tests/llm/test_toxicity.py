@@ -3,6 +3,7 @@ import random
 import numpy as np
 import pytest
 
+from footfall.llm import toxicity
 from footfall.llm.convnet import ConvolutionalClassifier
 from footfall.llm.toxicity import calibrate_thresholds, fit_toxicity_model, flag_toxic, score_toxicity
 from tests.llm.support import SYLLABLES, by_id, table, texts, with_clashing, words
@@ -33,6 +34,14 @@ def test_held_out_comments_are_told_apart(spark, model, draw):
     assert sum((row.score >= 0.5) == (number % 2 == 0) for number, row in scores.items()) >= 198
 
 
+def test_the_training_sample_keeps_its_bounds_and_cuts_no_text(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "ConvolutionalClassifier", lambda sample, labels: dict(zip(sample, labels)))
+    docs = [(number, f"{number:02}" * (5 if number < 20 else 6)) for number in range(40)]
+    labels = table(spark, LABELS, [(number, number % 2) for number in range(40)])
+    sample = fit_toxicity_model(texts(spark, docs), labels, bytes_per_class=35, bytes_per_text=10)
+    assert sorted(sample.values()) == [False] * 3 + [True] * 3 and set(sample) <= {text for _, text in docs[:20]}
+
+
 def test_wide_filters_learn_a_phrase_whose_words_are_harmless_apart(draw):
     def sentence(is_toxic: bool) -> str:
         drawn, at = words(draw, 8), draw.randrange(4)
