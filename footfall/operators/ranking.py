@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from footfall.operators.skew import lookup
 from footfall.sources.scratch import materialize
 
+_HIGHEST_BIGINT = 2**63 - 1
+
 
 def best_first(metric: str, tie_key: str) -> list[Column]:
     """The order of every ranking: highest metric first, ties to the lowest key, a null key last."""
@@ -44,9 +46,12 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, after
     """Number all rows consecutively from ``after + 1`` in a unique ``order``.
 
     Rows are sorted across tasks and written down; only the size of each sorted slice is collected.
+    Raises ``OverflowError`` if the last number would not fit 64 bits.
     """
     placed = materialize(rows.orderBy(*order).withColumns({"_slice": F.spark_partition_id(), name: position_in_task()}))
     sizes = dict(placed.groupBy("_slice").count().collect())
+    if after + sum(sizes.values()) > _HIGHEST_BIGINT:
+        raise OverflowError(f"{name} has no room for {sum(sizes.values())} more rows after {after}")
     firsts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=after + 1)
     first_of_slice = F.expr(f"array({', '.join(f'{first}L' for first in firsts)})[_slice]")
     return placed.withColumn(name, first_of_slice + F.col(name)).drop("_slice")

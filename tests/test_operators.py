@@ -122,6 +122,13 @@ def test_new_ids_are_unique_and_rise_with_arrival(spark, arrivals):
     assert ids == list(range(101, 101 + len(arrivals)))
 
 
+def test_new_ids_reach_the_last_bigint_and_are_refused_beyond_it(spark):
+    rows = columns(spark, [(1,), (2,)], arrival="bigint")
+    assert [row_id for _, row_id in rows_of(assign_ids(rows, "arrival", after=2**63 - 3))] == [2**63 - 2, 2**63 - 1]
+    with pytest.raises(OverflowError, match="no room for 2 more rows"):
+        assign_ids(rows, "arrival", after=2**63 - 2)
+
+
 def test_equal_ranges_are_even_despite_outliers(spark):
     values = [*range(299), 10**18 + 1]
     rows = columns(spark, [(n,) for n in values], n="bigint")
