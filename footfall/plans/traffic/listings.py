@@ -10,7 +10,7 @@ from footfall.functions.times import Moment
 from footfall.functions.urls import url_hash
 from footfall.jobs import job
 from footfall.operators.ordered import OrderedGroups
-from footfall.operators.skew import hot_keys, lookup
+from footfall.operators.skew import fits_broadcast, hot_keys, lookup
 from footfall.operators.views import (
     in_country,
     in_period,
@@ -30,6 +30,9 @@ from footfall.sources.tables import read_table, read_tables
 
 def describe_views(views: DataFrame, pages: DataFrame, devices: DataFrame) -> DataFrame:
     """Every view of a known page with its URL and device name, newest first and then by id."""
+    if fits_broadcast(pages) and fits_broadcast(devices):
+        # Broadcast joins keep these ranges for the sort, so each view is joined once and no URL is shuffled.
+        views = views.repartitionByRange(F.desc("created_at"), "id")
     paged = with_page(views, pages, "inner", url_text=F.col("url_text"), url_hash=F.col("url_hash"))
     listing = with_device_name(paged, devices).select(
         F.col("id").alias("event_id"),

@@ -52,6 +52,11 @@ def test_large_tables_are_never_broadcast_gathered_or_sent_to_python(plan, name)
     assert not re.search("Broadcast|Cartesian|SinglePartition|Python|InPandas|InArrow", plan(name))
 
 
+def test_views_are_shuffled_once_and_before_small_dimensions_widen_them(spark, data_root):
+    steps = plan_of(all_jobs()["view_details"](spark, f"{data_root}/sf0.001"))
+    assert re.findall("BroadcastHashJoin|rangepartitioning", steps) == ["BroadcastHashJoin"] * 2 + ["rangepartitioning"]
+
+
 def test_sessions_of_ordinary_users_take_one_shuffle(plan):
     assert plan("user_sessions").count("Exchange") == 1
 
