@@ -1,8 +1,8 @@
 """How late views arrive, which tells how long a day's figures keep changing.
 
-Ids rise in order of arrival, but the time of arrival is not recorded. It is taken to be the median time of the block
-of views that arrived just before. A view with a wrong date cannot move that clock, and a run of them moves it only
-while the run lasts.
+Ids rise in order of arrival, but the time of arrival is not recorded. It is taken to be the latest median time of
+all the blocks of views that arrived before. That clock never falls back, so a backlog of any length is late as a
+whole, and a single view with a wrong date cannot move it.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.times import epoch_seconds
 from footfall.jobs import job
+from footfall.operators.ordered import OrderedGroups
 from footfall.operators.ranking import number_rows
 from footfall.schemas import EVENTS
 from footfall.sources.tables import read_table
@@ -23,7 +24,10 @@ def with_delay(views: DataFrame, block_views: int = BLOCK_VIEWS) -> DataFrame:
     arrivals = number_rows(views, ["id"], "arrival").withColumns(
         {"block": F.expr(f"(arrival - 1) div {block_views}"), "second": epoch_seconds(F.col("created_at"))}
     )
-    clocks = arrivals.groupBy((F.col("block") + 1).alias("block")).agg(F.floor(F.median("second")).alias("clock"))
+    medians = arrivals.groupBy((F.col("block") + 1).alias("block")).agg(F.floor(F.median("second")).alias("median"))
+    # The blocks form one group that grows with the table, so it is sliced across tasks.
+    blocks = OrderedGroups.of(medians.withColumn("feed", F.lit(0)), "feed", ["block"], hot=[0])
+    clocks = blocks.with_running_max(clock=F.col("median")).rows().select("block", "clock")
     delay = F.greatest(F.col("clock") - F.col("second"), F.lit(0))
     return arrivals.join(clocks, "block", "left").select(*views.columns, delay.alias("delay_seconds"))
 
@@ -46,6 +50,7 @@ def count_late_views(views: DataFrame, block_views: int = BLOCK_VIEWS) -> DataFr
 def late_arrivals(spark: SparkSession, data_dir: str, *, block_views: int = BLOCK_VIEWS) -> DataFrame:
     """How many of each day's views arrived late, and by how much.
 
-    Make ``block_views`` more than twice the longest run of late views, or such a run is measured against itself.
+    Views dated in the future must fill less than half of each block of ``block_views``, or they set the clock ahead
+    for all later views.
     """
     return count_late_views(read_table(spark, data_dir, EVENTS), block_views)

@@ -1,6 +1,7 @@
 """The skew-proof operators give what their plain one-task counterparts give."""
 
 import random
+from itertools import accumulate
 from statistics import median
 
 import pytest
@@ -85,15 +86,23 @@ def test_merged_spans_are_the_sessions(spark):
     assert rows_of(merged) == rows_of(describe_sessions(first.union(second)).select(*merged.columns))
 
 
-def test_delays_are_measured_from_the_median_of_the_block_before(spark, at_scale):
+def test_delays_are_measured_from_the_latest_median_of_the_blocks_before(spark, at_scale):
     draw = random.Random(8)
     ids, seconds = sorted(draw.sample(range(-(10**6), 10**6), 300)), [n + draw.randrange(60) for n in range(300)]
     delays = with_delay(frame(spark, EVENTS, [view(n, 1, 1, second) for n, second in zip(ids, seconds)]), 7)
-    clocks = [0, *(median(seconds[start : start + 7]) for start in range(0, 300, 7))]
+    clocks = [0, *accumulate((median(seconds[start : start + 7]) for start in range(0, 300, 7)), max)]
     expected = [max(clocks[arrival // 7] - second, 0) for arrival, second in enumerate(seconds)]
     assert rows_of(delays.select("id", "delay_seconds")) == list(zip(ids, expected))
 
 
+def test_a_backlog_of_many_blocks_is_late_as_a_whole(spark, at_scale):
+    seconds = [*range(10_000, 10_062), *range(620), *range(10_062, 10_100)]
+    delays = with_delay(frame(spark, EVENTS, [view(n, 1, 1, second) for n, second in enumerate(seconds)]))
+    expected = [0] * 62 + [10_046 - second for second in range(620)] + [0] * 38
+    assert rows_of(delays.select("id", "delay_seconds")) == list(enumerate(expected))
+    assert "SinglePartition" not in plan_of(delays)
+
+
 def test_a_bloom_filter_keeps_all_wanted_rows_and_shuffles_none(spark, at_scale):
     rows = spark.range(100_000).selectExpr("id", "id div 2 AS key")
     kept = probably_among(rows, spark.range(0, 50_000, 10).selectExpr("id AS key"), "key")
