@@ -20,16 +20,17 @@ from footfall.llm.quality import fit_quality_model, score_quality, with_quality_
 from footfall.llm.toxicity import (
     DEFAULT_THRESHOLD,
     calibrate_thresholds,
-    fit_toxicity_model,
+    fit_to_sample,
     flag_toxic,
     score_toxicity,
+    training_sample,
+    with_out_of_fold_scores,
+    with_text_hash,
 )
 
 LEAST_QUALITY = 0.3
 NEIGHBOURS = 20
 QUERY_EVERY = 20
-# One labelled document in so many calibrates the toxicity thresholds and does not train the model.
-CALIBRATE_EVERY = 8
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -48,10 +49,10 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The toxicity of every document: ``predicted`` at one half, and ``flagged`` at its language's threshold."""
     docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
-    labels, calibrates = labels.where(~is_held_out()), F.pmod(F.hash("doc_id"), F.lit(CALIBRATE_EVERY)) == 0
-    model = fit_toxicity_model(docs, labels.where(~calibrates))
-    scored = stored(score_toxicity(docs.select("doc_id", "lang", "text"), model).drop("text"))
-    flagged = flag_toxic(scored, calibrate_thresholds(scored, labels.where(calibrates)))
+    docs, labels = docs.select("doc_id", "lang", "text"), labels.where(~is_held_out())
+    sample = training_sample(docs, labels)
+    scored = stored(score_toxicity(with_text_hash(docs), fit_to_sample(sample)).drop("text"))
+    flagged = flag_toxic(scored, calibrate_thresholds(with_out_of_fold_scores(scored, sample), labels))
     return flagged.select(*_verdict(DEFAULT_THRESHOLD), "threshold", "flagged")
 
 

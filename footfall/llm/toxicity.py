@@ -1,11 +1,15 @@
 """Toxicity scores from a convolutional classifier, and thresholds calibrated for each language.
 
 The score depends on the text alone. A model is seldom equally sure in all languages, so the cut between flagged and
-clean is then chosen for each language on labelled documents that the model was not trained on.
+clean is then chosen for each language on all labelled documents. A model is too sure of the texts it was trained on,
+so those count with the score of a model that was trained without them.
 """
 
+from collections.abc import Iterator, Sequence
+
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from footfall.llm.batches import with_text_columns
@@ -17,6 +21,7 @@ BYTES_PER_CLASS = 8 * 2**20
 BYTES_PER_TEXT = 2**18
 DEFAULT_THRESHOLD = 0.5
 LEAST_EXAMPLES = 10
+FOLDS = 5
 
 _THRESHOLD_STEPS = 100
 
@@ -28,7 +33,18 @@ def fit_toxicity_model(
     bytes_per_class: int = BYTES_PER_CLASS,
     bytes_per_text: int = BYTES_PER_TEXT,
 ) -> ConvolutionalClassifier:
-    """Train on the documents (``doc_id``, ``text``) that ``labels`` (``doc_id``, ``toxic``) mark with 0 or 1.
+    """Train on the ``training_sample`` of ``docs`` and ``labels``."""
+    return fit_to_sample(training_sample(docs, labels, texts_per_class, bytes_per_class, bytes_per_text))
+
+
+def training_sample(
+    docs: DataFrame,
+    labels: DataFrame,
+    texts_per_class: int = TEXTS_PER_CLASS,
+    bytes_per_class: int = BYTES_PER_CLASS,
+    bytes_per_text: int = BYTES_PER_TEXT,
+) -> list[Row]:
+    """Draw from the documents (``doc_id``, ``text``) that ``labels`` (``doc_id``, ``toxic``) mark with 0 or 1.
 
     The sample holds whole texts, for each class at most ``texts_per_class`` and ``bytes_per_class``. A text of more
     than ``bytes_per_text`` is not in it, so that a few long ones cannot crowd out the rest. Copies of a text count
@@ -40,8 +56,18 @@ def fit_toxicity_model(
     sample = sample.where(F.octet_length("text") <= bytes_per_text).distinct()
     in_turn = Window.partitionBy("toxic").orderBy(F.xxhash64("text"), "text")
     sample = sample.withColumn("filled", F.sum(F.octet_length("text")).over(in_turn))
-    rows = sorted(sample.where(F.col("filled") <= bytes_per_class).select("toxic", "filled", "text").collect())
-    return ConvolutionalClassifier([row.text for row in rows], np.array([row.toxic for row in rows], bool))
+    sample = with_text_hash(sample.where(F.col("filled") <= bytes_per_class))
+    return sorted(sample.select("toxic", "filled", "text", "text_hash").collect())
+
+
+def fit_to_sample(sample: Sequence[Row]) -> ConvolutionalClassifier:
+    """Train on rows of a ``training_sample``."""
+    return ConvolutionalClassifier([row.text for row in sample], np.array([row.toxic for row in sample], bool))
+
+
+def with_text_hash(docs: DataFrame) -> DataFrame:
+    """Add the ``text_hash`` by which a training text and its copies are known. A null text counts as empty."""
+    return docs.withColumn("text_hash", F.xxhash64(F.coalesce(F.col("text").cast("string"), F.lit(""))))
 
 
 def score_toxicity(docs: DataFrame, model: ConvolutionalClassifier) -> DataFrame:
@@ -53,6 +79,29 @@ def score_toxicity(docs: DataFrame, model: ConvolutionalClassifier) -> DataFrame
     return with_text_columns(docs, lambda texts: [model.probabilities(texts)], "score double")
 
 
+def with_out_of_fold_scores(scored: DataFrame, sample: Sequence[Row], folds: int = FOLDS) -> DataFrame:
+    """Give each row whose ``text_hash`` is in ``sample`` the ``score`` of a model that did not see its text.
+
+    The texts of each class are dealt over ``folds``, and one task per fold scores it with a model of the others.
+    All other rows keep their score.
+    """
+    if folds < 2:
+        raise ValueError("folds must be at least 2")
+
+    def score_folds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        texts = list({row.text_hash: row.text for row in sample}.items())
+        for fold in (fold for batch in batches for fold in batch["id"].to_pylist()):
+            unseen = dict(texts[fold::folds])
+            model = fit_to_sample([row for row in sample if row.text_hash not in unseen])
+            scores = pa.array([model.probabilities([text])[0] for text in unseen.values()], pa.float64())
+            yield pa.record_batch({"text_hash": pa.array(list(unseen), pa.int64()), "_unseen_score": scores})
+
+    tasks = scored.sparkSession.range(folds, numPartitions=folds)
+    rescored = join_side(tasks.mapInArrow(score_folds, "text_hash long, _unseen_score double"))
+    joined = scored.join(rescored, "text_hash", "left")
+    return joined.withColumn("score", F.coalesce("_unseen_score", "score")).select(*scored.columns)
+
+
 def calibrate_thresholds(scored: DataFrame, labels: DataFrame, least_examples: int = LEAST_EXAMPLES) -> DataFrame:
     """For each ``lang`` of ``scored``, the ``threshold`` in hundredths with the best F1 over all its labelled rows.
 

@@ -3,8 +3,9 @@ import random
 import numpy as np
 import pytest
 
-from footfall.llm import toxicity
+from footfall.llm import queries, toxicity
 from footfall.llm.convnet import ConvolutionalClassifier
+from footfall.llm.frames import is_held_out
 from footfall.llm.toxicity import calibrate_thresholds, fit_toxicity_model, flag_toxic, score_toxicity
 from tests.llm.support import SYLLABLES, by_id, table, texts, with_clashing, words
 
@@ -73,6 +74,39 @@ def test_each_language_gets_the_threshold_that_separates_it(spark):
     assert [flagged[number].flagged for number in range(10)] == [False, True] * 3 + [True, False, False, None]
 
 
+def test_every_label_that_is_not_held_out_calibrates(spark, draw, tmp_path, monkeypatch):
+    docs = [(n, "rare" if n < 60 else "common", comment(draw, n % 3 == 0, 20)) for n in range(300)]
+    labels = table(spark, LABELS, [(n, int(n % 3 == 0)) for n in range(300)])
+    table(spark, "doc_id long, lang string, text string", docs).write.parquet(f"{tmp_path}/documents.parquet")
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+    seen = {}
+
+    def calibrate(scored, used):
+        seen.update(used=used, thresholds=calibrate_thresholds(scored, used))
+        return seen["thresholds"]
+
+    monkeypatch.setattr(queries, "calibrate_thresholds", calibrate)
+    found = by_id(queries.toxicity_scores(spark, str(tmp_path)))
+    thresholds = dict(seen["thresholds"].collect())
+    assert set(thresholds) == {"rare", "common"}
+    assert all(found[n].threshold == thresholds[lang] for n, lang, _ in docs)
+    assert by_id(seen["used"]) == by_id(labels.where(~is_held_out()))
+
+
+def test_training_texts_and_their_copies_are_scored_by_a_model_that_did_not_see_them(spark, draw):
+    rows = [(n, comment(draw, n % 2 == 0, 10)) for n in range(40)]
+    rows += [(41, rows[0][1]), (43, None), (100, rows[2][1]), (101, "never trained on")]
+    docs, labels = texts(spark, rows), table(spark, LABELS, [(n, int(n % 2 == 0)) for n, _ in rows if n < 100])
+    sample = toxicity.training_sample(docs, labels)
+    scored = toxicity.with_text_hash(docs).selectExpr("*", "-1d AS score")
+    found = by_id(toxicity.with_out_of_fold_scores(scored, sample, folds=2))
+    trained, expected = list(dict.fromkeys(row.text for row in sample)), {"never trained on": -1}
+    for fold in (trained[::2], trained[1::2]):
+        others = toxicity.fit_to_sample([row for row in sample if row.text not in fold])
+        expected.update(zip(fold, others.probabilities(fold)))
+    assert [found[n].score for n, _ in rows] == pytest.approx([expected[text or ""] for _, text in rows], abs=1e-5)
+
+
 def test_empty_tables(spark, model):
     labels, nothing = table(spark, LABELS, []), score_toxicity(texts(spark, []), model)
     assert nothing.collect() == calibrate_thresholds(with_clashing(nothing, "lang"), labels).collect() == []
