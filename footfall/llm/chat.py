@@ -10,6 +10,7 @@ from footfall.llm.frames import join_side
 from footfall.operators.ranking import number_rows
 
 MAX_TURNS = 512
+CONTEXT_TURNS = 8
 SYSTEM, USER, ASSISTANT = "system", "user", "assistant"
 UNKNOWN_SPEAKER = "unknown"
 
@@ -17,7 +18,9 @@ UNKNOWN_SPEAKER = "unknown"
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 
 
-def rotate_perspectives(turns: DataFrame, speaker: str = "role", max_turns: int = MAX_TURNS) -> DataFrame:
+def rotate_perspectives(
+    turns: DataFrame, speaker: str = "role", max_turns: int = MAX_TURNS, context_turns: int = CONTEXT_TURNS
+) -> DataFrame:
     """Render each dialogue (``conv_id``, ``turn``, ``speaker``, ``text``) once for every participant.
 
     That participant speaks as the assistant and the others as users under their names. Turns of ``system`` stay
@@ -25,9 +28,11 @@ def rotate_perspectives(turns: DataFrame, speaker: str = "role", max_turns: int
     (``role``, ``name``, ``content``, ``trained``), their ChatML ``text``, and the ``loss_spans`` to train on: the
     assistant's contents and end markers, in code points from 0 with the end exclusive.
 
-    A dialogue is cut into consecutive parts of ``max_turns`` turns, numbered from 0, and each is rendered for those
-    who speak in it. So no turn is lost and no task gathers a whole dialogue of any length. A part in which nobody
-    but ``system`` speaks is rendered once, with a null perspective and nothing to train on.
+    A dialogue is cut into consecutive parts of ``max_turns`` turns, numbered from 0, and each is rendered for every
+    participant, even one who is silent in it. So no turn is lost and no task gathers a whole dialogue of any length.
+    A later part starts with context that is not trained on: the dialogue's first turn, if ``system`` speaks it, and
+    the ``context_turns`` turns before the part. A dialogue in which nobody but ``system`` speaks is rendered once,
+    with a null perspective and nothing to train on.
 
     Turns are ordered by ``turn`` with null first, ties by speaker and then text, and a repeated row is said twice.
     A null speaker is ``unknown``, a null text is empty, and rows without ``conv_id`` are left out. Texts stay
@@ -35,16 +40,16 @@ def rotate_perspectives(turns: DataFrame, speaker: str = "role", max_turns: int
     """
     if max_turns < 1:
         raise ValueError("max_turns must be at least 1")
+    if context_turns < 0:
+        raise ValueError("context_turns must not be negative")
     turns = turns.where(F.col("conv_id").isNotNull()).select(
         "conv_id",
         "turn",
         F.coalesce(F.col(speaker).cast("string"), F.lit(UNKNOWN_SPEAKER)).alias("speaker"),
         F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
     )
-    parts = _in_parts(turns, max_turns).groupBy("conv_id", "part")
-    dialogues = parts.agg(F.sort_array(F.collect_list(F.struct("turn", "speaker", "text"))).alias("turns"))
-    participants = F.array_remove(F.array_distinct("turns.speaker"), SYSTEM)
-    rotated = dialogues.withColumn("perspective", F.explode_outer(participants))
+    parts = _in_parts(turns, max_turns, context_turns)
+    rotated = parts.withColumn("perspective", F.explode_outer(F.array_remove("speakers", SYSTEM)))
     rotated = rotated.withColumn("messages", F.transform("turns", _as_message))
     rotated = rotated.withColumn("segments", F.transform("messages", _as_segment))
     text = F.array_join(F.transform("segments", lambda own: F.concat(own["header"], own["body"], F.lit("\n"))), "")
@@ -53,14 +58,36 @@ def rotate_perspectives(turns: DataFrame, speaker: str = "role", max_turns: int
     )
 
 
-def _in_parts(turns: DataFrame, max_turns: int) -> DataFrame:
-    """Add each turn's ``part``. Only the dialogues that have several are numbered, by a sort across tasks."""
+def _in_parts(turns: DataFrame, max_turns: int, context_turns: int) -> DataFrame:
+    """Per ``conv_id`` and ``part``, its ``turns`` in order and the ``speakers`` of the whole dialogue.
+
+    A turn ``is_new`` in one part and context in any other. Only the dialogues that have several parts are numbered,
+    by a sort across tasks.
+    """
     long_ids = join_side(turns.groupBy("conv_id").count().where(F.col("count") > max_turns).select("conv_id"))
-    short = turns.join(long_ids, "conv_id", "left_anti").withColumn("part", F.lit(0).cast("long"))
+    short = turns.join(long_ids, "conv_id", "left_anti")
+    short = short.withColumns({"part": F.lit(0).cast("long"), "is_new": F.lit(True)})
     numbered = number_rows(turns.join(long_ids, "conv_id", "left_semi"), turns.columns, "place")
-    firsts = join_side(numbered.groupBy("conv_id").agg(F.min("place").alias("first_place")))
-    cut = numbered.join(firsts, "conv_id").withColumn("part", F.expr(f"(place - first_place) div {max_turns}"))
-    return short.unionByName(cut.drop("place", "first_place"))
+    outlines = numbered.groupBy("conv_id").agg(
+        F.min("place").alias("first_place"),
+        F.max("place").alias("last_place"),
+        F.collect_set("speaker").alias("speakers"),
+    )
+    outlines = join_side(outlines, F.octet_length(F.array_join("speakers", "")) + 16 * F.size("speakers"))
+
+    def part_of(place: str) -> Column:
+        return F.expr(f"({place} - first_place) div {max_turns}")
+
+    is_prompt = (F.col("place") == F.col("first_place")) & (F.col("speaker") == SYSTEM)
+    within_reach = part_of(f"least(place + {context_turns}, last_place)")
+    shown_in = F.sequence(part_of("place"), F.when(is_prompt, part_of("last_place")).otherwise(within_reach))
+    cut = numbered.join(outlines, "conv_id").withColumn("part", F.explode(shown_in))
+    cut = cut.withColumn("is_new", F.col("part") == part_of("place")).select(*short.columns)
+
+    in_order = F.sort_array(F.collect_list(F.struct("turn", "speaker", "text", "is_new")))
+    parts = short.unionByName(cut).groupBy("conv_id", "part").agg(in_order.alias("turns"))
+    parts = parts.join(outlines.select("conv_id", "speakers"), "conv_id", "left")
+    return parts.withColumn("speakers", F.coalesce("speakers", F.array_distinct("turns.speaker")))
 
 
 def _defused(text: Column) -> Column:
@@ -75,7 +102,7 @@ def _as_message(turn: Column) -> Column:
         F.when(is_own, ASSISTANT).when(is_system, SYSTEM).otherwise(USER).alias("role"),
         F.when(~is_own & ~is_system, F.regexp_replace(_defused(turn["speaker"]), r"\s", "_")).alias("name"),
         _defused(turn["text"]).alias("content"),
-        is_own.alias("trained"),
+        (is_own & turn["is_new"]).alias("trained"),
     )
 
 
