url_case_variants: count users only for URLs with several spellings

Symptom: url_case_variants shuffled 100 MB for 0.05 GB of input (3,000,000 views) to return 4,009 rows.
Evidence: Its first stage wrote 2,701,302 rows and 82 MB, the users of every URL, although URLs with one spelling were dropped at the end.
Fix: Find the URLs with several spellings from the url column alone, then count users only for views that pass a Bloom filter of those URLs. The filter has at most 2**18 words at any data size, and an exact join removes its false hits.
Effect: at 1 GB of input CPU 417 -> 253 s, shuffle 1.06 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.43 GB, longest task 16 -> 6 s, peak JVM execution memory of a task 436 -> 84 MB; at 6 GB of input CPU 1535 -> 775 s, shuffle 7.12 -> 1.53 GB, spill 0.00 -> 0.00 GB, read 1.48 -> 2.61 GB, longest task 22 -> 11 s, peak JVM execution memory of a task 738 -> 168 MB; with hot keys, at 1 GB of input CPU 335 -> 326 s, shuffle 0.92 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.38 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 369 -> 84 MB.

@@ -80,13 +80,13 @@ def lookup(
     return rows.where(~is_hot).join(dimension, key, how).unionByName(in_place)
 
 
-def probably_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+def probably_among(rows: DataFrame, wanted: DataFrame, key: str, filter_words: int = _FILTER_WORDS) -> DataFrame:
     """All ``rows`` whose ``key`` occurs in ``wanted``, and all rows of a few other keys, without shuffling them.
 
-    The keys are broadcast as a Bloom filter with two bits per key in one of ``_FILTER_WORDS`` 64-bit words.
+    The keys are broadcast as a Bloom filter with two bits per key in one of ``filter_words`` 64-bit words.
     That bounds the broadcast however many they are, and only the words in use are sent.
     """
-    word = F.pmod(F.xxhash64(key), F.lit(_FILTER_WORDS))
+    word = F.pmod(F.xxhash64(key), F.lit(filter_words))
     bits = F.expr(f"shiftleft(1L, hash({key})) | shiftleft(1L, shiftright(hash({key}), 6))")
     words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
     is_marked = (F.col("_word") == word) & (F.col("_bits").bitwiseAND(bits) == bits)

@@ -7,10 +7,15 @@ from footfall.functions.urls import decode_form_value, query_value
 from footfall.jobs import job
 from footfall.operators.costly import computed_once
 from footfall.operators.ranking import most_frequent
+from footfall.operators.skew import probably_among
 from footfall.schemas import FLAT_VIEWS
 from footfall.site import SEARCH_PARAMETER, SEARCH_PREFIX
+from footfall.sources.scratch import materialize
 from footfall.sources.tables import read_table
 
+# 2 MiB of bits at most, which keep out nine in ten other URLs until two million have several spellings.
+_VARIANT_FILTER_WORDS = 2**18
+
 
 def count_search_terms(
     flat_views: DataFrame, prefix: str = SEARCH_PREFIX, parameter: str = SEARCH_PARAMETER
@@ -28,19 +33,22 @@ def count_search_terms(
 
 
 def find_case_variants(flat_views: DataFrame) -> DataFrame:
-    """URLs that have several spellings in case, with the figures that a case-blind database would show."""
-    urls = flat_views.where(F.col("url").isNotNull()).withColumn("folded_url", F.lower("url"))
-    # One pass yields a row per spelling, with a null user, and a row per user, with a null URL.
-    counts = urls.groupingSets(
-        [["folded_url", "url"], ["folded_url", "user_id"]], "folded_url", "url", "user_id"
-    ).agg(F.count("*").alias("views"))
-    groups = counts.groupBy("folded_url").agg(
-        F.count("url").alias("spellings"),
+    """URLs that have several spellings in case, with the figures that a case-blind database would show.
+
+    Counting users shuffles nearly a row per view, so a first pass over the URLs alone finds those that need it.
+    """
+    views = flat_views.where(F.col("url").isNotNull())
+    folded_url = F.lower("url").alias("folded_url")
+    spellings = views.groupBy("url").agg(F.count("*").alias("views"))
+    groups = spellings.groupBy(folded_url).agg(
+        F.count("*").alias("spellings"),
         most_frequent("url", "views").alias("top_spelling"),
-        F.sum(F.when(F.col("url").isNotNull(), F.col("views"))).alias("views"),
-        F.count("user_id").alias("unique_users"),
+        F.sum("views").alias("views"),
     )
-    return groups.where(F.col("spellings") > 1)
+    variants = materialize(groups.where(F.col("spellings") > 1))
+    visits = probably_among(views.select(folded_url, "user_id"), variants, "folded_url", _VARIANT_FILTER_WORDS)
+    users = visits.groupBy("folded_url").agg(F.count_distinct("user_id").alias("unique_users"))
+    return variants.join(users, "folded_url")
 
 
 @job

@@ -6,6 +6,7 @@ from datetime import timedelta
 import pandas as pd
 import pytest
 
+from footfall.plans.traffic import url_reports
 from footfall.plans.traffic.audiences import compare_audiences
 from footfall.plans.traffic.listings import (
     describe_views,
@@ -18,7 +19,9 @@ from footfall.plans.traffic.listings import (
     views_of_page,
 )
 from footfall.plans.traffic.top_pages import rank_pages, rank_urls, top_pages_flat, top_pages_star
+from footfall.plans.traffic.url_reports import find_case_variants
 from footfall.schemas import DEVICES, EVENTS, FLAT_VIEWS, PAGES
+from footfall.session import configured
 from footfall.sources.tables import read_table, read_tables
 from tests.support import NOON, flat_view, frame, page, rows_of, save, view
 
@@ -147,3 +150,30 @@ def test_pages_that_share_nobody_are_still_compared(spark):
 def test_an_unknown_table_is_refused(spark, shop):
     with pytest.raises(ValueError, match="pv_events"):
         scan_table(spark, shop, table="visits")
+
+
+def rows_shuffled(step) -> int:
+    """The rows that a step of a finished plan and all steps below it have written to shuffles."""
+    own = step.longMetric("shuffleRecordsWritten").value() if step.nodeName() == "Exchange" else 0
+    return own + sum(rows_shuffled(step.children().apply(at)) for at in range(step.children().size()))
+
+
+def test_the_users_of_urls_with_one_spelling_are_not_shuffled(spark, at_scale):
+    crowd = [flat_view(n, n, f"/item/{n % 10}") for n in range(5000)]
+    views = frame(spark, FLAT_VIEWS, [*crowd, flat_view(5000, 1, "/pay"), flat_view(5001, 1, "/Pay")])
+    with configured(spark, {"spark.sql.adaptive.enabled": "false"}):
+        variants = find_case_variants(views)
+        assert rows_of(variants) == [("/pay", 2, "/Pay", 2, 1)]
+    assert 0 < rows_shuffled(variants._jdf.queryExecution().executedPlan()) < 500
+
+
+@pytest.mark.parametrize("is_filter_full", [False, True])
+def test_case_variants_are_exact_on_odd_views(spark, monkeypatch, is_filter_full):
+    if is_filter_full:
+        monkeypatch.setattr(url_reports, "_VARIANT_FILTER_WORDS", 1)
+    odd = [(1, None), (1, ""), (None, "/a"), (None, "/A"), (1, "/é"), (1, "/é"), (1, "/É"), (2, "/é"), (3, "/É ")]
+    items = [(n, f"/{spelling}/{n}") for n in range(300) for spelling in ("item", "Item", "single")]
+    views = frame(spark, FLAT_VIEWS, [flat_view(1, user, url) for user, url in odd + items])
+    expected = [(f"/item/{n}", 2, f"/Item/{n}", 2, 1) for n in range(300)]
+    assert rows_of(find_case_variants(views)) == sorted([*expected, ("/a", 2, "/A", 2, 0), ("/é", 2, "/é", 4, 2)])
+    assert rows_of(find_case_variants(views.limit(0))) == []
